@@ -28,13 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` with an edge to another, equal exactly for nodes that a path joins.
 
     In each step every node takes the name of its neighbour with the smallest hash, and edges within one name
-    vanish. The graph shrinks by a constant factor, so even a long chain takes logarithmically many steps.
+    vanish. The graph shrinks by a constant factor, so even a long chain takes logarithmically many steps. The
+    first step goes by the ids themselves, which finishes all stars around a smallest id at once.
     """
     is_link = F.col("node") != F.col("other")
     edges = materialize(edges.where(is_link))
     steps = []
     for seed in count():
-        node, other = F.xxhash64("node", F.lit(seed)), F.xxhash64("other", F.lit(seed))
+        node, other = (F.xxhash64(end, F.lit(seed)) if seed else F.col(end) for end in ("node", "other"))
         first = F.min_by(F.when(node < other, F.col("node")).otherwise(F.col("other")), F.least(node, other))
         steps.append(materialize(both_directions(edges).groupBy("node").agg(first.alias("label"))))
         ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")

@@ -21,20 +21,20 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int, small: in
     Sets grow by one item at a time: two frequent sets with the same prefix in one basket make a candidate.
     """
     any_large = not members.where(F.col("basket_size") > small).isEmpty()
-    found = members.select(F.array().cast("array<int>").alias("prefix"), "item_id", "basket_id", "basket_size")
-    frequent = _supported(found, min_baskets)
+    found = members.withColumn("prefix", F.array().cast("array<int>"))
     levels = []
     for _ in range(max_size - 1):
-        kept = materialize(salted_join(found, frequent, ["prefix", "item_id"], "left_semi"))
-        pairs = _pairs_sparing_large(kept, min_baskets, small) if any_large else _pairs(kept, small)
+        if levels:
+            found = materialize(salted_join(found, levels[-1], ["prefix", "item_id"], "left_semi"))
+        pairs = _pairs_sparing_large(found, min_baskets, small) if any_large else _pairs(found, small)
         found = pairs.select(
             F.array_append("prefix", F.col("item_id")).alias("prefix"),
             F.col("other_id").alias("item_id"),
             "basket_id",
             "basket_size",
         )
-        frequent = materialize(_supported(found, min_baskets))
-        levels.append(frequent)
+        counts = found.groupBy("prefix", "item_id").agg(F.count("*").alias("basket_count"))
+        levels.append(materialize(counts.where(F.col("basket_count") >= min_baskets)))
     return stack(levels).select(F.array_append("prefix", F.col("item_id")).alias("items"), "basket_count")
 
 
@@ -63,11 +63,6 @@ def neighbour_counts(members: DataFrame, small: int = SMALL_BASKET) -> DataFrame
     return counts.groupBy("item_id").agg(F.sum("count").alias("neighbours"))
 
 
-def _supported(found: DataFrame, min_baskets: int) -> DataFrame:
-    counts = found.groupBy("prefix", "item_id").agg(F.count("*").alias("basket_count"))
-    return counts.where(F.col("basket_count") >= min_baskets)
-
-
 def _pairs(members: DataFrame, block_size: int) -> DataFrame:
     """Each member with every larger ``other_id`` that agrees in all other columns, joined block by block."""
     blocks = F.ceil(F.col("basket_size") / block_size)

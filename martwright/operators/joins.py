@@ -1,4 +1,4 @@
-"""Equi-joins that spread the rows of hot keys over many tasks.
+"""Joins and group aggregates that spread the rows of hot keys over many tasks.
 
 Spark's adaptive skew handling splits a partition only when both inputs come straight from a shuffle. It does
 nothing when one side was just aggregated by the join key, which is how nearly every lookup table is made.
@@ -6,60 +6,76 @@ nothing when one side was just aggregated by the join key, which is how nearly e
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.runtime import parallelism
 
 ROWS_PER_SALT = 2_000
+SALTS_PER_TASK = 4
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join skewed ``rows`` to a ``lookup`` that has few rows per key, however many keys it has.
+
+    Only the lookup rows of hot keys are repeated. A lookup within the session's broadcast limit needs no salt at
+    all, because the rows aren't shuffled then.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would return the copies of unmatched lookup rows.")
+    if _within_broadcast_limit(lookup):
+        return rows.join(lookup, list(keys), how)
+    hot = _hot_keys(rows, keys)
+    every_salt = F.explode(F.sequence(F.lit(0), _salt_count() - 1))
+    scattered = _marked(rows, hot, keys).select(*rows.columns, _salt_of(rows).alias("_salt"))
+    repeated = _marked(lookup, hot, keys).select(*lookup.columns, every_salt.alias("_salt"))
+    return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, like a window over ``keys`` that never gathers a large group.
+
+    Large groups get their values from a plain aggregation, so their rows can be scattered over the window's tasks.
+    """
+    hot = _hot_keys(rows, keys, *(aggregate.alias(f"_hot_{name}") for name, aggregate in aggregates.items()))
+    group = Window.partitionBy(*keys, _salt_of(rows))
+    values = (F.coalesce(f"_hot_{name}", aggregate.over(group)).alias(name) for name, aggregate in aggregates.items())
+    return _marked(rows, hot, keys).select(*rows.columns, *values)
+
+
+def _within_broadcast_limit(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The commonest keys, each with ``_salts``, the number of pieces that its rows should be cut into.
 
     The list is short enough to broadcast, and a key that isn't on it holds a negligible share of the rows.
     """
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * parallelism(rows.sparkSession)))
+    most_salts = F.lit(SALTS_PER_TASK * parallelism(rows.sparkSession))
+    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), most_salts).cast("int")
     return (
         rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *keys)
+        .agg(F.count("*").alias("_rows"), *aggregates)
+        .where(F.col("_rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(F.struct(*keys).alias("_hot_key"), salts.cast("int").alias("_salts"))
+        .withColumns({"_hot": F.struct(*keys), "_salts": salts})
+        .drop(*keys, "_rows")
     )
 
 
-def _with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _marked(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Comparing structs lets a null key be hot like any other.
-    marked = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-    return marked.select(*rows.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
-
+    return rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot"), "left")
 
-def scatter(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row one ``_salt`` of its key. It follows from the row's values, so a retry repeats it."""
-    salt = F.pmod(F.hash(*rows.columns), F.col("_salts"))
-    return _with_salt_count(rows, hot, keys).select(*rows.columns, salt.alias("_salt"))
 
+def _salt_count() -> Column:
+    return F.coalesce("_salts", F.lit(1))
 
-def replicate(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each row for every ``_salt`` of its key."""
-    salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    return _with_salt_count(rows, hot, keys).select(*rows.columns, salts.alias("_salt"))
 
-
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join skewed ``rows`` to a ``lookup`` that has few rows per key, however many keys it has."""
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return the copies of unmatched lookup rows.")
-    hot = hot_keys(rows, keys)
-    return scatter(rows, hot, keys).join(replicate(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")
-
-
-def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group, as a window would, without gathering the group in one task.
-
-    Rows with a null key belong to no group and get nulls.
-    """
-    return salted_join(rows, rows.groupBy(*keys).agg(*aggregates), keys, "left")
+def _salt_of(rows: DataFrame) -> Column:
+    # The salt follows from the row's values, so a task that is run again sends each row the same way.
+    return F.pmod(F.xxhash64(*rows.columns), _salt_count()).cast("int")

@@ -12,6 +12,7 @@ from martwright.operators.joins import ROWS_PER_SALT, salted_join
 from martwright.runtime import materialize
 
 ITERATIONS_PER_WRITE = 4
+NODE_KEYS = {"item": ["item_id"], "basket": ["basket_id", "private"]}
 
 
 def basket_pagerank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -43,16 +44,17 @@ def basket_pagerank(members: DataFrame, iterations: int, damping: float) -> Data
 def _links(members: DataFrame, items: DataFrame) -> DataFrame:
     """The memberships, and for each item a private basket through which its own shares are taken back."""
     real = salted_join(members, items, ["item_id"]).withColumns(
-        {"basket_id": F.array(F.col("basket_id")), "basket_salts": _salts("basket_size"), "received": F.lit(1)}
+        {"private": F.lit(False), "basket_salts": _salts("basket_size"), "received": F.lit(1)}
     )
     private = items.withColumns(
-        {"basket_id": F.array("item_id", F.lit(0)), "basket_salts": F.lit(1), "received": -F.col("baskets")}
+        {"private": F.lit(True), "basket_id": F.col("item_id"), "basket_salts": F.lit(1), "received": -F.col("baskets")}
     )
     return stack([real, private]).select(
         "item_id",
         "item_salts",
         F.pmod(F.hash("basket_id"), F.col("item_salts")).alias("item_salt"),
         "basket_id",
+        "private",
         "basket_salts",
         F.pmod(F.hash("item_id"), F.col("basket_salts")).alias("basket_salt"),
         (1 / F.col("weight")).alias("paid"),
@@ -66,6 +68,6 @@ def _salts(link_count: str) -> Column:
 
 def _send(scores: DataFrame, links: DataFrame, source: str, target: str, total: str) -> DataFrame:
     """Pass scores along the links from one side to the other. A node's many links are spread over its salts."""
-    copies = scores.selectExpr(f"{source}_id", "score", f"explode(sequence(0, {source}_salts - 1)) AS {source}_salt")
-    sent = copies.join(links, [f"{source}_id", f"{source}_salt"])
-    return sent.groupBy(f"{target}_id", f"{target}_salts").agg(F.expr(f"{total} AS score"))
+    copies = scores.selectExpr(*NODE_KEYS[source], "score", f"explode(sequence(0, {source}_salts - 1)) {source}_salt")
+    sent = copies.join(links, [*NODE_KEYS[source], f"{source}_salt"])
+    return sent.groupBy(*NODE_KEYS[target], f"{target}_salts").agg(F.expr(f"{total} AS score"))

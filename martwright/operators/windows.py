@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from martwright.runtime import parallelism
 
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 10
 
@@ -109,25 +109,24 @@ class SlicedWindow:
     def __init__(self, like: DataFrame, key: str | None, order: Sequence[str]):
         self._keys = [key] if key else []
         self._order = list(order)
-        positions = like.select(*self._keys, *order)
-        cuts = _sample_cuts(positions)
+        self._cuts = _sample_cuts(like.select(*self._keys, *order))
         self._is_cut = F.lit(True)
         if key:
             # A key that meets only one cut is no larger than two slices, and stays whole.
-            hot = {value for value, count in Counter(cut[0] for cut in cuts).items() if count > 1}
-            cuts = [cut for cut in cuts if cut[0] in hot]
-            self._is_cut = F.col(key).isin(*sorted(hot - {None})) | (F.col(key).isNull() & F.lit(None in hot))
-        self._slice = F.when(self._is_cut, _slice_number(positions, cuts)).otherwise(0) if cuts else None
+            hot = {value for value, count in Counter(cut[0] for cut in self._cuts).items() if count > 1}
+            self._cuts = [cut for cut in self._cuts if cut[0] in hot]
+            self._is_cut = F.col(key).isin(*sorted(hot - {None})) | (F.isnull(key) & F.lit(None in hot))
 
     def add(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
         partition, sliced, carried = self._keys, rows, dict.fromkeys(measures, F.lit(None))
-        if self._slice is not None:
+        if self._cuts:
             partition = [*self._keys, "_slice"]
-            sliced = rows.withColumn("_slice", self._slice)
-            # There is one summary per slice of a cut key, so their number is bounded by the number of cuts.
+            sliced = _with_slice_number(rows, [*self._keys, *self._order], self._cuts)
+            # There is one summary per slice of a cut key, so the number of cuts bounds their number.
             carries = F.broadcast(self._carries(sliced, measures))
-            sliced = sliced.repartition(*partition).join(carries, F.struct(*partition) == F.col("_of"), "left")
+            own_slice = F.struct(*partition) == F.col("_of")
+            sliced = sliced.repartition(*partition).join(carries, own_slice, "left")
             carried = {name: F.col(f"_carried_{name}") for name in measures}
         window = Window.partitionBy(*partition).orderBy(*self._order)
         results = (measure.result(carried[name], window).alias(name) for name, measure in measures.items())
@@ -160,15 +159,17 @@ def _sample_cuts(positions: DataFrame) -> list[tuple]:
     return sample[step::step]
 
 
-def _slice_number(positions: DataFrame, cuts: list[tuple]) -> Column:
-    """How many cuts lie at or before a row's position, by binary search in a constant array."""
-    as_json = json.dumps([dict(zip(positions.columns, cut)) for cut in cuts], default=str)
-    array = F.from_json(F.lit(as_json), ArrayType(positions.schema), {"mode": "FAILFAST"})
-    position = F.struct(*positions.columns)
+def _with_slice_number(rows: DataFrame, columns: list[str], cuts: list[tuple]) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before each row.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(array, further) <= position, further).otherwise(passed)
-
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per bit. Unlike a loop in a lambda, it runs as generated code.
+    """
+    array_type = ArrayType(StructType([rows.schema[name] for name in columns]))
+    passed = F.col("_slice")
+    rows = rows.withColumns({"_position": F.struct(*columns), "_slice": F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = [dict(zip(columns, cut)) for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)]]
+        constant = F.from_json(F.lit(json.dumps(pivots, default=str)), array_type, {"mode": "FAILFAST"})
+        is_past = F.when(F.get(constant, passed) <= F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn("_slice", passed * 2 + is_past)
+    return rows.drop("_position")

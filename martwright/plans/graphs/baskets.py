@@ -15,8 +15,8 @@ CHECKOUT = ["customer_id", "date_time"]
 def basket_members(orders: DataFrame) -> DataFrame:
     """One stored row per basket and item, with the basket's size. A basket goes by its smallest stage id."""
     key = [*CHECKOUT, "item_id"]
-    lines = materialize(orders.dropna(subset=key).groupBy(*key).agg(F.min("id").alias("id")))
-    sized = with_group_values(lines, CHECKOUT, F.min("id").alias("basket_id"), F.count("*").alias("basket_size"))
+    lines = orders.dropna(subset=key).groupBy(*key).agg(F.min("id").alias("id"))
+    sized = with_group_values(lines, CHECKOUT, basket_id=F.min("id"), basket_size=F.count("*"))
     return materialize(sized.select("basket_id", "basket_size", "item_id"))
 
 
@@ -28,7 +28,8 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
 
 def pair_rules(members: DataFrame) -> DataFrame:
     """The repeated pairs with the confidence in either direction and their lift over chance."""
-    basket_total = members.select("basket_id").distinct().count()
+    sizes = members.groupBy("basket_size").count()
+    basket_total = sizes.agg(F.sum(F.col("count") / F.col("basket_size"))).scalar()
     supports = members.groupBy("item_id").count()
     pairs = repeated_pairs(members)
     for side in "ab":
@@ -73,7 +74,7 @@ def communities(members: DataFrame) -> DataFrame:
     votes = salted_join(labelled.where(F.isnull("label")).drop("label"), leanings, ["basket_id"], "left")
     rest = _commonest_label(votes, "item_id").withColumn("label", F.coalesce("label", "item_id"))
     placed = materialize(core.withColumn("core", F.lit(True)).unionByName(rest.withColumn("core", F.lit(False))))
-    named = with_group_values(placed, ["label"], F.min("item_id").alias("community_id"), F.count("*").alias("community_size"))
+    named = with_group_values(placed, ["label"], community_id=F.min("item_id"), community_size=F.count("*"))
     return named.select("item_id", "community_id", "community_size", "core")
 
 

@@ -17,9 +17,9 @@ def identity_groups(orders: DataFrame) -> DataFrame:
     """
     names = (F.nullif(F.lower(F.trim(name)), F.lit("")).alias(name) for name in ("first_name", "last_name"))
     claims = materialize(orders.dropna(subset="customer_id").select("customer_id", *names, "city_id").distinct())
-    links = with_group_values(claims.dropna(), IDENTITY, F.min("customer_id").alias("other"))
+    links = with_group_values(claims.dropna(), IDENTITY, other=F.min("customer_id"))
     labels = connected_components(links.select(F.col("customer_id").alias("node"), "other"))
-    linked = with_group_values(labels, ["label"], F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    linked = with_group_values(labels, ["label"], group_id=F.min("node"), group_size=F.count("*"))
     return (
         claims.select("customer_id")
         .distinct()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import salted_join, with_group_values
 from martwright.operators.windows import Following, Previous, RunningSum, SlicedWindow
-from martwright.runtime import materialize
 
 CUSTOMER_NAME = ["customer_id", "first_name", "last_name"]
 VERSIONED_COLUMNS = ["first_name", "last_name", "city_id"]
@@ -17,8 +16,9 @@ VERSIONED_COLUMNS = ["first_name", "last_name", "city_id"]
 
 def customers(orders: DataFrame) -> DataFrame:
     """Each name under which a customer ordered, with the largest city id on any of their orders."""
-    names = materialize(orders.groupBy(CUSTOMER_NAME).agg(F.max("city_id").alias("city_of_name")))
-    return with_group_values(names, ["customer_id"], F.max("city_of_name").alias("city_id")).drop("city_of_name")
+    city = F.max(F.when(F.isnotnull("customer_id"), F.col("city_id")))
+    names = orders.groupBy(CUSTOMER_NAME).agg(city.alias("city_of_name"))
+    return with_group_values(names, ["customer_id"], city_id=F.max("city_of_name")).drop("city_of_name")
 
 
 def items(orders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from martwright.functions import money
 from martwright.operators.frames import stack_labelled
 from martwright.plans.mart import calendars, dimensions, facts
 from martwright.plans.staging.loading import load_reports
-from martwright.sources.feeds import ACTIVITY, DAILY_FEEDS, ORDERS, PRICES, RESEARCH
+from martwright.sources.feeds import ACTIVITY, DAILY_FEEDS, ORDERS, PRICES, RESEARCH, file_names
 from martwright.sources.report_folders import open_deliveries
 from martwright.sources.tables import Layer
 
@@ -18,7 +18,7 @@ DIMENSION_IDS = {"d_calendar": "date_id", "d_customer": "customer_id", "d_item":
 
 def run_daily_job(spark: SparkSession, reports: str, stage: Layer, mart: Layer, strict: bool = False) -> None:
     """Append the files at ``reports`` that stage doesn't hold yet, then rebuild the mart from all of stage."""
-    deliveries = open_deliveries(spark, reports, [feed.file_name for feed in DAILY_FEEDS])
+    deliveries = open_deliveries(spark, reports, file_names(DAILY_FEEDS))
     load_reports(deliveries, stage, strict=strict)
     rebuild_mart(stage, mart)
 
@@ -44,7 +44,8 @@ def rebuild_facts(stage: Layer, mart: Layer) -> None:
     calendar = mart.read("d_calendar")
     mart.replace_tables(
         f_activity=lambda: facts.activity_counts(stage.read(ACTIVITY.name), calendar),
-        f_daily_sales=lambda: facts.daily_sales(stage.read(ORDERS.name), calendar),
+        # Files in date order let readers skip to their days by Parquet's statistics, and cost no further shuffle.
+        f_daily_sales=lambda: facts.daily_sales(stage.read(ORDERS.name), calendar).sortWithinPartitions("date_id"),
     )
 
 

@@ -14,12 +14,12 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 1) -> Da
     """Each customer's measures and segment. Measures are compared as standardised logarithms."""
     customers = recency_frequency_spend(orders)
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
-    count, means, spreads = customers.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    distinct, means, spreads = customers.agg(
+        F.approx_count_distinct(F.xxhash64(*logs)), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    if not count:
+    if distinct < 2:
         return customers.withColumn("segment", F.lit(0))
     scaled = ((log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads))
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, tol=0.005, maxIter=50, predictionCol="segment").fit(points)
+    model = KMeans(k=min(segments, distinct), seed=seed, tol=0.005, maxIter=50, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -107,8 +107,7 @@ def transitions(activity: DataFrame) -> DataFrame:
         ]
     )
     exits = balance.groupBy("from_action").agg(F.sum("transitions").alias("transitions")).where("transitions > 0")
-    moves = stack([arrivals, exits]).withColumn("origin", F.struct("from_action"))
-    return with_group_values(moves, ["origin"], F.sum("transitions").alias("departures")).select(
+    return with_group_values(stack([arrivals, exits]), ["from_action"], departures=F.sum("transitions")).select(
         "from_action",
         "to_action",
         "transitions",

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import csv_text
@@ -11,7 +11,7 @@ from martwright.operators.joins import salted_join, with_group_values
 from martwright.plans.staging.validation import bind_by_header, check_feed
 from martwright.runtime import materialize
 from martwright.sources.deliveries import FILE_KEY, READY, Deliveries
-from martwright.sources.feeds import DAILY_FEEDS, Feed
+from martwright.sources.feeds import DAILY_FEEDS, Feed, file_names
 from martwright.sources.report_folders import read_report_folders
 
 
@@ -21,7 +21,9 @@ def scan_reports(
     """The well-formed records of one feed as untyped text, from all report folders or from the given ones."""
     deliveries = read_report_folders(spark, root, [feed.file_name], report_ids)
     records = bind_by_header(deliveries, feed.column_names)
-    return records.where("well_formed").select("report_id", *feed.column_names)
+    row = F.struct(*(F.col("texts")[index].alias(name) for index, name in enumerate(feed.column_names)))
+    # A filter would be pushed below the projection, and so split every line twice.
+    return records.select("report_id", F.inline(F.when(F.col("well_formed"), F.array(row))))
 
 
 def infer_schemas(deliveries: Deliveries) -> DataFrame:
@@ -72,10 +74,10 @@ def repeated_files(deliveries: Deliveries) -> DataFrame:
         F.count("*").alias("records"), F.sum(F.xxhash64("line").cast("decimal(28,0)")).alias("hash_sum")
     )
     grouped = with_group_values(
-        materialize(deliveries.files.join(sums, "file_id")),
+        deliveries.files.join(sums, "file_id"),
         ["file_name", "header", "records", "hash_sum"],
-        F.min_by("file_id", F.struct("report_date", "file_id")).alias("original_file_id"),
-        F.count("*").alias("alike"),
+        original_file_id=F.min_by("file_id", F.struct("report_date", "file_id")),
+        alike=F.count("*"),
     )
     suspects = materialize(grouped.where(F.col("alike") > 1))
     line_counts = (
@@ -97,19 +99,19 @@ def already_staged(deliveries: Deliveries, feed: Feed, staged: DataFrame) -> Dat
 
     Loads never merge rows, so these are the rows that would count twice. They are recognised by ``uniq_id``.
     """
-    content = F.md5(F.to_json(F.struct(*feed.field_names), {"timestampNTZFormat": "yyyyMMddHHmmssSSSSSS"}))
-    waiting = materialize(
-        check_feed(deliveries.ready(feed.file_name), feed)
-        .records.select("file_id", *FILE_KEY, "uniq_id", content.alias("content"), F.isnull("rejected_line").alias("sound"))
-    ).where("sound")
-    versions = staged.dropna(subset="uniq_id").select("uniq_id", content.alias("content")).distinct()
-    known = staged.select("uniq_id").distinct().withColumn("known", F.lit(True))
-    marked = salted_join(waiting, known, ["uniq_id"], "left")
-    marked = salted_join(marked, versions.withColumn("same", F.lit(True)), ["uniq_id", "content"], "left")
+    content = F.struct(*feed.field_names).alias("content")
+    records = check_feed(deliveries.ready(feed.file_name), feed).records
+    checked = materialize(records.select("file_id", *FILE_KEY, "uniq_id", content, "rejected_line"))
+    # Copies are counted first, so that a row which is sent over and over joins once per file.
+    waiting = checked.where(F.isnull("rejected_line")).groupBy("file_id", *FILE_KEY, "uniq_id", "content").count()
+    staged = staged.dropna(subset="uniq_id")
+    marked = waiting.join(staged.select(content, F.lit(True).alias("same")).distinct(), "content", "left")
+    marked = salted_join(marked, staged.select("uniq_id", F.lit(True).alias("known")).distinct(), ["uniq_id"], "left")
+    rows = F.col("count")
     return marked.groupBy("file_id", *FILE_KEY).agg(
-        F.count("*").alias("sound_rows"),
-        F.count("same").alias("resent_rows"),
-        (F.count("known") - F.count("same")).alias("corrected_rows"),
+        F.sum(rows).alias("sound_rows"),
+        F.sum(F.when(F.col("same"), rows).otherwise(0)).alias("resent_rows"),
+        F.sum(F.when(F.col("known") & F.isnull("same"), rows).otherwise(0)).alias("corrected_rows"),
     )
 
 
@@ -125,7 +127,7 @@ def missing_deliveries(deliveries: Deliveries, feeds: Sequence[Feed] = DAILY_FEE
     expected = (
         deliveries.files.agg(days_between(F.min("report_date"), F.max("report_date")).alias("days"))
         .select(F.explode("days").alias("report_date"))
-        .withColumn("file_name", F.explode(F.lit([feed.file_name for feed in feeds])))
+        .withColumn("file_name", F.explode(F.lit(file_names(feeds))))
     )
     problem = (
         F.when(F.isnull("ready"), "missing").when(~F.col("ready"), "not_ready").when(F.col("records") == 0, "empty")

@@ -11,7 +11,7 @@ from martwright.plans.staging import ids, inspection, landing, loading, upkeep
 from martwright.runtime import materialize, scratch_folder
 from martwright.sources.database import DatabaseTable, session_database
 from martwright.sources.deliveries import read_archive
-from martwright.sources.feeds import ACTIVITY, DAILY_FEEDS, ORDERS, PRICES, RESEARCH, Feed
+from martwright.sources.feeds import ACTIVITY, DAILY_FEEDS, ORDERS, PRICES, RESEARCH, Feed, file_names
 from martwright.sources.inputs import read_activity, read_input, read_orders
 from martwright.sources.report_folders import write_report_folders
 from martwright.sources.tables import Layer
@@ -35,10 +35,9 @@ DATABASE_ORDER_COLUMNS = [
 
 def land_report_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the daily feeds' ready files into a landing area, and give control totals for each copy."""
-    file_names = [feed.file_name for feed in DAILY_FEEDS]
-    area = scratch_folder(spark, "landing")
-    outcomes = landing.land_files(read_archive(spark, sf_dir), file_names, area)
-    return landing.measure_copies(spark, outcomes, file_names, area)
+    names, area = file_names(DAILY_FEEDS), scratch_folder(spark, "landing")
+    outcomes = landing.land_files(read_archive(spark, sf_dir), names, area)
+    return landing.measure_copies(spark, outcomes, names, area)
 
 
 def report_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

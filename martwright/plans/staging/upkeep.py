@@ -10,7 +10,7 @@ from martwright.operators.frames import stack_labelled
 from martwright.plans.staging.loading import quarantine_table, stage_table
 from martwright.runtime import run_together
 from martwright.sources.feeds import ACTIVITY, DAILY_FEEDS, ORDERS, RESEARCH, Feed
-from martwright.sources.inputs import input_path
+from martwright.sources.inputs import input_paths
 from martwright.sources.tables import Layer
 
 # The columns that the production copy of each stage table keeps.
@@ -24,7 +24,7 @@ PRODUCTION_COLUMNS = {
 def adopt_history(stage: Layer, folder: str, feeds: Sequence[Feed] = DAILY_FEEDS) -> Layer:
     """Make the typed tables in ``folder`` part of stage, where they lie. Doing so twice changes nothing."""
     for feed in feeds:
-        stage_table(stage, feed).attach(input_path(folder, feed.name))
+        stage_table(stage, feed).attach(input_paths(stage.spark, folder, feed))
     return stage
 
 

@@ -45,17 +45,20 @@ class CheckedFeed:
             F.lit("header").alias("reason"),
             F.col("header_fault").alias("detail"),
         )
+        malformed = F.isnull("bad_values")
+        names = F.lit(self.feed.field_names)
         kinds = F.lit([field.kind.value for field in self.feed.fields])
+        # Filtering before the explode would make the optimizer copy all conversions into the condition.
+        found = F.posexplode(F.coalesce("bad_values", F.array("rejected_line"))).alias("position", "text")
         rejected = (
-            self.rejected_records()
-            .select(*ORIGIN, "rejected_line", F.posexplode_outer("bad_values").alias("position", "bad_value"))
-            .where(F.isnull("position") | F.isnotnull("bad_value"))
+            self.records.select("*", found)
+            .where(F.isnotnull("text"))
             .select(
                 *ORIGIN,
                 F.col("rejected_line").alias("line"),
-                F.get(F.lit(self.feed.field_names), "position").alias("column_name"),
-                "bad_value",
-                F.coalesce(F.get(kinds, "position"), F.lit("malformed")).alias("reason"),
+                F.when(~malformed, F.get(names, "position")).alias("column_name"),
+                F.when(~malformed, F.col("text")).alias("bad_value"),
+                F.when(malformed, "malformed").otherwise(F.get(kinds, "position")).alias("reason"),
             )
         )
         return stack([rejected, refused])
@@ -73,37 +76,35 @@ def header_fault(names: Column, feed: Feed) -> Column:
 
 
 def bind_by_header(deliveries: Deliveries, columns: list[str], skipped: int = 0) -> DataFrame:
-    """The records, with the text that each has under these header names; null where a name is missing.
+    """The records with ``texts``, what they hold under these header names; null where a name is missing.
 
     Names are looked up once per file, not per line. The first ``skipped`` columns of a file bind to nothing.
     """
-    files = deliveries.files.withColumn("names", _names_after(skipped))
-    positions = F.transform(F.lit(columns), lambda name: F.nullifzero(F.array_position("names", name)) + skipped)
-    records = deliveries.with_files(files.withColumn("positions", positions.cast("array<int>"))).records()
-    quoted = {name: F.expr(f"try_element_at(fields, positions[{index}])") for index, name in enumerate(columns)}
-    return records.withColumns(quoted).withColumns({name: unquote(F.col(name)) for name in columns})
+
+    def position_of(name: Column) -> Column:
+        return F.nullifzero(F.array_position(_names_after(skipped), name)).cast("int") + skipped
+
+    files = deliveries.files.withColumn("positions", F.transform(F.lit(columns), position_of))
+    picked = F.transform("positions", lambda position: F.try_element_at("fields", position))
+    return deliveries.with_files(files).records().withColumn("texts", F.transform(picked, unquote))
 
 
 def check_feed(deliveries: Deliveries, feed: Feed, skip_index: bool = False) -> CheckedFeed:
-    """Check all given files in one pass without a shuffle. ``skip_index`` drops their first column unchecked."""
+    """Check all given files in one pass without a shuffle. ``skip_index`` drops their first column."""
     skipped = int(skip_index)
     files = deliveries.files.withColumn("header_fault", header_fault(_names_after(skipped), feed))
     accepted = deliveries.with_files(files.where(F.isnull("header_fault")))
-    names = feed.field_names
-    converted = bind_by_header(accepted, names, skipped).select(
-        *ORIGIN,
-        "line",
-        "well_formed",
-        *(F.col(name).alias(f"{name}_text") for name in names),
-        *(field.convert(F.col(field.name)).alias(field.name) for field in feed.fields),
+    texts = {field: F.col("texts")[index] for index, field in enumerate(feed.fields)}
+    converted = bind_by_header(accepted, feed.field_names, skipped).withColumns(
+        {field.name: field.convert(text) for field, text in texts.items()}
     )
-    bad_values = [F.when(F.isnull(name), F.col(f"{name}_text")) for name in names]
+    bad_values = [F.when(F.isnull(field.name), text) for field, text in texts.items()]
     invalid = F.col("well_formed") & F.coalesce(*bad_values).isNotNull()
-    records = converted.select(
+    records = converted.withColumn("invalid", invalid).select(
         *ORIGIN,
-        *names,
-        F.when(~F.col("well_formed") | invalid, F.col("line")).alias("rejected_line"),
-        F.when(invalid, F.array(*bad_values)).alias("bad_values"),
+        *feed.field_names,
+        F.when(~F.col("well_formed") | F.col("invalid"), F.col("line")).alias("rejected_line"),
+        F.when(F.col("invalid"), F.array(*bad_values)).alias("bad_values"),
     )
     return CheckedFeed(feed, files, records)
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from martwright.runtime import is_single_process, literal_frame
 from martwright.sources.tables import align_by_name
 
+SETTINGS = "spark.martwright.jdbc"
 APPEND_ATTEMPTS = 3
 
 
@@ -26,6 +27,12 @@ class Database:
     password: str | None = field(default=None, repr=False)
     connections: int = 8
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that the settings ``spark.martwright.jdbc.url``, ``.user`` and ``.password`` name."""
+        user, password = (spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("user", "password"))
+        return cls(spark.conf.get(f"{SETTINGS}.url"), user, password)
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -96,19 +103,15 @@ class DatabaseTable:
 
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that ``spark.martwright.jdbc.url``, ``.user`` and ``.password`` name.
+    """The session's database or, if it names none, an embedded Derby database for the length of the block.
 
-    Without these settings an embedded Derby database stands in for the length of the block. Only its own
-    process can see it, so it serves local runs alone.
+    Only its own process can see an embedded database, so it serves local runs alone.
     """
-    url, user, password = (
-        spark.conf.get(f"spark.martwright.jdbc.{name}", None) for name in ("url", "user", "password")
-    )
-    if url:
-        yield Database(url, user, password)
+    if spark.conf.get(f"{SETTINGS}.url", None):
+        yield Database.of_session(spark)
         return
     if not is_single_process(spark):
-        raise RuntimeError("Set spark.martwright.jdbc.url to a database that every executor can reach.")
+        raise RuntimeError(f"Set {SETTINGS}.url to a database that every executor can reach.")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     try:
         yield Database(f"{url};create=true")

@@ -1,5 +1,6 @@
 """The four feeds that reports deliver: their columns, types and limits."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -138,3 +139,8 @@ ALL_FEEDS = (*DAILY_FEEDS, PRICES)
 VIEW_ITEM = 2
 ADD_TO_CART = 3
 CHECK_OUT = 4
+
+
+def file_names(feeds: Iterable[Feed]) -> list[str]:
+    """The names under which these feeds are delivered."""
+    return [feed.file_name for feed in feeds]

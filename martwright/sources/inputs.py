@@ -1,18 +1,25 @@
-"""Readers for a folder of input tables, each of them a Parquet file or folder named ``<table>.parquet``."""
+"""Readers for a folder of input tables: a stage layer, or Parquet files or folders named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.feeds import ACTIVITY, DAILY_FEEDS, ORDERS, PRICES, RESEARCH, Feed
+from martwright.sources.tables import Layer
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 ANY_AGE = "36500d"
 
 
 def input_path(folder: str, table: str) -> str:
-    """Where an input table lies."""
+    """Where a plain Parquet table lies."""
     return f"{folder}/{table}.parquet"
 
 
+def input_paths(spark: SparkSession, folder: str, feed: Feed) -> list[str]:
+    """Where a feed's rows lie, in either kind of folder."""
+    staged = Layer(spark, folder).table(feed.name)
+    return staged.folders() if staged.exists() else [input_path(folder, feed.name)]
+
+
 def input_schema(feed: Feed) -> str:
     """The feed's columns and, for a daily feed, the date of the report that brought each row."""
     return f"{feed.ddl}, report_date date" if feed in DAILY_FEEDS else feed.ddl
@@ -20,11 +27,11 @@ def input_schema(feed: Feed) -> str:
 
 def read_input(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The rows of one feed that were loaded earlier."""
-    return spark.read.schema(input_schema(feed)).parquet(input_path(folder, feed.name))
+    return spark.read.schema(input_schema(feed)).parquet(*input_paths(spark, folder, feed))
 
 
 def stream_input(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 1000) -> DataFrame:
-    """The same rows as a stream, which also picks up files that are added to the table later."""
+    """A plain Parquet table as a stream, which also picks up files that are added to it later."""
     # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     pattern = input_path(folder, f"{{{feed.name}}}")
     reader = spark.readStream.schema(input_schema(feed)).option("maxFilesPerTrigger", files_per_batch)

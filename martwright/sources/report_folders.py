@@ -24,15 +24,11 @@ from martwright.sources.deliveries import (
 from martwright.sources.filesystem import FileSystem, escape_glob
 from martwright.sources.inputs import input_path
 
-LINES_PER_PART = 500_000
+LINES_PER_PART = 250_000
 
 DROPPED_PATH = r"/([^/]+)/([^/]+)\z"
 COPIED_PATH = r"/report_id=([^/]+)/file_name=([^/]+)/part=(-?[0-9]+)_[0-9]+/[^/]+\z"
 
-# Options under which the CSV reader hands over each line whole. Should a line hold the unit separator after
-# all, it has more fields than the schema and arrives untouched in the column for corrupt records.
-WHOLE_LINES = {"sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "unsplit", "recursiveFileLookup": True}
-
 
 def write_report_folders(deliveries: Deliveries, root: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write each file's header and records, with their exact text, below the new folder ``root``.
@@ -49,7 +45,7 @@ def write_report_folders(deliveries: Deliveries, root: str, lines_per_part: int
         deliveries.with_files(files)
         .records()
         .where(~has_line_break(F.col("line")))
-        .select(*place, F.pmod(F.xxhash64("line_id", "line"), F.col("parts")).alias("part"), "line", "line_id")
+        .select(*place, F.pmod(F.xxhash64("line_id"), F.col("parts")).alias("part"), "line", "line_id")
     )
     folders = ["report_id", "file_name", "part"]
     (
@@ -84,20 +80,30 @@ def read_report_files(
 ) -> Deliveries:
     """CSV files that lie in report folders. They count as ready and are dated by their last change.
 
-    Large files are read in splits, so headers are gathered in a pass of their own.
+    Large files are read in splits, of which only the first sees the header. The lines are numbered and stored once,
+    so that all later steps agree on which lines are headers, even if a task is run again.
     """
-    parts = materialize(_describe_parts(_scan(spark, patterns, report_ids, skip_header=False)))
+    text, path = spark.read.text(list(patterns), recursiveFileLookup=True), F.col("_metadata.file_path")
+    if report_ids is not None:
+        # A condition on the path alone is decided while listing, so other reports aren't opened.
+        text = text.where(_path_name(path, 1).isin(*report_ids))
+    numbered = materialize(
+        text.select(
+            path.alias("path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.to_date("_metadata.file_modification_time").alias("report_date"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("line"),
+        )
+    )
+    parts = materialize(_describe_parts(numbered))
     few_files = parts.count() <= MAX_BROADCAST_FILES
     files = parts.groupBy("file_id", "report_id", "file_name", "header").agg(
         F.min("report_date").alias("report_date"), F.lit(READY).alias("status")
     )
-    owners = parts.select("path", "file_id")
-    lines = (
-        _scan(spark, patterns, report_ids, skip_header=True)
-        .join(F.broadcast(owners) if few_files else owners, "path")
-        .select("line_id", "file_id", "line")
-    )
-    return Deliveries(files, lines, few_files)
+    owners = parts.select("path", "file_id", "header_id")
+    lines = numbered.join(F.broadcast(owners) if few_files else owners, "path").where("line_id <> header_id")
+    return Deliveries(files, lines.select("line_id", "file_id", "line"), few_files)
 
 
 def open_deliveries(spark: SparkSession, location: str, file_names: Collection[str]) -> Deliveries:
@@ -107,31 +113,13 @@ def open_deliveries(spark: SparkSession, location: str, file_names: Collection[s
     return read_report_folders(spark, location, file_names)
 
 
-def _scan(
-    spark: SparkSession, patterns: Sequence[str], report_ids: Collection[str] | None, skip_header: bool
-) -> DataFrame:
-    reader = spark.read.schema("line string, unsplit string").options(header=skip_header, **WHOLE_LINES)
-    lines = reader.csv(list(patterns))
-    path = F.col("_metadata.file_path")
-    if report_ids is not None:
-        # A condition on the path alone is decided while listing, so other reports aren't opened.
-        lines = lines.where(_path_name(path, 1).isin(*report_ids))
-    return lines.select(
-        path.alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_modification_time").alias("changed_at"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.coalesce("unsplit", "line").alias("line"),
-    )
-
-
 def _describe_parts(lines: DataFrame) -> DataFrame:
     path = F.col("path")
     copied_id = F.regexp_extract(path, COPIED_PATH, 3).try_cast("bigint")
     return (
         lines.where(F.col("split_start") == 0)
-        .groupBy("path")
-        .agg(F.min_by("line", "line_id").alias("header"), F.to_date(F.min("changed_at")).alias("report_date"))
+        .groupBy("path", "report_date")
+        .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
         .withColumns(
             {
                 "file_id": F.coalesce(copied_id, F.xxhash64(path)),

@@ -55,9 +55,13 @@ class Table:
         """Whether the table was created and not dropped since."""
         return self._pointer().schema is not None
 
+    def folders(self) -> list[str]:
+        """Where the current rows lie."""
+        return list(self._pointer().folders)
+
     def has_files(self) -> bool:
         """Whether anything was written since the table was created or emptied."""
-        return bool(self._pointer().folders)
+        return bool(self.folders())
 
     def notes(self) -> dict:
         """What writers have noted about the current rows."""
@@ -101,12 +105,12 @@ class Table:
         """Add rows, binding their columns by name."""
         folder = self._new_folder()
         align_by_name(rows, self._schema(self._pointer())).write.parquet(folder)
-        self.attach(folder, notes)
+        self.attach([folder], notes)
 
-    def attach(self, path: str, notes: Mapping | None = None) -> None:
+    def attach(self, paths: Collection[str], notes: Mapping | None = None) -> None:
         """Add existing Parquet data where it lies, without copying it. Attaching it again changes nothing."""
         pointer = self._pointer()
-        folders = {**pointer.folders, FileSystem(self.spark, path).qualify(path): None}
+        folders = pointer.folders | {FileSystem(self.spark, path).qualify(path): None for path in paths}
         self._point_to(pointer, self._schema(pointer), folders, {**pointer.notes, **(notes or {})})
 
     def replace_periods(
@@ -124,7 +128,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded, failed or still running writes."""
-        used = self._pointer().folders
+        used = self.folders()
         folders = (f"{self.path}/data/{name}" for name in self._files.list_names(f"{self.path}/data"))
         return [folder for folder in folders if not any(path.startswith(folder) for path in used)]
 
@@ -170,8 +174,11 @@ class Layer:
 
     def table_names(self) -> list[str]:
         """The tables that exist."""
-        names = FileSystem(self.spark, self.path).list_names(self.path)
-        return [name for name in names if self.table(name).exists()]
+        return [name for name in self._names() if self.table(name).exists()]
+
+    def unused_folders(self) -> list[str]:
+        """The unused folders of all tables, dropped ones included."""
+        return [folder for name in self._names() for folder in self.table(name).unused_folders()]
 
     def replace_tables(self, **builders: Callable[[], DataFrame]) -> None:
         """Build and replace several tables side by side. One that fails keeps its old rows."""
@@ -185,3 +192,6 @@ class Layer:
         """Offer the current rows of every table to SQL, as temporary views."""
         for name in self.table_names():
             self.read(name).createOrReplaceTempView(f"{prefix}{name}")
+
+    def _names(self) -> list[str]:
+        return FileSystem(self.spark, self.path).list_names(self.path)

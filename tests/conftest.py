@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from martwright.operators import joins
 from martwright.runtime import build_session
 from martwright.sources.tables import Layer
 from tests import awkward
@@ -58,3 +59,15 @@ def stage(spark, tmp_path) -> Layer:
 @pytest.fixture
 def mart(spark, tmp_path) -> Layer:
     return Layer(spark, tmp_path / "mart")
+
+
+@pytest.fixture
+def without_shortcuts(spark, monkeypatch):
+    """Make small data take the plans of large data: no automatic broadcasts or merged partitions, and early salts."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -7,10 +7,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.runtime import literal_frame
 from martwright.sources.deliveries import FILES_SCHEMA, FILES_TABLE, LINES_SCHEMA, LINES_TABLE
-from martwright.sources.feeds import ALL_FEEDS
+from martwright.sources.feeds import ALL_FEEDS, Feed
 from martwright.sources.inputs import input_path, input_schema
 
 SCHEMAS = {FILES_TABLE: FILES_SCHEMA, LINES_TABLE: LINES_SCHEMA} | {feed.name: input_schema(feed) for feed in ALL_FEEDS}
@@ -43,6 +45,23 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, feed: Feed, rows: list[dict]) -> DataFrame:
+    """Rows of a feed as a DataFrame, filled in like those of ``arrow_table``."""
+    filled = arrow_table(feed.name, rows).to_pylist()
+    return literal_frame(spark, [tuple(row.values()) for row in filled], input_schema(feed))
+
+
+def drop_file(root: Path, report_id: str, file_name: str, *lines: str) -> None:
+    """Deliver a CSV file into its report's folder."""
+    (root / report_id).mkdir(parents=True, exist_ok=True)
+    (root / report_id / file_name).write_text("".join(f"{line}\n" for line in lines))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, except that computing them fails in the tasks."""
+    return rows.where(F.assert_true(F.rand() > 2 + F.spark_partition_id(), "executor lost").isNull())
+
+
 def duck(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL over the input tables of a folder."""
     connection = duckdb.connect()
