@@ -63,7 +63,7 @@ ARGUMENTS = {
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Load new report files into stage, then rebuild the mart."""
-    refresh.run_daily_job(spark, args.reports, Layer(spark, args.stage), Layer(spark, args.mart), args.strict)
+    refresh.run_daily_job(args.reports, Layer(spark, args.stage), Layer(spark, args.mart), args.strict)
 
 
 def _land(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -80,9 +80,9 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load new report files into stage, and account for every file."""
+    """Load new report files into stage, and account for each."""
     feeds, stage = [FEEDS[name] for name in args.feeds], Layer(spark, args.stage)
-    deliveries = open_deliveries(spark, args.reports, file_names(feeds))
+    deliveries = loading.open_new_deliveries(args.reports, stage, feeds)
     loading.load_reports(deliveries, stage, feeds, args.strict)
     return loading.account_for_files(deliveries, stage, feeds)
 

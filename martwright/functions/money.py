@@ -8,6 +8,7 @@ TOTAL = "decimal(24,2)"
 WIDE_TOTAL = "decimal(38,2)"
 
 QUOTIENT_DIGITS = 18
+QUOTIENT = f"decimal(30,{QUOTIENT_DIGITS})"
 
 
 def total(amount: Column | str) -> Column:
@@ -20,18 +21,20 @@ def total_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
-def unit_price(amount: Column | str, quantity: Column | str) -> Column:
+def unit_price(amount: Column, quantity: Column) -> Column:
     """The price paid per unit, with enough digits to be averaged; null for a zero quantity."""
-    return F.try_divide(amount, quantity).cast(f"decimal({12 + QUOTIENT_DIGITS},{QUOTIENT_DIGITS})")
+    # Long decimal division is costly, and most lines are for one unit.
+    return F.when(quantity == 1, amount.cast(QUOTIENT)).otherwise(F.try_divide(amount, quantity).cast(QUOTIENT))
 
 
-def mean_price(price_sum: Column | str, priced_rows: Column | str) -> Column:
+def mean_price(price_sum: Column, priced_rows: Column) -> Column:
     """The mean of summed unit prices, in cents; null without any.
 
     Thirds and sixths can add up to exactly half a cent while their cut-off digits fall just short of it.
     Dropping the last two digits first restores such ties.
     """
-    return F.round(F.try_divide(price_sum, priced_rows), QUOTIENT_DIGITS - 2).cast(PRICE)
+    mean = F.round(F.try_divide(price_sum, priced_rows), QUOTIENT_DIGITS - 2)
+    return F.when(priced_rows == 1, price_sum.cast(PRICE)).otherwise(mean.cast(PRICE))
 
 
 def ratio_to_positive(part: Column, whole: Column) -> Column:

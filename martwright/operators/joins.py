@@ -2,6 +2,9 @@
 
 Spark's adaptive skew handling splits a partition only when both inputs come straight from a shuffle. It does
 nothing when one side was just aggregated by the join key, which is how nearly every lookup table is made.
+
+A row's salt is a hash of all its columns, so a task that is run again sends it the same way. Pass only the columns
+that are needed, and among them one that tells copies apart.
 """
 
 from collections.abc import Sequence
@@ -77,5 +80,4 @@ def _salt_count() -> Column:
 
 
 def _salt_of(rows: DataFrame) -> Column:
-    # The salt follows from the row's values, so a task that is run again sends each row the same way.
     return F.pmod(F.xxhash64(*rows.columns), _salt_count()).cast("int")

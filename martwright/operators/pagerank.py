@@ -11,7 +11,7 @@ from martwright.operators.frames import stack
 from martwright.operators.joins import ROWS_PER_SALT, salted_join
 from martwright.runtime import materialize
 
-ITERATIONS_PER_WRITE = 4
+ITERATIONS_PER_WRITE = 5
 NODE_KEYS = {"item": ["item_id"], "basket": ["basket_id", "private"]}
 
 

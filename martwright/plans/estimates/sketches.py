@@ -45,7 +45,7 @@ def audience_overlaps(orders: DataFrame, prices: DataFrame) -> DataFrame:
     Only one sketch per category is paired; customers never are.
     """
     sketches = materialize(
-        with_category(orders.select("customer_id", "item_id").dropna(), prices)
+        with_category(orders.select("id", "customer_id", "item_id").dropna(), prices)
         .dropna(subset="category_id")
         .groupBy("category_id")
         .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
@@ -65,12 +65,13 @@ def audience_overlaps(orders: DataFrame, prices: DataFrame) -> DataFrame:
 def checkout_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Quantiles of the value of a checkout per city and month. Each is a value that occurs."""
     quantiles = F.approx_percentile("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    columns = (quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents))
     return (
         attributable(orders.dropna(subset="payment_amount"))
         .groupBy("customer_id", "date_time", "city_id")
         .agg(money.total("payment_amount").alias("value"))
         .groupBy("city_id", month_start("date_time").alias("month_start"))
-        .agg(F.count("*").alias("checkouts"), *(quantiles[at].alias(f"p{percent}") for at, percent in enumerate(percents)))
+        .agg(F.count("*").alias("checkouts"), *columns)
     )
 
 

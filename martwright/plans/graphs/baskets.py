@@ -28,6 +28,7 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
 
 def pair_rules(members: DataFrame) -> DataFrame:
     """The repeated pairs with the confidence in either direction and their lift over chance."""
+    # A basket of size k has k rows, so baskets can be counted without shuffling their ids.
     sizes = members.groupBy("basket_size").count()
     basket_total = sizes.agg(F.sum(F.col("count") / F.col("basket_size"))).scalar()
     supports = members.groupBy("item_id").count()

@@ -5,7 +5,7 @@ members AS MATERIALIZED (
     SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, date_time) AS basket, item_id FROM user_order_log
     WHERE customer_id IS NOT NULL AND date_time IS NOT NULL AND item_id IS NOT NULL
 ),
-items AS MATERIALIZED (SELECT item_id, count(*) AS baskets, count(*) OVER () AS item_count FROM members GROUP BY item_id),
+items AS (SELECT item_id, count(*) AS baskets, count(*) OVER () AS item_count FROM members GROUP BY item_id),
 pairs AS MATERIALIZED (
     SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS basket_count
     FROM members a JOIN members b USING (basket) WHERE a.item_id <> b.item_id GROUP BY ALL
@@ -44,7 +44,8 @@ scores AS (
         (0.15 + 0.85 * sum(if(nodes.neighbours = 0, score, 0)) OVER ()) / item_count + 0.85 * coalesce(received, 0)
     FROM scores JOIN nodes USING (item_id)
     LEFT JOIN (
-        SELECT item_b AS item_id, sum(score * share) AS received FROM scores JOIN shares ON item_a = item_id GROUP BY item_b
+        SELECT item_b AS item_id, sum(score * share) AS received
+        FROM scores JOIN shares ON item_a = item_id GROUP BY item_b
     ) USING (item_id)
     WHERE iteration < 20
 )
@@ -58,7 +59,8 @@ WITH RECURSIVE claims AS (
     FROM user_order_log WHERE customer_id IS NOT NULL
 ),
 links AS MATERIALIZED (
-    SELECT DISTINCT a.customer_id AS member, b.customer_id AS linked FROM claims a JOIN claims b USING (given, family, city_id)
+    SELECT DISTINCT a.customer_id AS member, b.customer_id AS linked
+    FROM claims a JOIN claims b USING (given, family, city_id)
 ),
 reached AS (
     SELECT customer_id, customer_id AS member FROM claims

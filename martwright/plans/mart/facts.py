@@ -19,22 +19,27 @@ def with_stable_date_id(log: DataFrame) -> DataFrame:
 
 def sales_sums() -> list[Column]:
     """Aggregates of order lines that can be added up further, and from which the mean price follows."""
+    amount, quantity = F.col("payment_amount"), F.col("quantity")
     return [
-        F.sum(money.unit_price("payment_amount", "quantity")).alias("price_sum"),
-        F.count_if(F.isnotnull("payment_amount") & (F.col("quantity") != 0)).alias("priced_rows"),
-        F.sum("quantity").alias("quantity"),
-        money.total("payment_amount").alias("payment_amount"),
+        F.sum(money.unit_price(amount, quantity)).alias("price_sum"),
+        F.count_if(amount.isNotNull() & (quantity != 0)).alias("priced_rows"),
+        F.sum(quantity).alias("quantity"),
+        money.total(amount).alias("payment_amount"),
     ]
 
 
+def with_mean_price(sums: DataFrame) -> DataFrame:
+    """Add the ``price`` that follows from ``sales_sums``."""
+    return sums.withColumn("price", money.mean_price(F.col("price_sum"), F.col("priced_rows")))
+
+
 def daily_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Quantity and payment per calendar day, item and customer, with the mean of the unit prices paid.
 
     A line without units has no unit price, but still adds to both sums.
     """
     sums = with_date_id(orders, calendar).groupBy(SALES_KEY).agg(*sales_sums())
-    price = money.mean_price("price_sum", "priced_rows").alias("price")
-    return sums.select(*SALES_KEY, price, "quantity", "payment_amount")
+    return with_mean_price(sums).select(*SALES_KEY, "price", "quantity", "payment_amount")
 
 
 def daily_sales_at_list_price(orders: DataFrame, prices: DataFrame) -> DataFrame:

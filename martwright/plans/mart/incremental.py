@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.functions import money
 from martwright.functions.dates import day_of_key
 from martwright.operators.merging import PeriodicTable
-from martwright.plans.mart.facts import SALES_KEY, sales_sums, with_stable_date_id
+from martwright.plans.mart.facts import SALES_KEY, sales_sums, with_mean_price, with_stable_date_id
 from martwright.runtime import literal_frame
 from martwright.sources.feeds import ORDERS
 from martwright.sources.tables import Table
@@ -71,18 +71,16 @@ def add_sales(table: Table, orders: DataFrame, key: Sequence[str], notes: Mappin
     lines twice counts them twice; callers keep track in ``notes``.
     """
 
-    def with_price(sums: DataFrame) -> DataFrame:
-        return sums.withColumn("price", money.mean_price("price_sum", "priced_rows"))
-
     def combine(sums: DataFrame) -> DataFrame:
         added = (F.sum(name).alias(name) for name in ("order_rows", "price_sum", "priced_rows", "quantity"))
         paid = money.total("payment_amount").alias("payment_amount")
-        return with_price(sums.groupBy(*key).agg(*added, paid, F.max("last_report_date").alias("last_report_date")))
+        reported = F.max("last_report_date").alias("last_report_date")
+        return with_mean_price(sums.groupBy(*key).agg(*added, paid, reported))
 
     changes = with_stable_date_id(orders).groupBy(*key).agg(
         F.count("*").alias("order_rows"), *sales_sums(), F.max("report_date").alias("last_report_date")
     )
-    PeriodicTable(table, day_of_key(F.col("date_id"))).merge(with_price(changes), combine, notes=notes)
+    PeriodicTable(table, day_of_key(F.col("date_id"))).merge(with_mean_price(changes), combine, notes=notes)
 
 
 def merge_sales(table: Table, orders: DataFrame) -> None:

@@ -29,7 +29,7 @@ def _stored(name: str, rows: DataFrame) -> DataFrame:
 def report_to_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the daily job from the waiting reports to the mart, and return the sales fact with its days."""
     stage, mart = scratch_layers(spark, sf_dir, *DAILY_FEEDS)
-    refresh.run_daily_job(spark, sf_dir, stage, mart)
+    refresh.run_daily_job(sf_dir, stage, mart)
     sales = mart.read("f_daily_sales").join(F.broadcast(mart.read("d_calendar")), "date_id")
     return sales.select("date_id", "fact_date", "item_id", "customer_id", "price", "quantity", "payment_amount")
 

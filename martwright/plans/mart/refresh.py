@@ -2,24 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import money
 from martwright.operators.frames import stack_labelled
 from martwright.plans.mart import calendars, dimensions, facts
-from martwright.plans.staging.loading import load_reports
-from martwright.sources.feeds import ACTIVITY, DAILY_FEEDS, ORDERS, PRICES, RESEARCH, file_names
-from martwright.sources.report_folders import open_deliveries
+from martwright.plans.staging.loading import load_reports, open_new_deliveries
+from martwright.sources.feeds import ACTIVITY, DAILY_FEEDS, ORDERS, PRICES, RESEARCH
 from martwright.sources.tables import Layer
 
 DIMENSION_IDS = {"d_calendar": "date_id", "d_customer": "customer_id", "d_item": "item_id"}
 
 
-def run_daily_job(spark: SparkSession, reports: str, stage: Layer, mart: Layer, strict: bool = False) -> None:
+def run_daily_job(reports: str, stage: Layer, mart: Layer, strict: bool = False) -> None:
     """Append the files at ``reports`` that stage doesn't hold yet, then rebuild the mart from all of stage."""
-    deliveries = open_deliveries(spark, reports, file_names(DAILY_FEEDS))
-    load_reports(deliveries, stage, strict=strict)
+    load_reports(open_new_deliveries(reports, stage), stage, strict=strict)
     rebuild_mart(stage, mart)
 
 
@@ -126,5 +124,5 @@ def full_model_totals(mart: Layer) -> DataFrame:
         "d_calendar": days,
         **dict.fromkeys(["d_customer", "d_city", "d_item", "d_category"], []),
     }
-    row_count = F.count("*").alias("row_count")
-    return stack_labelled("table_name", {name: mart.read(name).agg(row_count, *more) for name, more in measures.items()})
+    totals = {name: mart.read(name).agg(F.count("*").alias("row_count"), *more) for name, more in measures.items()}
+    return stack_labelled("table_name", totals)

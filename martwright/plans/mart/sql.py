@@ -35,7 +35,9 @@ FROM (SELECT CAST(date_time AS DATE) AS fact_date FROM user_order_log GROUP BY A
 GAP_FREE_CALENDAR = """
 WITH days AS (
     SELECT unnest(generate_series(
-        least(min(date_time)::DATE, DATE '2020-01-01'), greatest(max(date_time)::DATE, DATE '2022-01-01'), INTERVAL 1 DAY
+        least(min(date_time)::DATE, DATE '2020-01-01'),
+        greatest(max(date_time)::DATE, DATE '2022-01-01'),
+        INTERVAL 1 DAY
     ))::DATE AS fact_date
     FROM user_order_log
 )

@@ -27,16 +27,18 @@ def forecast_units(orders: DataFrame, start: date, days: int = 28) -> DataFrame:
         .groupBy("city_id", F.to_date("date_time").alias("fact_date"))
         .agg(F.sum("quantity").alias("units"))
     )
-    past = sold.withColumns({"age": F.datediff(F.lit(start), "fact_date"), "weekday": F.weekday("fact_date")}).where(age > 0)
+    weekday = F.weekday("fact_date")
+    past = sold.withColumns({"age": F.datediff(F.lit(start), "fact_date"), "weekday": weekday}).where(age > 0)
+    last_week = past.where(age <= 7).select("city_id", "weekday", units.alias("last_week"))
     horizon = days_between(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     forecast = F.coalesce(F.col("city_weight") * F.col("units_per_weight"), F.lit(0.0))
     return (
         past.groupBy("city_id")
         .agg(F.sum(units * _decay(CITY_HALF_LIFE)).alias("city_weight"))
         .withColumn("fact_date", F.explode(horizon))
-        .withColumn("weekday", F.weekday("fact_date"))
+        .withColumn("weekday", weekday)
         .join(F.broadcast(_weekday_rates(past)), "weekday", "left")
-        .join(past.where(age <= 7).select("city_id", "weekday", units.alias("last_week")), ["city_id", "weekday"], "left")
+        .join(last_week, ["city_id", "weekday"], "left")
         .join(sold, ["city_id", "fact_date"], "left")
         .select(
             "city_id",
@@ -62,6 +64,7 @@ def _weekday_rates(past: DataFrame) -> DataFrame:
             F.sum(units * _decay(CITY_HALF_LIFE)).alias("city_weights"),
         )
     )
+    # This window has no partition, but it sees one row per weekday.
     week = Window.partitionBy()
     level = F.try_divide(F.sum("recent_units").over(week), F.sum(F.col("usual") * F.col("recent_days")).over(week))
     rate = F.try_divide(F.col("usual") * level, F.sum("city_weights").over(week))

@@ -33,8 +33,8 @@ def demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def item_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recommend ten items to each customer that they haven't bought yet."""
-    orders = read_orders(spark, sf_dir).dropna(subset=["customer_id", "item_id"])
-    return recommendations.recommend(orders.where((F.col("quantity") > 0) & (F.col("date_time") < midnight(TRAINING_CUTOFF))))
+    purchases = read_orders(spark, sf_dir).dropna(subset=["customer_id", "item_id"]).where("quantity > 0")
+    return recommendations.recommend(purchases.where(F.col("date_time") < midnight(TRAINING_CUTOFF)))
 
 
 def item_category_from_name(spark: SparkSession, sf_dir: str) -> DataFrame:

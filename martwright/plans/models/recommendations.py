@@ -24,7 +24,9 @@ def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
     popular ones to the companions: the result is the exact top of the whole assortment.
     """
     owned = materialize(purchases.select("customer_id", "item_id").distinct())
-    catalogue, companions = run_together(purchases.sparkSession, lambda: _by_popularity(owned), lambda: _companions(purchases))
+    catalogue, companions = run_together(
+        purchases.sparkSession, lambda: _by_popularity(owned), lambda: _companions(purchases)
+    )
     places_of = catalogue.select("item_id", "place")
     # Through its own place, each bought item rules itself out.
     leads = stack(

@@ -45,7 +45,8 @@ def score_visitors(activity: DataFrame, orders: DataFrame) -> DataFrame:
 def without_scripts(activity: DataFrame, orders: DataFrame) -> DataFrame:
     """The time and action of all events but those of suspicious visitors."""
     scripts = score_visitors(activity, orders).where("suspicious").select("customer_id")
-    return salted_join(activity.select("id", "customer_id", "date_time", "action_id"), scripts, ["customer_id"], "left_anti")
+    events = activity.select("id", "customer_id", "date_time", "action_id")
+    return salted_join(events, scripts, ["customer_id"], "left_anti")
 
 
 def _instants(log: DataFrame) -> DataFrame:

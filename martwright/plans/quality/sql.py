@@ -67,7 +67,10 @@ earlier AS (
     SELECT fact_date, item_id, customer_id, sum(quantity) AS units, sum(payment_amount) AS amount
     FROM closed WHERE report_date < '2022-01-01' GROUP BY ALL
 ),
-later AS (SELECT fact_date, item_id, customer_id, sum(quantity) AS units, sum(payment_amount) AS amount FROM closed GROUP BY ALL)
+later AS (
+    SELECT fact_date, item_id, customer_id, sum(quantity) AS units, sum(payment_amount) AS amount
+    FROM closed GROUP BY ALL
+)
 SELECT later.fact_date, later.item_id, later.customer_id,
     if(earlier.fact_date IS NULL, 'insert', 'update') AS change_type,
     earlier.units::BIGINT AS old_quantity, later.units::BIGINT AS new_quantity,

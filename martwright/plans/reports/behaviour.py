@@ -130,8 +130,8 @@ def conversion_chances(activity: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("state")
         .agg(events.alias("event_count"), (F.coalesce(F.sum("count"), F.lit(0)) / events).alias("direct"))
     )
-    moves = arrivals.join(states, F.col("from_action") == F.col("state")).select(
-        "state", F.col("to_action").alias("next_state"), (F.col("transitions") / F.col("event_count")).alias("probability")
+    moves = arrivals.join(states, F.col("from_action") == F.col("state")).selectExpr(
+        "state", "to_action AS next_state", "transitions / event_count AS probability"
     )
     return states.join(success_chances(states, moves), "state").selectExpr(
         "state AS action_id", "event_count", "direct AS direct_chance", "chance AS order_chance"
@@ -144,10 +144,11 @@ def _arrivals(activity: DataFrame) -> DataFrame:
     timeline = SlicedWindow(events, "customer_id", ["date_time", "id"])
     pause = F.col("date_time") - F.col("before.date_time")
     continues = pause <= SESSION_GAP
+    origin = F.when(continues, F.col("before.action_id"))
     seconds = F.when(continues, pause.cast("decimal(10,6)").cast("double"))
     return materialize(
         timeline.add(events, before=Previous(F.struct("date_time", "action_id")))
-        .groupBy(F.when(continues, F.col("before.action_id")).alias("from_action"), F.col("action_id").alias("to_action"))
+        .groupBy(origin.alias("from_action"), F.col("action_id").alias("to_action"))
         .agg(F.count("*").alias("transitions"), F.avg(seconds).alias("mean_seconds"))
     )
 

@@ -41,7 +41,11 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     numbers score everyone and customers needn't be ranked.
     """
     customers = recency_frequency_spend(orders)
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("order_days"), "money_score": F.col("spend")}
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("order_days"),
+        "money_score": F.col("spend"),
+    }
     values = customers.withColumns(merits).unpivot([], list(merits), "score", "value")
     shares = {f"limit_{level}": Fraction(level, SCORE_LEVELS) for level in range(1, SCORE_LEVELS)}
     quantiles = exact_quantiles(values, "score", "value", **shares).collect()
@@ -93,12 +97,12 @@ def repurchase_gaps(orders: DataFrame) -> DataFrame:
     histogram = gaps.dropna().groupBy("item_id", "days").agg(
         F.count("*").alias("count"), F.count_if("first_repeat").alias("customers")
     )
-    item = Window.partitionBy("item_id")
-    ranked = histogram.withColumns({"so_far": F.sum("count").over(item.orderBy("days")), "total": F.sum("count").over(item)})
+    item, intervals = Window.partitionBy("item_id"), F.sum("count")
+    ranked = histogram.withColumns({"so_far": intervals.over(item.orderBy("days")), "total": intervals.over(item)})
     return ranked.groupBy("item_id").agg(
         F.sum("customers").alias("repeat_customers"),
-        F.sum("count").alias("interval_count"),
-        (F.sum(F.col("days") * F.col("count")) / F.sum("count")).alias("mean_days"),
+        intervals.alias("interval_count"),
+        (F.sum(F.col("days") * F.col("count")) / intervals).alias("mean_days"),
         first_reaching("days", Fraction(1, 2), "so_far", "total").alias("median_days"),
         first_reaching("days", Fraction(9, 10), "so_far", "total").alias("p90_days"),
     )

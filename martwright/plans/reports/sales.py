@@ -28,8 +28,8 @@ def cube(orders: DataFrame, prices: DataFrame) -> DataFrame:
     from a group whose id is null.
     """
     axes = ["month_start", "city_id", "category_id"]
-    lines = _by_month(orders).select("month_start", "city_id", "item_id", "customer_id", "quantity", "payment_amount")
-    cells = with_category(lines, prices).cube(*axes).agg(
+    lines = orders.select("id", "date_time", "city_id", "item_id", "customer_id", "quantity", "payment_amount")
+    cells = with_category(_by_month(lines), prices).cube(*axes).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.count("*").alias("order_rows"),
         F.count_distinct("customer_id").alias("customers"),
@@ -45,7 +45,7 @@ def best_sellers(orders: DataFrame, places: int = 10) -> DataFrame:
     Cities and names are looked up with one row per id, so renamed customers and items don't multiply revenue.
     """
     homes = orders.groupBy("customer_id").agg(F.max("city_id").alias("city_id")).dropna()
-    lines = _by_month(orders).select("month_start", "customer_id", "item_id", "payment_amount").dropna()
+    lines = _by_month(orders).select("id", "month_start", "customer_id", "item_id", "payment_amount").dropna()
     # Spark applies the limit on the rank before the window's shuffle, so no task gets a whole city.
     ranking = Window.partitionBy("month_start", "city_id").orderBy(F.desc("revenue"), "item_id")
     best = (
@@ -116,7 +116,11 @@ def abc_classes(orders: DataFrame) -> DataFrame:
     cumulative, total = F.col("cumulative").cast(money.TOTAL), F.col("total").cast(money.TOTAL)
     classes = (F.when((cumulative - revenue) * 100 < total * limit, name) for name, limit in ABC_LIMITS.items())
     return ranked.select(
-        "item_id", "revenue", "item_rank", cumulative.alias("cumulative_revenue"), F.coalesce(*classes).alias("abc_class")
+        "item_id",
+        "revenue",
+        "item_rank",
+        cumulative.alias("cumulative_revenue"),
+        F.coalesce(*classes).alias("abc_class"),
     )
 
 

@@ -145,8 +145,8 @@ WHERE previous_price IS NOT NULL GROUP BY ALL
 OUTLYING_LINES = """
 WITH lines AS (
     SELECT id, item_id,
-        (sign(payment_amount) * ((abs(payment_amount * 200)::HUGEINT + quantity) // (2::HUGEINT * quantity))::BIGINT * 0.01)
-            ::DECIMAL(14, 2) AS unit_price
+        (((abs(payment_amount * 200)::HUGEINT + quantity) // (2::HUGEINT * quantity))::BIGINT
+            * sign(payment_amount) * 0.01)::DECIMAL(14, 2) AS unit_price
     FROM user_order_log WHERE payment_amount IS NOT NULL AND quantity > 0
 ),
 medians AS (
@@ -160,7 +160,8 @@ FROM lines JOIN medians USING (item_id) WHERE unit_price NOT BETWEEN median_pric
 ELASTICITIES = f"""
 WITH {LIST_PRICES}, {ITEM_CATEGORIES},
 centred AS (
-    SELECT item_id, ln(list_price) - avg(ln(list_price)) OVER item AS x, ln(quantity) - avg(ln(quantity)) OVER item AS y,
+    SELECT item_id, ln(list_price) - avg(ln(list_price)) OVER item AS x,
+        ln(quantity) - avg(ln(quantity)) OVER item AS y,
         count(DISTINCT list_price) OVER item AS prices
     FROM user_order_log ASOF JOIN list_prices USING (item_id, date_time)
     WHERE quantity > 0 AND list_price > 0 WINDOW item AS (PARTITION BY item_id)
@@ -235,7 +236,9 @@ checkers AS (
     SELECT customer_id, day, min(date_time) AS since FROM carters JOIN site_events USING (customer_id, day)
     WHERE action_id = 4 AND date_time >= carters.since GROUP BY ALL
 ),
-buyers AS (SELECT DISTINCT customer_id, day FROM checkers JOIN purchases USING (customer_id, day) WHERE date_time >= since)
+buyers AS (
+    SELECT DISTINCT customer_id, day FROM checkers JOIN purchases USING (customer_id, day) WHERE date_time >= since
+)
 SELECT day AS fact_date, count(*) AS viewed, count(carters.day) AS carted, count(checkers.day) AS checked_out,
     count(buyers.day) AS ordered
 FROM viewers

@@ -31,11 +31,10 @@ def land_files(deliveries: Deliveries, file_names: Collection[str], landing: str
 
 def current_landing(spark: SparkSession, landing: str) -> str:
     """The root of the report folders that the last complete run landed."""
-    files = FileSystem(spark, landing)
-    for run in reversed(files.list_names(landing)):
-        if files.has_match(escape_glob(f"{landing}/{run}/_SUCCESS")):
-            return f"{landing}/{run}"
-    raise FileNotFoundError(f"Nothing has landed at {landing}.")
+    marker = FileSystem(spark, landing).last_match(f"{escape_glob(landing)}/[0-9]*/_SUCCESS")
+    if marker is None:
+        raise FileNotFoundError(f"Nothing has landed at {landing}.")
+    return f"{landing}/{marker.split('/')[-2]}"
 
 
 def measure_copies(spark: SparkSession, outcomes: DataFrame, file_names: Collection[str], landing: str) -> DataFrame:

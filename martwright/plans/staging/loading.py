@@ -12,7 +12,8 @@ from martwright.plans.staging.ids import largest_id, with_new_ids
 from martwright.plans.staging.validation import FAULT_SCHEMA, ORIGIN_SCHEMA, check_feed, header_fault
 from martwright.runtime import cached, run_together
 from martwright.sources.deliveries import FILE_KEY, READY, Deliveries
-from martwright.sources.feeds import ALL_FEEDS, DAILY_FEEDS, Feed
+from martwright.sources.feeds import ALL_FEEDS, DAILY_FEEDS, Feed, file_names
+from martwright.sources.report_folders import open_deliveries
 from martwright.sources.tables import Layer, Table
 
 
@@ -34,6 +35,12 @@ def quarantine_table(stage: Layer, feed: Feed) -> Table:
     return table
 
 
+def open_new_deliveries(location: str, stage: Layer, feeds: Sequence[Feed] = DAILY_FEEDS) -> Deliveries:
+    """The deliveries of these feeds at a location, without reading files that stage holds already."""
+    loaded = stack(stage_table(stage, feed).read().select(FILE_KEY) for feed in feeds)
+    return open_deliveries(stage.spark, location, file_names(feeds), skip=loaded)
+
+
 def load_feed(deliveries: Deliveries, feed: Feed, stage: Layer, strict: bool = False) -> None:
     """Append the sound records of the feed's ready files. With ``strict``, any fault stops the load."""
     _load(deliveries.ready(feed.file_name), feed, stage, strict=strict)

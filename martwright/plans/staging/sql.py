@@ -27,7 +27,7 @@ def _typed(field: Field, text: str) -> str:
     value = f"trim({text}, ' ')"
     pattern, result = {
         Kind.INTEGER: (r"[-+]?\d+(\.0+)?", f"TRY_CAST(split_part({value}, '.', 1) AS {field.sql_type})"),
-        Kind.MONEY: (r"[-+]?\d+(\.\d+)?", f"TRY_CAST(round(TRY_CAST({value} AS DECIMAL(38, 20)), 2) AS {field.sql_type})"),
+        Kind.MONEY: (r"[-+]?\d+(\.\d+)?", f"TRY_CAST({value} AS {field.sql_type})"),
         Kind.UUID: (r"(?i)[\da-f]{8}(-[\da-f]{4}){3}-[\da-f]{12}", f"lower({value})"),
         Kind.TIME: (
             r"\d{8}|\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?)?",
@@ -189,7 +189,8 @@ days AS (
 expected AS (SELECT report_date, unnest({[feed.file_name for feed in DAILY_FEEDS]}) AS file_name FROM days),
 gaps AS (FROM expected EXCEPT SELECT report_date, file_name FROM records WHERE status = 'SUCCESS')
 SELECT report_date, file_name,
-    CASE WHEN count(status) = 0 THEN 'missing' WHEN bool_or(status = 'SUCCESS') THEN 'empty' ELSE 'not_ready' END AS problem
+    CASE WHEN count(status) = 0 THEN 'missing' WHEN bool_or(status = 'SUCCESS') THEN 'empty' ELSE 'not_ready' END
+        AS problem
 FROM gaps LEFT JOIN files USING (report_date, file_name) GROUP BY ALL
 """
 

@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from martwright.runtime import is_single_process, literal_frame
@@ -16,6 +15,7 @@ from martwright.sources.tables import align_by_name
 
 SETTINGS = "spark.martwright.jdbc"
 APPEND_ATTEMPTS = 3
+EMBEDDED_CONNECTIONS = 4
 
 
 @dataclass(frozen=True)
@@ -112,13 +112,16 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
         return
     if not is_single_process(spark):
         raise RuntimeError(f"Set {SETTINGS}.url to a database that every executor can reach.")
+    java = spark.sparkContext._jvm.java
+    # Otherwise Derby would leave a log file in the working directory.
+    java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     try:
-        yield Database(f"{url};create=true")
+        yield Database(f"{url};create=true", connections=EMBEDDED_CONNECTIONS)
     finally:
         # Derby reports even a successful drop by raising.
         with suppress(Py4JJavaError):
-            spark.sparkContext._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+            java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
 def _execute(spark: SparkSession, database: Database, statement: str) -> None:

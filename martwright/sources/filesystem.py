@@ -23,9 +23,10 @@ class FileSystem:
         """The path in the full form that means the same to every application."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether any file or folder matches the pattern."""
-        return bool(self._hadoop.globStatus(self._path(pattern)))
+    def last_match(self, pattern: str) -> str | None:
+        """The last path, in sorted order, that matches the pattern."""
+        matches = self._hadoop.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
 
     def list_names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is absent."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martwright.functions.csv_text import has_line_break
 from martwright.runtime import literal_frame, materialize, parallelism
 from martwright.sources.deliveries import (
+    FILE_KEY,
     FILES_SCHEMA,
     FILES_TABLE,
     LINES_SCHEMA,
@@ -66,30 +67,41 @@ def file_pattern(root: str, file_names: Collection[str]) -> str:
 
 
 def read_report_folders(
-    spark: SparkSession, root: str, file_names: Collection[str], report_ids: Collection[str] | None = None
+    spark: SparkSession,
+    root: str,
+    file_names: Collection[str],
+    report_ids: Collection[str] | None = None,
+    skip: DataFrame | None = None,
 ) -> Deliveries:
-    """The files of these names in all report folders, or in those of the given reports."""
-    pattern = file_pattern(root, file_names)
-    if not FileSystem(spark, root).has_match(pattern):
-        return Deliveries(literal_frame(spark, [], FILES_SCHEMA), literal_frame(spark, [], LINES_SCHEMA))
-    return read_report_files(spark, [pattern], report_ids)
-
+    """The files of these names in all report folders, or in those of the given reports.
 
-def read_report_files(
-    spark: SparkSession, patterns: Sequence[str], report_ids: Collection[str] | None = None
-) -> Deliveries:
+    Files whose report id and name are in ``skip`` aren't opened, so a daily load reads only what is new.
+    """
+    pattern = file_pattern(root, file_names)
+    patterns = [pattern] if FileSystem(spark, root).last_match(pattern) else []
+    if patterns and (report_ids is not None or skip is not None):
+        listed = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
+        wanted = listed.withColumns(_names_in(F.col("_metadata.file_path")))
+        if report_ids is not None:
+            wanted = wanted.where(F.col("report_id").isin(*report_ids))
+        if skip is not None:
+            wanted = wanted.join(skip.select(FILE_KEY).distinct(), FILE_KEY, "left_anti")
+        # These are only paths, out of a listing that Spark holds in this process anyway.
+        patterns = [escape_glob(path) for (path,) in wanted.select("path").collect()]
+    return read_report_files(spark, patterns)
+
+
+def read_report_files(spark: SparkSession, patterns: Sequence[str]) -> Deliveries:
     """CSV files that lie in report folders. They count as ready and are dated by their last change.
 
     Large files are read in splits, of which only the first sees the header. The lines are numbered and stored once,
     so that all later steps agree on which lines are headers, even if a task is run again.
     """
-    text, path = spark.read.text(list(patterns), recursiveFileLookup=True), F.col("_metadata.file_path")
-    if report_ids is not None:
-        # A condition on the path alone is decided while listing, so other reports aren't opened.
-        text = text.where(_path_name(path, 1).isin(*report_ids))
+    if not patterns:
+        return Deliveries(literal_frame(spark, [], FILES_SCHEMA), literal_frame(spark, [], LINES_SCHEMA))
     numbered = materialize(
-        text.select(
-            path.alias("path"),
+        spark.read.text(list(patterns), recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.to_date("_metadata.file_modification_time").alias("report_date"),
             F.monotonically_increasing_id().alias("line_id"),
@@ -106,11 +118,13 @@ def read_report_files(
     return Deliveries(files, lines.select("line_id", "file_id", "line"), few_files)
 
 
-def open_deliveries(spark: SparkSession, location: str, file_names: Collection[str]) -> Deliveries:
-    """The deliveries at a location that holds either an archive of raw lines or report folders."""
-    if FileSystem(spark, location).has_match(escape_glob(input_path(location, FILES_TABLE))):
+def open_deliveries(
+    spark: SparkSession, location: str, file_names: Collection[str], skip: DataFrame | None = None
+) -> Deliveries:
+    """The deliveries at a location: a whole archive of raw lines, or the chosen files of report folders."""
+    if FileSystem(spark, location).last_match(escape_glob(input_path(location, FILES_TABLE))):
         return read_archive(spark, location)
-    return read_report_folders(spark, location, file_names)
+    return read_report_folders(spark, location, file_names, skip=skip)
 
 
 def _describe_parts(lines: DataFrame) -> DataFrame:
@@ -120,21 +134,18 @@ def _describe_parts(lines: DataFrame) -> DataFrame:
         lines.where(F.col("split_start") == 0)
         .groupBy("path", "report_date")
         .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
-        .withColumns(
-            {
-                "file_id": F.coalesce(copied_id, F.xxhash64(path)),
-                "report_id": _path_name(path, 1),
-                "file_name": _path_name(path, 2),
-            }
-        )
+        .withColumns({"file_id": F.coalesce(copied_id, F.xxhash64(path)), **_names_in(path)})
     )
 
 
-def _path_name(path: Column, group: int) -> Column:
-    """The report id (1) or file name (2) in a file's URI. Partition folders are escaped once more."""
-    copied = _unescape(_unescape(F.regexp_extract(path, COPIED_PATH, group)))
-    dropped = _unescape(F.regexp_extract(path, DROPPED_PATH, group))
-    return F.when(path.rlike(COPIED_PATH), copied).otherwise(dropped)
+def _names_in(uri: Column) -> dict[str, Column]:
+    """The report id and file name in a file's URI. Those of partition folders are escaped twice."""
+
+    def name(group: int) -> Column:
+        copied = _unescape(F.regexp_extract(uri, COPIED_PATH, group))
+        return _unescape(F.when(uri.rlike(COPIED_PATH), copied).otherwise(F.regexp_extract(uri, DROPPED_PATH, group)))
+
+    return {"report_id": name(1), "file_name": name(2)}
 
 
 def _unescape(text: Column) -> Column:

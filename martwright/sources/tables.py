@@ -13,11 +13,10 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.runtime import literal_frame, run_together, scratch_folder
-from martwright.sources.filesystem import FileSystem
+from martwright.sources.filesystem import FileSystem, escape_glob
 
 
 @dataclass(frozen=True)
@@ -141,10 +140,8 @@ class Table:
         return StructType.fromJson(pointer.schema)
 
     def _pointer(self) -> _Pointer:
-        names = self._files.list_names(f"{self.path}/current")
-        if not names:
-            return _Pointer()
-        return _Pointer(**json.loads(self._files.read_text(f"{self.path}/current/{names[-1]}")))
+        latest = self._files.last_match(f"{escape_glob(self.path)}/current/[0-9]*.json")
+        return _Pointer(**json.loads(self._files.read_text(latest))) if latest else _Pointer()
 
     def _point_to(self, previous: _Pointer, schema: StructType | None, folders: dict, notes: dict) -> None:
         described = None if schema is None else schema.toNullable().jsonValue()

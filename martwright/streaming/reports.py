@@ -25,8 +25,6 @@ def ingest_landed_files(root: str, feed: Feed, table: Table, quarantine: Table,
 
     def load(files: DataFrame, progress: dict) -> None:
         paths = [escape_glob(file.path) for file in files.collect()]
-        if not paths:
-            return
         checked = check_feed(read_report_files(table.spark, paths), feed)
         with cached(checked.records):
             if not has_batch(quarantine, progress):

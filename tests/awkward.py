@@ -56,8 +56,11 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     def item() -> int:
         return pick((7, chance.randrange(4), chance.randrange(-2, 14)))
 
+    def value_or_null(make):
+        return None if chance.random() < 0.06 else make()
+
     def rows(count: int, dated: bool = True, **columns) -> list[dict]:
-        made = [{name: None if chance.random() < 0.06 else make() for name, make in columns.items()} for _ in range(count)]
+        made = [{name: value_or_null(make) for name, make in columns.items()} for _ in range(count)]
         made += [pick(made) for _ in range(count // 10)] + [made[0]] * (count // 10)
         chance.shuffle(made)
         return [row | {"report_date": pick(REPORT_DATES)} for row in made] if dated else made

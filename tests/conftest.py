@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving and an odd offset exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -29,7 +29,7 @@ def test_from_landed_reports_to_sql(spark, tmp_path, stage, mart, capsys):
     assert result_of("land", str(reports), landing).isEmpty()
     main(["daily", current_landing(spark, landing), stage.path, mart.path, "--strict"])
     assert result_of("load-file", str(reports), "price_log.csv", "price_log", stage.path).isEmpty()
-    assert_rows(result_of("sql", "SELECT date_id, double(price) FROM mart_f_daily_sales", f"mart={mart.path}"), [(1, 2.5)])
+    assert_rows(result_of("sql", "SELECT date_id, price FROM mart_f_daily_sales", f"mart={mart.path}"), [(1, 2.5)])
     assert_rows(result_of("query", "discounts_against_list", stage.path).select("discount_amount"), [(2,)])
 
     main(["calendar", stage.path, mart.path])

@@ -58,6 +58,14 @@ def test_later_loads_add_only_new_files_with_higher_ids(spark, root, stage):
     assert_rows(loading.quarantine_table(stage, ACTIVITY).read().select("report_id"), [("r1",), ("r2",)])
 
 
+def test_loaded_files_are_not_opened_again(spark, root, stage):
+    drop_file(root, "r1", ACTIVITY.file_name, "action_id", "1")
+    loading.load_feed(delivered(spark, root), ACTIVITY, stage)
+    assert loading.open_new_deliveries(str(root), stage).lines.isEmpty()
+    drop_file(root, "r[2]", ACTIVITY.file_name, "action_id", "2")
+    assert_rows(loading.open_new_deliveries(str(root), stage).lines.select("line"), [("2",)])
+
+
 def test_a_load_stopped_between_its_two_appends_resumes_cleanly(spark, root, stage, monkeypatch):
     drop_file(root, "r1", ACTIVITY.file_name, "action_id", "1", "x")
     attach, calls = Table.attach, []
@@ -103,7 +111,11 @@ def test_whole_file_loads_report_what_they_refuse(spark, root, stage):
     assert_rows(stage.read(RESEARCH.name).select("report_id", "geo_id"), [("sound", 5)])
     assert_rows(
         refused.select("report_id", "reason"),
-        [("value", "bad integer in geo_id: six"), ("short", "malformed record: 1"), ("twice", "repeated column: geo_id")],
+        [
+            ("value", "bad integer in geo_id: six"),
+            ("short", "malformed record: 1"),
+            ("twice", "repeated column: geo_id"),
+        ],
     )
 
 

@@ -86,7 +86,8 @@ def test_the_star_schema_by_hand(filled_stage, mart):
 )
 def test_the_mean_price_is_exact_at_half_a_cent(spark, lines, price):
     rows = [{"date_time": datetime(2021, 1, 1), "payment_amount": Decimal(paid), "quantity": n} for paid, n in lines]
-    assert facts.daily_sales(frame(spark, ORDERS, rows), calendars.gap_free_calendar(spark)).first().price == Decimal(price)
+    sales = facts.daily_sales(frame(spark, ORDERS, rows), calendars.gap_free_calendar(spark))
+    assert sales.first().price == Decimal(price)
 
 
 def test_the_gap_free_calendar_includes_both_ends(spark):
@@ -111,9 +112,9 @@ def test_the_daily_job_restarts_and_renumbers_for_an_earlier_day(spark, tmp_path
     drop_file(root, "r1", ORDERS.file_name, header, "2021-05-03,100,2")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
         patch.setattr(dimensions, "items", failing)
-        refresh.run_daily_job(spark, str(root), stage, mart)
+        refresh.run_daily_job(str(root), stage, mart)
     drop_file(root, "r2", ORDERS.file_name, header, "2021-01-01,101,1")
-    refresh.run_daily_job(spark, str(root), stage, mart)
+    refresh.run_daily_job(str(root), stage, mart)
     assert_rows(mart.read("f_daily_sales").select("date_id", "item_id", "quantity"), [(1, 101, 1), (2, 100, 2)])
 
 

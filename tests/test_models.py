@@ -16,7 +16,7 @@ from martwright.plans.models.categories import predict_categories
 from martwright.plans.models.forecast import forecast_units
 from martwright.plans.models.repeat_purchase import repeat_chances
 from martwright.plans.reports.sql import LOGS, RECENCY_FREQUENCY_SPEND
-from martwright.sources.inputs import read_activity, read_orders, read_prices
+from martwright.sources.inputs import read_activity, read_orders
 from tests.support import assert_matches_sql, assert_rows, duck, write_inputs
 
 
@@ -40,7 +40,7 @@ def shop(request, tables) -> str:
 )
 def test_models_cope_with_no_rows_and_with_one(spark, tmp_path, empty_inputs, query):
     assert query(spark, empty_inputs).isEmpty()
-    row = {"customer_id": 1, "date_time": datetime(2021, 1, 1), "city_id": 1, "item_id": 1, "item_name": "", "quantity": 1}
+    row = dict(customer_id=1, date_time=datetime(2021, 1, 1), city_id=1, item_id=1, item_name="", quantity=1)
     result = query(spark, write_inputs(tmp_path, user_order_log=[row], user_activity_log=[row])).collect()
     assert result or query is queries.item_recommendations
 
@@ -137,7 +137,8 @@ def test_recommendations_hit_as_often_as_best_sellers_with_more_variety(spark, s
     owned, later = purchases_by_customer(shop, "<"), purchases_by_customer(shop, ">=")
     buyers = Counter(item for items in owned.values() for item in items)
     popular = sorted(buyers, key=lambda item: (-buyers[item], item))
-    baseline = [(customer, item) for customer in owned for item in [i for i in popular if i not in owned[customer]][:10]]
+    eligible = {customer: [item for item in popular if item not in items] for customer, items in owned.items()}
+    baseline = [(customer, item) for customer, items in eligible.items() for item in items[:10]]
     advised = queries.item_recommendations(spark, shop).select("customer_id", "item_id").collect()
 
     def hits(pairs) -> int:
@@ -198,7 +199,8 @@ def test_only_bursts_without_purchases_are_suspicious(spark, tmp_path):
     script, person, resent, shared = events(1, 200, 2), events(2, 30, 50), events(3, 1, 0) * 200, events(4, 200, 2)
     anonymous = [{"date_time": datetime(2021, 5, 3), "action_id": 2}]
     people = person + resent + shared + anonymous
-    folder = write_inputs(tmp_path, user_activity_log=script + people, user_order_log=events(4, 40, 10) + events(1, 1, 0))
+    orders = events(4, 40, 10) + events(1, 1, 0)
+    folder = write_inputs(tmp_path, user_activity_log=script + people, user_order_log=orders)
     scores = queries.suspicious_visitors(spark, folder).select("customer_id", "score", "suspicious")
     assert_rows(scores, [(1, 0.9, True), (2, 0.0, False), (3, 0.0, False), (4, 0.0, False)])
     assert_rows(queries.f_activity_without_scripts(spark, folder), [(2, 1, len(people))])

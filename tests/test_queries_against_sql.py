@@ -1,5 +1,7 @@
 """Every query with an exact result, compared with its SQL on typical, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.plans.graphs import queries as graphs
@@ -97,14 +99,28 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def inputs(request) -> str:
     return request.getfixturevalue(f"{request.param}_inputs")
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, inputs):
+    """The comparisons of the selected queries. Small jobs mostly wait, so several run at once."""
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, inputs), inputs, STATEMENTS[query])
+
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, inputs, query):
-    assert_matches_sql(query(spark, inputs), inputs, STATEMENTS[query])
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.parametrize(
