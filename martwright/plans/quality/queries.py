@@ -10,7 +10,7 @@ from martwright.operators.frames import stack, stack_labelled
 from martwright.plans.mart.calendars import order_calendar
 from martwright.plans.mart.queries import scratch_layers
 from martwright.plans.mart.refresh import rebuild_facts
-from martwright.plans.quality import keys, lateness, profiling, reconciliation
+from martwright.plans.quality import keys, lateness, profiling, reconciliation, repeats, volumes
 from martwright.runtime import run_together
 from martwright.sources.feeds import ACTIVITY, ALL_FEEDS, DAILY_FEEDS, ORDERS, Feed
 from martwright.sources.inputs import read_input, read_orders, read_prices
@@ -85,3 +85,22 @@ def reconcile_stage_to_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     mart.table("d_calendar").replace(order_calendar(stage.read(ORDERS.name)))
     rebuild_facts(stage, mart)
     return reconciliation.reconcile(stage, mart)
+
+
+def double_loaded_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the report dates of each daily feed that were loaded into stage more than once."""
+    loads = {
+        feed.name: repeats.repeated_loads(read_input(spark, sf_dir, feed), feed.field_names) for feed in DAILY_FEEDS
+    }
+    return stack_labelled("table_name", loads)
+
+
+def sales_overstatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure per day how much of the sales fact comes from order lines that were sent again later."""
+    return repeats.superseded_sales(read_orders(spark, sf_dir))
+
+
+def volume_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Flag the days on which a daily feed has at most half or at least twice its usual rows."""
+    days = {feed.name: volumes.unusual_days(read_input(spark, sf_dir, feed), feed.time_column) for feed in DAILY_FEEDS}
+    return stack_labelled("table_name", days)

@@ -112,3 +112,42 @@ SELECT table_name, fact_date, count(*) AS stage_rows, sum(value)::DECIMAL(24, 2)
     sum(if(status = 'matched', value, 0))::DECIMAL(24, 2) AS mart_total, status
 FROM judged GROUP BY ALL
 """
+
+REPEATED_LOADS = " UNION ALL ".join(
+    f"""
+    SELECT '{feed.name}' AS table_name, report_date, count(*) AS row_count, count(DISTINCT content) AS distinct_rows,
+        min(copies) AS times_loaded
+    FROM (
+        SELECT report_date, ({", ".join(feed.field_names)}) AS content,
+            count(*) OVER (PARTITION BY report_date, content) AS copies
+        FROM {feed.name}
+    )
+    GROUP BY report_date HAVING times_loaded > 1 AND distinct_rows >= 3
+    """
+    for feed in DAILY_FEEDS
+)
+
+SUPERSEDED_SALES = """
+WITH lines AS (
+    SELECT *, EXISTS (FROM user_order_log later WHERE later.uniq_id = line.uniq_id AND later.id > line.id) AS superseded
+    FROM user_order_log line WHERE date_time IS NOT NULL
+)
+SELECT date_time::DATE AS fact_date, count(*) AS order_rows, count(*) FILTER (superseded) AS superseded_rows,
+    coalesce(sum(payment_amount), 0)::DECIMAL(24, 2) AS amount,
+    coalesce(sum(payment_amount) FILTER (superseded), 0)::DECIMAL(24, 2) AS superseded_amount,
+    if(amount > 0, superseded_amount / amount, NULL) AS superseded_share
+FROM lines GROUP BY fact_date
+"""
+
+UNUSUAL_DAYS = " UNION ALL ".join(
+    f"""(
+    WITH counted AS (SELECT {feed.time_column}::DATE AS day, count(*) AS found FROM {feed.name} GROUP BY day),
+    days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS fact_date FROM counted),
+    compared AS (SELECT fact_date, fact_date - unnest([7, 14, 21, 28, 35]) AS earlier_day FROM days)
+    SELECT '{feed.name}' AS table_name, fact_date, coalesce(max(this.found), 0) AS row_count,
+        median(coalesce(earlier.found, 0))::BIGINT AS usual_rows, if(row_count < usual_rows, 'low', 'high') AS direction
+    FROM compared LEFT JOIN counted this ON this.day = fact_date LEFT JOIN counted earlier ON earlier.day = earlier_day
+    GROUP BY fact_date HAVING usual_rows >= 10 AND (row_count * 2 <= usual_rows OR row_count >= usual_rows * 2)
+    )"""
+    for feed in DAILY_FEEDS
+)

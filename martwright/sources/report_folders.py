@@ -29,6 +29,8 @@ LINES_PER_PART = 250_000
 
 DROPPED_PATH = r"/([^/]+)/([^/]+)\z"
 COPIED_PATH = r"/report_id=([^/]+)/file_name=([^/]+)/part=(-?[0-9]+)_[0-9]+/[^/]+\z"
+# What Spark writes into a folder name in place of an empty value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_report_folders(deliveries: Deliveries, root: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -142,7 +144,7 @@ def _names_in(uri: Column) -> dict[str, Column]:
     """The report id and file name in a file's URI. Those of partition folders are escaped twice."""
 
     def name(group: int) -> Column:
-        copied = _unescape(F.regexp_extract(uri, COPIED_PATH, group))
+        copied = _unescape(F.replace(F.regexp_extract(uri, COPIED_PATH, group), F.lit(EMPTY_PARTITION)))
         return _unescape(F.when(uri.rlike(COPIED_PATH), copied).otherwise(F.regexp_extract(uri, DROPPED_PATH, group)))
 
     return {"report_id": name(1), "file_name": name(2)}

@@ -123,7 +123,7 @@ def _deliveries(chance: random.Random) -> dict[str, list[dict]]:
         files.append(
             {
                 "file_id": file_id,
-                "report_id": f"r{report}" + ["", " a+b", "=%41/я", "[1]{*}"][report % 4],
+                "report_id": f"r{report % 20}" * bool(report) + ["", " a+b", "=%41/я", "[1]{*}"][report % 4],
                 "report_date": date(2022, 3, 1) + timedelta(days=report * 7 % 27),
                 "status": {5: "FAILED", 6: "success"}.get(report, "SUCCESS"),
                 "file_name": name,

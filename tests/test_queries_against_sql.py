@@ -65,6 +65,9 @@ STATEMENTS = {
     quality.sales_restatements: quality_sql.RESTATED_SALES,
     quality.calendar_key_shift: quality_sql.SHIFTED_DAY_KEYS,
     quality.reconcile_stage_to_mart: quality_sql.RECONCILED_DAYS,
+    quality.double_loaded_reports: quality_sql.REPEATED_LOADS,
+    quality.sales_overstatement: quality_sql.SUPERSEDED_SALES,
+    quality.volume_anomalies: quality_sql.UNUSUAL_DAYS,
     reports.sales_cube: reports_sql.SALES_CUBE,
     reports.top_items_by_city: reports_sql.BEST_SELLERS,
     reports.category_growth: reports_sql.CATEGORY_GROWTH,
