@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.components import both_directions, follow_labels, relabel
+from martwright.operators.components import follow_labels, relabel
+from martwright.operators.frames import both_ways
 from martwright.operators.joins import salted_join
 from martwright.runtime import materialize
 
@@ -16,7 +17,7 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     On each level all communities pick their best partner at once, and the merged ones become the nodes of the
     next level. This goes on while the modularity of the whole graph rises noticeably.
     """
-    graph = both_directions(edges)
+    graph = both_ways(edges, "node", "other")
     degrees, total, modularity = _measure(graph)
     steps = []
     while total:

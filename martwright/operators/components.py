@@ -5,17 +5,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import both_ways
 from martwright.operators.joins import salted_join
 from martwright.runtime import materialize
 
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge from ``node`` to ``other`` and back, with its further columns."""
-    back = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    rest = [name for name in edges.columns if name not in ("node", "other")]
-    return edges.select(F.inline(F.array(F.struct("node", "other"), back)), *rest)
-
-
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Put each end's ``label`` in its place."""
     for end in ("node", "other"):
@@ -37,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         node, other = (F.xxhash64(end, F.lit(seed)) if seed else F.col(end) for end in ("node", "other"))
         first = F.min_by(F.when(node < other, F.col("node")).otherwise(F.col("other")), F.least(node, other))
-        steps.append(materialize(both_directions(edges).groupBy("node").agg(first.alias("label"))))
+        steps.append(materialize(both_ways(edges, "node", "other").groupBy("node").agg(first.alias("label"))))
         ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
         edges = materialize(relabel(edges, steps[-1]).where(is_link).select(*ends).distinct())
         if edges.isEmpty():

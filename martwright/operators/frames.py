@@ -1,4 +1,4 @@
-"""Stacking frames."""
+"""Small reshapings of frames."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -15,3 +15,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """The same, with a first column ``label`` that says which frame a row came from."""
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Each row twice, the second time with two columns swapped, from a single pass."""
+    swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))
+    rest = [name for name in pairs.columns if name not in (one, other)]
+    return pairs.select(F.inline(F.array(F.struct(one, other), swapped)), *rest)

@@ -5,10 +5,12 @@ to ``SMALL_BASKET`` are paired directly, which multiplies rows by a constant at
 full too, but are consulted by lookups.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import stack
+from martwright.operators.frames import both_ways, stack
 from martwright.operators.joins import salted_join
 from martwright.runtime import materialize
 
@@ -38,16 +40,37 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int, small: in
     return stack(levels).select(F.array_append("prefix", F.col("item_id")).alias("items"), "basket_count")
 
 
-def neighbour_counts(members: DataFrame, small: int = SMALL_BASKET) -> DataFrame:
-    """How many other items each item shares a basket with. Items without any have no row.
+@dataclass(frozen=True)
+class BasketGraph:
+    """The graph of items that share a basket, in a form whose size is linear in the baskets.
 
-    Items that lie in the same large baskets reach the same others through them, so that reach is worked out
-    once per combination of large baskets instead of once per item.
+    ``near_pairs`` has each two items that share small baskets, in both orders, with their ``basket_count``. ``large``
+    has the members of the baskets with more than ``small`` items, or is None if there are none.
     """
+
+    members: DataFrame
+    near_pairs: DataFrame
+    large: DataFrame | None
+    small: int
+
+
+def basket_graph(members: DataFrame, small: int = SMALL_BASKET) -> BasketGraph:
+    """Pair the items of the small baskets, and set the large ones apart."""
     is_large = F.col("basket_size") > small
-    near = _both_ways(_pairs(members.where(~is_large), small).select("item_id", "other_id").distinct())
+    pairs = _pairs(members.where(~is_large), small).groupBy("item_id", "other_id")
+    near_pairs = both_ways(materialize(pairs.agg(F.count("*").alias("basket_count"))), "item_id", "other_id")
     large = members.where(is_large)
-    if large.isEmpty():
+    return BasketGraph(members, near_pairs, None if large.isEmpty() else large, small)
+
+
+def neighbour_counts(graph: BasketGraph) -> DataFrame:
+    """How many other items each item shares a basket with. Items without any have no row.
+
+    Items that lie in the same large baskets reach the same others through them, so that reach is worked out once per
+    combination of large baskets, which a 128-bit hash names, instead of once per item.
+    """
+    near, large = graph.near_pairs.select("item_id", "other_id"), graph.large
+    if large is None:
         return near.groupBy("item_id").agg(F.count("*").alias("neighbours"))
 
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket_id")) for seed in (1, 2))
@@ -85,7 +108,7 @@ def _pairs_sparing_large(members: DataFrame, min_baskets: int, small: int) -> Da
     ranked = large.withColumn("rank", F.row_number().over(largest_first))
     spared = materialize(ranked.where(F.col("rank") < min_baskets).drop("rank"))
     paired = materialize(_pairs(members.join(spared, ["prefix", "item_id", "basket_id"], "left_anti"), small))
-    candidates = _both_ways(paired.select("prefix", "item_id", "other_id").distinct())
+    candidates = both_ways(paired.select("prefix", "item_id", "other_id").distinct(), "item_id", "other_id")
     searched = (
         salted_join(candidates, spared, ["prefix", "item_id"])
         .join(large.withColumnRenamed("item_id", "other_id"), ["prefix", "other_id", "basket_id"], "left_semi")
@@ -93,9 +116,3 @@ def _pairs_sparing_large(members: DataFrame, min_baskets: int, small: int) -> Da
         .distinct()
     )
     return paired.unionByName(searched)
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    swapped = F.struct(F.col("other_id").alias("item_id"), F.col("item_id").alias("other_id"))
-    rest = [name for name in pairs.columns if name not in ("item_id", "other_id")]
-    return pairs.select(*rest, F.inline(F.array(F.struct("item_id", "other_id"), swapped)))

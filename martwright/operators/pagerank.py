@@ -1,73 +1,79 @@
 """Weighted PageRank on the graph in which items are joined by the baskets that they share.
 
-The graph is never built, because a basket of k items would give k * k edges. An item instead pays the same
-share of its score into each of its baskets, and receives from each all that was paid in, less its own share.
+Small baskets become direct links. A large basket of k items would give k * k of them, so it acts as a relay instead:
+each item pays a share of its score into it, and receives all that was paid in, less its own share.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import stack
+from martwright.operators.itemsets import BasketGraph
 from martwright.operators.joins import ROWS_PER_SALT, salted_join
 from martwright.runtime import materialize
 
 ITERATIONS_PER_WRITE = 5
-NODE_KEYS = {"item": ["item_id"], "basket": ["basket_id", "private"]}
 
 
-def basket_pagerank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
+def basket_pagerank(graph: BasketGraph, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each item, starting from equal scores. Items without neighbours pass theirs to all."""
-    shared = F.col("basket_size") > 1
-    items = materialize(
-        members.groupBy("item_id").agg(
-            F.sum(F.col("basket_size") - 1).alias("weight"), F.count_if(shared).alias("baskets")
-        )
-    )
+    weight = F.sum(F.col("basket_size") - 1).alias("weight")
+    links = F.count_if(F.isnotnull("other_id") | (F.col("basket_size") > graph.small)).alias("links")
+    totals = stack([graph.members, graph.near_pairs]).groupBy("item_id").agg(weight, links)
+    items = materialize(totals.select("item_id", "weight", _salts("links").alias("salts")))
     is_lone = F.col("weight") == 0
     item_count, lone_count = items.agg(F.count("*"), F.count_if(is_lone)).first()
-    linked = items.where(~is_lone).withColumn("item_salts", _salts("baskets"))
-    links = materialize(_links(members.where(shared), linked))
+    direct, relay = _links(graph, items)
 
     # What every item gets without any neighbour. It depends only on its own previous value.
     floor = even_share = 1 / max(item_count, 1)
-    scores = linked.select("item_id", "item_salts", F.lit(even_share).alias("score"))
+    scores = items.where(~is_lone).select(F.col("item_id").alias("node"), "salts", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
         floor = even_share * (1 - damping + damping * lone_count * floor)
-        paid_in = _send(scores, links, "item", "basket", "sum(score * paid)")
-        scores = _send(paid_in, links, "basket", "item", f"{floor!r}D + {damping!r}D * sum(score * received)")
-        if iteration % ITERATIONS_PER_WRITE == 0:
+        sent = _send(scores, direct)
+        if relay:
+            inward, outward = relay
+            sent = sent.unionByName(_send(_receive(_send(scores, inward)), outward))
+        scores = _receive(sent).withColumn("score", floor + damping * F.col("score"))
+        # With a relay the scores are used twice, so an uncut plan would double in every iteration.
+        if relay or iteration % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     lone = items.where(is_lone).withColumn("score", F.lit(floor))
-    return stack([scores, lone]).select("item_id", "score")
-
-
-def _links(members: DataFrame, items: DataFrame) -> DataFrame:
-    """The memberships, and for each item a private basket through which its own shares are taken back."""
-    real = salted_join(members, items, ["item_id"]).withColumns(
-        {"private": F.lit(False), "basket_salts": _salts("basket_size"), "received": F.lit(1)}
-    )
-    private = items.withColumns(
-        {"private": F.lit(True), "basket_id": F.col("item_id"), "basket_salts": F.lit(1), "received": -F.col("baskets")}
-    )
-    return stack([real, private]).select(
-        "item_id",
-        "item_salts",
-        F.pmod(F.hash("basket_id"), F.col("item_salts")).alias("item_salt"),
-        "basket_id",
-        "private",
-        "basket_salts",
-        F.pmod(F.hash("item_id"), F.col("basket_salts")).alias("basket_salt"),
-        (1 / F.col("weight")).alias("paid"),
-        "received",
-    )
+    return stack([scores.withColumnRenamed("node", "item_id"), lone]).select("item_id", "score")
+
+
+def _links(graph: BasketGraph, items: DataFrame) -> tuple[DataFrame, tuple[DataFrame, DataFrame] | None]:
+    """The links between items and, if there are large baskets, those into and out of them."""
+    pairs, relay = graph.near_pairs, None
+    if graph.large is not None:
+        own_shares = graph.large.groupBy("item_id").agg((-F.count("*")).alias("basket_count"))
+        pairs = pairs.unionByName(own_shares.withColumn("other_id", F.col("item_id")))
+        large = salted_join(graph.large, items, ["item_id"]).withColumn("basket_salts", _salts("basket_size"))
+        item, basket = ("item_id", "salts"), ("basket_id", "basket_salts")
+        relay = _stored_links(large, item, basket, 1 / F.col("weight")), _stored_links(large, basket, item, F.lit(1))
+    others = items.selectExpr("item_id AS other_id", "salts AS other_salts")
+    pairs = salted_join(salted_join(pairs, items, ["item_id"]), others, ["other_id"])
+    share = F.col("basket_count") / F.col("weight")
+    return _stored_links(pairs, ("item_id", "salts"), ("other_id", "other_salts"), share), relay
+
+
+def _stored_links(rows: DataFrame, source: tuple[str, str], target: tuple[str, str], share: Column) -> DataFrame:
+    """Links between ends given as id and salt count. They are salted once, for all iterations."""
+    (node, salts), (target_node, target_salts) = source, target
+    salt = F.pmod(F.hash(target_node), F.col(salts))
+    links = rows.select(node, salt, target_node, target_salts, share)
+    return materialize(links.toDF("node", "salt", "target", "target_salts", "share"))
 
 
 def _salts(link_count: str) -> Column:
     return F.ceil(F.col(link_count) / ROWS_PER_SALT).cast("int")
 
 
-def _send(scores: DataFrame, links: DataFrame, source: str, target: str, total: str) -> DataFrame:
-    """Pass scores along the links from one side to the other. A node's many links are spread over its salts."""
-    copies = scores.selectExpr(*NODE_KEYS[source], "score", f"explode(sequence(0, {source}_salts - 1)) {source}_salt")
-    sent = copies.join(links, [*NODE_KEYS[source], f"{source}_salt"])
-    return sent.groupBy(*NODE_KEYS[target], f"{target}_salts").agg(F.expr(f"{total} AS score"))
+def _send(scores: DataFrame, links: DataFrame) -> DataFrame:
+    copies = scores.selectExpr("node", "score", "explode(sequence(0, salts - 1)) AS salt")
+    sent = copies.join(links, ["node", "salt"])
+    return sent.selectExpr("target AS node", "target_salts AS salts", "score * share AS score")
+
+
+def _receive(sent: DataFrame) -> DataFrame:
+    return sent.groupBy("node", "salts").agg(F.sum("score").alias("score"))

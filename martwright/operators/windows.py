@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 from martwright.runtime import parallelism
 
 SLICES_PER_TASK = 8
+MIN_ROWS_PER_SLICE = 4_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 10
 
@@ -148,9 +149,11 @@ class SlicedWindow:
 
 
 def _sample_cuts(positions: DataFrame) -> list[tuple]:
-    """Sorted positions that divide the rows into slices of about equal size."""
-    slices = min(SLICES_PER_TASK * parallelism(positions.sparkSession), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(positions.count(), 1))
+    """Sorted positions that divide the rows into slices of about equal size, from a sample of bounded size."""
+    count = positions.count()
+    worthwhile = max(count // MIN_ROWS_PER_SLICE, SLICES_PER_TASK)
+    slices = min(SLICES_PER_TASK * parallelism(positions.sparkSession), worthwhile, MAX_SLICES)
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(count, 1))
     sample = sorted(
         map(tuple, positions.sample(fraction, seed=0).collect()),
         key=lambda position: [(value is not None, value) for value in position],

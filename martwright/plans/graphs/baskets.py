@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.communities import modularity_communities
-from martwright.operators.itemsets import frequent_sets, neighbour_counts
+from martwright.operators.itemsets import basket_graph, frequent_sets, neighbour_counts
 from martwright.operators.joins import salted_join, with_group_values
 from martwright.operators.pagerank import basket_pagerank
 from martwright.runtime import materialize
@@ -57,9 +57,10 @@ def bundles(members: DataFrame, min_baskets: int = 5, max_size: int = 5) -> Data
 
 def central_items(members: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each item's number of neighbours and its PageRank, where shared baskets weigh the links."""
-    scores = basket_pagerank(members, iterations, damping)
+    graph = basket_graph(members)
+    scores = basket_pagerank(graph, iterations, damping)
     neighbours = F.coalesce("neighbours", F.lit(0)).alias("neighbours")
-    return scores.join(neighbour_counts(members), "item_id", "left").select("item_id", neighbours, "score")
+    return scores.join(neighbour_counts(graph), "item_id", "left").select("item_id", neighbours, "score")
 
 
 def communities(members: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.components import both_directions
-from martwright.operators.frames import stack
+from martwright.operators.frames import both_ways, stack
 from martwright.operators.joins import salted_join
 from martwright.operators.windows import RunningSum, SlicedWindow
 from martwright.plans.graphs.baskets import basket_members, repeated_pairs
@@ -70,8 +69,7 @@ def _companions(purchases: DataFrame) -> DataFrame:
     members = basket_members(purchases)
     closest_first = Window.partitionBy("item_id").orderBy(F.desc("together"), "other")
     return materialize(
-        both_directions(repeated_pairs(members).toDF("node", "other", "together"))
-        .withColumnRenamed("node", "item_id")
+        both_ways(repeated_pairs(members).toDF("item_id", "other", "together"), "item_id", "other")
         .withColumn("rank", F.row_number().over(closest_first))
         .where(F.col("rank") <= COMPANIONS_PER_ITEM)
         .join(members.groupBy("item_id").count(), "item_id")

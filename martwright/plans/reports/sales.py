@@ -29,14 +29,20 @@ def cube(orders: DataFrame, prices: DataFrame) -> DataFrame:
     """
     axes = ["month_start", "city_id", "category_id"]
     lines = orders.select("id", "date_time", "city_id", "item_id", "customer_id", "quantity", "payment_amount")
-    cells = with_category(_by_month(lines), prices).cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("order_rows"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("quantity").alias("quantity"),
-        money.total("payment_amount").alias("payment_amount"),
+    sums = F.sum("quantity").alias("quantity"), money.total("payment_amount").alias("payment_amount")
+    # Spark's own cube would shuffle each row eight times to count distinct customers. Here a customer's cells, at
+    # most one per month, city and category, are brought together first and then rolled up in place.
+    kept = {axis: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(axis)) for bit, axis in enumerate(axes[::-1])}
+    return (
+        with_category(_by_month(lines), prices)
+        .groupBy("customer_id", *axes)
+        .agg(F.count("*").alias("order_rows"), *sums)
+        .repartition("customer_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(axes))))))
+        .withColumns(kept)
+        .groupBy("rolled_up", *axes)
+        .agg(F.sum("order_rows").alias("order_rows"), F.count_distinct("customer_id").alias("customers"), *sums)
     )
-    return cells.select("rolled_up", *axes, "order_rows", "customers", "quantity", "payment_amount")
 
 
 def best_sellers(orders: DataFrame, places: int = 10) -> DataFrame:

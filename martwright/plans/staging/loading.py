@@ -11,7 +11,7 @@ from martwright.operators.frames import stack
 from martwright.plans.staging.ids import largest_id, with_new_ids
 from martwright.plans.staging.validation import FAULT_SCHEMA, ORIGIN_SCHEMA, check_feed, header_fault
 from martwright.runtime import cached, run_together
-from martwright.sources.deliveries import FILE_KEY, READY, Deliveries
+from martwright.sources.deliveries import FILE_KEY, READY, Deliveries, without_files_of
 from martwright.sources.feeds import ALL_FEEDS, DAILY_FEEDS, Feed, file_names
 from martwright.sources.report_folders import open_deliveries
 from martwright.sources.tables import Layer, Table
@@ -67,7 +67,8 @@ def load_whole_files(
         F.concat(F.lit("malformed record: "), "line"),
     )
     faults = quarantine_table(stage, target).read().where(F.col("file_name") == file_name)
-    return faults.groupBy("file_id", *FILE_KEY).agg(F.count("*").alias("faults"), F.min(reason).alias("reason"))
+    refused = faults.groupBy("file_id", *FILE_KEY).agg(F.count("*").alias("faults"), F.min(reason).alias("reason"))
+    return without_files_of(refused, stage.read(target.name))
 
 
 def _load(
@@ -81,16 +82,11 @@ def _load(
 ) -> None:
     # Both appends are atomic and every row names its file, so the tables themselves say what a restart must skip.
     table, quarantine = stage_table(stage, feed), quarantine_table(stage, feed)
-    if table.has_files():
-        deliveries = deliveries.not_yet_in(table.read())
+    deliveries = deliveries.with_files(without_files_of(deliveries.files, table.read()))
     checked = check_feed(deliveries, feed, skip_index)
     with cached(checked.records):
         faults = checked.faults()
-        if quarantine.has_files():
-            known = quarantine.read().select(FILE_KEY).distinct()
-            quarantine.append(faults.join(known, FILE_KEY, "left_anti"))
-        else:
-            quarantine.append(faults)
+        quarantine.append(without_files_of(faults, quarantine.read()))
         if strict:
             _fail_on_any(faults)
         rows = checked.sound_rows()

@@ -45,10 +45,6 @@ class Deliveries:
         ready = self.where(F.col("status") == READY)
         return ready.where(F.col("file_name").isin(*file_names)) if file_names else ready
 
-    def not_yet_in(self, stored: DataFrame) -> "Deliveries":
-        """The files from which no row of ``stored`` came."""
-        return self.with_files(self.files.join(stored.select(FILE_KEY).distinct(), FILE_KEY, "left_anti"))
-
     def per_file(self, facts: DataFrame) -> DataFrame:
         """Prepare a frame that is no longer than the list of files for a join with lines."""
         return F.broadcast(facts) if self.few_files else facts
@@ -69,6 +65,11 @@ class Deliveries:
         )
 
 
+def without_files_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of those files from which no row of ``stored`` came."""
+    return rows.join(stored.select(FILE_KEY).distinct(), FILE_KEY, "left_anti")
+
+
 def read_archive(spark: SparkSession, folder: str) -> Deliveries:
     """Deliveries that are kept as a table of files and a table of raw lines."""
     files = spark.read.schema(FILES_SCHEMA).parquet(input_path(folder, FILES_TABLE))

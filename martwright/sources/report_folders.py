@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from martwright.functions.csv_text import has_line_break
 from martwright.runtime import literal_frame, materialize, parallelism
 from martwright.sources.deliveries import (
-    FILE_KEY,
     FILES_SCHEMA,
     FILES_TABLE,
     LINES_SCHEMA,
@@ -21,6 +20,7 @@ from martwright.sources.deliveries import (
     READY,
     Deliveries,
     read_archive,
+    without_files_of,
 )
 from martwright.sources.filesystem import FileSystem, escape_glob
 from martwright.sources.inputs import input_path
@@ -87,7 +87,7 @@ def read_report_folders(
         if report_ids is not None:
             wanted = wanted.where(F.col("report_id").isin(*report_ids))
         if skip is not None:
-            wanted = wanted.join(skip.select(FILE_KEY).distinct(), FILE_KEY, "left_anti")
+            wanted = without_files_of(wanted, skip)
         # These are only paths, out of a listing that Spark holds in this process anyway.
         patterns = [escape_glob(path) for (path,) in wanted.select("path").collect()]
     return read_report_files(spark, patterns)

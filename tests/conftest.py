@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from martwright.operators import joins
+from martwright.operators import joins, windows
 from martwright.runtime import build_session
 from martwright.sources.tables import Layer
 from tests import awkward
@@ -63,8 +63,9 @@ def mart(spark, tmp_path) -> Layer:
 
 @pytest.fixture
 def without_shortcuts(spark, monkeypatch):
-    """Make small data take the plans of large data: no automatic broadcasts or merged partitions, and early salts."""
+    """Make small data take the plans of large data: no automatic broadcasts or merged partitions, and fine cuts."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(windows, "MIN_ROWS_PER_SLICE", 5)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)

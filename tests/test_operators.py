@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.operators import joins, pagerank
 from martwright.operators.communities import modularity_communities
 from martwright.operators.components import connected_components
-from martwright.operators.itemsets import frequent_sets, neighbour_counts
+from martwright.operators.itemsets import basket_graph, frequent_sets, neighbour_counts
 from martwright.operators.markov import success_chances
 from martwright.operators.quantiles import exact_quantiles
 from martwright.operators.windows import Following, Previous, RunningSum, SlicedWindow, Total
@@ -120,7 +120,8 @@ def test_frequent_sets_equal_brute_force(spark, baskets, min_baskets, max_size,
 @pytest.mark.parametrize("small", [4, 64])
 def test_neighbour_counts_equal_brute_force(spark, baskets, small):
     pairs = {(a, b) for basket in baskets for a in basket for b in basket if a != b}
-    assert_rows(neighbour_counts(members_of(spark, baskets), small), Counter(a for a, _ in pairs).items())
+    graph = basket_graph(members_of(spark, baskets), small)
+    assert_rows(neighbour_counts(graph), Counter(a for a, _ in pairs).items())
 
 
 def test_a_basket_with_billions_of_pairs_is_never_paired(spark):
@@ -128,10 +129,13 @@ def test_a_basket_with_billions_of_pairs_is_never_paired(spark):
     giant = spark.range(size).selectExpr("-1L AS basket_id", f"{size}L AS basket_size", "int(id) AS item_id")
     members = giant.union(members_of(spark, [[1, 2], [3, size]]))
     assert_rows(frequent_sets(members, 2, 2), [([1, 2], 2)])
-    assert_rows(neighbour_counts(members).groupBy("neighbours").count(), [(1, 1), (size - 1, size - 1), (size, 1)])
+    graph = basket_graph(members)
+    assert pagerank.basket_pagerank(graph, 2, 0.85).agg(F.sum("score")).first()[0] == pytest.approx(1)
+    assert_rows(neighbour_counts(graph).groupBy("neighbours").count(), [(1, 1), (size - 1, size - 1), (size, 1)])
 
 
-def test_pagerank_equals_the_matrix_iteration(spark, baskets, monkeypatch):
+@pytest.mark.parametrize("small", [4, 64])
+def test_pagerank_equals_the_matrix_iteration(spark, baskets, monkeypatch, small):
     monkeypatch.setattr(pagerank, "ROWS_PER_SALT", 5)
     items = sorted({item for basket in baskets for item in basket})
     holds = np.array([[item in basket for item in items] for basket in baskets], dtype=float)
@@ -140,7 +144,8 @@ def test_pagerank_equals_the_matrix_iteration(spark, baskets, monkeypatch):
     scores = np.full(len(items), 1 / len(items))
     for _ in range(5):
         scores = 0.15 / len(items) + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
-    assert_rows(pagerank.basket_pagerank(members_of(spark, baskets), 5, 0.85), zip(items, scores.tolist()))
+    graph = basket_graph(members_of(spark, baskets), small)
+    assert_rows(pagerank.basket_pagerank(graph, 5, 0.85), zip(items, scores.tolist()))
 
 
 def groups_of(labels) -> list[list[int]]:

@@ -45,7 +45,12 @@ def written_plans(monkeypatch) -> list[str]:
         "load_file_by_header",
         "duplicate_deliveries",
         "redelivered_orders",
+        "assign_stage_ids",
         "d_customer",
+        "customer_history",
+        "price_periods",
+        "price_change_effect",
+        "action_transitions",
         "d_item_with_category",
         "sales_cube",
         "top_items_by_city",
