@@ -63,14 +63,15 @@ def central_items(members: DataFrame, iterations: int = 20, damping: float = 0.8
     return scores.join(neighbour_counts(graph), "item_id", "left").select("item_id", neighbours, "score")
 
 
-def communities(members: DataFrame) -> DataFrame:
+def communities(members: DataFrame, min_size: int = 5) -> DataFrame:
     """Each item's community, named by its smallest item id, and that community's size.
 
-    Communities are found among the ``core`` items, those in repeated pairs. Any other item joins the community
-    that prevails in most of its baskets, or stays alone if they hold no core item.
+    Communities grow from repeated pairs, and those of at least ``min_size`` items make up the ``core``. Any other item
+    joins the community that prevails in most of its baskets, or stays alone if they hold no core item.
     """
-    edges = repeated_pairs(members).toDF("node", "other", "weight")
-    core = modularity_communities(edges).select(F.col("node").alias("item_id"), "label")
+    found = modularity_communities(repeated_pairs(members).toDF("node", "other", "weight"))
+    sized = with_group_values(found, ["label"], size=F.count("*"))
+    core = materialize(sized.where(F.col("size") >= min_size).select(F.col("node").alias("item_id"), "label"))
     labelled = materialize(salted_join(members.select("item_id", "basket_id"), core, ["item_id"], "left"))
     leanings = _commonest_label(labelled, "basket_id")
     votes = salted_join(labelled.where(F.isnull("label")).drop("label"), leanings, ["basket_id"], "left")

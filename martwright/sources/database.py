@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -101,24 +101,30 @@ class DatabaseTable:
         return {name: value for name, value in options.items() if value is not None}
 
 
-@contextmanager
-def session_database(spark: SparkSession) -> Iterator[Database]:
+def session_database(spark: SparkSession) -> AbstractContextManager[Database]:
     """The session's database or, if it names none, an embedded Derby database for the length of the block.
 
     Only its own process can see an embedded database, so it serves local runs alone.
     """
     if spark.conf.get(f"{SETTINGS}.url", None):
-        yield Database.of_session(spark)
-        return
+        return nullcontext(Database.of_session(spark))
     if not is_single_process(spark):
         raise RuntimeError(f"Set {SETTINGS}.url to a database that every executor can reach.")
+    return _embedded_database(spark)
+
+
+@contextmanager
+def _embedded_database(spark: SparkSession) -> Iterator[Database]:
     java = spark.sparkContext._jvm.java
-    # Otherwise Derby would leave a log file in the working directory.
+    url, zone = f"jdbc:derby:memory:{uuid.uuid4().hex}", java.util.TimeZone.getDefault()
+    # Derby would leave a log file in the working directory, and it converts times through the JVM's zone, which
+    # merges the two hours that a clock change repeats.
     java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("UTC"))
     try:
         yield Database(f"{url};create=true", connections=EMBEDDED_CONNECTIONS)
     finally:
+        java.util.TimeZone.setDefault(zone)
         # Derby reports even a successful drop by raising.
         with suppress(Py4JJavaError):
             java.sql.DriverManager.getConnection(f"{url};drop=true")

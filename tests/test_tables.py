@@ -121,6 +121,21 @@ def test_a_write_that_is_repeated_after_its_commit_doubles_nothing(spark, orders
         assert_rows(table.read(orders.columns), orders.collect())
 
 
+def test_times_survive_the_database_on_a_machine_with_daylight_saving(spark):
+    zones = spark.sparkContext._jvm.java.util.TimeZone
+    own_zone = zones.getDefault()
+    night = frame(spark, ORDERS, [{"date_time": datetime(2021, 11, 7, hour, 30)} for hour in range(8)])
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with session_database(spark) as database:
+            table = DatabaseTable(spark, database, "staged_orders")
+            table.create(night.schema)
+            table.append(night)
+            assert_rows(table.read(night.columns), night.collect())
+    finally:
+        zones.setDefault(own_zone)
+
+
 def test_a_database_never_shows_its_password():
     # These credentials are made up for the test.
     assert "secret" not in repr(Database("jdbc:postgresql://db.example/shop", "loader", "secret"))
