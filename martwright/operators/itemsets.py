@@ -2,7 +2,7 @@
 
 ``members`` always has one row per ``basket_id`` and ``item_id``, with the ``basket_size``. Items of a basket up
 to ``SMALL_BASKET`` are paired directly, which multiplies rows by a constant at most. Larger baskets count in
-full too, but are consulted by lookups.
+full too, but only those of their items are paired that also lie in enough other large baskets.
 """
 
 from dataclasses import dataclass

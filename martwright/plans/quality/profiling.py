@@ -1,6 +1,6 @@
 """Exact column profiles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import stack
@@ -10,27 +10,29 @@ from martwright.runtime import literal_frame
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: its nulls, its distinct values, the rows of its commonest value and its longest text.
 
-    One scan counts the values of all columns, each column being a grouping set of its own.
+    One scan counts the values of all columns. Each value is counted in a slot of its own type, because casting to text
+    is slow and a slot per column would make the rows wide.
     """
-    names = rows.columns
-    texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
-    values = rows.groupingSets([[name] for name in names], *names).agg(
-        F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names)).alias("column_name"),
-        F.count("*").alias("count"),
-    )
-    described = values.select(
-        "column_name",
-        "count",
-        F.greatest(F.lit(False), *map(F.isnotnull, names)).alias("filled"),
-        F.length(F.coalesce(*texts, F.lit(None).cast("string"))).alias("length"),
-    )
+    types = dict.fromkeys(["string", *(sql_type for _, sql_type in rows.dtypes)])
+    slots = {sql_type: f"value_{number}" for number, sql_type in enumerate(types)}
+
+    def cell(position: int, name: str, own_type: str) -> Column:
+        values = {sql_type: F.lit(None).cast(sql_type) for sql_type in slots} | {own_type: F.col(name)}
+        return F.struct(F.lit(position).alias("position"), *(values[kind].alias(slot) for kind, slot in slots.items()))
+
+    cells = rows.select(F.inline(F.array(*(cell(position, *column) for position, column in enumerate(rows.dtypes)))))
     # An empty table has no values, but its columns still get a row.
-    columns = literal_frame(rows.sparkSession, [(name, 0) for name in names], "column_name string, count bigint")
-    filled_rows = F.when(F.col("filled"), F.col("count")).otherwise(0)
-    return stack([described, columns]).groupBy("column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.col("count") - filled_rows).alias("null_count"),
-        F.count_if("filled").alias("distinct_count"),
-        F.max(filled_rows).alias("top_count"),
-        F.max("length").alias("max_length"),
+    zeros = literal_frame(rows.sparkSession, [(n, 0) for n in range(len(rows.columns))], "position int, count bigint")
+    filled = F.greatest(F.lit(False), *map(F.isnotnull, slots.values()))
+    filled_rows = F.when(filled, F.col("count")).otherwise(0)
+    return (
+        stack([cells.groupBy(*cells.columns).count(), zeros])
+        .groupBy(F.get(F.lit(rows.columns), "position").alias("column_name"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.col("count") - filled_rows).alias("null_count"),
+            F.count_if(filled).alias("distinct_count"),
+            F.max(filled_rows).alias("top_count"),
+            F.max(F.length(slots["string"])).alias("max_length"),
+        )
     )

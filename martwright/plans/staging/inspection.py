@@ -28,16 +28,19 @@ def scan_reports(
 
 def infer_schemas(deliveries: Deliveries) -> DataFrame:
     """The narrowest type that fits all values of each column of each file, which shows schema drift."""
-    text = F.col("text")
+    text, numeric = F.col("text"), F.col("numeric")
+    # Cheap conditions come first, so that most values meet only one regular expression.
+    may_be_time = F.when(numeric, F.length(text) >= len("yyyyMMdd")).otherwise(text.contains("-"))
     fits = {
-        "integer": csv_text.spelled_as(text, csv_text.DIGITS) & text.try_cast("bigint").isNotNull(),
-        "number": csv_text.spelled_as(text, csv_text.NUMBER),
-        "time": csv_text.to_time(text).isNotNull(),
+        "integer": numeric & ~text.contains(".") & text.try_cast("bigint").isNotNull(),
+        "number": numeric,
+        "time": may_be_time & csv_text.to_time(text).isNotNull(),
     }
     observed = (
         deliveries.records()
         .select("file_id", F.posexplode(F.when(F.col("well_formed"), F.col("fields"))).alias("position", "field"))
         .withColumn("text", csv_text.unquote(F.col("field")))
+        .withColumn("numeric", csv_text.spelled_as(text, csv_text.NUMBER))
         .groupBy("file_id", "position")
         .agg(
             F.count(text).alias("value_count"),
@@ -97,16 +100,21 @@ def repeated_files(deliveries: Deliveries) -> DataFrame:
 def already_staged(deliveries: Deliveries, feed: Feed, staged: DataFrame) -> DataFrame:
     """Per waiting file, how many of its sound rows stage holds already, unchanged or with other values.
 
-    Loads never merge rows, so these are the rows that would count twice. They are recognised by ``uniq_id``.
+    Loads never merge rows, so these are the rows that would count twice. They are recognised by ``uniq_id``, and their
+    values are compared by a 64-bit hash, so that only two narrow columns of stage are shuffled.
     """
-    content = F.struct(*feed.field_names).alias("content")
+    # The hash skips nulls, so it is told where they are.
+    content = F.xxhash64(*feed.field_names, *map(F.isnull, feed.field_names)).alias("content")
     records = check_feed(deliveries.ready(feed.file_name), feed).records
-    checked = materialize(records.select("file_id", *FILE_KEY, "uniq_id", content, "rejected_line"))
     # Copies are counted first, so that a row which is sent over and over joins once per file.
-    waiting = checked.where(F.isnull("rejected_line")).groupBy("file_id", *FILE_KEY, "uniq_id", "content").count()
-    staged = staged.dropna(subset="uniq_id")
-    marked = waiting.join(staged.select(content, F.lit(True).alias("same")).distinct(), "content", "left")
-    marked = salted_join(marked, staged.select("uniq_id", F.lit(True).alias("known")).distinct(), ["uniq_id"], "left")
+    counted = records.groupBy("file_id", *FILE_KEY, "uniq_id", content).agg(
+        F.count_if(F.isnull("rejected_line")).alias("count")
+    )
+    versions = materialize(staged.dropna(subset="uniq_id").select("uniq_id", content).distinct())
+    known = versions.select("uniq_id").distinct().withColumn("known", F.lit(True))
+    marked = salted_join(materialize(counted.where("count > 0")), known, ["uniq_id"], "left").join(
+        versions.withColumn("same", F.lit(True)), versions.columns, "left"
+    )
     rows = F.col("count")
     return marked.groupBy("file_id", *FILE_KEY).agg(
         F.sum(rows).alias("sound_rows"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_text import is_record, split_fields
+from martwright.runtime import run_together
 from martwright.sources.inputs import input_path
 
 FILES_TABLE = "report_files"
@@ -18,6 +19,7 @@ LINES_SCHEMA = "line_id bigint, file_id bigint, line string"
 READY = "SUCCESS"
 FILE_KEY = ["report_id", "file_name"]
 MAX_BROADCAST_FILES = 100_000
+MIN_LINES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -74,4 +76,9 @@ def read_archive(spark: SparkSession, folder: str) -> Deliveries:
     """Deliveries that are kept as a table of files and a table of raw lines."""
     files = spark.read.schema(FILES_SCHEMA).parquet(input_path(folder, FILES_TABLE))
     lines = spark.read.schema(LINES_SCHEMA).parquet(input_path(folder, LINES_TABLE))
-    return Deliveries(files, lines, few_files=files.count() <= MAX_BROADCAST_FILES)
+    file_count, line_count = run_together(spark, files.count, lines.count)
+    # Raw lines compress so well that an archive can have too few splits to keep the cores busy parsing.
+    tasks = min(line_count // MIN_LINES_PER_TASK, spark.sparkContext.defaultParallelism)
+    if tasks > 1 and tasks >= 2 * lines.rdd.getNumPartitions():
+        lines = lines.repartition(tasks, "line_id")
+    return Deliveries(files, lines, few_files=file_count <= MAX_BROADCAST_FILES)

@@ -65,6 +65,7 @@ def written_plans(monkeypatch) -> list[str]:
 )
 def test_salted_plans_match_the_sql(spark, awkward_inputs, without_shortcuts, written_plans, monkeypatch, name):
     monkeypatch.setattr(deliveries, "MAX_BROADCAST_FILES", 0)
+    monkeypatch.setattr(deliveries, "MIN_LINES_PER_TASK", 10)
     result = QUERIES[name](spark, awkward_inputs)
     assert_matches_sql(result, awkward_inputs, STATEMENTS[QUERIES[name]])
     assert not [word for word in FORBIDDEN for plan in [*written_plans, plan_of(result)] if word in plan]
