@@ -43,13 +43,21 @@ class FileSystem:
         finally:
             stream.close()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._hadoop.exists(self._path(path))
+
     def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         target = self._path(path)
         draft = self._path(target.getParent(), f"_{uuid.uuid4().hex}")
         stream = self._hadoop.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._hadoop.exists(target) or not self._hadoop.rename(draft, target):
