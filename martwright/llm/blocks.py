@@ -53,7 +53,7 @@ class Blocks:
         count_bytes = self.total_bytes.bit_length() // 8 + 1
 
         def ask(block: pa.Table) -> pa.Table:
-            keys, weights = keys_of(block.combine_chunks())
+            keys, weights = keys_of(_in_order(block))
             homes = ((keys >> np.uint64(32)).astype(np.int64) * shards) >> 32
             firsts, sizes = runs(homes)
             columns = {"keys": _pack(keys, sizes, key_bytes), "weights": _pack(weights, sizes, count_bytes)}
@@ -76,7 +76,7 @@ class Blocks:
         """Call ``function`` with each block, sorted by ``doc_id`` and ``text``, and its rows of ``other``."""
 
         def call(block: pa.Table, rows: pa.Table) -> pa.Table:
-            return function(block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks(), rows)
+            return function(_in_order(block), rows)
 
         # Renaming gives the columns a new identity, so that ``other`` may itself derive from the blocks.
         blocks = self.rows.toDF(*self.rows.columns).groupBy("block")
@@ -95,6 +95,11 @@ def texts_of(block: pa.Table) -> pa.Array:
     return block["text"].combine_chunks()
 
 
+def _in_order(block: pa.Table) -> pa.Table:
+    # A shuffle delivers rows in any order, but every pass over a block must see the same bytes.
+    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+
+
 def _pack(values: np.ndarray, sizes: np.ndarray, width: int) -> pa.Array:
     return binary_array(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width], sizes * width)
 
