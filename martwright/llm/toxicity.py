@@ -2,7 +2,7 @@
 
 Moderators confirm toxic texts, but rarely vouch for clean ones. The loss on clean text is therefore estimated as
 the loss on unlabelled text minus the share that toxic text has in it. An estimate below zero means that the model
-has begun to memorise its examples, and is pushed back up.
+has begun to memorise its examples, and counts as zero.
 """
 
 from collections.abc import Iterator
@@ -22,9 +22,10 @@ from martwright.llm.workers import apply_to_texts, settle, ship_library, slices,
 THRESHOLD = 0.5
 STEM_LENGTHS = (4, 5, 6)
 MIN_EXAMPLES_PER_TERM = 2
-MIN_PURITY = 0.5
+MIN_PURITY = 0.6
 MIN_EVIDENCE = 5.0
-WEIGHT_DECAY = 1e-6
+WEIGHT_DECAY = 5e-5
+COUNTED_BYTES = 4 << 20
 # ASCII punctuation and control characters separate words.
 WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
 
@@ -38,18 +39,24 @@ def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.concat_arrays([folded, *stems]), words.indexes, owners_of(words.sizes)
 
 
-def _present(numbers: np.ndarray, indexes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and term number, sorted. Terms numbered below 0 are left out."""
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[runs(ordered)[0]]
+
+
+def _occurrences(numbers: np.ndarray, indexes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Text and term number in one integer, once per distinct word that has the term. Negative numbers are left out."""
     numbers = numbers.reshape(1 + len(STEM_LENGTHS), -1)
     relevant = (numbers >= 0).any(axis=0)[indexes]
-    found = numbers[:, indexes[relevant]]
-    pairs = np.sort((owners[relevant] << 32 | found)[found >= 0])
-    return np.divmod(pairs[runs(pairs)[0]], 1 << 32)
+    rows, words = np.divmod(_distinct(owners[relevant] << 32 | indexes[relevant]), 1 << 32)
+    found = numbers[:, words]
+    return (rows << 32 | found)[found >= 0]
 
 
 def _features(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     terms, indexes, owners = _terms(texts)
-    return _present(pc.index_in(terms, vocabulary).fill_null(-1).to_numpy(), indexes, owners)
+    numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
+    return np.divmod(np.sort(_occurrences(numbers, indexes, owners)), 1 << 32)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -58,7 +65,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """A logistic model over the presence of words and word stems."""
+    """A logistic model in which each distinct word of a text adds its own weight and those of its stems."""
 
     vocabulary: pa.Array
     weights: np.ndarray
@@ -75,18 +82,21 @@ def minimise_pu_risk(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias with the least non-negative risk under logistic loss.
 
-    ``rows`` and ``terms`` list the ones of a sparse matrix; ``positive`` and ``unlabelled`` count how often each
-    row is in either sample. No weight is negative, so harmless text around an insult can't hide it.
+    ``rows`` and ``terms`` list the ones of a sparse matrix, sorted; ``positive`` and ``unlabelled`` say which rows
+    are in either sample. The risk is clamped separately among the rows with the same first term, or with none, so
+    that a negative estimate there can't pay for errors elsewhere. No weight is negative, so harmless text around an
+    insult can't hide it.
     """
     as_toxic, as_any = prior * positive / positive.sum(), unlabelled / max(unlabelled.sum(), 1)
     as_clean = as_any - as_toxic
     weights, bias = np.zeros(terms.max(initial=-1) + 1), np.array([np.log(prior / (1 - prior))])
-    optimiser = Adam([weights, bias])
+    optimiser, strata, firsts = Adam([weights, bias]), np.zeros(len(positive), np.int64), runs(rows)[0]
+    strata[rows[firsts]] = terms[firsts] + 1
     for step in range(steps):
         margins = np.bincount(rows, weights[terms], len(positive)) + bias
         chances = _sigmoid(margins)
-        clean_risk = as_clean @ np.logaddexp(0, margins)
-        slopes = as_toxic * (chances - 1) + np.copysign(1, clean_risk) * as_clean * chances
+        clean_risks = np.bincount(strata, as_clean * np.logaddexp(0, margins))
+        slopes = as_toxic * (chances - 1) + (clean_risks[strata] > 0) * as_clean * chances
         gradient = np.bincount(terms, slopes[rows], len(weights)) + WEIGHT_DECAY * weights
         optimiser.step([gradient, slopes.sum(keepdims=True)], rate=0.2 * (1 - step / steps))
         np.maximum(weights, 0, out=weights)
@@ -124,7 +134,8 @@ def train_toxicity_model(
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             rows, terms = _features(part["text"], vocabulary)
-            yield part.drop_columns("text").append_column("terms", list_array(terms, np.bincount(rows, None, len(part))))
+            lists = list_array(terms, np.bincount(rows, minlength=len(part)))
+            yield part.drop_columns("text").append_column("terms", lists)
 
     columns = "doc_id long, positive boolean, unlabelled boolean, terms array<long>"
     table = sample.mapInArrow(featurise, columns).toArrow().sort_by("doc_id")
@@ -152,7 +163,7 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in slices(batch["text"]))
+    return (batch[part] for batch in batches for part in slices(batch["text"], COUNTED_BYTES))
 
 
 def _training_sample(docs: DataFrame, confirmed: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
@@ -173,7 +184,7 @@ def _telling_terms(sample: DataFrame, prior: float, max_terms: int) -> pa.Array:
         for part in _parts(batches):
             terms, indexes, owners = _terms(part["text"])
             coded = pc.dictionary_encode(terms)
-            rows, numbers = _present(coded.indices.to_numpy(), indexes, owners)
+            rows, numbers = np.divmod(_distinct(_occurrences(coded.indices.to_numpy(), indexes, owners)), 1 << 32)
             roles = {role: part[role].to_numpy(zero_copy_only=False)[rows] for role in ("positive", "unlabelled")}
             counts = {role: np.bincount(numbers[has], None, len(coded.dictionary)) for role, has in roles.items()}
             yield pa.record_batch({"term": coded.dictionary, **counts})
