@@ -28,7 +28,7 @@ from martwright.llm.workers import ship_library, slices, whole_text
 NO_TOKEN = -1
 # Stands for the end-of-word suffix, so that the suffix is one symbol and its spelling in a text stays ordinary.
 WORD_END = "\0"
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")

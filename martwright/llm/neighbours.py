@@ -28,22 +28,27 @@ ENTRY_POINTS = 8
 OFFERS_PER_MEETING = 6
 NEIGHBOURHOOD_DEGREES = 3
 SPARE_CANDIDATES = 15
+PROBE_QUERIES = 200
+SCORE_NOISE = 1e-5
 NO_BAR = -2.0
+# Looking a half-precision number up is faster than converting it.
+HALF_VALUES = np.arange(1 << 16, dtype=np.uint16).view(np.float16).astype(np.float32)
 OFFERS_SCHEMA = "node long, others array<long>, scores array<float>"
 LISTS_SCHEMA = "node long, code binary, others array<long>, scores array<float>, fresh array<boolean>, bar float"
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """An index. Equal vectors among the ``rows`` are one node; ``adjacency`` has its neighbours with their codes."""
+    """An index. Equal vectors among the ``rows`` are one of the ``points``, whose neighbours ``adjacency`` holds."""
 
     rows: DataFrame
+    points: DataFrame
     adjacency: DataFrame
     entry_points: list[int]
     dimensions: int
 
 
-def build_graph(embeddings: DataFrame, degree: int = 24, tolerance: float = 0.15) -> NeighbourGraph:
+def build_graph(embeddings: DataFrame, degree: int = 24, tolerance: float = 0.4) -> NeighbourGraph:
     """Index every row's ``embedding`` under its ``vec_id``, until a pass renews at most ``tolerance`` of the edges.
 
     Rows without an id, and vectors that are null, zero or hold null or non-finite values, take no part. Shorter
@@ -66,34 +71,75 @@ def build_graph(embeddings: DataFrame, degree: int = 24, tolerance: float = 0.15
             break
     adjacency = _by_group(meetings, "pivot", _gather_members, "pivot long, members array<long>, codes binary")
     entry_points = [row.node for row in points.select("node").orderBy("node").limit(ENTRY_POINTS).collect()]
-    return NeighbourGraph(rows, _bucketed(adjacency, "pivot"), entry_points, dimensions)
+    return NeighbourGraph(rows, points, _bucketed(adjacency, "pivot"), entry_points, dimensions)
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 5, beam: int = 128) -> DataFrame:
+def search_graph(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 5, beam: int = 256, min_recall: float = 0.94
+) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and the exact cosine ``score``.
 
+    The search starts from the entry points and, if the query's vector is indexed, from there. A larger index needs a
+    wider ``beam``, so ``PROBE_QUERIES`` of the queries are also answered by brute force, and the beam is doubled while
+    their ``recall``, which every row reports, is below ``min_recall`` and still rising.
+
     Queries have a ``vec_id`` and an ``embedding``, with the same rules as indexed rows; of several with one id, the
-    smallest vector counts. A row with the query's own id is never returned. Ties go to the smaller id. The search
-    starts from the entry points and, if the query's vector is indexed, from there. A wider ``beam`` finds more.
+    smallest vector counts. A row with the query's own id is never returned. Ties go to the smaller id.
     """
-    queries = settle(_usable(queries).groupBy(F.col("vec_id").alias("node")).agg(F.min("vector").alias("vector")))
-    own_node = F.array(F.xxhash64("vector"))
-    beams = _empty_lists(settle(queries.select("node", _code(graph.dimensions))))
-    starts = F.array_union(own_node, F.lit(graph.entry_points).cast("array<long>"))
-    frontier = beams.join(queries.select("node", F.explode(starts).alias("pivot")), "node")
-    while True:
-        visits = frontier.select("node", "code", "bar", "pivot").join(graph.adjacency.hint("merge"), "pivot")
-        beams = _keep_best(beams, visits.mapInArrow(_score_visits, OFFERS_SCHEMA), max(beam, k + 1))
-        frontier = _edges(beams).where("fresh").withColumnRenamed("other", "pivot")
-        if not _fresh_share(beams):
-            break
-    nodes = F.explode(F.array_union(F.slice("others", 1, k + SPARE_CANDIDATES), own_node))
-    found = beams.join(queries, "node").select(F.col("node").alias("query_id"), F.col("vector").alias("query"), nodes.alias("node"))
+    distinct = _usable(queries).groupBy(F.col("vec_id").alias("node")).agg(F.min("vector").alias("vector"))
+    queries = settle(distinct.select("*", _code(graph.dimensions), F.xxhash64("vector").alias("own_node")))
+    starts = F.array_union(F.array("own_node"), F.lit(graph.entry_points).cast("array<long>"))
+    beams, beam = _empty_lists(queries), max(beam, k + 1)
+    beams = _walk(graph, beams, beams.withColumn("pivot", F.explode(starts)), beam)
+    probes, earlier = _probe(graph, queries, k), -1.0
+    while earlier < (recall := _recall(beams, probes)) < min_recall:
+        beam, earlier = 2 * beam, recall
+        beams = _walk(graph, beams, _edges(beams.withColumn("bar", _no_bar())), beam)
+
+    nodes = F.array_union(F.slice("others", 1, k + SPARE_CANDIDATES), F.array("own_node"))
+    found = beams.join(queries, "node").select("node", "vector", F.explode(nodes)).toDF("query_id", "query", "node")
     # Of a group of equal vectors, only those with the smallest ids can be in a result.
     copies = _top(graph.rows.distinct(), "node", [F.col("vec_id")], k + 1).drop("rank")
-    scored = found.join(copies, "node").where(F.col("vec_id") != F.col("query_id"))
+    scored = found.join(settle(copies), "node").where(F.col("vec_id") != F.col("query_id"))
     scored = scored.groupBy("query_id", "vec_id").agg(F.max(_cosine("query", "vector")).alias("score"))
-    return _top(scored, "query_id", [F.desc("score"), F.col("vec_id")], k).select("query_id", "rank", "vec_id", "score")
+    ranked = _top(scored, "query_id", [F.desc("score"), F.col("vec_id")], k)
+    return ranked.select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("recall"))
+
+
+def _walk(graph: NeighbourGraph, beams: DataFrame, frontier: DataFrame, width: int) -> DataFrame:
+    """Visit each query's ``pivot`` nodes, then those that this brought into its beam, until no beam changes."""
+    while True:
+        visits = frontier.select("node", "code", "bar", "pivot").join(graph.adjacency.hint("merge"), "pivot")
+        beams = _keep_best(beams, visits.mapInArrow(_score_visits, OFFERS_SCHEMA), width)
+        if not _fresh_share(beams):
+            return beams
+        frontier = _edges(beams).where("fresh")
+
+
+def _probe(graph: NeighbourGraph, queries: DataFrame, k: int) -> DataFrame:
+    """For a bounded number of queries, how many nearest nodes are ``wanted`` and the ``lowest`` score among them."""
+    chosen = queries.orderBy(F.xxhash64("node")).limit(PROBE_QUERIES).select("node", "own_node", "code").toArrow()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for points in batches if len(chosen) else ():
+            scores = _vectors(chosen["code"]) @ _vectors(points["code"]).T
+            scores[chosen["own_node"].to_numpy()[:, None] == points["node"].to_numpy()] = NO_BAR
+            best = np.sort(scores, axis=1)[:, -k:]
+            owners = {name: np.repeat(chosen[name].to_numpy(), best.shape[1]) for name in ("node", "own_node")}
+            yield pa.record_batch({**owners, "score": best.ravel()})
+
+    scores = graph.points.mapInArrow(compare, "node long, own_node long, score float").where(F.col("score") > NO_BAR)
+    nearest = _top(scores, "node", [F.desc("score")], k).groupBy("node", "own_node")
+    return settle(nearest.agg(F.count("*").alias("wanted"), (F.min("score") - SCORE_NOISE).alias("lowest")))
+
+
+def _recall(beams: DataFrame, probes: DataFrame) -> float:
+    """The share of the probes' nearest nodes that their beams hold."""
+    edges = F.arrays_zip("others", "scores")
+    near = F.filter(edges, lambda edge: (edge.others != F.col("own_node")) & (edge.scores >= F.col("lowest")))
+    totals = F.sum(F.least(F.size(near), F.col("wanted"))), F.sum("wanted")
+    found, wanted = beams.join(F.broadcast(probes), "node").agg(*totals).first()
+    return found / wanted if wanted else 1.0
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -123,17 +169,25 @@ def _code(dimensions: int) -> Column:
     return encode("vector").alias("code")
 
 
+def _code_bits(codes: pa.Array, count: int) -> np.ndarray:
+    return flat_bytes(codes)[0].view(np.uint16).reshape(count, -1)
+
+
 def _vectors(codes: pa.Array) -> np.ndarray:
-    return flat_bytes(codes)[0].view(np.float16).reshape(len(codes), -1).astype(np.float32)
+    return HALF_VALUES.take(_code_bits(codes, len(codes)))
+
+
+def _no_bar() -> Column:
+    return F.lit(NO_BAR).cast("float")
 
 
 def _empty_lists(points: DataFrame) -> DataFrame:
     nothing = {"others": F.array().cast("array<long>"), "scores": F.array().cast("array<float>")}
-    return points.withColumns({**nothing, "bar": F.lit(NO_BAR).cast("float")})
+    return points.withColumns({**nothing, "bar": _no_bar()})
 
 
 def _edges(lists: DataFrame) -> DataFrame:
-    edges = F.inline(F.arrays_zip("others", "scores", "fresh")).alias("other", "score", "fresh")
+    edges = F.inline(F.arrays_zip("others", "scores", "fresh")).alias("pivot", "score", "fresh")
     return lists.select("node", "code", "bar", edges)
 
 
@@ -143,14 +197,14 @@ def _fresh_share(lists: DataFrame) -> float:
 
 def _top(rows: DataFrame, key: str, order: list[Column], most: int) -> DataFrame:
     """The first rows of each key, with their ``rank``. Spark applies the limit before the shuffle as well."""
-    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(F.col("rank") <= most)
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= most)
 
 
 def _neighbourhoods(lists: DataFrame, most: int) -> DataFrame:
     """The nodes around each ``pivot``: all that it points to, and the closest of those that point to it."""
-    edges = _edges(lists)
-    inward = edges.withColumnRenamed("other", "pivot")
-    outward = edges.select(F.col("node").alias("pivot"), F.col("other").alias("node"), "fresh")
+    inward = _edges(lists)
+    outward = inward.select(F.col("node").alias("pivot"), F.col("pivot").alias("node"), "fresh")
     outward = outward.join(lists.select("node", "code", "bar"), "node").withColumn("score", F.lit(2).cast("float"))
     return _top(inward.unionByName(outward), "pivot", [F.desc("score"), F.col("node")], most).drop("score", "rank")
 
@@ -163,7 +217,7 @@ def _keep_best(lists: DataFrame, offers: DataFrame, width: int) -> DataFrame:
     return settle(_by_group(heard, "node", partial(_merge_offers, width), LISTS_SCHEMA))
 
 
-def _by_group(rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def _by_group(rows: DataFrame, key: str, function: Callable, schema: str) -> DataFrame:
     """Call ``function`` on batches of many small whole groups. ``rows`` must be partitioned by ``key``."""
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,8 +255,8 @@ def _gather_members(meetings: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _offers(nodes: np.ndarray, counts: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-    sizes = counts[counts > 0]
-    return pa.record_batch({"node": nodes[counts > 0], "others": list_array(others, sizes), "scores": list_array(scores, sizes)})
+    takers, sizes = nodes[counts > 0], counts[counts > 0]
+    return pa.record_batch({"node": takers, "others": list_array(others, sizes), "scores": list_array(scores, sizes)})
 
 
 def _compare_members(meetings: pa.RecordBatch) -> pa.RecordBatch:
@@ -227,8 +281,8 @@ def _score_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Offer each query the neighbours of a visited node that beat its bar."""
     for visits in batches:
         queries, sizes = _vectors(visits["code"]), pc.list_value_length(visits["members"]).to_numpy()
-        codes = np.split(flat_bytes(visits["codes"])[0].view(np.float16).reshape(sizes.sum(), -1), offsets_of(sizes)[1:-1])
-        scores = np.concatenate([members.astype(np.float32) @ query for members, query in zip(codes, queries)])
+        codes = np.split(_code_bits(visits["codes"], sizes.sum()), offsets_of(sizes)[1:-1])
+        scores = np.concatenate([HALF_VALUES.take(members) @ query for members, query in zip(codes, queries)])
         better = scores > np.repeat(visits["bar"].to_numpy(), sizes)
         counts = np.bincount(owners_of(sizes)[better], minlength=len(visits))
         yield _offers(visits["node"].to_numpy(), counts, visits["members"].flatten().to_numpy()[better], scores[better])
@@ -250,5 +304,6 @@ def _merge_offers(width: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     best = order[ranges(offsets_of(available)[:-1], sizes)]
     bars = np.full(len(lists), NO_BAR, np.float32)
     bars[sizes == width] = scores[best[np.cumsum(sizes)[sizes == width] - 1]]
-    kept = {name: list_array(values[best], sizes) for name, values in dict(others=others, scores=scores, fresh=fresh).items()}
+    columns = {"others": others, "scores": scores, "fresh": fresh}
+    kept = {name: list_array(values[best], sizes) for name, values in columns.items()}
     return pa.record_batch({"node": lists["node"], "code": lists["code"], **kept, "bar": bars})

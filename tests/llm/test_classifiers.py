@@ -70,12 +70,11 @@ def test_toxicity_is_learned_from_some_of_the_positives(spark):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-def test_the_risk_on_clean_text_is_kept_from_going_negative():
-    # Each positive has a term of its own, with which an unbiased estimate could fall without end.
+def test_a_negative_risk_estimate_earns_nothing():
+    # Each positive has a term of its own, with which the unbiased estimate would fall in every step, without end.
     positive = np.arange(100) < 10
-    weights, bias = minimise_pu_risk(np.arange(10), np.arange(10), positive, ~positive, prior=0.1)
-    losses = np.logaddexp(0, np.append(weights, np.zeros(90)) + bias)
-    assert losses[~positive].mean() - 0.1 * losses[positive].mean() > -0.01
+    weights, bias = minimise_pu_risk(np.arange(10), np.arange(10), positive, ~positive, prior=0.1, steps=4000)
+    assert bias < 0 < (weights + bias).min() and (weights + bias).max() < 5
 
 
 @pytest.mark.parametrize("texts", [[], [None, "words"]])

@@ -27,14 +27,25 @@ def test_recall_against_brute_force_with_groups_of_copies(spark):
     assert len(found) == 80 * 5 and np.mean(hits) >= 0.95
 
 
+def test_a_beam_that_is_too_narrow_is_widened(spark):
+    vectors = np.random.default_rng(1).normal(size=(400, 32))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = search_graph(build_graph(rows, degree=6, tolerance=1), rows.where("vec_id < 20"), beam=40).collect()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-units[:20] @ units.T)[:, 1:6]
+    recall = np.mean([row.vec_id in nearest[row.query_id] for row in found])
+    assert recall >= 0.94 and found[0].recall == pytest.approx(recall, abs=0.011)
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     usable = [(0, [1.0, 0.0]), (7, [2.0, 0.0]), (3, [1.0]), (3, [1.0]), (4, [0.0, 1e-30]), (5, [-3e38, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = embeddings(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])])
     found = search_graph(build_graph(rows), rows.where("vec_id = 0 OR vec_id >= 10"))
-    assert_rows(found, [(0, 1, 3, 1.0), (0, 2, 7, 1.0), (0, 3, 4, 0.0), (0, 4, 5, -1.0)])
+    assert_rows(found.drop("recall"), [(0, 1, 3, 1.0), (0, 2, 7, 1.0), (0, 3, 4, 0.0), (0, 4, 5, -1.0)])
 
 
 @pytest.mark.parametrize("rows, expected", [([], []), ([(0, [1.0]), (1, [1.0])], [(0, 1, 1, 1.0), (1, 1, 0, 1.0)])])
 def test_graphs_without_edges(spark, rows, expected):
-    assert_rows(search_graph(build_graph(embeddings(spark, rows)), embeddings(spark, rows)), expected)
+    table = embeddings(spark, rows)
+    assert_rows(search_graph(build_graph(table), table).drop("recall"), expected)
