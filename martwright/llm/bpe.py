@@ -28,21 +28,24 @@ from martwright.llm.workers import ship_library, slices, whole_text
 NO_TOKEN = -1
 # Stands for the end-of-word suffix, so that the suffix is one symbol and its spelling in a text stays ordinary.
 WORD_END = "\0"
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+# Texts are cut before white space, and between a Latin word and ASCII punctuation, so that few chunks are distinct.
+LATIN_WORD = rf"[A-Za-zÀ-ÖØ-öø-ÿ]++(?:(?=[ -/:-@])|[^{WHITE_SPACE}]*+)"
+CHUNK = re.compile(f"[{WHITE_SPACE}]*+(?:{LATIN_WORD}|[^{WHITE_SPACE}]++)|[{WHITE_SPACE}]++")
 
 
 class Memo(dict):
-    """The results of a function by argument. It starts afresh when full, which bounds a worker's memory."""
+    """The results of a function by argument. When full it forgets the later half, since frequent ones come early."""
 
     def __init__(self, compute: Callable):
         self._compute = compute
 
     def __missing__(self, key):
         if len(self) >= REMEMBERED:
-            self.clear()
+            for _ in range(len(self) // 2):
+                self.popitem()
         value = self._compute(key)
         if not isinstance(key, str) or len(key) <= 64:
             self[key] = value
@@ -127,7 +130,7 @@ class Tokenizer:
     """A byte-level BPE tokenizer from the JSON format of the ``tokenizers`` library.
 
     That library only normalises and splits the distinct chunks of text here, so that its Unicode tables decide
-    what a letter is. The split must not join a word to white space that follows it, as no GPT-2 style split does.
+    what a letter is. The split must not join a word to white space or punctuation after it, as is usual.
     """
 
     def __init__(self, definition: str):
@@ -179,12 +182,15 @@ class Tokenizer:
         model = self._definition["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         encoder = BacktrackingEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        word_ids = Memo(lambda word: array("i", encoder.encode(word)).tobytes())
         without_model = self._definition | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         steps = tokenizers.Tokenizer.from_str(json.dumps(without_model))
         normalize = steps.normalizer.normalize_str if steps.normalizer else str
         split = steps.pre_tokenizer.pre_tokenize_str
-        return Memo(lambda chunk: b"".join([word_ids[word] for word, _ in split(normalize(chunk))]))
+
+        def packed_ids(chunk: str) -> bytes:
+            return array("i", [token for word, _ in split(normalize(chunk)) for token in encoder.encode(word)]).tobytes()
+
+        return Memo(packed_ids)
 
     @cached_property
     def _tokens(self) -> dict[str, int]:
