@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from martwright.catalog import all_queries
 from martwright.plans.mart import calendars, incremental, refresh
 from martwright.plans.staging import landing, loading, upkeep
+from martwright.plans.staging.landing import open_deliveries
 from martwright.runtime import build_session
-from martwright.sources.database import Database, DatabaseTable
+from martwright.sources.database import DEFAULT_BATCH_SIZE, Database, DatabaseTable
 from martwright.sources.feeds import ALL_FEEDS, DAILY_FEEDS, ORDERS, file_names
-from martwright.sources.report_folders import open_deliveries
 from martwright.sources.tables import Layer
 from martwright.streaming.reports import ingest_landed_files
 
@@ -34,7 +34,7 @@ MERGES = {
 }
 
 ARGUMENTS = {
-    "reports": {"help": "root of the report folders, or a folder with an archive of raw lines"},
+    "reports": {"help": "root of the report folders, a landing area, or a folder with an archive of raw lines"},
     "landing": {"help": "folder for the copies"},
     "inputs": {"help": "a stage layer, or a folder of <table>.parquet"},
     "stage": {"help": "folder of the stage layer"},
@@ -42,7 +42,6 @@ ARGUMENTS = {
     "prod": {"help": "folder of the production layer"},
     "layer": {"help": "folder of a layer"},
     "feed": {"choices": FEEDS},
-    "log": {"choices": [name for name, feed in FEEDS.items() if feed.numbered]},
     "file_name": {"help": "name of the file in each report"},
     "table": {"help": "name of the table in the database"},
     "target": {"choices": MERGES},
@@ -51,6 +50,8 @@ ARGUMENTS = {
     "layers": {"nargs": "+", "metavar": "NAME=FOLDER"},
     "--feeds": {"nargs": "+", "choices": FEEDS, "default": list(FEEDS)},
     "--strict": {"action": "store_true", "help": "fail on any fault instead of only setting it aside"},
+    "--report": {"metavar": "ID", "help": "load only this report, and fail if it is unknown or not ready"},
+    "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "rows per insert"},
     "--skip-index": {"action": "store_true", "help": "drop each file's first column"},
     "--logs-only": {"action": "store_true", "help": "only empty the two logs"},
     "--create": {"action": "store_true", "help": "create the table first"},
@@ -63,7 +64,7 @@ ARGUMENTS = {
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Load new report files into stage, then rebuild the mart."""
-    refresh.run_daily_job(args.reports, Layer(spark, args.stage), Layer(spark, args.mart), args.strict)
+    refresh.run_daily_job(args.reports, Layer(spark, args.stage), Layer(spark, args.mart), args.strict, args.report)
 
 
 def _land(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -73,6 +74,11 @@ def _land(spark: SparkSession, args: Namespace) -> DataFrame:
     return outcomes.where(F.col("outcome") == "failed")
 
 
+def _land_and_load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Land the new files of finished reports, load the copies into stage, and account for each file."""
+    return loading.land_and_load(args.reports, args.landing, Layer(spark, args.stage), args.strict)
+
+
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the faults of all waiting files without loading them."""
     deliveries = open_deliveries(spark, args.reports, file_names(ALL_FEEDS))
@@ -82,6 +88,8 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load new report files into stage, and account for each."""
     feeds, stage = [FEEDS[name] for name in args.feeds], Layer(spark, args.stage)
+    if args.report is not None:
+        return loading.load_report(args.reports, args.report, stage, feeds, args.strict)
     deliveries = loading.open_new_deliveries(args.reports, stage, feeds)
     loading.load_reports(deliveries, stage, feeds, args.strict)
     return loading.account_for_files(deliveries, stage, feeds)
@@ -110,18 +118,25 @@ def _reset(spark: SparkSession, args: Namespace) -> None:
     (upkeep.empty_logs if args.logs_only else upkeep.recreate_tables)(Layer(spark, args.stage))
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the rows that repeated loads added to stage, then rebuild the mart."""
+    refresh.repair_double_loads(Layer(spark, args.stage), Layer(spark, args.mart))
+
+
 def _replicate(spark: SparkSession, args: Namespace) -> None:
     """Replace the production layer with chosen columns of stage."""
     upkeep.replicate(Layer(spark, args.stage), Layer(spark, args.prod))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Append a staged log's new rows to a table in the database that spark.martwright.jdbc.url names."""
-    rows = Layer(spark, args.stage).read(args.log).select(FEEDS[args.log].column_names)
-    table = DatabaseTable(spark, Database.of_session(spark), args.table)
+    """Append a stage table's new rows to a table in the database that spark.martwright.jdbc.url names."""
+    feed = FEEDS[args.feed]
+    rows = Layer(spark, args.stage).read(feed.name).select(feed.column_names)
+    key, split_by = ("id", None) if feed.numbered else (None, "category_id")
+    table = DatabaseTable(spark, Database.of_session(spark), args.table, key, args.batch_size, split_by)
     if args.create:
         table.create(rows.schema)
-    table.append(rows)
+    table.append(rows if key else rows.exceptAll(table.read(rows.columns)))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -169,16 +184,18 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], list[str]]] = {
-    "daily": (_daily, ["reports", "stage", "mart", "--strict"]),
+    "daily": (_daily, ["reports", "stage", "mart", "--strict", "--report"]),
     "land": (_land, ["reports", "landing"]),
+    "land-and-load": (_land_and_load, ["reports", "landing", "stage", "--strict"]),
     "check": (_check, ["reports", "stage", "--strict"]),
-    "load": (_load, ["reports", "stage", "--feeds", "--strict"]),
+    "load": (_load, ["reports", "stage", "--feeds", "--strict", "--report"]),
     "load-file": (_load_file, ["reports", "file_name", "feed", "stage", "--skip-index"]),
     "ingest": (_ingest, ["reports", "feed", "layer"]),
     "adopt": (_adopt, ["inputs", "stage", "--feeds"]),
     "reset": (_reset, ["stage", "--logs-only"]),
+    "repair": (_repair, ["stage", "mart"]),
     "replicate": (_replicate, ["stage", "prod"]),
-    "export": (_export, ["stage", "log", "table", "--create"]),
+    "export": (_export, ["stage", "feed", "table", "--create", "--batch-size"]),
     "refresh": (_refresh, ["stage", "mart", "--part"]),
     "calendar": (_calendar, ["stage", "mart", "--first", "--last"]),
     "merge": (_merge, ["target", "stage", "mart", "--since"]),

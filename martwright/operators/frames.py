@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+COPIES_PER_BLOCK = 1024
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
@@ -22,3 +24,11 @@ def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
     swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))
     rest = [name for name in pairs.columns if name not in (one, other)]
     return pairs.select(F.inline(F.array(F.struct(one, other), swapped)), *rest)
+
+
+def numbered_copies(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    """Each row ``times`` times, with a ``number`` from 1. Many copies of one row are made in blocks, by many tasks."""
+    firsts = F.sequence(F.lit(1), times, F.lit(COPIES_PER_BLOCK))
+    blocks = rows.where(times > 0).withColumn(number, F.explode(firsts)).repartition(*rows.columns, number)
+    last = F.least(F.col(number) + COPIES_PER_BLOCK - 1, times)
+    return blocks.withColumn(number, F.explode(F.sequence(number, last)))

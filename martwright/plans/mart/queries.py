@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import stack_labelled
 from martwright.plans.mart import calendars, dimensions, facts, incremental, price_list, refresh
+from martwright.plans.staging.repair import repair_totals
 from martwright.plans.staging.upkeep import adopt_history
-from martwright.sources.feeds import ACTIVITY, ALL_FEEDS, DAILY_FEEDS, ORDERS, Feed
+from martwright.sources.feeds import ACTIVITY, ALL_FEEDS, DAILY_FEEDS, ORDERS, RESEARCH, Feed
 from martwright.sources.inputs import read_activity, read_orders, read_prices, read_research
 from martwright.sources.tables import Layer, Table
 
@@ -34,6 +35,14 @@ def report_to_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sales.select("date_id", "fact_date", "item_id", "customer_id", "price", "quantity", "payment_amount")
 
 
+def undo_double_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repair stage after reports were loaded more than once, rebuild the mart, and give totals per report date."""
+    stage, mart = scratch_layers(spark, sf_dir, *DAILY_FEEDS)
+    refresh.repair_double_loads(stage, mart)
+    units = {ORDERS: "quantity", ACTIVITY: "quantity", RESEARCH: "sales_qty"}
+    return stack_labelled("table_name", {feed.name: repair_totals(stage, feed, name) for feed, name in units.items()})
+
+
 def refresh_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild dimensions and facts, and return each day's totals."""
     stage, mart = scratch_layers(spark, sf_dir, ORDERS, ACTIVITY)
@@ -71,11 +80,11 @@ def d_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def d_calendar_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store a gap-free calendar that covers the usual range and every order besides."""
+    """Store the gap-free calendar of the usual range, 2020-01-01 to 2022-01-01, with the order lines of each day."""
     stage, mart = scratch_layers(spark, sf_dir, ORDERS)
-    day = F.to_date("date_time")
-    bounds = F.least(F.min(day), F.lit(calendars.FIRST_DAY)), F.greatest(F.max(day), F.lit(calendars.LAST_DAY))
-    return refresh.install_gap_free_calendar(stage, mart, *stage.read(ORDERS.name).agg(*bounds).first())
+    calendar = refresh.install_gap_free_calendar(stage, mart)
+    lines = calendars.with_date_id(stage.read(ORDERS.name), calendar).groupBy("date_id").count()
+    return calendar.join(lines, "date_id", "left").select(*calendar.columns, F.zeroifnull("count").alias("order_rows"))
 
 
 def d_customer(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The jobs that rebuild the mart from stage. Each can be run again after a stop and ends with the same tables."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +9,27 @@ from pyspark.sql import functions as F
 from martwright.functions import money
 from martwright.operators.frames import stack_labelled
 from martwright.plans.mart import calendars, dimensions, facts
-from martwright.plans.staging.loading import load_reports, open_new_deliveries
+from martwright.plans.staging.loading import load_report, load_reports, open_new_deliveries
+from martwright.plans.staging.repair import remove_surplus_rows
+from martwright.runtime import run_together
 from martwright.sources.feeds import ACTIVITY, DAILY_FEEDS, ORDERS, PRICES, RESEARCH
 from martwright.sources.tables import Layer
 
 DIMENSION_IDS = {"d_calendar": "date_id", "d_customer": "customer_id", "d_item": "item_id"}
 
 
-def run_daily_job(reports: str, stage: Layer, mart: Layer, strict: bool = False) -> None:
-    """Append the files at ``reports`` that stage doesn't hold yet, then rebuild the mart from all of stage."""
-    load_reports(open_new_deliveries(reports, stage), stage, strict=strict)
+def run_daily_job(reports: str, stage: Layer, mart: Layer, strict: bool = False, report_id: str | None = None) -> None:
+    """Append the ready files that stage doesn't hold yet, or those of one report, then rebuild the mart from stage."""
+    if report_id is None:
+        load_reports(open_new_deliveries(reports, stage), stage, strict=strict)
+    else:
+        load_report(reports, report_id, stage, strict=strict)
+    rebuild_mart(stage, mart)
+
+
+def repair_double_loads(stage: Layer, mart: Layer) -> None:
+    """Set aside what repeated loads added to the daily feeds' tables, then rebuild the mart from what is left."""
+    run_together(stage.spark, *(partial(remove_surplus_rows, stage, feed) for feed in DAILY_FEEDS))
     rebuild_mart(stage, mart)
 
 

@@ -33,16 +33,10 @@ FROM (SELECT CAST(date_time AS DATE) AS fact_date FROM user_order_log GROUP BY A
 """
 
 GAP_FREE_CALENDAR = """
-WITH days AS (
-    SELECT unnest(generate_series(
-        least(min(date_time)::DATE, DATE '2020-01-01'),
-        greatest(max(date_time)::DATE, DATE '2022-01-01'),
-        INTERVAL 1 DAY
-    ))::DATE AS fact_date
-    FROM user_order_log
-)
+WITH days AS (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2022-01-01', INTERVAL 1 DAY))::DATE AS fact_date)
 SELECT (rank() OVER (ORDER BY fact_date))::INT AS date_id, fact_date, day(fact_date)::INT AS day_num,
-    month(fact_date)::INT AS month_num, strftime(fact_date, '%b') AS month_name, year(fact_date)::INT AS year_num
+    month(fact_date)::INT AS month_num, strftime(fact_date, '%b') AS month_name, year(fact_date)::INT AS year_num,
+    (SELECT count(*) FROM user_order_log WHERE date_time::DATE = fact_date) AS order_rows
 FROM days
 """
 

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from martwright.functions import money
 from martwright.operators.joins import with_group_values
 
-# With fewer distinct rows than this, a report can consist of repeated rows by chance.
-MIN_DISTINCT_ROWS = 3
-
 
 def repeated_loads(rows: DataFrame, content: Sequence[str]) -> DataFrame:
     """The report dates whose every row is staged more than once, which marks a report that was loaded again."""
@@ -23,7 +20,7 @@ def repeated_loads(rows: DataFrame, content: Sequence[str]) -> DataFrame:
             F.count("*").alias("distinct_rows"),
             F.min("count").alias("times_loaded"),
         )
-        .where((F.col("times_loaded") > 1) & (F.col("distinct_rows") >= MIN_DISTINCT_ROWS))
+        .where(F.col("times_loaded") > 1)
     )
 
 

@@ -1,15 +1,21 @@
 """Copying delivered files into a landing area, unchanged, before anything interprets them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_text import unquote
-from martwright.runtime import materialize
-from martwright.sources.deliveries import FILE_KEY, Deliveries
+from martwright.sources.deliveries import FILE_KEY, FILES_TABLE, Deliveries, FileKey, read_archive
 from martwright.sources.filesystem import FileSystem, escape_glob
-from martwright.sources.report_folders import read_report_folders, write_report_folders
+from martwright.sources.inputs import input_path
+from martwright.sources.report_folders import (
+    MANIFEST,
+    files_frame,
+    read_report_folders,
+    survey_files,
+    write_report_folders,
+)
 
 
 def land_files(deliveries: Deliveries, file_names: Collection[str], landing: str) -> DataFrame:
@@ -19,22 +25,33 @@ def land_files(deliveries: Deliveries, file_names: Collection[str], landing: str
     fills a new numbered folder, which replaces the one before as ``current_landing`` once it is complete.
     """
     spark = deliveries.files.sparkSession
-    wanted = deliveries.ready(*file_names)
-    broken = wanted.records().groupBy("file_id").agg(F.bool_or(~F.col("well_formed")).alias("broken"))
-    outcome = F.when(F.col("broken"), "failed").otherwise("landed")
-    files = materialize(wanted.files.join(broken, "file_id", "left").withColumn("outcome", outcome))
+    files = survey_files(deliveries.ready(*file_names))
     runs = FileSystem(spark, landing).list_names(landing)
     folder = f"{landing}/{max(map(int, filter(str.isdigit, runs)), default=0) + 1:06d}"
-    write_report_folders(wanted.with_files(files).where(F.col("outcome") == "landed"), folder)
-    return files.select("file_id", *FILE_KEY, "outcome")
+    write_report_folders(deliveries, folder, [file for file in files if not file.malformed])
+    outcome = F.when(F.col("malformed") > 0, "failed").otherwise("landed").alias("outcome")
+    return files_frame(spark, files).select("file_id", *FILE_KEY, outcome)
 
 
-def current_landing(spark: SparkSession, landing: str) -> str:
-    """The root of the report folders that the last complete run landed."""
-    marker = FileSystem(spark, landing).last_match(f"{escape_glob(landing)}/[0-9]*/_SUCCESS")
-    if marker is None:
-        raise FileNotFoundError(f"Nothing has landed at {landing}.")
-    return f"{landing}/{marker.split('/')[-2]}"
+def current_landing(spark: SparkSession, location: str) -> str:
+    """The root of the folders that the last complete run landed, or ``location`` itself if it is no landing area."""
+    manifest = FileSystem(spark, location).last_match(f"{escape_glob(location)}/[0-9]*/{MANIFEST}/[0-9]*.json")
+    return f"{location}/{manifest.split('/')[-3]}" if manifest else location
+
+
+def open_deliveries(
+    spark: SparkSession,
+    location: str,
+    file_names: Collection[str],
+    skip: Mapping[FileKey, str | None] | None = None,
+    report_id: str | None = None,
+) -> Deliveries:
+    """The deliveries in report folders, a landing area or an archive of raw lines: all, or those of one report."""
+    if FileSystem(spark, location).exists(input_path(location, FILES_TABLE)):
+        archive = read_archive(spark, location).without(skip or {})
+        return archive if report_id is None else archive.where(F.col("report_id") == report_id)
+    report_ids = None if report_id is None else [report_id]
+    return read_report_folders(spark, current_landing(spark, location), file_names, report_ids, skip)
 
 
 def measure_copies(spark: SparkSession, outcomes: DataFrame, file_names: Collection[str], landing: str) -> DataFrame:

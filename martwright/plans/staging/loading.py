@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from martwright.functions.csv_text import header_names
 from martwright.operators.frames import stack
-from martwright.plans.staging.ids import largest_id, with_new_ids
+from martwright.plans.staging.ids import with_new_ids
+from martwright.plans.staging.landing import land_files, open_deliveries
+from martwright.plans.staging.ledger import Ledger
 from martwright.plans.staging.validation import FAULT_SCHEMA, ORIGIN_SCHEMA, check_feed, header_fault
 from martwright.runtime import cached, run_together
 from martwright.sources.deliveries import FILE_KEY, READY, Deliveries, without_files_of
 from martwright.sources.feeds import ALL_FEEDS, DAILY_FEEDS, Feed, file_names
-from martwright.sources.report_folders import open_deliveries
 from martwright.sources.tables import Layer, Table
 
 
@@ -21,6 +22,10 @@ class FaultyDeliveryError(Exception):
     """Strict checking found a fault."""
 
 
+class ReportNotReadyError(Exception):
+    """The report is there, but none of its files is complete."""
+
+
 def stage_table(stage: Layer, feed: Feed) -> Table:
     """The feed's stage table, created if absent. Besides the feed's columns it records each row's origin."""
     table = stage.table(feed.name)
@@ -36,9 +41,9 @@ def quarantine_table(stage: Layer, feed: Feed) -> Table:
 
 
 def open_new_deliveries(location: str, stage: Layer, feeds: Sequence[Feed] = DAILY_FEEDS) -> Deliveries:
-    """The deliveries of these feeds at a location, without reading files that stage holds already."""
-    loaded = stack(stage_table(stage, feed).read().select(FILE_KEY) for feed in feeds)
-    return open_deliveries(stage.spark, location, file_names(feeds), skip=loaded)
+    """The deliveries of these feeds at a location, without opening files that earlier loads have dealt with."""
+    known = {key: version for feed in feeds for key, version in Ledger.noted(stage.table(feed.name)).files.items()}
+    return open_deliveries(stage.spark, location, file_names(feeds), skip=known)
 
 
 def load_feed(deliveries: Deliveries, feed: Feed, stage: Layer, strict: bool = False) -> None:
@@ -53,6 +58,38 @@ def load_reports(
     run_together(stage.spark, *(partial(load_feed, deliveries, feed, stage, strict) for feed in feeds))
 
 
+def load_report(
+    location: str, report_id: str, stage: Layer, feeds: Sequence[Feed] = DAILY_FEEDS, strict: bool = False
+) -> DataFrame:
+    """Load the ready files of one report, opening no other, and account for each of its files.
+
+    Raises ``FileNotFoundError`` if the report has no file of these feeds, and ``ReportNotReadyError`` if none is ready.
+    """
+    names = file_names(feeds)
+    deliveries = open_deliveries(stage.spark, location, names, report_id=report_id)
+    states = {status for (status,) in deliveries.files.where(F.col("file_name").isin(names)).select("status").collect()}
+    if not states:
+        raise FileNotFoundError(f"There are no files of a report {report_id!r} at {location}.")
+    if READY not in states:
+        raise ReportNotReadyError(f"Report {report_id!r} is {', '.join(sorted(states))}.")
+    load_reports(deliveries, stage, feeds, strict)
+    return account_for_files(deliveries, stage, feeds)
+
+
+def land_and_load(reports: str, landing: str, stage: Layer, strict: bool = False) -> DataFrame:
+    """Land the ready files of the daily feeds that stage hasn't dealt with, load the copies, and account for each.
+
+    Unfinished files wait for a later run, and so do those that fail to land, until they are corrected.
+    """
+    names, waiting = file_names(DAILY_FEEDS), open_new_deliveries(reports, stage)
+    failed = land_files(waiting, names, landing).where(F.col("outcome") == "failed")
+    landed = open_new_deliveries(landing, stage)
+    load_reports(landed, stage, strict=strict)
+    unfinished = waiting.files.where((F.col("status") != READY) & F.col("file_name").isin(names))
+    left = unfinished.select("file_id", *FILE_KEY, F.lit("not_ready").alias("outcome"))
+    return stack([account_for_files(landed, stage), failed, left]).fillna(0, ["rows_loaded", "rows_rejected"])
+
+
 def load_whole_files(
     deliveries: Deliveries, file_name: str, target: Feed, stage: Layer, skip_index: bool = False
 ) -> DataFrame:
@@ -80,20 +117,36 @@ def _load(
     skip_index: bool = False,
     strict: bool = False,
 ) -> None:
-    # Both appends are atomic and every row names its file, so the tables themselves say what a restart must skip.
-    table, quarantine = stage_table(stage, feed), quarantine_table(stage, feed)
-    deliveries = deliveries.with_files(without_files_of(deliveries.files, table.read()))
+    # Faults are recorded first and can be recorded again. The rows and the ledger then change in one atomic step.
+    table = stage_table(stage, feed)
+    ledger = Ledger.of(table)
+    # What loads line by line make of a file says nothing about loading it whole or without its first column.
+    settled = {key: version for key, version in ledger.files.items() if version is None or not whole_files}
+    loaded = {key: None for key, version in ledger.files.items() if version is None}
+    after = Ledger(ledger.files | ({} if whole_files else dict(deliveries.versions)) | loaded, ledger.last_id)
+    deliveries = deliveries.without(settled)
     checked = check_feed(deliveries, feed, skip_index)
     with cached(checked.records):
         faults = checked.faults()
-        quarantine.append(without_files_of(faults, quarantine.read()))
+        record_faults(quarantine_table(stage, feed), faults, deliveries.files)
         if strict:
             _fail_on_any(faults)
         rows = checked.sound_rows()
         if whole_files:
             spoiled = checked.rejected_records().select("file_id").distinct()
             rows = rows.join(deliveries.per_file(spoiled), "file_id", "left_anti")
-        table.append(with_new_ids(rows, after=largest_id(table)) if feed.numbered else rows)
+        rows, folders = with_new_ids(rows, ledger.last_id) if feed.numbered else rows, len(table.folders()) + 1
+        table.append(rows, lambda written: after.including(written).as_notes(folders))
+
+
+def record_faults(quarantine: Table, faults: DataFrame, files: DataFrame) -> None:
+    """Make ``faults`` all that quarantine holds about these files, whatever earlier attempts found in them."""
+    if quarantine.has_files() and not quarantine.read().join(files, FILE_KEY, "left_semi").isEmpty():
+        earlier = quarantine.read()
+        current = stack([without_files_of(earlier, files), faults]).select(earlier.columns)
+        quarantine.replace(current, quarantine.notes())
+    else:
+        quarantine.append(faults)
 
 
 def check_deliveries(deliveries: Deliveries, quarantine: Table, strict: bool = False) -> DataFrame:

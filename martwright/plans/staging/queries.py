@@ -1,6 +1,7 @@
 """The staging jobs, run on a folder of input tables with their output in scratch space."""
 
-import uuid
+import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ DATABASE_ORDER_COLUMNS = [
     "payment_amount",
     "quantity",
 ]
+BUSINESS_DATE = date(2022, 5, 6)
 
 
 def land_report_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,6 +83,24 @@ def load_reports_to_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loading.account_for_files(deliveries, stage)
 
 
+def load_report_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append each report of the business date to the filled stage by its id, and return the appended rows."""
+    archive, root = read_archive(spark, sf_dir), scratch_folder(spark, "reports")
+    due = archive.files.where(F.col("report_date") == BUSINESS_DATE).select("report_id").distinct()
+    report_ids = sorted(report_id for (report_id,) in due.collect())
+    write_report_folders(archive.where(F.col("report_id").isin(report_ids)), root)
+    stage = upkeep.adopt_history(Layer.scratch(spark, "stage"), sf_dir)
+    for report_id in report_ids:
+        try:
+            loading.load_report(root, report_id, stage)
+        except (FileNotFoundError, loading.ReportNotReadyError) as reason:
+            logging.getLogger(__name__).warning("Nothing was loaded: %s", reason)
+    rows = stack_labelled("table_name", {feed.name: stage.read(feed.name) for feed in DAILY_FEEDS})
+    measures = ["action_id", "quantity", "payment_amount"]
+    columns = [name for name in ORDERS.column_names if name not in measures] + measures + RESEARCH.field_names
+    return rows.where(F.isnotnull("report_id")).select("table_name", "report_id", *columns)
+
+
 def _loaded(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     stage = Layer.scratch(spark, "stage")
     loading.load_feed(read_archive(spark, folder), feed, stage)
@@ -151,10 +171,20 @@ def replicate_stage_to_prod(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def append_to_database(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append the orders to a new table in the session's database, and read that table back."""
+    """Append the orders to a temporary table in the session's database, and read that table back."""
     orders = read_orders(spark, sf_dir).select(ORDERS.column_names)
-    with session_database(spark) as database:
-        table = DatabaseTable(spark, database, f"{ORDERS.name}_{uuid.uuid4().hex}")
-        table.create(orders.select(DATABASE_ORDER_COLUMNS).schema)
+    schema = orders.select(DATABASE_ORDER_COLUMNS).schema
+    with session_database(spark) as database, DatabaseTable(spark, database, ORDERS.name).temporary(schema) as table:
         table.append(orders)
         return materialize(table.read(ORDERS.column_names))
+
+
+def load_research_to_database(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append the staged and then the waiting market research to a database table without a key, and read it back."""
+    staged, waiting = read_input(spark, sf_dir, RESEARCH), _loaded(spark, sf_dir, RESEARCH)
+    with session_database(spark) as database:
+        keyless = DatabaseTable(spark, database, RESEARCH.name, key=None, split_by="geo_id")
+        with keyless.temporary(staged.select(RESEARCH.field_names).schema) as table:
+            for rows in (staged, waiting):
+                table.append(rows.select(RESEARCH.field_names))
+            return materialize(table.read(RESEARCH.field_names))

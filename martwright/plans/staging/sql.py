@@ -217,3 +217,34 @@ SELECT 'customer_research' AS table_name, * EXCLUDE (report_date) FROM customer_
 """
 
 DATABASE_ORDERS = "SELECT * EXCLUDE (report_date) FROM user_order_log"
+
+DATABASE_RESEARCH = f"""
+SELECT * EXCLUDE (report_date) FROM customer_research UNION ALL SELECT * EXCLUDE (report_id) FROM ({LOADABLE_RESEARCH})
+"""
+
+DAILY_ROWS = " UNION ALL BY NAME ".join(
+    f"SELECT '{feed.name}' AS table_name, * FROM ({_loaded(feed)})" for feed in DAILY_FEEDS
+)
+
+ROWS_OF_BUSINESS_DATE = f"""
+SELECT table_name, report_id, uniq_id, date_time, city_id, city_name, customer_id, first_name, last_name, item_id,
+    item_name, action_id, quantity, payment_amount, date_id, category_id, geo_id, sales_qty, sales_amt
+FROM ({DAILY_ROWS})
+WHERE report_id IN (SELECT report_id FROM report_files WHERE report_date = '2022-05-06')
+"""
+
+REPAIRED_DATES = " UNION ALL ".join(
+    f"""(
+    WITH sets AS (
+        SELECT *, count(*) OVER equal AS copies, row_number() OVER (equal {"ORDER BY id" * feed.numbered}) AS copy
+        FROM {feed.name} WINDOW equal AS (PARTITION BY report_date, {", ".join(feed.field_names)})
+    ),
+    judged AS (SELECT *, copy <= ceil(copies / min(copies) OVER (PARTITION BY report_date)) AS stays FROM sets)
+    SELECT '{feed.name}' AS table_name, report_date, count(*) FILTER (NOT stays) AS rows_removed,
+        count(*) FILTER (stays) AS rows_kept,
+        max({"id" if feed.numbered else "NULL::BIGINT"}) FILTER (stays) AS last_id,
+        coalesce(sum({"quantity" if feed.numbered else "sales_qty"}) FILTER (stays), 0)::BIGINT AS quantity
+    FROM judged GROUP BY report_date
+    )"""
+    for feed in DAILY_FEEDS
+)

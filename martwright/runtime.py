@@ -60,7 +60,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     instead of an estimate that compounds from one iteration to the next.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder, compression=compression)
+    (rows.write.option("compression", compression) if compression else rows.write).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -3,19 +3,22 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from martwright.runtime import is_single_process, literal_frame
+from martwright.runtime import is_single_process, literal_frame, materialize
 from martwright.sources.tables import align_by_name
 
 SETTINGS = "spark.martwright.jdbc"
 APPEND_ATTEMPTS = 3
 EMBEDDED_CONNECTIONS = 4
+DEFAULT_BATCH_SIZE = 10_000
+ROW_NUMBER = "load_row"
 
 
 @dataclass(frozen=True)
@@ -34,28 +37,66 @@ class Database:
         return cls(spark.conf.get(f"{SETTINGS}.url"), user, password)
 
 
+class KeyConflictError(Exception):
+    """The table holds other values under a key that is to be appended."""
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A database table whose primary key is the integer column ``key``."""
+    """A database table whose primary key is the integer column ``key``, or that has none.
+
+    A table without a key is read by several connections only if ``split_by`` names an integer column.
+    """
 
     spark: SparkSession
     database: Database
     name: str
-    key: str = "id"
-    batch_size: int = 10_000
+    key: str | None = "id"
+    batch_size: int = DEFAULT_BATCH_SIZE
+    split_by: str | None = None
 
     def create(self, schema: StructType) -> None:
-        """Create the table empty, with its primary key. It is an error if it exists."""
+        """Create the table empty, with its primary key if it has one. It is an error if it exists."""
         columns = [StructField(column.name, column.dataType, column.name != self.key) for column in schema]
         literal_frame(self.spark, [], StructType(columns)).write.format("jdbc").options(**self._options()).save()
-        _execute(self.spark, self.database, f'ALTER TABLE {self.name} ADD PRIMARY KEY ("{self.key}")')
+        if self.key:
+            _execute(self.spark, self.database, f'ALTER TABLE {self.name} ADD PRIMARY KEY ("{self.key}")')
+
+    @contextmanager
+    def temporary(self, schema: StructType) -> Iterator["DatabaseTable"]:
+        """A new table like this one, under a name of its own, which is dropped at the end of the block."""
+        table = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:16]}")
+        table.create(schema)
+        try:
+            yield table
+        finally:
+            _execute(self.spark, self.database, f"DROP TABLE {table.name}")
 
     def append(self, rows: DataFrame) -> None:
-        """Insert, in batches and by column name, the rows whose key the table doesn't hold yet.
+        """Insert rows in batches, by column name, such that a task that is run again doubles nothing.
 
-        Each connection commits its share as one transaction. If an executor is lost just after committing,
-        the primary key stops its repeated task, and the next attempt goes on with what is still missing.
+        With a key, rows that the table already holds are skipped, and other values under a stored key are a
+        ``KeyConflictError``. Without one every row is added: the batches go into a numbered side table, from which
+        the database moves them in one statement.
         """
+        if self.key:
+            self._append_missing(rows)
+            return
+        rows = align_by_name(rows, self._scan(None).schema)
+        numbered = materialize(rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id()))
+        columns = ", ".join(f'"{name}"' for name in rows.columns)
+        with replace(self, key=ROW_NUMBER).temporary(numbered.schema) as side:
+            side.append(numbered)
+            move = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {side.name}"
+            _execute(self.spark, self.database, move)
+
+    def read(self, columns: Sequence[str]) -> DataFrame:
+        """Scan the listed columns, with one range of keys per connection."""
+        return self._scan(self._key_range()).select(*columns)
+
+    def _append_missing(self, rows: DataFrame) -> None:
+        # Each connection commits its share as one transaction. If an executor is lost just after committing,
+        # the primary key stops its repeated task, and the next attempt goes on with what is still missing.
         for attempt in range(1, APPEND_ATTEMPTS + 1):
             shares = self._missing(rows).repartitionByRange(self.database.connections, self.key)
             try:
@@ -65,25 +106,31 @@ class DatabaseTable:
                 if attempt == APPEND_ATTEMPTS:
                     raise
 
-    def read(self, columns: Sequence[str]) -> DataFrame:
-        """Scan the listed columns, with one range of keys per connection."""
-        return self._scan(self._key_range()).select(*columns)
-
     def _missing(self, rows: DataFrame) -> DataFrame:
         key_range = self._key_range()
         stored = self._scan(key_range)
         rows = align_by_name(rows, stored.schema)
-        return rows.join(stored.select(self.key), self.key, "left_anti") if key_range else rows
+        if not key_range:
+            return rows
+        held = F.col("_held")
+        compared = rows.join(stored.select(self.key, F.struct("*").alias("_held")), self.key, "left")
+        differing = materialize(compared.where(~held.eqNullSafe(F.struct(*stored.columns))))
+        if conflict := differing.where(held.isNotNull()).first():
+            raise KeyConflictError(f"{self.name} holds other values under {self.key} {conflict[self.key]}.")
+        return differing.select(stored.columns)
 
     def _key_range(self) -> tuple[int, int] | None:
-        bounds = f'(SELECT MIN("{self.key}") AS low, MAX("{self.key}") AS high FROM {self.name}) bounds'
+        if not (column := self.key or self.split_by):
+            return None
+        bounds = f'(SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {self.name}) bounds'
         low, high = self.spark.read.format("jdbc").options(**self._options(dbtable=bounds)).load().first()
         return None if low is None else (low, high)
 
     def _scan(self, key_range: tuple[int, int] | None) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(**self._options())
         if key_range:
-            reader = reader.options(partitionColumn=self.key, lowerBound=key_range[0], upperBound=key_range[1])
+            low, high = key_range
+            reader = reader.options(partitionColumn=self.key or self.split_by, lowerBound=low, upperBound=high)
         return reader.load()
 
     def _options(self, **overrides: str) -> dict:

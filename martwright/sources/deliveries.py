@@ -1,12 +1,13 @@
 """Delivered CSV files as two frames: a short list of files and the many lines below their headers."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_text import is_record, split_fields
-from martwright.runtime import run_together
+from martwright.runtime import literal_frame, run_together
 from martwright.sources.inputs import input_path
 
 FILES_TABLE = "report_files"
@@ -21,6 +22,8 @@ FILE_KEY = ["report_id", "file_name"]
 MAX_BROADCAST_FILES = 100_000
 MIN_LINES_PER_TASK = 50_000
 
+FileKey = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -28,11 +31,13 @@ class Deliveries:
 
     ``few_files`` says that the list of files was counted and may be broadcast, so that lines are parsed where
     they are read. A longer list is joined by a shuffle, in which Spark splits the lines of oversized files.
+    ``versions`` tells a file from a corrected one of the same name, where the source can.
     """
 
     files: DataFrame
     lines: DataFrame
     few_files: bool = False
+    versions: Mapping[FileKey, str] = field(default_factory=dict)
 
     def with_files(self, files: DataFrame) -> "Deliveries":
         """The deliveries under a list of files that was narrowed or given more columns."""
@@ -45,7 +50,18 @@ class Deliveries:
     def ready(self, *file_names: str) -> "Deliveries":
         """The files of finished reports: all of them, or those with the given names."""
         ready = self.where(F.col("status") == READY)
-        return ready.where(F.col("file_name").isin(*file_names)) if file_names else ready
+        if not file_names:
+            return ready
+        versions = {key: version for key, version in self.versions.items() if key[1] in file_names}
+        return replace(ready.where(F.col("file_name").isin(*file_names)), versions=versions)
+
+    def without(self, skip: Mapping[FileKey, str | None]) -> "Deliveries":
+        """The files but those for which ``skip`` has their present version, or None for any."""
+        keys = [key for key, version in skip.items() if version in (None, self.versions.get(key))]
+        if not keys:
+            return self
+        skipped = literal_frame(self.files.sparkSession, keys, "report_id string, file_name string")
+        return self.with_files(self.files.join(skipped, FILE_KEY, "left_anti"))
 
     def per_file(self, facts: DataFrame) -> DataFrame:
         """Prepare a frame that is no longer than the list of files for a join with lines."""

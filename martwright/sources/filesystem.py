@@ -16,7 +16,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = context._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:
@@ -43,6 +44,22 @@ class FileSystem:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> str:
+        """The exact text before the first line end of a UTF-8 file, which may be compressed."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._hadoop.getConf())
+        codec, stream = codecs.getCodec(self._path(path)), self._hadoop.open(self._path(path))
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            characters = self._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            return self._jvm.java.io.BufferedReader(characters).readLine() or ""
+        finally:
+            stream.close()
+
+    def size_and_time(self, path: str) -> tuple[int, int]:
+        """A file's bytes, and its last change in milliseconds since 1970."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        return status.getLen(), status.getModificationTime()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._hadoop.exists(self._path(path))

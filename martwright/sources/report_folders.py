@@ -1,71 +1,145 @@
 """CSV files in one folder per report.
 
-A source drops ``<root>/<report id>/<file name>``. Spark can't write a large file from one task, so copies
-made here are folders of parts that each start with the header:
-``<root>/report_id=<report id>/file_name=<file name>/part=<file id>_<n>/``. Both layouts read alike.
+A source drops ``<root>/<report id>/<file name>``, and an empty ``_SUCCESS`` beside the files once all are complete.
+
+Spark can't write a large file from one task, so copies made here are folders of parts that each start with the
+header: ``<root>/report_id=<report id>/file_name=<file name>/part=<file id>_<n>/``. A manifest, written last, gives
+each copy's status, date and exact header. Both layouts read alike. Lists of files are handled in the application's
+own process, as Spark's own listing is; lines never are.
 """
 
-from collections.abc import Collection, Sequence
+import hashlib
+import json
+import re
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, date, datetime
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_text import has_line_break
-from martwright.runtime import literal_frame, materialize, parallelism
-from martwright.sources.deliveries import (
-    FILES_SCHEMA,
-    FILES_TABLE,
-    LINES_SCHEMA,
-    MAX_BROADCAST_FILES,
-    READY,
-    Deliveries,
-    read_archive,
-    without_files_of,
-)
+from martwright.operators.frames import numbered_copies
+from martwright.runtime import literal_frame, parallelism
+from martwright.sources.deliveries import FILES_SCHEMA, LINES_SCHEMA, MAX_BROADCAST_FILES, READY, Deliveries, FileKey
 from martwright.sources.filesystem import FileSystem, escape_glob
-from martwright.sources.inputs import input_path
 
 LINES_PER_PART = 250_000
-
-DROPPED_PATH = r"/([^/]+)/([^/]+)\z"
-COPIED_PATH = r"/report_id=([^/]+)/file_name=([^/]+)/part=(-?[0-9]+)_[0-9]+/[^/]+\z"
+FILES_OPENED_AT_ONCE = 16
+MARKER = "_SUCCESS"
+UNFINISHED = "RUNNING"
+MANIFEST = "_manifest"
+# Records that hold a line break would come back from a CSV file as two, so they are kept here.
+UNWRITABLE_RECORDS = f"{MANIFEST}/unwritable"
+COPIED_PATH = re.compile(
+    r"/(?P<folder>report_id=[^/]+)/file_name=(?P<name>[^/]+)/part=(?P<file_id>-?[0-9]+)_(?P<part>[0-9]+)/[^/]+\Z"
+)
 # What Spark writes into a folder name in place of an empty value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_report_folders(deliveries: Deliveries, root: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write each file's header and records, with their exact text, below the new folder ``root``.
+@dataclass(frozen=True)
+class ReportFile:
+    """One delivered file. ``version`` changes when it does; the counts are known once it was surveyed."""
 
-    A record that holds a line break is left out, since it would come back as two.
-    """
-    parts = F.greatest(F.ceil(F.col("records") / lines_per_part), F.lit(1))
-    files = deliveries.record_counts().withColumn("parts", parts)
-    place = ["report_id", "file_name", "file_id"]
-    headers = files.select(
-        *place, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("header").alias("line")
+    file_id: int
+    report_id: str
+    report_date: date
+    status: str
+    file_name: str
+    header: str
+    version: str | None = None
+    records: int = 0
+    header_copies: int = 0
+    unwritable: int = 0
+    malformed: int = 0
+
+    @property
+    def key(self) -> FileKey:
+        return self.report_id, self.file_name
+
+
+def files_frame(spark: SparkSession, files: Collection[ReportFile]) -> DataFrame:
+    """The files with their counts."""
+    schema = f"{FILES_SCHEMA}, version string, records long, header_copies long, unwritable long, malformed long"
+    return literal_frame(spark, [tuple(vars(file).values()) for file in files], schema)
+
+
+def survey_files(deliveries: Deliveries) -> list[ReportFile]:
+    """Count each file's records, and the unusual ones among them, in one pass over the lines."""
+    line = F.col("line")
+    counts = deliveries.with_files(_with_first_line(deliveries.files)).records().groupBy("file_id").agg(
+        F.count("*").alias("records"),
+        F.count_if(line == F.col("first_line")).alias("header_copies"),
+        F.count_if(has_line_break(line)).alias("unwritable"),
+        F.count_if(~F.col("well_formed")).alias("malformed"),
     )
-    records = (
-        deliveries.with_files(files)
-        .records()
-        .where(~has_line_break(F.col("line")))
-        .select(*place, F.pmod(F.xxhash64("line_id"), F.col("parts")).alias("part"), "line", "line_id")
+    files = (ReportFile(**row.asDict()) for row in deliveries.files.join(counts, "file_id", "left").fillna(0).collect())
+    return [replace(file, version=deliveries.versions.get(file.key)) for file in files]
+
+
+def write_report_folders(
+    deliveries: Deliveries, root: str, files: Sequence[ReportFile] | None = None, lines_per_part: int = LINES_PER_PART
+) -> None:
+    """Write the header and records of all files, or of these surveyed ones, with their exact text below ``root``."""
+    spark = deliveries.files.sparkSession
+    files = survey_files(deliveries) if files is None else files
+    parts = F.greatest(F.ceil(F.col("records") / lines_per_part), F.lit(1))
+    wanted = deliveries.with_files(files_frame(spark, files).withColumn("parts", parts))
+    place, folders = ["report_id", "file_name", "file_id"], ["report_id", "file_name", "part"]
+    headers = wanted.files.select(
+        *place, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), _header_line().alias("line")
     )
-    folders = ["report_id", "file_name", "part"]
+    records, unwritable = wanted.records(), has_line_break(F.col("line"))
+    part = F.pmod(F.xxhash64("line_id"), F.col("parts")).alias("part")
     (
-        headers.unionByName(records, allowMissingColumns=True)
+        headers.unionByName(records.where(~unwritable).select(*place, part, "line", "line_id"), True)
         .withColumn("part", F.concat_ws("_", "file_id", "part"))
-        .repartition(parallelism(files.sparkSession), "part")
+        .repartition(parallelism(spark), "part")
         .sortWithinPartitions(*folders, F.asc_nulls_first("line_id"))
         .select(*folders, "line")
         .write.partitionBy(*folders)
         .text(root)
     )
+    if any(file.unwritable for file in files):
+        records.where(unwritable).select("line_id", "file_id", "line").write.parquet(f"{root}/{UNWRITABLE_RECORDS}")
+    write_manifest(spark, root, files)
+
+
+def write_manifest(spark: SparkSession, root: str, files: Sequence[ReportFile]) -> None:
+    """Declare which copies lie below ``root`` and in what state. This supersedes any earlier declaration."""
+    storage = FileSystem(spark, root)
+    number = len(storage.list_names(f"{root}/{MANIFEST}"))
+    storage.write_text(f"{root}/{MANIFEST}/{number:06d}.json", json.dumps(list(map(asdict, files)), default=str))
+
+
+def read_manifest(spark: SparkSession, root: str) -> list[ReportFile]:
+    """The copies below ``root``; none if it holds dropped files, or copies that are still being written."""
+    storage = FileSystem(spark, root)
+    latest = storage.last_match(f"{escape_glob(root)}/{MANIFEST}/[0-9]*.json")
+    entries = json.loads(storage.read_text(latest)) if latest else []
+    return [ReportFile(**entry | {"report_date": date.fromisoformat(entry["report_date"])}) for entry in entries]
+
 
+def split_by_readiness(spark: SparkSession, root: str, paths: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The paths of files or parts below ``root`` that are complete, and the others."""
+    storage = _storage(spark, root)
+    complete = {file.file_id for file in read_manifest(spark, root) if file.status == READY}
+    ready, unready = [], []
+    for path in paths:
+        copied = COPIED_PATH.search(path)
+        is_ready = int(copied["file_id"]) in complete if copied else _is_marked(storage, path)
+        (ready if is_ready else unready).append(path)
+    return ready, unready
 
-def file_pattern(root: str, file_names: Collection[str]) -> str:
-    """A pattern for the files of these names in all reports, in either layout."""
+
+def file_pattern(root: str, file_names: Collection[str], folder: str | None = None) -> str:
+    """A pattern for the files of these names in one report's folder or in all, in either layout."""
     names = ",".join(f"{prefix}{escape_glob(name)}" for name in file_names for prefix in ("", "file_name="))
-    return f"{escape_glob(root)}/[^_.]*/{{{names}}}"
+    return f"{escape_glob(root)}/{escape_glob(folder) if folder else '[^_.]*'}/{{{names}}}"
 
 
 def read_report_folders(
@@ -73,82 +147,118 @@ def read_report_folders(
     root: str,
     file_names: Collection[str],
     report_ids: Collection[str] | None = None,
-    skip: DataFrame | None = None,
+    skip: Mapping[FileKey, str | None] | None = None,
 ) -> Deliveries:
     """The files of these names in all report folders, or in those of the given reports.
 
-    Files whose report id and name are in ``skip`` aren't opened, so a daily load reads only what is new.
-    """
-    pattern = file_pattern(root, file_names)
-    patterns = [pattern] if FileSystem(spark, root).last_match(pattern) else []
-    if patterns and (report_ids is not None or skip is not None):
-        listed = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
-        wanted = listed.withColumns(_names_in(F.col("_metadata.file_path")))
-        if report_ids is not None:
-            wanted = wanted.where(F.col("report_id").isin(*report_ids))
-        if skip is not None:
-            wanted = without_files_of(wanted, skip)
-        # These are only paths, out of a listing that Spark holds in this process anyway.
-        patterns = [escape_glob(path) for (path,) in wanted.select("path").collect()]
-    return read_report_files(spark, patterns)
-
-
-def read_report_files(spark: SparkSession, patterns: Sequence[str]) -> Deliveries:
-    """CSV files that lie in report folders. They count as ready and are dated by their last change.
-
-    Large files are read in splits, of which only the first sees the header. The lines are numbered and stored once,
-    so that all later steps agree on which lines are headers, even if a task is run again.
+    A file isn't opened if ``skip`` has its present version, or None for any. A folder all of whose wanted files are
+    skipped for good isn't even listed, so a daily load costs only what is new. It is an error if ``root`` is absent.
     """
+    skip, folders = skip or {}, {_report_id(name): name for name in _storage(spark, root).list_names(root)}
+    wanted = [
+        folder
+        for report_id, folder in folders.items()
+        if (report_ids is None or report_id in report_ids)
+        and any(skip.get((report_id, name), "") is not None for name in file_names)
+    ]
+    patterns = (file_pattern(root, file_names, folder) for folder in (wanted if len(wanted) < len(folders) else [None]))
+    return read_report_files(spark, root, list(filter(FileSystem(spark, root).last_match, patterns)), skip)
+
+
+def read_report_files(
+    spark: SparkSession, root: str, patterns: Sequence[str], skip: Mapping[FileKey, str | None] | None = None
+) -> Deliveries:
+    """The matching files below ``root``. Only the ready ones are opened, and have a header and lines."""
     if not patterns:
         return Deliveries(literal_frame(spark, [], FILES_SCHEMA), literal_frame(spark, [], LINES_SCHEMA))
-    numbered = materialize(
-        spark.read.text(list(patterns), recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.to_date("_metadata.file_modification_time").alias("report_date"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-        )
-    )
-    parts = materialize(_describe_parts(numbered))
-    few_files = parts.count() <= MAX_BROADCAST_FILES
-    files = parts.groupBy("file_id", "report_id", "file_name", "header").agg(
-        F.min("report_date").alias("report_date"), F.lit(READY).alias("status")
-    )
-    owners = parts.select("path", "file_id", "header_id")
-    lines = numbered.join(F.broadcast(owners) if few_files else owners, "path").where("line_id <> header_id")
-    return Deliveries(files, lines.select("line_id", "file_id", "line"), few_files)
+    text = spark.read.text(list(patterns), recursiveFileLookup=True)
+    copies = {file.file_id: file for file in read_manifest(spark, root)}
+    with ThreadPoolExecutor(FILES_OPENED_AT_ONCE) as pool:
+        uris = text.inputFiles()
+        described = pool.map(partial(_describe, FileSystem(spark, root), copies, skip or {}), uris)
+    files = {uri: file for uri, file in zip(uris, described) if file}
+    ready = {uri: file for uri, file in files.items() if file.status == READY}
+    listed = files_frame(spark, set(files.values())).select([column.split()[0] for column in FILES_SCHEMA.split(",")])
+    versions = {file.key: file.version for file in ready.values() if file.version}
+    return Deliveries(listed, _lines(text, root, ready), len(files) <= MAX_BROADCAST_FILES, versions)
 
 
-def open_deliveries(
-    spark: SparkSession, location: str, file_names: Collection[str], skip: DataFrame | None = None
-) -> Deliveries:
-    """The deliveries at a location: a whole archive of raw lines, or the chosen files of report folders."""
-    if FileSystem(spark, location).last_match(escape_glob(input_path(location, FILES_TABLE))):
-        return read_archive(spark, location)
-    return read_report_folders(spark, location, file_names, skip=skip)
-
-
-def _describe_parts(lines: DataFrame) -> DataFrame:
-    path = F.col("path")
-    copied_id = F.regexp_extract(path, COPIED_PATH, 3).try_cast("bigint")
-    return (
-        lines.where(F.col("split_start") == 0)
-        .groupBy("path", "report_date")
-        .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
-        .withColumns({"file_id": F.coalesce(copied_id, F.xxhash64(path)), **_names_in(path)})
+def _storage(spark: SparkSession, root: str) -> FileSystem:
+    storage = FileSystem(spark, root)
+    if not storage.exists(root):
+        raise FileNotFoundError(f"There are no reports at {root}.")
+    return storage
+
+
+def _is_marked(storage: FileSystem, path: str) -> bool:
+    return storage.exists(f"{path.rpartition('/')[0]}/{MARKER}")
+
+
+def _describe(
+    storage: FileSystem, copies: Mapping[int, ReportFile], skip: Mapping[FileKey, str | None], uri: str
+) -> ReportFile | None:
+    """The file that the data at ``uri`` is or is a part of, unless it is to be skipped."""
+    path = unquote(uri)
+    if copied := COPIED_PATH.search(path):
+        file_id, report_id = int(copied["file_id"]), _report_id(copied["folder"])
+        undeclared = ReportFile(file_id, report_id, date.min, UNFINISHED, unquote(copied["name"]), "")
+        file = replace(copies.get(file_id, undeclared), report_id=report_id)
+    else:
+        (report_id, name), (size, changed) = path.split("/")[-2:], storage.size_and_time(path)
+        file_id = int.from_bytes(hashlib.sha256(f"{report_id}/{name}".encode()).digest()[:8], signed=True)
+        status = READY if _is_marked(storage, path) else UNFINISHED
+        day = datetime.fromtimestamp(changed / 1000, UTC).date()
+        file = ReportFile(file_id, report_id, day, status, name, "", f"{size}@{changed}")
+    if skip.get(file.key, "") in (None, file.version):
+        return None
+    return replace(file, header=storage.first_line(path)) if not copied and file.status == READY else file
+
+
+def _lines(text: DataFrame, root: str, files: Mapping[str, ReportFile]) -> DataFrame:
+    """The lines below the headers.
+
+    A split can't tell whether it has a file's first line. So all lines that equal it are dropped, and as many are
+    put back as were records. The manifest has that number for a copy; for a dropped file it is counted.
+    """
+    spark = text.sparkSession
+    places = [("/".join(uri.split("/")[-2:]), file.file_id, file.header) for uri, file in files.items()]
+    owners = _with_first_line(literal_frame(spark, places, "place string, file_id long, header string"))
+    lines = text.select(
+        F.substring_index("_metadata.file_path", "/", -2).alias("place"), F.col("value").alias("line")
     )
+    if len(places) < len(text.inputFiles()):
+        lines = lines.where(F.col("place").isin([place for place, *_ in places]))
+    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    lines = lines.join(F.broadcast(owners) if len(places) <= MAX_BROADCAST_FILES else owners, "place")
+    is_header = F.col("line") == F.col("first_line")
+    records = lines.where(~is_header).select("line_id", "file_id", "line")
+
+    def with_header_copies(counted: DataFrame) -> DataFrame:
+        again = numbered_copies(counted, F.col("header_copies"), "copy")
+        return records.union(again.select(-F.col("copy"), "file_id", "first_line"))
+
+    parts = {uri: COPIED_PATH.search(unquote(uri)) for uri in files}
+    if not all(parts.values()):
+        counts = lines.where(is_header).groupBy("file_id", "first_line").agg((F.count("*") - 1).alias("header_copies"))
+        return with_header_copies(counts)
+    begun = [files[uri] for uri, part in parts.items() if part["part"] == "0"]
+    if with_breaks := [file.file_id for file in begun if file.unwritable]:
+        kept_aside = spark.read.schema(LINES_SCHEMA).parquet(escape_glob(f"{root}/{UNWRITABLE_RECORDS}"))
+        records = records.union(kept_aside.where(F.col("file_id").isin(with_breaks)))
+    repeating = [file for file in begun if file.header_copies]
+    return with_header_copies(_with_first_line(files_frame(spark, repeating))) if repeating else records
 
 
-def _names_in(uri: Column) -> dict[str, Column]:
-    """The report id and file name in a file's URI. Those of partition folders are escaped twice."""
+def _header_line() -> Column:
+    return F.translate("header", "\r\n", "  ")
 
-    def name(group: int) -> Column:
-        copied = _unescape(F.replace(F.regexp_extract(uri, COPIED_PATH, group), F.lit(EMPTY_PARTITION)))
-        return _unescape(F.when(uri.rlike(COPIED_PATH), copied).otherwise(F.regexp_extract(uri, DROPPED_PATH, group)))
 
-    return {"report_id": name(1), "file_name": name(2)}
+def _with_first_line(files: DataFrame) -> DataFrame:
+    """Add the header as Spark's text reader gives it, which is without a byte-order mark."""
+    return files.withColumn("first_line", F.regexp_replace(_header_line(), "^\ufeff", ""))
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _report_id(folder: str) -> str:
+    if not folder.startswith("report_id="):
+        return folder
+    return unquote(folder.removeprefix("report_id=").replace(EMPTY_PARTITION, ""))

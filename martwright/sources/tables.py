@@ -9,7 +9,7 @@ writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from martwright.runtime import literal_frame, run_together, scratch_folder
 from martwright.sources.filesystem import FileSystem, escape_glob
 
+# Notes to save with new rows, or a function that derives them from those rows once they are written.
+Notes = Mapping | Callable[[DataFrame], Mapping] | None
+
 
 @dataclass(frozen=True)
 class _Pointer:
@@ -27,6 +30,7 @@ class _Pointer:
     folders: dict[str, int | None] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
     version: int = 0
+    generation: int = 0
 
 
 def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -66,11 +70,23 @@ class Table:
         """What writers have noted about the current rows."""
         return self._pointer().notes
 
+    def generation(self) -> int:
+        """How often the table was dropped or emptied. Whatever tracks its rows from outside must start afresh then."""
+        return self._pointer().generation
+
+    def companion(self, name: str) -> "Table":
+        """A table of this generation's own, for what is too large for its notes."""
+        return Table(self.spark, f"{self.path}/companions/{self.generation()}/{name}")
+
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some periods. Later changes don't affect the returned frame."""
         pointer = self._pointer()
-        schema = self._schema(pointer)
         paths = [path for path, period in pointer.folders.items() if periods is None or period in periods]
+        return self.read_folders(paths, self._schema(pointer))
+
+    def read_folders(self, paths: Collection[str], schema: StructType | None = None) -> DataFrame:
+        """The rows in some of the table's folders."""
+        schema = schema or self._schema(self._pointer())
         if not paths:
             return literal_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
@@ -86,25 +102,25 @@ class Table:
         """Forget the table, if it exists."""
         pointer = self._pointer()
         if pointer.schema is not None:
-            self._point_to(pointer, None, {}, {})
+            self._point_to(replace(pointer, generation=pointer.generation + 1), None, {}, {})
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
         pointer = self._pointer()
-        self._point_to(pointer, self._schema(pointer), {}, {})
+        self._point_to(replace(pointer, generation=pointer.generation + 1), self._schema(pointer), {}, {})
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
         pointer, folder = self._pointer(), self._new_folder()
         rows.write.parquet(folder)
-        self._point_to(pointer, rows.schema, {folder: None}, {})
+        self._point_to(pointer, rows.schema, {folder: None}, dict(notes or {}))
         return self.read()
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+    def append(self, rows: DataFrame, notes: Notes = None) -> None:
         """Add rows, binding their columns by name."""
         folder = self._new_folder()
         align_by_name(rows, self._schema(self._pointer())).write.parquet(folder)
-        self.attach([folder], notes)
+        self.attach([folder], notes(self.read_folders([folder])) if callable(notes) else notes)
 
     def attach(self, paths: Collection[str], notes: Mapping | None = None) -> None:
         """Add existing Parquet data where it lies, without copying it. Attaching it again changes nothing."""
@@ -112,24 +128,28 @@ class Table:
         folders = pointer.folders | {FileSystem(self.spark, path).qualify(path): None for path in paths}
         self._point_to(pointer, self._schema(pointer), folders, {**pointer.notes, **(notes or {})})
 
-    def replace_periods(
-        self, rows: DataFrame, period: Column, replaced: Collection[int], notes: Mapping | None = None
-    ) -> None:
+    def replace_periods(self, rows: DataFrame, period: Column, replaced: Collection[int], notes: Notes = None) -> None:
         """Swap the ``replaced`` periods for ``rows``, filed under ``period``, and leave the others alone."""
         pointer, folder = self._pointer(), self._new_folder()
         # Rebalancing gathers each period into few files, yet splits one that is too large for a task.
         filed = rows.withColumn("period", period).hint("rebalance", "period")
         filed.write.partitionBy("period").parquet(folder)
         folders = {path: number for path, number in pointer.folders.items() if number not in replaced}
-        for name in self._files.list_names(folder):
-            folders[f"{folder}/{name}"] = int(name.removeprefix("period="))
-        self._point_to(pointer, rows.schema, folders, {**pointer.notes, **(notes or {})})
+        added = {f"{folder}/{name}": int(name.removeprefix("period=")) for name in self._files.list_names(folder)}
+        notes = notes(self.read_folders(added, rows.schema)) if callable(notes) else notes
+        self._point_to(pointer, rows.schema, folders | added, {**pointer.notes, **(notes or {})})
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded, failed or still running writes."""
-        used = self.folders()
-        folders = (f"{self.path}/data/{name}" for name in self._files.list_names(f"{self.path}/data"))
-        return [folder for folder in folders if not any(path.startswith(folder) for path in used)]
+        """The folders of superseded, failed or still running writes, single superseded periods included."""
+        used, unused = set(self.folders()), []
+        partly_used = {path.rpartition("/")[0] for path in used}
+        for folder in self._children(f"{self.path}/data"):
+            unused += self._children(folder) if folder in partly_used else [folder]
+        used.add(f"{self.path}/companions/{self.generation()}")
+        return [folder for folder in unused + self._children(f"{self.path}/companions") if folder not in used]
+
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.list_names(folder)]
 
     def _new_folder(self) -> str:
         return f"{self.path}/data/{uuid.uuid4().hex}"

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from martwright.plans.staging.loading import record_faults
 from martwright.plans.staging.validation import FAULT_SCHEMA, ORIGIN_SCHEMA, check_feed
 from martwright.runtime import cached
 from martwright.sources.feeds import Feed
 from martwright.sources.filesystem import escape_glob
 from martwright.sources.inputs import ANY_AGE
-from martwright.sources.report_folders import file_pattern, read_report_files
+from martwright.sources.report_folders import file_pattern, read_report_files, split_by_readiness
 from martwright.sources.tables import Table
 from martwright.streaming.runner import catch_up, has_batch
 
@@ -18,19 +19,32 @@ def ingest_landed_files(root: str, feed: Feed, table: Table, quarantine: Table,
     """Append the sound records of each of the feed's files in the report folders once, and set faults aside.
 
     A CSV stream would impose one header on all files. So the stream tracks which files are new, and each
-    micro-batch reads its files, at most ``files_per_batch``, by their own headers.
+    micro-batch reads its files, at most ``files_per_batch``, by their own headers. Files of unfinished reports
+    are noted as waiting, and loaded by the first later call that finds them complete.
     """
+    spark = table.spark
+    finished, waiting = split_by_readiness(spark, root, table.notes().get("waiting", []))
     table.create(f"{feed.fields_ddl}, {ORIGIN_SCHEMA}")
     quarantine.create(FAULT_SCHEMA)
+    if quarantine.has_files() and not table.has_files():
+        quarantine.truncate()
 
-    def load(files: DataFrame, progress: dict) -> None:
-        paths = [escape_glob(file.path) for file in files.collect()]
-        checked = check_feed(read_report_files(table.spark, paths), feed)
+    def load(paths: list[str], still_waiting: list[str], progress: dict) -> None:
+        deliveries = read_report_files(spark, root, list(map(escape_glob, paths)))
+        checked = check_feed(deliveries, feed)
         with cached(checked.records):
-            if not has_batch(quarantine, progress):
+            if not progress:
+                record_faults(quarantine, checked.faults(), deliveries.files)
+            elif not has_batch(quarantine, progress):
                 quarantine.append(checked.faults(), progress)
-            table.append(checked.sound_rows(), progress)
+            table.append(checked.sound_rows(), {**progress, "waiting": still_waiting})
 
-    watcher = table.spark.readStream.format("binaryFile").schema(LISTED_FILE)
+    def load_batch(files: DataFrame, progress: dict) -> None:
+        ready, unready = split_by_readiness(spark, root, [file.path for file in files.collect()])
+        load(ready, table.notes().get("waiting", []) + unready, progress)
+
+    if finished:
+        load(finished, waiting, {})
+    watcher = spark.readStream.format("binaryFile").schema(LISTED_FILE)
     watcher = watcher.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    catch_up(watcher.load(file_pattern(root, [feed.file_name])).select("path"), table, load)
+    catch_up(watcher.load(file_pattern(root, [feed.file_name])).select("path"), table, load_batch)

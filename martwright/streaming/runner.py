@@ -16,7 +16,8 @@ def catch_up(stream: DataFrame, table: Table, apply: Callable[[DataFrame, dict],
     """Process all that has arrived, then stop. Run it again to go on from there.
 
     ``apply`` gets a micro-batch and a progress note, which it must save with its change to the table. Spark
-    repeats the last batch after a stop, and the note shows whether that batch had already taken effect.
+    repeats the last batch after a stop, and the note shows whether that batch had already taken effect. A table
+    that was dropped or emptied is filled again from the start of the stream.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -24,7 +25,8 @@ def catch_up(stream: DataFrame, table: Table, apply: Callable[[DataFrame, dict],
         if not has_batch(table, progress):
             apply(batch, progress)
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{table.path}/stream")
+    checkpoint = f"{table.path}/stream{table.generation() or ''}"
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

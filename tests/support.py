@@ -1,8 +1,11 @@
 """Building input tables and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -51,10 +54,12 @@ def frame(spark: SparkSession, feed: Feed, rows: list[dict]) -> DataFrame:
     return literal_frame(spark, [tuple(row.values()) for row in filled], input_schema(feed))
 
 
-def drop_file(root: Path, report_id: str, file_name: str, *lines: str) -> None:
-    """Deliver a CSV file into its report's folder."""
+def drop_file(root: Path, report_id: str, file_name: str, *lines: str, finished: bool = True) -> None:
+    """Deliver a CSV file into its report's folder, and mark the report as complete."""
     (root / report_id).mkdir(parents=True, exist_ok=True)
     (root / report_id / file_name).write_text("".join(f"{line}\n" for line in lines))
+    if finished:
+        (root / report_id / "_SUCCESS").touch()
 
 
 def failing(rows: DataFrame) -> DataFrame:
@@ -62,13 +67,24 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.rand() > 2 + F.spark_partition_id(), "executor lost").isNull())
 
 
+@contextmanager
+def unreadable(rows: DataFrame) -> Iterator[None]:
+    """Corrupt the files behind ``rows`` for the length of a block, so that any job that opens them fails."""
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlsplit(uri).path)) for uri in rows.inputFiles())}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"made up for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def duck(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL over the input tables of a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(input_path(folder, name))
-        if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem in sql:
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection.sql(sql)
 
 

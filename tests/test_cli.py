@@ -3,7 +3,6 @@
 import pytest
 
 from martwright.cli import COMMANDS, main
-from martwright.plans.staging.landing import current_landing
 from martwright.sources.database import DatabaseTable, session_database
 from tests.support import assert_rows, drop_file
 
@@ -27,7 +26,7 @@ def test_from_landed_reports_to_sql(spark, tmp_path, stage, mart, capsys):
         return spark.read.parquet(output)
 
     assert result_of("land", str(reports), landing).isEmpty()
-    main(["daily", current_landing(spark, landing), stage.path, mart.path, "--strict"])
+    main(["daily", landing, stage.path, mart.path, "--strict"])
     assert result_of("load-file", str(reports), "price_log.csv", "price_log", stage.path).isEmpty()
     assert_rows(result_of("sql", "SELECT date_id, price FROM mart_f_daily_sales", f"mart={mart.path}"), [(1, 2.5)])
     assert_rows(result_of("query", "discounts_against_list", stage.path).select("discount_amount"), [(2,)])
@@ -55,3 +54,20 @@ def test_adopted_history_is_exported_to_the_configured_database(spark, awkward_i
             spark.conf.unset("spark.martwright.jdbc.url")
         exported = DatabaseTable(spark, database, "site_events").read(["id", "date_time"])
         assert_rows(exported, stage.read("user_activity_log").select("id", "date_time").collect())
+
+
+def test_a_table_without_a_key_is_exported_once(spark, tmp_path, stage, mart):
+    reports, export = tmp_path / "reports", ["export", stage.path, "customer_research", "studies", "--batch-size", "2"]
+    for report in ("r1", "r2"):
+        drop_file(reports, report, "customer_research.csv", "category_id,geo_id", "1,2", "1,2", ",")
+    with session_database(spark) as database:
+        spark.conf.set("spark.martwright.jdbc.url", database.url)
+        try:
+            main(["load", str(reports), stage.path, "--report", "r2"])
+            main([*export, "--create"])
+            main(["land-and-load", str(reports), str(tmp_path / "landing"), stage.path])
+            main(export)
+        finally:
+            spark.conf.unset("spark.martwright.jdbc.url")
+        exported = DatabaseTable(spark, database, "studies", key=None).read(["category_id", "geo_id"])
+        assert_rows(exported, [(1, 2), (1, 2), (None, None)] * 2)

@@ -1,16 +1,18 @@
 """From CSV files in report folders to stage. Faulty lines in these tests are corrupted on purpose."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from martwright.plans.staging import inspection, landing, loading, upkeep
-from martwright.sources.feeds import ACTIVITY, ALL_FEEDS, RESEARCH, file_names
+from martwright.plans.staging import inspection, landing, loading, queries, repair, upkeep
+from martwright.sources.deliveries import read_archive
+from martwright.sources.feeds import ACTIVITY, ALL_FEEDS, ORDERS, RESEARCH, file_names
 from martwright.sources.report_folders import read_report_folders, write_report_folders
 from martwright.sources.tables import Table
-from tests.support import assert_rows, drop_file
+from martwright.streaming.reports import ingest_landed_files
+from tests.support import assert_rows, drop_file, frame, unreadable, write_inputs
 
 NAMES = file_names(ALL_FEEDS)
 
@@ -149,3 +151,93 @@ def test_landing_again_replaces_the_copies(spark, root, tmp_path):
     assert_rows(outcomes.select("report_id", "outcome"), [("r1", "landed"), ("r2", "failed")])
     copies = Path(landing.current_landing(spark, area)).rglob("part-*")
     assert [copy.read_text() for copy in copies] == ['a,b\n" x ","y,""z"""\n3,4\n']
+
+
+def test_an_unfinished_report_waits_until_it_is_marked(root, stage, tmp_path):
+    def run():
+        outcomes = loading.land_and_load(str(root), str(tmp_path / "landing"), stage)
+        return outcomes.select("report_id", "outcome", "rows_loaded", "rows_rejected")
+
+    with pytest.raises(FileNotFoundError):
+        run()
+    drop_file(root, "early", ACTIVITY.file_name, "action_id", "9")
+    drop_file(root, "slow", ACTIVITY.file_name, "action_id", "1", finished=False)
+    assert_rows(run(), [("early", "loaded", 1, 0), ("slow", "not_ready", 0, 0)])
+    drop_file(root, "slow", ACTIVITY.file_name, "action_id", "1", "2", "action_id", "3")
+    assert_rows(run(), [("slow", "loaded", 3, 1)])
+    assert_rows(stage.read(ACTIVITY.name).select("action_id"), [(1,), (2,), (3,), (9,)])
+
+
+def test_one_report_is_loaded_by_its_id(root, stage):
+    for report in ("r1", "r10"):
+        drop_file(root, report, ACTIVITY.file_name, "action_id", "1")
+    drop_file(root, "slow", ACTIVITY.file_name, "action_id", "1", finished=False)
+    with pytest.raises(FileNotFoundError):
+        loading.load_report(str(root), "r*", stage)
+    with pytest.raises(loading.ReportNotReadyError):
+        loading.load_report(str(root), "slow", stage)
+    for _ in range(2):
+        loading.load_report(str(root), "r1", stage, [ACTIVITY])
+    assert_rows(stage.read(ACTIVITY.name).select("report_id"), [("r1",)])
+
+
+def test_a_refused_file_rests_until_it_is_corrected_and_then_gets_new_faults(root, stage):
+    def new_deliveries():
+        return loading.open_new_deliveries(str(root), stage, [ACTIVITY])
+
+    drop_file(root, "r1", ACTIVITY.file_name, "actoin_id", "1", "x")
+    drop_file(root, "r2", ACTIVITY.file_name, "promo")
+    loading.load_feed(new_deliveries(), ACTIVITY, stage)
+    assert new_deliveries().files.isEmpty()
+    drop_file(root, "r1", ACTIVITY.file_name, "action_id", "1", "x")
+    loading.load_feed(new_deliveries(), ACTIVITY, stage)
+    assert_rows(stage.read(ACTIVITY.name).select("action_id"), [(1,)])
+    faults = loading.quarantine_table(stage, ACTIVITY).read()
+    assert_rows(faults.select("report_id", "line"), [("r1", "x"), ("r2", "promo")])
+
+
+def test_a_load_opens_no_stored_rows(root, stage):
+    drop_file(root, "r1", ACTIVITY.file_name, "action_id", "1", "2")
+    loading.load_feed(loading.open_new_deliveries(str(root), stage), ACTIVITY, stage)
+    drop_file(root, "r2", ACTIVITY.file_name, "action_id", "3")
+    with unreadable(stage.read(ACTIVITY.name)):
+        loading.load_feed(loading.open_new_deliveries(str(root), stage), ACTIVITY, stage)
+    assert [row.action_id for row in stage.read(ACTIVITY.name).orderBy("id").collect()] == [1, 2, 3]
+
+
+def test_archive_and_folders_agree_on_byte_order_marks_and_line_breaks(spark, root, stage, tmp_path):
+    headers = {"marked": "\ufeffitem_id", "returned": "item_id\r", "plain": "item_id"}
+    files = [
+        dict(file_id=number, report_id=report, status="SUCCESS", file_name=ORDERS.file_name, header=header)
+        for number, (report, header) in enumerate(headers.items())
+    ]
+    lines = [dict(line_id=n, file_id=min(n, 2), line=line) for n, line in enumerate(["1", "2", "3", "4\n5"])]
+    folder, copies = write_inputs(tmp_path / "in", report_files=files, report_lines=lines), str(tmp_path / "copies")
+    scanned = queries.report_scan(spark, folder).select("report_id", "item_id")
+    assert_rows(scanned, [("marked", None), ("returned", None), ("plain", "3")])
+    write_report_folders(read_archive(spark, folder), copies)
+    ingest_landed_files(copies, ORDERS, stage.table("orders"), stage.table("faults"))
+    assert_rows(stage.read("orders").select("item_id"), [(3,)])
+    expected = [(headers["marked"], "header"), (headers["returned"], "header"), ("4\n5", "malformed")]
+    assert_rows(stage.read("faults").select("line", "reason"), expected)
+    drop_file(root, "marked", ORDERS.file_name, headers["marked"], "1")
+    assert_rows(inspection.scan_reports(spark, str(root), ORDERS).select("item_id"), [(None,)])
+
+
+def test_a_repair_keeps_the_first_copies_and_survives_a_stop(spark, stage, monkeypatch):
+    doubled = [{"action_id": action} for action in (1, 1, None, 1, 1, None, 1)]
+    sound = [{"action_id": action, "report_date": date(2021, 1, 2)} for action in (1, 1, 2)]
+    table = loading.stage_table(stage, ACTIVITY)
+    table.append(frame(spark, ACTIVITY, doubled + sound))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", stop)
+        repair.remove_surplus_rows(stage, ACTIVITY)
+    assert table.read().count() == 10
+    for _ in range(2):
+        repair.remove_surplus_rows(stage, ACTIVITY)
+    assert_rows(table.read().select("id"), [(1,), (2,), (3,), (4,), (8,), (9,), (10,)])
+    assert_rows(repair.surplus_table(stage, ACTIVITY).read().select("id", "action_id"), [(5, 1), (6, None), (7, 1)])

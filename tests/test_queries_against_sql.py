@@ -16,7 +16,7 @@ from martwright.plans.staging import queries as staging
 from martwright.plans.staging import sql as staging_sql
 from martwright.streaming import queries as streaming
 from martwright.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, duck
 
 STATEMENTS = {
     staging.land_report_files: staging_sql.LANDED_FILES,
@@ -35,6 +35,8 @@ STATEMENTS = {
     staging.reset_and_reload_stage: staging_sql.ROW_COUNTS_BY_STEP,
     staging.replicate_stage_to_prod: staging_sql.PRODUCTION_ROWS,
     staging.append_to_database: staging_sql.DATABASE_ORDERS,
+    staging.load_research_to_database: staging_sql.DATABASE_RESEARCH,
+    mart.undo_double_loads: staging_sql.REPAIRED_DATES,
     mart.report_to_mart: mart_sql.DAILY_SALES_AFTER_LOAD,
     mart.refresh_mart: mart_sql.DAILY_TOTALS,
     mart.refresh_dimensions: mart_sql.DIMENSION_TOTALS,
@@ -138,3 +140,10 @@ def test_log_loads_match_their_sql_and_get_new_ids(spark, inputs, query, sql):
     assert_matches_sql(loaded.drop("id"), inputs, sql)
     assert loaded.dtypes[0] == ("id", "bigint")
     assert loaded.where("id > 0").select("id").distinct().count() == loaded.count()
+
+
+def test_a_report_chosen_by_id_matches_its_sql_and_gets_higher_ids(spark, inputs):
+    loaded = staging.load_report_by_id(spark, inputs)
+    assert_matches_sql(loaded.drop("id"), inputs, staging_sql.ROWS_OF_BUSINESS_DATE)
+    for name, first_id in loaded.dropna(subset="id").groupBy("table_name").min("id").collect():
+        assert first_id > duck(inputs, f"SELECT max(id) FROM {name}").fetchone()[0]

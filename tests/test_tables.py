@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martwright.runtime import scratch_folder
-from martwright.sources.database import Database, DatabaseTable, session_database
+from martwright.sources.database import Database, DatabaseTable, KeyConflictError, session_database
 from martwright.sources.feeds import ORDERS
 from martwright.sources.tables import Layer
 from tests.support import assert_rows, failing, frame
@@ -82,6 +82,8 @@ def test_replacing_periods_keeps_the_files_of_the_others(spark, mart):
     table.replace_periods(spark.range(10, 11), period, [1, 2])
     assert_rows(table.read(), [(0,), (3,), (10,)])
     assert table.read([0]).inputFiles() == untouched
+    assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["period=1", "period=2"]
+    assert not set(table.unused_folders()) & set(table.folders())
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
@@ -121,6 +123,31 @@ def test_a_write_that_is_repeated_after_its_commit_doubles_nothing(spark, orders
         assert_rows(table.read(orders.columns), orders.collect())
 
 
+def test_other_values_under_a_stored_key_are_a_conflict(spark, orders):
+    with session_database(spark) as database, DatabaseTable(spark, database, "lines").temporary(orders.schema) as table:
+        table.append(orders.where("id = 3"))
+        with pytest.raises(KeyConflictError, match="id 3"):
+            table.append(orders.withColumn("quantity", F.lit(1)))
+        assert table.read(["id"]).count() == 1
+
+
+def test_a_keyless_append_keeps_equal_rows_and_survives_a_repeated_write(spark, orders, monkeypatch):
+    rows, save, saves = orders.union(orders).drop("id"), DataFrameWriter.save, []
+
+    def repeat_the_insert(writer):
+        saves.append(writer)
+        for _ in range(2 if len(saves) == 2 else 1):
+            save(writer)
+
+    with session_database(spark) as database:
+        table = DatabaseTable(spark, database, "lines", key=None, batch_size=2, split_by="item_id")
+        table.create(rows.schema)
+        monkeypatch.setattr(DataFrameWriter, "save", repeat_the_insert)
+        table.append(rows)
+        table.append(rows)
+        assert_rows(table.read(rows.columns), rows.collect() * 2)
+
+
 def test_times_survive_the_database_on_a_machine_with_daylight_saving(spark):
     zones = spark.sparkContext._jvm.java.util.TimeZone
     own_zone = zones.getDefault()
