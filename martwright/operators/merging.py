@@ -1,6 +1,6 @@
-"""Merging changes into a stored table while rewriting only the periods that they touch."""
+"""Merging changes into a stored table while rewriting only the periods or buckets that they touch."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key, month_key
 from martwright.runtime import materialize
-from martwright.sources.tables import Table
+from martwright.sources.tables import Notes, Table
 
 UNDATED = 0
 PERIOD_KEYS = {"day": date_key, "month": month_key}
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True, eq=False)
 class PeriodicTable:
-    """A table whose rows are filed by the day or month of ``time``.
+    """A table whose rows are filed by the day or month of ``key``.
 
     ``spark.martwright.period`` chooses between the two when the table is first written: months by default,
     days for tables whose months are too large to rewrite.
     """
 
     table: Table
-    time: Column
+    key: Column
 
     @property
     def grain(self) -> str:
@@ -31,17 +32,22 @@ class PeriodicTable:
 
     @property
     def period(self) -> Column:
-        return F.coalesce(PERIOD_KEYS[self.grain](self.time), F.lit(UNDATED))
+        return F.coalesce(PERIOD_KEYS[self.grain](self.key), F.lit(UNDATED))
 
     def periods_in(self, rows: DataFrame) -> set[int]:
         """The periods under which these rows would be filed. The calendar bounds their number."""
         return {period for (period,) in rows.select(self.period).distinct().collect()}
 
-    def rewrite(self, rows: DataFrame, periods: set[int], notes: Mapping | None = None) -> None:
+    def rewrite(self, rows: DataFrame, periods: set[int], notes: Notes = None) -> None:
         """Remove these periods and add ``rows``, in one step."""
-        self.table.replace_periods(rows, self.period, periods, {"period": self.grain, **(notes or {})})
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        def with_grain(written: DataFrame) -> dict:
+            return {"period": self.grain, **notes(written)}
+
+        noted = with_grain if callable(notes) else {"period": self.grain, **(notes or {})}
+        self.table.replace_periods(rows, self.period, periods, noted)
+
+    def append(self, rows: DataFrame, notes: Notes = None) -> None:
         """Add rows to their periods."""
         self.rewrite(rows, set(), notes)
 
@@ -49,14 +55,14 @@ class PeriodicTable:
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-        affected: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        notes: Mapping | None = None,
+        affected: Callable[[DataFrame], set[int]] | None = None,
+        notes: Notes = None,
     ) -> None:
         """Merge in ``changes``, which are already combined among themselves.
 
         ``combine`` gets the stored rows of the touched periods together with the changes, and returns the rows
-        to keep. If a change can meet stored rows of other periods than its own, ``affected`` picks these rows
-        from the stored ones and the changes.
+        to keep. If a change can meet stored rows of other periods than its own, ``affected`` names these periods,
+        given the changes.
         """
         if not self.table.has_files():
             self.append(changes, notes)
@@ -64,5 +70,21 @@ class PeriodicTable:
         changes = materialize(changes)
         periods = self.periods_in(changes)
         if affected:
-            periods |= self.periods_in(affected(self.table.read(), changes))
+            periods |= affected(changes)
         self.rewrite(combine(self.table.read(periods).unionByName(changes)), periods, notes)
+
+
+class BucketedTable(PeriodicTable):
+    """A table whose rows are filed by a hash of ``key``, so that its periods are buckets.
+
+    ``spark.martwright.buckets`` sets their number when the table is first written.
+    """
+
+    @property
+    def grain(self) -> str:
+        setting = self.table.spark.conf.get("spark.martwright.buckets", str(DEFAULT_BUCKETS))
+        return self.table.notes().get("period") or setting
+
+    @property
+    def period(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(int(self.grain)))

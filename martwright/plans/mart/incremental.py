@@ -4,31 +4,46 @@ Results don't depend on how deliveries are batched or ordered, and a batch may b
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import money
 from martwright.functions.dates import day_of_key
-from martwright.operators.merging import PeriodicTable
+from martwright.operators.frames import stack
+from martwright.operators.merging import BucketedTable, PeriodicTable
 from martwright.plans.mart.facts import SALES_KEY, sales_sums, with_mean_price, with_stable_date_id
-from martwright.runtime import literal_frame
+from martwright.runtime import materialize
 from martwright.sources.feeds import ORDERS
 from martwright.sources.tables import Table
 
 ORDER_COLUMNS = [*ORDERS.column_names, "report_date"]
 CUSTOMER_COLUMNS = ["first_name", "last_name", "city_id", "city_name"]
+SALES_COLUMNS = ["date_time", "item_id", "customer_id", "quantity", "payment_amount"]
 
 
 def merge_current_orders(table: Table, orders: DataFrame) -> None:
     """Merge order lines on ``uniq_id``, keeping the one with the largest id. Lines without one all stay.
 
     The table is filed by the date on which each line was first reported, so a delivery rewrites its own period
-    and those of the lines that it corrects.
+    and those of the lines that it corrects. A narrow index of UUID hashes, in buckets, says which those are. It is
+    written first: an entry too many, left by a merge that stopped, only costs a needless rewrite.
     """
-    changes = _latest_lines(orders.select(*ORDER_COLUMNS, F.col("report_date").alias("first_report_date")))
-    PeriodicTable(table, F.col("first_report_date")).merge(changes, _latest_lines, _lines_sent_again)
+    lines = orders.select(*ORDER_COLUMNS, F.col("report_date").alias("first_report_date"))
+    changes = materialize(_latest_lines(lines))
+    current = PeriodicTable(table, F.col("first_report_date"))
+    index = BucketedTable(table.companion("index"), F.col("hash"))
+    if table.has_files() and not index.table.exists():
+        index.append(_index_entries(table.read()))
+    entries, corrected = _index_entries(changes), set()
+    if index.table.has_files():
+        corrected = current.periods_in(index.table.read(index.periods_in(entries)).join(entries, "hash", "left_semi"))
+    index.append(entries)
+    current.merge(changes, _latest_lines, lambda _: corrected)
+
+
+def _index_entries(lines: DataFrame) -> DataFrame:
+    return lines.dropna(subset="uniq_id").select(F.xxhash64("uniq_id").alias("hash"), "first_report_date")
 
 
 def _latest_lines(lines: DataFrame) -> DataFrame:
@@ -44,12 +59,11 @@ def _latest_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _lines_sent_again(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes.select("uniq_id"), "uniq_id")
-
-
 def merge_current_customers(table: Table, orders: DataFrame) -> None:
-    """Keep one row per customer, with the name and city of their latest order by time, not by arrival."""
+    """Keep one row per customer, with the name and city of their latest order by time, not by arrival.
+
+    The table is filed in buckets of customers, and a delivery reads and rewrites only those of its own.
+    """
     rows = orders.dropna(subset="customer_id").select(
         "customer_id",
         *CUSTOMER_COLUMNS,
@@ -57,11 +71,13 @@ def merge_current_customers(table: Table, orders: DataFrame) -> None:
         F.col("date_time").alias("first_order_time"),
         F.col("date_time").alias("last_order_time"),
     )
-    if table.has_files():
-        rows = rows.unionByName(table.read())
+    BucketedTable(table, F.col("customer_id")).merge(_latest_customers(rows), _latest_customers)
+
+
+def _latest_customers(rows: DataFrame) -> DataFrame:
     latest = F.max(F.struct("last_order_time", "last_order_id", *CUSTOMER_COLUMNS)).alias("latest")
     merged = rows.groupBy("customer_id").agg(latest, F.min("first_order_time").alias("first_order_time"))
-    table.replace(merged.select("customer_id", "first_order_time", "latest.*"))
+    return merged.select("customer_id", "first_order_time", "latest.*")
 
 
 def add_sales(table: Table, orders: DataFrame, key: Sequence[str], notes: Mapping) -> None:
@@ -86,14 +102,20 @@ def add_sales(table: Table, orders: DataFrame, key: Sequence[str], notes: Mappin
 def merge_sales(table: Table, orders: DataFrame) -> None:
     """Merge the staged orders that the sales fact doesn't hold yet, rewriting only the periods they touch.
 
-    The fact notes the largest stage id that it holds of each report date. So a replayed delivery is skipped,
-    while a second report of the same date, which a load gives higher ids, is not.
+    Each merge stores the stage ids that it adds, and the fact notes their range when it takes effect. A delivery is
+    compared with the ids of only those merges whose range it overlaps, which new rows never do.
     """
-    merged = table.notes().get("merged_up_to", {})
-    if merged:
-        marks = [(date.fromisoformat(day), last_id) for day, last_id in merged.items()]
-        known = F.broadcast(literal_frame(table.spark, marks, "report_date date, last_id bigint"))
-        orders = orders.join(known, "report_date", "left").where("last_id IS NULL OR id > last_id")
-    arrived = {day.isoformat(): last_id for day, last_id in orders.groupBy("report_date").max("id").collect()}
-    if arrived or not table.exists():
-        add_sales(table, orders, SALES_KEY, {"merged_up_to": merged | arrived})
+    merges = table.notes().get("merges", [])
+    low, high = orders.agg(F.min("id"), F.max("id")).first()
+    key = ["id", "report_date"]
+    ranges = enumerate(merges if low is not None else [])
+    overlapping = [number for number, (first, last) in ranges if first <= high and low <= last]
+    if overlapping:
+        merged = stack(table.companion(f"merge{number}").read() for number in overlapping)
+        orders = materialize(orders.select(*key, *SALES_COLUMNS).join(merged, key, "left_anti"))
+        low, high = orders.agg(F.min("id"), F.max("id")).first()
+    if low is not None:
+        table.companion(f"merge{len(merges)}").replace(orders.select(key))
+        add_sales(table, orders, SALES_KEY, {"merges": [*merges, [low, high]]})
+    elif not table.exists():
+        add_sales(table, orders, SALES_KEY, {})

@@ -67,23 +67,36 @@ def drop_resent_events(activity: DataFrame, table: Table) -> None:
 
 
 def maintain_sessions(activity: DataFrame, table: Table) -> None:
-    """Keep one row per visit. A late event may extend a stored session or join two of them."""
+    """Keep one row per visit. A late event may extend a stored session or join two of them.
+
+    Sessions are filed by their start. The table notes into which period the sessions of each period last at most, so
+    a batch reads only the periods whose sessions come within reach of it.
+    """
     sessions = PeriodicTable(table, F.col("session_start"))
+    ends, days = PeriodicTable(table, F.col("session_end")), PeriodicTable(table, F.col("day"))
 
     def combine(spans: DataFrame) -> DataFrame:
         return merge_spans(spans, "customer_id", SESSION_GAP, *_added_counts())
 
+    def within_reach(new: DataFrame) -> set[int]:
+        near = _days_running(new, SESSION_GAP).select("day").distinct()
+        periods, lasting = days.periods_in(near), table.notes()["lasts_until"]
+        possible = [int(first) for first, last in lasting.items() if any(int(first) <= one <= last for one in periods)]
+        running = _days_running(table.read(possible), timedelta(0))
+        return sessions.periods_in(running.join(F.broadcast(near), "day", "left_semi"))
+
     def merge(batch: DataFrame, progress: dict) -> None:
+        def notes(written: DataFrame) -> dict:
+            lasting = written.groupBy(sessions.period.cast("string")).agg(F.max(ends.period)).collect()
+            return {**progress, "lasts_until": table.notes().get("lasts_until", {}) | dict(lasting)}
+
         spans = slot_spans(batch, "customer_id", "date_time", SESSION_GAP, *_event_counts())
-        sessions.merge(combine(spans), combine, _sessions_within_reach, progress)
+        sessions.merge(combine(spans), combine, within_reach, notes)
 
     catch_up(attributable(activity).select("customer_id", "date_time", "quantity"), table, merge)
 
 
-def _sessions_within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored sessions that run on a day within a pause of a new one. They may have begun long before."""
-    start, end = F.col("session_start"), F.col("session_end")
-    near = days_between(F.to_date(start - SESSION_GAP), F.to_date(end + SESSION_GAP))
-    days = new.select(F.explode(near).alias("day")).distinct()
-    running = stored.withColumn("day", F.explode(days_between(F.to_date(start), F.to_date(end))))
-    return running.join(F.broadcast(days), "day", "left_semi")
+def _days_running(sessions: DataFrame, margin: timedelta) -> DataFrame:
+    """Each session once for every ``day`` on which it runs, give or take ``margin``."""
+    first, last = F.to_date(F.col("session_start") - margin), F.to_date(F.col("session_end") + margin)
+    return sessions.withColumn("day", F.explode(days_between(first, last)))

@@ -1,11 +1,14 @@
 """Tables that follow the order stream."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import money
 from martwright.plans.mart.incremental import add_sales
-from martwright.plans.mart.price_list import with_list_price
+from martwright.plans.mart.price_list import validity_periods, with_list_price
+from martwright.runtime import materialize
 from martwright.sources.tables import Table
 from martwright.streaming.runner import catch_up
 
@@ -20,11 +23,19 @@ def maintain_item_sales(orders: DataFrame, table: Table) -> None:
 
 
 def price_orders(orders: DataFrame, prices: DataFrame, table: Table) -> None:
-    """Append each order line with the list price of its own time and how much less than that was paid."""
+    """Append each order line with the list price of its own time and how much less than that was paid.
+
+    The price log is reduced to its changes once, when the first batch arrives. Each batch joins only its own items'.
+    """
+
+    @cache
+    def price_changes() -> DataFrame:
+        return materialize(validity_periods(prices).select("item_id", F.col("valid_from").alias("datetime"), "price"))
 
     def append(batch: DataFrame, progress: dict) -> None:
         shortfall = (F.col("quantity") * F.col("list_price") - F.col("payment_amount")).cast(money.WIDE_TOTAL)
-        priced = with_list_price(batch, prices).withColumn("shortfall", shortfall)
+        relevant = materialize(price_changes().join(batch.select("item_id").distinct(), "item_id", "left_semi"))
+        priced = with_list_price(batch, relevant).withColumn("shortfall", shortfall)
         table.create(priced.schema)
         table.append(priced, progress)
 

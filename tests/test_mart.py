@@ -11,7 +11,7 @@ from martwright.sources.feeds import ACTIVITY, ORDERS
 from martwright.sources.inputs import read_orders
 from martwright.sources.tables import Table
 from tests.awkward import REPORT_DATES
-from tests.support import assert_matches_sql, assert_rows, drop_file, duck, failing, frame
+from tests.support import assert_matches_sql, assert_rows, drop_file, duck, failing, frame, unreadable
 
 # The customers are made up for the test.
 ORDER_LINES = [
@@ -155,3 +155,30 @@ def test_a_late_order_rewrites_only_its_period(spark, mart, grain, rewritten):
     incremental.merge_sales(table, orders)
     assert {int(folder.rpartition("=")[2]) for folder in before ^ set(table.folders())} == rewritten
     assert_rows(table.read().select("date_id", "quantity"), [(20210503, 1), (20210504, 2), (20210901, 1)])
+
+
+def test_sales_of_one_report_date_are_merged_in_any_order_of_ids(spark, mart):
+    table, orders = mart.table("sales"), frame(spark, ORDERS, [{"date_time": datetime(2021, 5, 3), "quantity": 1}] * 5)
+    for ids in ([3, 5], [1, 2], [2, 3, 4], [5]):
+        incremental.merge_sales(table, orders.where(F.col("id").isin(ids)))
+    assert_rows(table.read().select("quantity"), [(5,)])
+
+
+def test_a_correction_reads_only_the_period_of_the_corrected_line(spark, mart):
+    lines = [{"uniq_id": name, "report_date": date(2021, month, 1)} for month, name in enumerate("abb", start=1)]
+    table, orders = mart.table("orders"), frame(spark, ORDERS, lines)
+    incremental.merge_current_orders(table, orders.where("id < 3"))
+    with unreadable(table.read([202101])):
+        incremental.merge_current_orders(table, orders.where("id = 3"))
+    assert_rows(table.read().select("id", "first_report_date"), [(1, date(2021, 1, 1)), (3, date(2021, 2, 1))])
+
+
+def test_a_changed_customer_reads_only_their_bucket(spark, mart):
+    table = mart.table("customers")
+    orders = frame(spark, ORDERS, [{"customer_id": number % 40, "city_id": number} for number in range(41)])
+    incremental.merge_current_customers(table, orders.where("id <= 40"))
+    own_file = table.read().where("customer_id = 0").select(F.input_file_name()).first()[0]
+    others = [folder for folder in table.folders() if f"/{folder.rpartition('/')[2]}/" not in own_file]
+    with unreadable(table.read_folders(others)):
+        incremental.merge_current_customers(table, orders.where("id = 41"))
+    assert_rows(table.read().select("customer_id", "city_id"), [(number % 40, number) for number in range(1, 41)])

@@ -10,7 +10,7 @@ from martwright.sources.feeds import ACTIVITY, ORDERS
 from martwright.sources.inputs import input_path, read_prices, stream_input
 from martwright.streaming import activity, carts, orders, reports, sql
 from martwright.streaming.runner import catch_up
-from tests.support import arrow_table, assert_matches_sql, assert_rows, drop_file, duck
+from tests.support import arrow_table, assert_matches_sql, assert_rows, drop_file, duck, unreadable
 
 
 class Arrivals:
@@ -114,3 +114,29 @@ def test_each_landed_file_is_ingested_once(tmp_path, stage, monkeypatch):
     ingest()
     assert_rows(table.read().select("report_id", "item_id", "quantity"), [("r1", 1, 10), ("r2", 2, 20)])
     assert_rows(quarantine.read().select("report_id", "reason"), [("r1", "integer"), ("r3", "header")])
+
+
+def test_ingestion_waits_for_unfinished_reports_and_refills_a_dropped_table(tmp_path, stage):
+    root, table, quarantine = tmp_path / "reports", stage.table("orders"), stage.table("faults")
+
+    def ingest() -> tuple[int, int]:
+        reports.ingest_landed_files(str(root), ORDERS, table, quarantine)
+        return table.read().count(), quarantine.read().count()
+
+    drop_file(root, "r1", ORDERS.file_name, "item_id", "1", finished=False)
+    assert ingest() == (0, 0)
+    drop_file(root, "r1", ORDERS.file_name, "item_id", "1", "2", "three")
+    assert ingest() == ingest() == (2, 1)
+    table.drop()
+    assert ingest() == (2, 1)
+
+
+def test_a_batch_reads_only_the_sessions_within_its_reach(arrivals, mart):
+    table, step = mart.table("sessions"), timedelta(minutes=30)
+    from_march_to_may = [datetime(2021, 3, 31) + step * number for number in range(48 * 33)]
+    arrivals.add(ACTIVITY, rows_at(ACTIVITY, datetime(2021, 1, 5), *from_march_to_may))
+    activity.maintain_sessions(arrivals.activity, table)
+    arrivals.add(ACTIVITY, rows_at(ACTIVITY, from_march_to_may[-1] + step))
+    with unreadable(table.read([202101])):
+        activity.maintain_sessions(arrivals.activity, table)
+    assert_rows(table.read().select("event_count"), [(1,), (48 * 33 + 1,)])
