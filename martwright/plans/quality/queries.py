@@ -102,5 +102,5 @@ def sales_overstatement(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def volume_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag the days on which a daily feed has at most half or at least twice its usual rows."""
-    days = {feed.name: volumes.unusual_days(read_input(spark, sf_dir, feed), feed.time_column) for feed in DAILY_FEEDS}
-    return stack_labelled("table_name", days)
+    times = {feed.name: read_input(spark, sf_dir, feed).select(feed.time_column).toDF("time") for feed in DAILY_FEEDS}
+    return volumes.unusual_days(stack_labelled("table_name", times))

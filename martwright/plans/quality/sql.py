@@ -122,7 +122,7 @@ REPEATED_LOADS = " UNION ALL ".join(
             count(*) OVER (PARTITION BY report_date, content) AS copies
         FROM {feed.name}
     )
-    GROUP BY report_date HAVING times_loaded > 1 AND distinct_rows >= 3
+    GROUP BY report_date HAVING times_loaded > 1
     """
     for feed in DAILY_FEEDS
 )
@@ -139,15 +139,22 @@ SELECT date_time::DATE AS fact_date, count(*) AS order_rows, count(*) FILTER (su
 FROM lines GROUP BY fact_date
 """
 
-UNUSUAL_DAYS = " UNION ALL ".join(
-    f"""(
-    WITH counted AS (SELECT {feed.time_column}::DATE AS day, count(*) AS found FROM {feed.name} GROUP BY day),
-    days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS fact_date FROM counted),
-    compared AS (SELECT fact_date, fact_date - unnest([7, 14, 21, 28, 35]) AS earlier_day FROM days)
-    SELECT '{feed.name}' AS table_name, fact_date, coalesce(max(this.found), 0) AS row_count,
-        median(coalesce(earlier.found, 0))::BIGINT AS usual_rows, if(row_count < usual_rows, 'low', 'high') AS direction
-    FROM compared LEFT JOIN counted this ON this.day = fact_date LEFT JOIN counted earlier ON earlier.day = earlier_day
-    GROUP BY fact_date HAVING usual_rows >= 10 AND (row_count * 2 <= usual_rows OR row_count >= usual_rows * 2)
-    )"""
-    for feed in DAILY_FEEDS
+FEED_DAYS = " UNION ALL ".join(
+    f"SELECT '{feed.name}' AS table_name, {feed.time_column}::DATE AS day FROM {feed.name}" for feed in DAILY_FEEDS
 )
+
+UNUSUAL_DAYS = f"""
+WITH counted AS (SELECT table_name, day, count(*) AS found FROM ({FEED_DAYS}) GROUP BY ALL),
+series AS (
+    SELECT table_name, unnest(generate_series(min(day), (SELECT max(day) FROM counted), INTERVAL 1 DAY))::DATE AS day
+    FROM counted GROUP BY table_name
+),
+days AS (SELECT table_name, day, coalesce(found, 0) AS found FROM series LEFT JOIN counted USING (table_name, day)),
+compared AS (SELECT table_name, day AS fact_date, found AS row_count, day - 7 * unnest([1, 2, 3, 4, 5]) AS day
+    FROM days)
+SELECT table_name, fact_date, row_count, -quantile_disc(-found, 0.5) AS usual_rows,
+    if(row_count < usual_rows, 'low', 'high') AS direction, greatest(row_count, usual_rows) < 10 AS low_volume
+FROM compared JOIN days USING (table_name, day)
+GROUP BY table_name, fact_date, row_count
+HAVING row_count <> usual_rows AND (row_count * 2 <= usual_rows OR row_count >= usual_rows * 2)
+"""

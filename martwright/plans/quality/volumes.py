@@ -6,24 +6,31 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import days_between
 
 WEEKS_COMPARED = 5
+FEW_ROWS = 10
 
 
-def unusual_days(rows: DataFrame, time: str, factor: int = 2, min_usual_rows: int = 10) -> DataFrame:
-    """The days whose rows differ by ``factor`` or more from the median of that weekday in the weeks before.
+def unusual_days(times: DataFrame, factor: int = 2) -> DataFrame:
+    """The days whose rows differ by ``factor`` or more from the median of that weekday in the five weeks before.
 
-    Days without any row count too, since a lost delivery leaves none.
+    ``times`` has the ``table_name`` and ``time`` of every row. Each feed is judged from its second week, against the
+    upper median of the weeks it has, up to the last day of any feed. Days without a row count too, since a lost
+    delivery or a feed that stopped leaves none. ``low_volume`` marks findings that rest on a handful of rows.
     """
-    counted = rows.dropna(subset=time).groupBy(F.to_date(time).alias("day")).count()
-    # These windows have no partition, but they see one row per day.
-    until = F.coalesce(F.lead("day").over(Window.orderBy("day")) - 1, "day")
-    stretch = days_between(F.col("day"), F.col("until"))
+    counted = times.dropna().groupBy("table_name", F.to_date("time").alias("day")).count()
+    # These windows see one row per feed and day.
+    own_days = Window.partitionBy("table_name")
+    until = F.coalesce(F.lead("day").over(own_days.orderBy("day")) - 1, F.max("day").over(Window.partitionBy()))
+    # After that many empty weeks, further ones are as usual, so a wrong clock can't add years of days.
+    stretch = days_between(F.col("day"), F.least("until", F.col("day") + 7 * WEEKS_COMPARED))
     days = counted.withColumn("until", until).withColumn("fact_date", F.explode(stretch))
     count, usual = F.col("row_count"), F.col("usual_rows")
-    weeks = (F.lag(count, 7 * week, 0).over(Window.orderBy("fact_date")) for week in range(1, WEEKS_COMPARED + 1))
+    weeks = (F.lag(count, 7 * week).over(own_days.orderBy("fact_date")) for week in range(1, WEEKS_COMPARED + 1))
+    history = F.sort_array(F.array_compact(F.array(*weeks)))
     direction = F.when(count * factor <= usual, "low").when(count >= usual * factor, "high")
     return (
         days.withColumn("row_count", F.when(F.col("fact_date") == F.col("day"), F.col("count")).otherwise(0))
-        .select("fact_date", count, F.sort_array(F.array(*weeks))[WEEKS_COMPARED // 2].alias("usual_rows"))
-        .withColumn("direction", direction)
-        .where((usual >= min_usual_rows) & F.isnotnull("direction"))
+        .withColumn("history", history)
+        .select("table_name", "fact_date", count, F.expr("get(history, int(size(history) / 2)) AS usual_rows"))
+        .withColumns({"direction": direction, "low_volume": F.greatest(count, usual) < FEW_ROWS})
+        .where((count != usual) & F.isnotnull("direction"))
     )
