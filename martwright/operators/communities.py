@@ -8,14 +8,14 @@ from martwright.operators.frames import both_ways
 from martwright.operators.joins import salted_join
 from martwright.runtime import materialize
 
-MIN_GAIN = 0.005
+ROUNDING = 1e-12
 
 
 def modularity_communities(edges: DataFrame) -> DataFrame:
     """A community ``label`` for each ``node`` of an undirected graph with edges to ``other`` and a ``weight``.
 
     On each level all communities pick their best partner at once, and the merged ones become the nodes of the
-    next level. This goes on while the modularity of the whole graph rises noticeably.
+    next level. This goes on while the modularity of the whole graph rises.
     """
     graph = both_ways(edges, "node", "other")
     degrees, total, modularity = _measure(graph)
@@ -24,7 +24,7 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
         labels = materialize(_merge_with_best_partner(graph, degrees, total))
         merged = materialize(relabel(graph, labels).groupBy("node", "other").agg(F.sum("weight").alias("weight")))
         merged_degrees, _, merged_modularity = _measure(merged)
-        if merged_modularity < modularity + MIN_GAIN:
+        if merged_modularity < modularity + ROUNDING:
             break
         steps.append(labels)
         graph, degrees, modularity = merged, merged_degrees, merged_modularity

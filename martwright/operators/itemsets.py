@@ -67,22 +67,30 @@ def neighbour_counts(graph: BasketGraph) -> DataFrame:
     """How many other items each item shares a basket with. Items without any have no row.
 
     Items that lie in the same large baskets reach the same others through them, so that reach is worked out once per
-    combination of large baskets, which a 128-bit hash names, instead of once per item.
+    combination of large baskets, which a 128-bit hash names. It is the union of the baskets' bitmaps, block by block,
+    and is counted without ever being listed.
     """
     near, large = graph.near_pairs.select("item_id", "other_id"), graph.large
     if large is None:
         return near.groupBy("item_id").agg(F.count("*").alias("neighbours"))
 
+    large = large.select("basket_id", "item_id")
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket_id")) for seed in (1, 2))
     combinations = materialize(large.groupBy("item_id").agg(F.array(*halves).alias("combination")))
-    baskets = salted_join(large, combinations, ["item_id"]).select("combination", "basket_id").distinct()
-    others = large.select("basket_id", F.col("item_id").alias("other_id"))
-    reach = materialize(salted_join(others, baskets, ["basket_id"]).select("combination", "other_id").distinct())
-    through_large = salted_join(
-        combinations, reach.groupBy("combination").agg((F.count("*") - 1).alias("count")), ["combination"]
+    baskets = materialize(salted_join(large, combinations, ["item_id"]).select("combination", "basket_id").distinct())
+    blocks = large.groupBy("basket_id", F.bitmap_bucket_number("item_id").alias("block"))
+    bitmaps = materialize(blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("item_id")).alias("bitmap")))
+    reach = (
+        salted_join(baskets, bitmaps, ["basket_id"])
+        .groupBy("combination", "block")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("items"))
+        .groupBy("combination")
+        .agg((F.sum("items") - 1).alias("count"))
     )
-    only_near = salted_join(salted_join(near, combinations, ["item_id"], "left"), reach, reach.columns, "left_anti")
-    counts = stack([through_large, only_near.groupBy("item_id").count()])
+    others = large.withColumnRenamed("item_id", "other_id")
+    also_large = salted_join(near, large, ["item_id"]).join(others, others.columns, "left_semi").select(near.columns)
+    only_near = near.join(also_large.distinct(), near.columns, "left_anti")
+    counts = stack([salted_join(combinations, reach, ["combination"]), only_near.groupBy("item_id").count()])
     return counts.groupBy("item_id").agg(F.sum("count").alias("neighbours"))
 
 

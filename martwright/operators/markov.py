@@ -1,49 +1,32 @@
 """Absorption probabilities of a Markov chain."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import salted_join
-from martwright.runtime import literal_frame, materialize
+from martwright.operators.frames import stack
+from martwright.runtime import materialize
 
-MAX_DENSE_STATES = 500
-TOLERANCE = 1e-12
+TOLERANCE = 1e-13
+MAX_SQUARINGS = 64
 
 
-def success_chances(states: DataFrame, moves: DataFrame, max_dense: int = MAX_DENSE_STATES) -> DataFrame:
+def success_chances(states: DataFrame, moves: DataFrame) -> DataFrame:
     """For each ``state``, the ``chance`` that the chain, started there, ends in success.
 
     ``states`` gives the chance of succeeding in one move as ``direct``. ``moves`` gives the ``probability`` of
     going from a ``state`` to a ``next_state``. The rest is the chance of failing, and every start must end
-    sooner or later. A few states are solved as one small linear system; more are iterated as joins.
+    sooner or later. The transition matrix is squared by a join, so n joins cover 2^n moves. In it, success is a null
+    ``next_state``.
     """
-    if states.count() <= max_dense:
-        return _solve(states, moves)
-    return _iterate(states, moves)
-
-
-def _solve(states: DataFrame, moves: DataFrame) -> DataFrame:
-    direct = dict(states.select("state", "direct").collect())
-    index = {state: position for position, state in enumerate(direct)}
-    system = np.eye(len(index))
-    for state, next_state, probability in moves.select("state", "next_state", "probability").collect():
-        system[index[state], index[next_state]] -= probability
-    chances = np.linalg.solve(system, np.array(list(direct.values()))).clip(0, 1)
-    schema = states.select("state", F.col("direct").alias("chance")).schema
-    return literal_frame(states.sparkSession, list(zip(direct, chances.tolist())), schema)
-
-
-def _iterate(states: DataFrame, moves: DataFrame) -> DataFrame:
-    # ``undecided`` is the chance of not having ended yet, and so bounds the error.
-    known = states.select("state", F.lit(0.0).alias("chance"), F.lit(1.0).alias("undecided"))
-    moves = materialize(moves)
-    while not known.where(F.col("undecided") > TOLERANCE).isEmpty():
-        onward = (
-            salted_join(moves, known.withColumnRenamed("state", "next_state"), ["next_state"])
-            .groupBy("state")
-            .agg(*(F.sum(F.col("probability") * F.col(name)).alias(name) for name in ("chance", "undecided")))
-        )
-        joined = states.join(onward, "state", "left").fillna(0, ["chance", "undecided"])
-        known = materialize(joined.select("state", (F.col("direct") + F.col("chance")).alias("chance"), "undecided"))
-    return known.select("state", "chance")
+    successes = states.select("state", F.col("direct").alias("probability"))
+    matrix = materialize(stack([moves.select("state", "next_state", "probability"), successes]))
+    for _ in range(MAX_SQUARINGS):
+        ended, going = matrix.where(F.isnull("next_state")), matrix.where(F.isnotnull("next_state"))
+        # The chance of not having ended yet bounds the error.
+        if (going.agg(F.sum("probability")).first()[0] or 0) <= TOLERANCE:
+            return ended.select("state", F.least("probability", F.lit(1.0)).alias("chance"))
+        onward = going.toDF("state", "via", "first").join(matrix.toDF("via", "next_state", "second"), "via")
+        paths = onward.select("state", "next_state", F.col("first") * F.col("second"))
+        summed = ended.union(paths).groupBy("state", "next_state").agg(F.sum("probability").alias("probability"))
+        matrix = materialize(summed)
+    raise ValueError("From some state the chain never ends.")

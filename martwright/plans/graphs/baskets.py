@@ -63,24 +63,20 @@ def central_items(members: DataFrame, iterations: int = 20, damping: float = 0.8
     return scores.join(neighbour_counts(graph), "item_id", "left").select("item_id", neighbours, "score")
 
 
-def communities(members: DataFrame, min_size: int = 5) -> DataFrame:
+def communities(members: DataFrame) -> DataFrame:
     """Each item's community, named by its smallest item id, and that community's size.
 
-    Communities grow from repeated pairs, and those of at least ``min_size`` items make up the ``core``. Any other item
-    joins the community that prevails in most of its baskets, or stays alone if they hold no core item.
+    Every shared basket weighs a link. A large basket is a node of its own, tied to each of its items as strongly as
+    all its other items together would be. An item that never shared a basket is a community by itself.
     """
-    found = modularity_communities(repeated_pairs(members).toDF("node", "other", "weight"))
-    sized = with_group_values(found, ["label"], size=F.count("*"))
-    core = materialize(sized.where(F.col("size") >= min_size).select(F.col("node").alias("item_id"), "label"))
-    labelled = materialize(salted_join(members.select("item_id", "basket_id"), core, ["item_id"], "left"))
-    leanings = _commonest_label(labelled, "basket_id")
-    votes = salted_join(labelled.where(F.isnull("label")).drop("label"), leanings, ["basket_id"], "left")
-    rest = _commonest_label(votes, "item_id").withColumn("label", F.coalesce("label", "item_id"))
-    placed = materialize(core.withColumn("core", F.lit(True)).unionByName(rest.withColumn("core", F.lit(False))))
+    graph = basket_graph(members)
+    # Items are the even nodes and large baskets the odd ones.
+    item, other = (F.col(name).cast("long") * 2 for name in ("item_id", "other_id"))
+    edges = graph.near_pairs.where(item < other).select(item, other, "basket_count")
+    if graph.large is not None:
+        edges = edges.union(graph.large.select(item, F.xxhash64("basket_id").bitwiseOR(1), F.col("basket_size") - 1))
+    found = modularity_communities(edges.toDF("node", "other", "weight"))
+    items = members.select("item_id", item.alias("node")).distinct()
+    placed = materialize(items.join(found, "node", "left").selectExpr("item_id", "coalesce(label, node) AS label"))
     named = with_group_values(placed, ["label"], community_id=F.min("item_id"), community_size=F.count("*"))
-    return named.select("item_id", "community_id", "community_size", "core")
-
-
-def _commonest_label(rows: DataFrame, key: str) -> DataFrame:
-    counts = rows.groupBy(key, "label").agg(F.count("label").alias("count"))
-    return counts.groupBy(key).agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+    return named.drop("label")

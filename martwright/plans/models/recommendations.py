@@ -3,75 +3,69 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import both_ways, stack
+from martwright.operators.frames import numbered_copies, stack
+from martwright.operators.itemsets import SMALL_BASKET, basket_graph
 from martwright.operators.joins import salted_join
 from martwright.operators.windows import RunningSum, SlicedWindow
-from martwright.plans.graphs.baskets import basket_members, repeated_pairs
-from martwright.runtime import materialize, run_together
+from martwright.plans.graphs.baskets import basket_members
+from martwright.runtime import materialize
 
-COMPANIONS_PER_ITEM = 10
-AFFINITY_WEIGHT = 0.5
-# Added to an item's baskets, so that a pair seen twice in three baskets doesn't look certain.
+# Added to an item's baskets and taken from a pair's, so that a pair seen once in three baskets doesn't look certain.
 PRIOR_BASKETS = 10
+PAIR_DISCOUNT = 0.95
+# The source of the leads that every customer gets. It lies outside the range of item ids.
+BEST_SELLERS = 1 << 40
 
 
 def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
     """For each customer, the best items that others bought and they didn't.
 
-    An item's score is the share of customers who bought it, plus its affinity to each of the customer's items of
-    which it is a close companion. Any other item scores by popularity alone, so it is enough to add the most
-    popular ones to the companions: the result is the exact top of the whole assortment.
+    An item's score is the share of customers who bought it, plus its strongest affinity to one of the customer's
+    items. Every pair that shared a basket has an affinity. Each bought item ranks its leads by that score, and since
+    a customer with n items can own only n of them, the first n + ``places`` hold all that can be in the result. The
+    result is thus the exact top of the whole assortment.
     """
     owned = materialize(purchases.select("customer_id", "item_id").distinct())
-    catalogue, companions = run_together(
-        purchases.sparkSession, lambda: _by_popularity(owned), lambda: _companions(purchases)
-    )
-    places_of = catalogue.select("item_id", "place")
-    # Through its own place, each bought item rules itself out.
-    leads = stack(
+    leads = _ranked_leads(purchases, owned)
+    needs = owned.groupBy("customer_id").agg((F.count("*") + places).alias("needed"))
+    sources = stack(
         [
-            salted_join(companions, places_of.toDF("other", "place"), ["other"]).drop("other"),
-            places_of.withColumn("is_owned", F.lit(True)),
+            salted_join(owned, needs, ["customer_id"]).withColumnRenamed("item_id", "source"),
+            needs.withColumn("source", F.lit(BEST_SELLERS)),
         ]
     )
-    # However popular a customer's n items are, the first n + places of the catalogue hold enough others.
-    popular = (
-        owned.groupBy("customer_id")
-        .count()
-        .select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("place"))
-    )
-    candidates = materialize(
-        stack([salted_join(owned, leads, ["item_id"]), popular])
-        .groupBy("customer_id", "place")
-        .agg(F.coalesce(F.sum("affinity"), F.lit(0)).alias("affinity"), F.count("is_owned").alias("owned"))
-        .where("owned = 0")
-        .drop("owned")
-    )
+    sized = salted_join(materialize(sources), leads.groupBy("source").count(), ["source"])
+    wanted = numbered_copies(sized, F.least("needed", "count"), "place").select("customer_id", "source", "place")
     ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item_id")
     return (
-        salted_join(candidates, catalogue, ["place"])
-        .withColumn("score", F.round(F.col("share") + AFFINITY_WEIGHT * F.col("affinity"), 12))
+        stack([salted_join(wanted, leads, ["source", "place"]), owned.withColumn("is_owned", F.lit(True))])
+        .groupBy("customer_id", "item_id")
+        .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
+        .where("owned = 0")
         .select("customer_id", F.row_number().over(ranking).alias("item_rank"), "item_id", "score")
         .where(F.col("item_rank") <= places)
     )
 
 
-def _by_popularity(owned: DataFrame) -> DataFrame:
-    """Each item's ``share`` of all customers, and its ``place`` by that share."""
+def _ranked_leads(purchases: DataFrame, owned: DataFrame) -> DataFrame:
+    """Each ``source`` with the items that it leads to, their ``score`` and their ``place`` by that score."""
     customers = owned.select("customer_id").distinct().count()
-    items = materialize(owned.groupBy("item_id").agg((-F.count("*")).alias("negated_buyers")))
-    ranked = SlicedWindow(items, None, ["negated_buyers", "item_id"]).add(items, place=RunningSum(F.lit(1)))
-    return materialize(ranked.select("item_id", "place", (-F.col("negated_buyers") / customers).alias("share")))
+    shares = materialize(owned.groupBy("item_id").agg((F.count("*") / customers).alias("share")))
+    unprompted = shares.withColumns({"source": F.lit(BEST_SELLERS), "affinity": F.lit(0.0)})
+    score = F.round(F.col("share") + F.col("affinity"), 12)
+    leads = stack([salted_join(_affinities(purchases), shares, ["item_id"]), unprompted])
+    leads = materialize(leads.select("source", "item_id", score.alias("score"), (-score).alias("descending")))
+    return materialize(SlicedWindow(leads, "source", ["descending", "item_id"]).add(leads, place=RunningSum(F.lit(1))))
+
 
+def _affinities(purchases: DataFrame) -> DataFrame:
+    """For each ``source`` item and each other item, the smoothed share of the source's baskets that hold both.
 
-def _companions(purchases: DataFrame) -> DataFrame:
-    """For each item, the ``other`` items most often in its baskets, with the smoothed share of these baskets."""
+    A bulk order is dealt into baskets of ordinary size, so each of its lines is learned from at a constant cost.
+    """
     members = basket_members(purchases)
-    closest_first = Window.partitionBy("item_id").orderBy(F.desc("together"), "other")
-    return materialize(
-        both_ways(repeated_pairs(members).toDF("item_id", "other", "together"), "item_id", "other")
-        .withColumn("rank", F.row_number().over(closest_first))
-        .where(F.col("rank") <= COMPANIONS_PER_ITEM)
-        .join(members.groupBy("item_id").count(), "item_id")
-        .select("item_id", "other", (F.col("together") / (F.col("count") + PRIOR_BASKETS)).alias("affinity"))
-    )
+    piece = F.pmod(F.xxhash64("basket_id", "item_id"), F.ceil(F.col("basket_size") / SMALL_BASKET))
+    pieces = members.withColumns({"piece": piece, "basket_size": F.least("basket_size", F.lit(SMALL_BASKET))})
+    pairs = salted_join(basket_graph(pieces).near_pairs, members.groupBy("item_id").count(), ["item_id"])
+    affinity = (F.col("basket_count") - PAIR_DISCOUNT) / (F.col("count") + PRIOR_BASKETS)
+    return pairs.select("item_id", "other_id", affinity).toDF("source", "item_id", "affinity")

@@ -1,14 +1,19 @@
 """Telling scripts from people in the activity log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import stack
 from martwright.operators.joins import salted_join
 from martwright.plans.reports.customers import attributable
 
 # People rarely manage this many separate actions in a minute.
 BURST_EVENTS_PER_MINUTE = 10
+# Nor do they, within a day, keep one pace this often, stay up this many hours, or repeat one action this often.
+STEADY_EVENTS_PER_DAY = 40
+SLEEPLESS_HOURS = 20
+MONOTONOUS_EVENTS_PER_DAY = 60
+MONOTONOUS_SHARE = 0.95
+PACE_TOLERANCE = 0.02
 # A shared account is busy too, but it buys in proportion. Each checkout accounts for this many events of its day.
 EVENTS_PER_CHECKOUT = 20
 MIN_UNEXPLAINED_EVENTS = 20
@@ -16,30 +21,51 @@ MIN_SCORE = 0.2
 
 
 def score_visitors(activity: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each visitor's ``score`` from 0 to 1: the share of their events in bursts that no purchases account for.
+    """Each visitor's ``score`` from 0 to 1: the share of their events that look scripted and no purchases account for.
 
-    Events and checkouts count once per instant, so re-sent rows make nobody look fast.
+    A day's strongest sign counts: bursts, a steady pace, activity round the clock, or a single action over and over.
+    Events and checkouts count once per second. So re-sent rows make nobody look fast, and even the busiest account's
+    day is small enough for one task.
     """
-    day, events = F.to_date("date_time").alias("day"), F.col("count")
-    minutes = _instants(activity).groupBy("customer_id", day, F.hour("date_time"), F.minute("date_time")).count()
-    checkouts = _instants(orders).groupBy("customer_id", day).agg(F.count("*").alias("checkouts"))
-    days = stack([minutes.select("customer_id", "day", events), checkouts]).groupBy("customer_id", "day").agg(
-        F.sum(events).alias("events"),
-        F.max(events).alias("peak"),
-        F.sum(F.when(events >= BURST_EVENTS_PER_MINUTE, events).otherwise(0)).alias("burst_events"),
-        F.coalesce(F.sum("checkouts"), F.lit(0)).alias("checkouts"),
-    )
-    unexplained = F.sum(F.greatest(F.col("burst_events") - EVENTS_PER_CHECKOUT * F.col("checkouts"), F.lit(0)))
+    day = F.to_date("date_time").alias("day")
+    checkouts = attributable(orders).groupBy("customer_id", day).agg(F.countDistinct(_second()).alias("checkouts"))
+    days = _daily_signs(activity).join(checkouts, ["customer_id", "day"], "left").fillna({"checkouts": 0})
+    signs = ["burst_events", "steady_events", "sleepless_events", "monotonous_events"]
+    unexplained = F.sum(F.greatest(F.greatest(*signs) - EVENTS_PER_CHECKOUT * F.col("checkouts"), F.lit(0)))
     score = unexplained / F.sum("events")
-    visitors = days.groupBy("customer_id").agg(
-        F.sum("events").alias("events"),
+    return days.groupBy("customer_id").agg(
+        *(F.sum(name).alias(name) for name in ["events", *signs, "checkouts"]),
         F.max("peak").alias("peak_events_per_minute"),
-        F.sum("burst_events").alias("burst_events"),
-        F.sum("checkouts").alias("checkouts"),
         score.alias("score"),
         ((score >= MIN_SCORE) & (unexplained >= MIN_UNEXPLAINED_EVENTS)).alias("suspicious"),
     )
-    return visitors.dropna(subset="events")
+
+
+def _daily_signs(activity: DataFrame) -> DataFrame:
+    """Per visitor and day, the events, and how many of them show each sign of a script."""
+    day, second = F.to_date("date_time").alias("day"), F.col("second")
+    seconds = attributable(activity).groupBy("customer_id", day, _second()).agg(F.min("action_id").alias("action"))
+    timeline = Window.partitionBy("customer_id", "day").orderBy(second)
+    before, earlier = (F.lag(second, back).over(timeline) for back in (1, 2))
+    gap = second - before
+    paced = seconds.withColumns(
+        {
+            "same_pace": F.abs(gap - (before - earlier)) <= F.greatest(PACE_TOLERANCE * gap, F.lit(1)),
+            "same_action": F.col("action") == F.lag("action").over(timeline),
+            "in_minute": F.count("*").over(timeline.rangeBetween(-30, 29)),
+        }
+    )
+    events, steady = F.count("*"), F.count_if("same_pace")
+    hours = F.bit_count(F.bit_or(F.expr("shiftleft(1, int(second / 3600))")))
+    monotonous = (events >= MONOTONOUS_EVENTS_PER_DAY) & (F.count_if("same_action") >= MONOTONOUS_SHARE * events)
+    return paced.groupBy("customer_id", "day").agg(
+        events.alias("events"),
+        F.max("in_minute").alias("peak"),
+        F.count_if(F.col("in_minute") >= BURST_EVENTS_PER_MINUTE).alias("burst_events"),
+        F.when(steady >= STEADY_EVENTS_PER_DAY, steady).otherwise(0).alias("steady_events"),
+        F.when(hours >= SLEEPLESS_HOURS, events).otherwise(0).alias("sleepless_events"),
+        F.when(monotonous, events).otherwise(0).alias("monotonous_events"),
+    )
 
 
 def without_scripts(activity: DataFrame, orders: DataFrame) -> DataFrame:
@@ -49,5 +75,5 @@ def without_scripts(activity: DataFrame, orders: DataFrame) -> DataFrame:
     return salted_join(events, scripts, ["customer_id"], "left_anti")
 
 
-def _instants(log: DataFrame) -> DataFrame:
-    return attributable(log).select("customer_id", "date_time").distinct()
+def _second() -> Column:
+    return (3600 * F.hour("date_time") + 60 * F.minute("date_time") + F.second("date_time")).alias("second")

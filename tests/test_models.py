@@ -1,7 +1,9 @@
 """Models against held-out outcomes, and their independence of the data that they must not see."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -204,3 +206,42 @@ def test_only_bursts_without_purchases_are_suspicious(spark, tmp_path):
     scores = queries.suspicious_visitors(spark, folder).select("customer_id", "score", "suspicious")
     assert_rows(scores, [(1, 0.9, True), (2, 0.0, False), (3, 0.0, False), (4, 0.0, False)])
     assert_rows(queries.f_activity_without_scripts(spark, folder), [(2, 1, len(people))])
+
+
+def test_slow_scripts_outrank_people_and_the_shared_account(spark, tmp_path):
+    chance = random.Random(0)
+
+    def events(customer: int, gaps: list[int], actions: int) -> list[dict]:
+        times = (datetime(2021, 5, 3) + timedelta(seconds=second) for second in accumulate(gaps))
+        return [{"customer_id": customer, "date_time": time, "action_id": chance.randint(1, actions)} for time in times]
+
+    def uneven(count: int, longest: int) -> list[int]:
+        return [chance.randint(20, longest) for _ in range(count)]
+
+    steady, sleepless = events(1, [7] * 900, 8), events(2, uneven(200, 1700), 8)
+    monotonous = events(3, uneven(90, 200), 1)
+    person, shared = events(4, uneven(90, 200), 8), events(5, uneven(2000, 60), 8)
+    log = steady + sleepless + monotonous + person + shared
+    folder = write_inputs(tmp_path, user_activity_log=log, user_order_log=shared[::5])
+    scores = queries.suspicious_visitors(spark, folder)
+    judged = scores.select("customer_id", F.round("score"), "suspicious")
+    assert_rows(judged, [(1, 1.0, True), (2, 1.0, True), (3, 1.0, True), (4, 0.0, False), (5, 0.0, False)])
+
+
+def checkouts(*baskets) -> list[dict]:
+    time = datetime(2021, 1, 1)
+    lines = ((customer, item) for customer, basket in enumerate(baskets) for item in basket)
+    return [dict(customer_id=customer, item_id=item, date_time=time, quantity=1) for customer, item in lines]
+
+
+def test_communities_grow_from_single_baskets_of_any_size(spark, tmp_path):
+    folder = write_inputs(tmp_path, user_order_log=checkouts([1, 2], [3, 4, 5], [6], range(100, 200), range(199, 300)))
+    sizes = dict(item_communities(spark, folder).select("community_id", "community_size").distinct().collect())
+    assert sizes in ({1: 2, 3: 3, 6: 1, 100: 100, 200: 100}, {1: 2, 3: 3, 6: 1, 100: 99, 199: 101})
+
+
+def test_recommendations_reach_weak_companions_when_the_strong_ones_are_owned(spark, tmp_path):
+    strong, rivals = [*range(1, 16)], [[item] for item in range(20, 40)]
+    folder = write_inputs(tmp_path, user_order_log=checkouts(strong, strong, [1, 99], *rivals))
+    advised = queries.item_recommendations(spark, folder).where("customer_id = 0").orderBy("item_rank")
+    assert [row.item_id for row in advised.collect()] == [99, *range(20, 29)]

@@ -164,8 +164,8 @@ def test_communities_separate_cliques_that_a_weak_link_joins(spark):
     assert groups_of(modularity_communities(literal_frame(spark, edges, "node int, other int, weight int"))) == cliques
 
 
-@pytest.mark.parametrize("max_dense", [0, 10])
-def test_success_chances_are_the_same_solved_or_iterated(spark, max_dense):
-    states = literal_frame(spark, [(1, 0.0), (2, 0.5), (3, 0.0)], "state bigint, direct double")
-    moves = literal_frame(spark, [(1, 2, 0.1), (2, 1, 0.01)], "state bigint, next_state bigint, probability double")
-    assert_rows(success_chances(states, moves, max_dense), [(1, 0.05 / 0.999), (2, 0.5 / 0.999), (3, 0.0)])
+def test_success_chances_follow_cycles_and_slow_chains(spark):
+    states = literal_frame(spark, [(1, 0.0), (2, 0.5), (3, 0.0), (4, 0.001)], "state bigint, direct double")
+    moves = [(1, 2, 0.1), (2, 1, 0.01), (4, 4, 0.996)]
+    chances = success_chances(states, literal_frame(spark, moves, "state long, next_state long, probability double"))
+    assert_rows(chances, [(1, 0.05 / 0.999), (2, 0.5 / 0.999), (3, 0.0), (4, 0.25)])
