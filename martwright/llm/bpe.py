@@ -188,7 +188,8 @@ class Tokenizer:
         split = steps.pre_tokenizer.pre_tokenize_str
 
         def packed_ids(chunk: str) -> bytes:
-            return array("i", [token for word, _ in split(normalize(chunk)) for token in encoder.encode(word)]).tobytes()
+            ids = [token for word, _ in split(normalize(chunk)) for token in encoder.encode(word)]
+            return array("i", ids).tobytes()
 
         return Memo(packed_ids)
 

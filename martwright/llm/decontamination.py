@@ -70,7 +70,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     cut = F.explode(F.transform(firsts, lambda first: F.slice("words", first, window_words)))
-    return items.select("item_id", cut.alias("window")).groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
+    return items.withColumn("window", cut).groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -85,7 +85,8 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size("window") - width + 1), lambda first: F.xxhash64(F.slice("window", first, width))
     )
     shingles = windows.select("window", "item_ids", F.posexplode(hashes).alias("offset", "shingle"))
-    postings = settle(_shingles(docs, widths).join(shared(shingles.select("shingle").distinct()), "shingle", "left_semi"))
+    wanted = shared(shingles.select("shingle").distinct())
+    postings = settle(_shingles(docs, widths).join(wanted, "shingle", "left_semi"))
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency"))
     rarest = F.min(F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "shingle", "offset"))
     prefixes = (

@@ -47,7 +47,7 @@ def similarity_components(docs: DataFrame, shingle_words: int = 5, min_percent:
         stars = components.select(F.col("id").alias("one"), F.col("component").alias("other"))
         components = _smallest_ids(stars.union(more.select("one", "other")))
     found = salted_join(sets.members(), components, ["id"], "left")
-    return found.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    return found.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, id) AS component_id")
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> tuple[DataFrame, DataFrame]:
@@ -114,10 +114,12 @@ class _Sets:
         light = can_pair & (F.col("reach") <= _cheapest_boundary(prefixes.where(can_pair)))
 
         def entries_from(first: Column) -> Column:
-            shingle, later = F.get("prefix", first), F.slice("prefix", first + 2, F.when(light, F.col("reach")).otherwise(0))
+            shingle = F.get("prefix", first)
+            later = F.slice("prefix", first + 2, F.when(light, F.col("reach")).otherwise(0))
             previous = F.coalesce(F.get("prefix", first - 1), F.xxhash64("id")).alias("previous")
             rest = (F.col("size") - F.col("lone") - first).alias("rest"), previous
-            subsets = F.transform(later, lambda second: F.struct(F.xxhash64(shingle, second).alias("key"), F.lit(True).alias("scans"), *rest))
+            scans = F.lit(True).alias("scans")
+            subsets = F.transform(later, lambda other: F.struct(F.xxhash64(shingle, other).alias("key"), scans, *rest))
             return F.array_append(subsets, F.struct(shingle.alias("key"), (~light).alias("scans"), *rest))
 
         entries = F.flatten(F.transform(F.sequence(F.lit(0), F.col("reach") - 1), entries_from))
@@ -129,7 +131,7 @@ class _Sets:
         orders = F.col("size") - F.col("rest"), F.xxhash64("id")
         picks = (F.min(F.when(F.col("scans"), F.struct(order, described.alias("set")))).set for order in orders)
         lists = entries.groupBy("key").agg(F.array(*picks).alias("leaders"), F.count("*").alias("length"))
-        leaders = settle(lists.where(F.col("length") > 1).select("key", F.explode(F.array_distinct("leaders")).alias("y")))
+        leaders = settle(lists.where("length > 1").select("key", F.explode(F.array_distinct("leaders")).alias("y")))
         met = salted_join(entries.select("key", described.alias("x")), leaders, ["key"])
         return _distinct_pairs(met.where(self._enough_left()))
 
@@ -140,7 +142,7 @@ class _Sets:
             placed.groupBy("key", "component")
             .agg(F.count("*").alias("length"), F.bool_or("scans").alias("scans"))
             .groupBy("key")
-            .agg(F.max_by("component", "length").alias("main"), ((F.count("*") > 1) & F.bool_or("scans")).alias("mixed"))
+            .agg(F.max_by("component", "length").alias("main"), F.expr("count(*) > 1 AND bool_or(scans) AS mixed"))
             .where("mixed")
             .drop("mixed")
         )
@@ -161,7 +163,8 @@ class _Sets:
             names = F.col("id").alias(end), F.col("size").alias(f"{end}_size"), F.col("shared").alias(f"{end}_shared")
             pairs = pairs.join(self.distinct.select(*names), end)
         common, sizes = F.size(F.array_intersect("one_shared", "other_shared")), F.col("one_size") + F.col("other_size")
-        return pairs.where(self._links(common, sizes)).select("one", "other", (common / (sizes - common)).alias("jaccard"))
+        jaccard = (common / (sizes - common)).alias("jaccard")
+        return pairs.where(self._links(common, sizes)).select("one", "other", jaccard)
 
     def _links(self, common: Column, sizes: Column) -> Column:
         return common.cast("long") * (100 + self.percent) >= sizes * self.percent

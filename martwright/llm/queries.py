@@ -111,7 +111,8 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a network that learns from two thirds of the corpus."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(3, 1)
     judged = identify_languages(docs.select("doc_id", "text"), train_language_network(docs.where(~held_out)))
-    return judged.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+    predicted = F.col("language.lang").alias("lang_pred")
+    return judged.select("doc_id", held_out.alias("held_out"), predicted, "language.score")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,7 +56,10 @@ BASE_RULES = (
 )
 DEFAULT_RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(\s+[A-Za-z0-9+/=]{16,})*([^-]{0,20}-----END [A-Z ]+-----)?"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(\s+[A-Za-z0-9+/=]{16,})*([^-]{0,20}-----END [A-Z ]+-----)?",
+    ),
     Rule("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("vendor_token", r"\b(gh[opsur]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|[rs]k_live_[A-Za-z0-9]{16,})"),
     Rule("url_password", r"://[^\s:/@]+:[^\s/@]+@"),
@@ -92,7 +95,8 @@ def redact_secrets(
     found = settle(_findings_by_path(docs, ledger, rules, keys).where(F.col("spans").isNotNull()).distinct())
     rows = docs.select(F.struct("*").alias("row"), F.struct(*keys).alias("path"), blob_address().alias("blob"))
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_redacted(F.col("row.text"), F.col("spans")))
-    return rows.join(found, ["path", "blob"], "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    redacted = F.col("row").withField("text", text).alias("row")
+    return rows.join(found, ["path", "blob"], "left").select(redacted).select("row.*")
 
 
 def _findings_by_path(versions: DataFrame, ledger: Table, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
@@ -153,11 +157,14 @@ def _current_spans(entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
+    def between(first: Column, end: Column) -> Column:
+        return text.substr(first + 1, end - first)
+
     # With starts and ends sorted separately, a gap lies wherever a start comes after the end before it.
     starts, ends = spans.start, F.sort_array(spans.end)
     gaps = F.zip_with(
         F.array_prepend(ends, -1),
         F.array_append(starts, F.length(text) + 1),
-        lambda end, start: F.when(start > end, text.substr(F.greatest(end, F.lit(0)) + 1, start - F.greatest(end, F.lit(0)))),
+        lambda end, start: F.when(start > end, between(F.greatest(end, F.lit(0)), start)),
     )
     return F.array_join(gaps, REDACTED)

@@ -99,8 +99,9 @@ def mine_rules(
     )
     measured = _match(urls, candidates).groupBy("anchor", "combination").agg(*measures)
     strong = settle(measured.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence)))
-    implied = _match(strong.select(F.col("combination").alias("tokens")), strong).where(F.size("combination") < F.size("tokens"))
-    return strong.join(implied.select(F.col("tokens").alias("combination")), "combination", "left_anti").select(strong.columns)
+    within = _match(strong.selectExpr("combination AS tokens"), strong)
+    implied = within.where("size(combination) < size(tokens)").selectExpr("tokens AS combination")
+    return strong.join(implied, "combination", "left_anti").select(strong.columns)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, overrides: Sequence[Override] = ()) -> DataFrame:

@@ -23,7 +23,8 @@ def test_recall_against_brute_force_with_groups_of_copies(spark):
     for row in found:
         scores = (units * (units[row.query_id] if row.query_id < 5000 else -units[row.query_id - 3000])).sum(axis=1)
         assert row.score == pytest.approx(scores[row.vec_id], abs=1e-12)
-        hits.append(row.vec_id in [other for other in np.argsort(-scores, kind="stable")[:6] if other != row.query_id][:5])
+        nearest = [other for other in np.argsort(-scores, kind="stable")[:6] if other != row.query_id]
+        hits.append(row.vec_id in nearest[:5])
     assert len(found) == 80 * 5 and np.mean(hits) >= 0.95
 
 

@@ -78,7 +78,8 @@ def test_held_out_languages(spark, sample_inputs):
 
 def test_held_out_toxicity(spark, tables):
     folder = str(tables / "sf0.1")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    labels = read_table(spark, folder, "labels")
+    judged = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     predicted, toxic = np.array(judged.select("predicted", "toxic").collect(), bool).T
     assert toxic[predicted].mean() >= 0.95 and predicted[toxic].mean() >= 0.8
 
@@ -96,7 +97,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, library):
     texts = dict(enumerate(prose(chance, 30) + " grobnik" * (number < 20) for number in range(200)))
     texts |= {200: original, 201: original, 202: f"{original} more", 203: f"so {question}?", 204: "a token=madeup123 b"}
     texts |= dict(enumerate([*ODD_TEXTS[:-1], None, prose(chance, 50_000)], start=300))
-    docs = documents(spark, [*texts.values(), texts[50], "no id"], [*texts, 50, None]).withColumn("n_chars", F.length("text"))
+    docs = documents(spark, [*texts.values(), texts[50], "no id"], [*texts, 50, None])
+    docs = docs.withColumn("n_chars", F.length("text"))
     labels = [(number, int(number < 20)) for number in range(0, 200, 2)] + [(None, 1), (51, None)]
     folder, columns = write_side_tables(spark, tmp_path, labels, [(1, question)]), docs.dtypes
     left = [*texts, 50, None]

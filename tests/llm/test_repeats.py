@@ -28,7 +28,8 @@ def test_suffix_array_of_periodic_and_longer_texts():
     shorter, fibonacci = b"a", b"ab"
     while len(fibonacci) < 500:
         shorter, fibonacci = fibonacci, fibonacci + shorter
-    for text in (b"a" * 300, b"ba" * 200, b"abb" * 70 + b"abbb" * 70, fibonacci, prose(random.Random(0), 400).encode() * 2):
+    doubled = prose(random.Random(0), 400).encode() * 2
+    for text in (b"a" * 300, b"ba" * 200, b"abb" * 70 + b"abbb" * 70, fibonacci, doubled):
         assert_sorts_suffixes(text)
 
 
@@ -40,7 +41,8 @@ def brute_force(ids, texts, length):
             if data[start : start + length] in seen:
                 gone.update(range(start, start + length))
             seen.add(data[start : start + length])
-        spans = zip(sorted(at for at in gone if at - 1 not in gone), sorted(at + 1 for at in gone if at + 1 not in gone))
+        shifted = {at + 1 for at in gone}
+        spans = zip(sorted(gone - shifted), sorted(shifted - gone))
         yield doc_id, len(data), list(spans), bytes(byte for at, byte in enumerate(data) if at not in gone)
 
 

@@ -35,7 +35,8 @@ def test_spans_of_every_row(spark, ledger):
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger):
     def scan(rows, rules):
         before = ledger.read() if ledger.exists() else None
-        found = scan_secrets(frame(spark, rows, "file string, revision int, text string"), ledger, rules, ["file", "revision"])
+        versions = frame(spark, rows, "file string, revision int, text string")
+        found = scan_secrets(versions, ledger, rules, keys=["file", "revision"])
         added = ledger.read().exceptAll(before) if before else ledger.read()
         return found, sorted(len(entry.rules) for entry in added.collect())
 
@@ -58,8 +59,9 @@ def test_a_failed_run_records_nothing(spark, ledger):
 
 
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark, ledger):
-    docs = documents(spark, [f'é token="{HEX}" and {ACCESS}', ACCESS + HEX, f"{ACCESS}.", "clean", None], [1, 2, 3, 3, None])
-    expected = documents(spark, ['é [REDACTED]" and [REDACTED]', "[REDACTED]", "[REDACTED].", "clean", None], [1, 2, 3, 3, None])
+    ids = [1, 2, 3, 3, None]
+    docs = documents(spark, [f'é token="{HEX}" and {ACCESS}', ACCESS + HEX, f"{ACCESS}.", "clean", None], ids)
+    expected = documents(spark, ['é [REDACTED]" and [REDACTED]', "[REDACTED]", "[REDACTED].", "clean", None], ids)
     assert_rows(redact_secrets(docs, ledger), expected.collect())
 
 

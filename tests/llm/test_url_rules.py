@@ -35,7 +35,7 @@ def test_mined_rules_equal_brute_force(spark, monkeypatch, broadcast_rows):
     shortest = [subset for subset in strong if not any(set(other) < set(subset) for other in strong)]
     rules = mine_rules(labelled(spark, rows))
     assert_rows(rules.drop("anchor"), [(list(one), unwanted[one], unwanted[one] / fitting[one]) for one in shortest])
-    unseen = pages(spark, ["http://FREE-bets.test/", "http://free.test/bets", "ftp://pills.org/fr/1", "ftp://pills.org"])
+    unseen = pages(spark, ["http://FREE-bets.test", "http://free.test/bets", "ftp://pills.org/fr/1", "ftp://pills.org"])
     verdicts = judge_urls(unseen, rules, URL_OVERRIDES).select("page_id", "verdict")
     assert_rows(verdicts, enumerate(["block", "allow", "allow", "block"]))
 
