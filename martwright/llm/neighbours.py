@@ -238,7 +238,10 @@ def _bucketed(rows: DataFrame, key: str) -> DataFrame:
     spark, name = rows.sparkSession, f"martwright_{uuid.uuid4().hex}"
     writer = rows.repartition(parallelism(spark), key).write.bucketBy(parallelism(spark), key).sortBy(key)
     writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "graph"))
-    return spark.table(name)
+    stored = spark.table(name)
+    # The frame remembers the buckets, and dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
 
 
 def _distinct_members(meetings: pa.RecordBatch) -> pa.RecordBatch:

@@ -34,8 +34,9 @@ def ship_library(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
-    FileSystem(spark, path).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
+    storage = FileSystem(spark, path)
+    storage.write_bytes(path, content.getvalue())
+    context.addPyFile(storage.qualify(path))
     _supplied_contexts.add(context)
 
 
