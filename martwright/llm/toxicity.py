@@ -24,7 +24,8 @@ STEM_LENGTHS = (4, 5, 6)
 MIN_EXAMPLES_PER_TERM = 2
 MIN_PURITY = 0.6
 MIN_EVIDENCE = 5.0
-WEIGHT_DECAY = 5e-5
+# The variance of the prior on weights, whose pull fades as the sample grows.
+WEIGHT_VARIANCE = 3.0
 COUNTED_BYTES = 4 << 20
 # ASCII punctuation and control characters separate words.
 WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
@@ -78,7 +79,13 @@ class ToxicityModel:
 
 
 def minimise_pu_risk(
-    rows: np.ndarray, terms: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400
+    rows: np.ndarray,
+    terms: np.ndarray,
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    decay: float,
+    steps: int = 400,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias with the least non-negative risk under logistic loss.
 
@@ -97,7 +104,7 @@ def minimise_pu_risk(
         chances = _sigmoid(margins)
         clean_risks = np.bincount(strata, as_clean * np.logaddexp(0, margins))
         slopes = as_toxic * (chances - 1) + (clean_risks[strata] > 0) * as_clean * chances
-        gradient = np.bincount(terms, slopes[rows], len(weights)) + WEIGHT_DECAY * weights
+        gradient = np.bincount(terms, slopes[rows], len(weights)) + decay * weights
         optimiser.step([gradient, slopes.sum(keepdims=True)], rate=0.2 * (1 - step / steps))
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])
@@ -140,8 +147,9 @@ def train_toxicity_model(
     columns = "doc_id long, positive boolean, unlabelled boolean, terms array<long>"
     table = sample.mapInArrow(featurise, columns).toArrow().sort_by("doc_id")
     rows, terms = pc.list_parent_indices(table["terms"]).to_numpy(), pc.list_flatten(table["terms"]).to_numpy()
-    fitted = minimise_pu_risk(rows, terms, table["positive"].to_numpy(), table["unlabelled"].to_numpy(), prior)
-    return ToxicityModel(vocabulary, *fitted)
+    positive, unlabelled = table["positive"].to_numpy(), table["unlabelled"].to_numpy()
+    decay = 1 / (WEIGHT_VARIANCE * unlabelled.sum())
+    return ToxicityModel(vocabulary, *minimise_pu_risk(rows, terms, positive, unlabelled, prior, decay))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
@@ -167,12 +175,12 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _training_sample(docs: DataFrame, confirmed: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
-    ids = docs.select("doc_id").dropna()
+    ids = docs.select("doc_id").dropna().distinct()
     positives = bounded_sample(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_positives, "doc_id")
     chosen = positives.withColumn("positive", F.lit(True)).unionByName(
         bounded_sample(ids, max_unlabelled, "doc_id").withColumn("positive", F.lit(False))
     )
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen.distinct()), "doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     roles = F.bool_or("positive").alias("positive"), F.bool_or(~F.col("positive")).alias("unlabelled")
     return settle(texts.groupBy("text").agg(F.min(F.col("doc_id").cast("long")).alias("doc_id"), *roles))
 

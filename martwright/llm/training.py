@@ -16,7 +16,9 @@ def lot(*columns: Column | str) -> Column:
 
 def bounded_sample(rows: DataFrame, most: int, *identity: str) -> DataFrame:
     """The ``most`` rows, or all if there are fewer, whose ``identity`` columns draw the lowest lots."""
-    return rows.orderBy(lot(*identity), *identity).limit(most)
+    # A limit alone would send that many rows of every partition to one task.
+    likely = rows.where(lot(*identity) < (2 * most + 100) / max(rows.count(), 1))
+    return likely.orderBy(lot(*identity), *identity).limit(most)
 
 
 class Adam:

@@ -73,7 +73,7 @@ def test_toxicity_is_learned_from_some_of_the_positives(spark):
 def test_a_negative_risk_estimate_earns_nothing():
     # Each positive has a term of its own, with which the unbiased estimate would fall in every step, without end.
     positive = np.arange(100) < 10
-    weights, bias = minimise_pu_risk(np.arange(10), np.arange(10), positive, ~positive, prior=0.1, steps=4000)
+    weights, bias = minimise_pu_risk(np.arange(10), np.arange(10), positive, ~positive, 0.1, decay=5e-5, steps=4000)
     assert bias < 0 < (weights + bias).min() and (weights + bias).max() < 5
 
 
