@@ -13,7 +13,7 @@ from martwright.sources.report_folders import (
     MANIFEST,
     files_frame,
     read_report_folders,
-    survey_files,
+    tally_files,
     write_report_folders,
 )
 
@@ -25,7 +25,7 @@ def land_files(deliveries: Deliveries, file_names: Collection[str], landing: str
     fills a new numbered folder, which replaces the one before as ``current_landing`` once it is complete.
     """
     spark = deliveries.files.sparkSession
-    files = survey_files(deliveries.ready(*file_names))
+    files = tally_files(deliveries.ready(*file_names))
     runs = FileSystem(spark, landing).list_names(landing)
     folder = f"{landing}/{max(map(int, filter(str.isdigit, runs)), default=0) + 1:06d}"
     write_report_folders(deliveries, folder, [file for file in files if not file.malformed])

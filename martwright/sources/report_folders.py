@@ -43,7 +43,7 @@ EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class ReportFile:
-    """One delivered file. ``version`` changes when it does; the counts are known once it was surveyed."""
+    """One delivered file. ``version`` changes when it does; the counts are known once it was tallied."""
 
     file_id: int
     report_id: str
@@ -68,7 +68,7 @@ def files_frame(spark: SparkSession, files: Collection[ReportFile]) -> DataFrame
     return literal_frame(spark, [tuple(vars(file).values()) for file in files], schema)
 
 
-def survey_files(deliveries: Deliveries) -> list[ReportFile]:
+def tally_files(deliveries: Deliveries) -> list[ReportFile]:
     """Count each file's records, and the unusual ones among them, in one pass over the lines."""
     line = F.col("line")
     counts = deliveries.with_files(_with_first_line(deliveries.files)).records().groupBy("file_id").agg(
@@ -84,9 +84,9 @@ def survey_files(deliveries: Deliveries) -> list[ReportFile]:
 def write_report_folders(
     deliveries: Deliveries, root: str, files: Sequence[ReportFile] | None = None, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Write the header and records of all files, or of these surveyed ones, with their exact text below ``root``."""
+    """Write the header and records of all files, or of these tallied ones, with their exact text below ``root``."""
     spark = deliveries.files.sparkSession
-    files = survey_files(deliveries) if files is None else files
+    files = tally_files(deliveries) if files is None else files
     parts = F.greatest(F.ceil(F.col("records") / lines_per_part), F.lit(1))
     wanted = deliveries.with_files(files_frame(spark, files).withColumn("parts", parts))
     place, folders = ["report_id", "file_name", "file_id"], ["report_id", "file_name", "part"]
