@@ -165,7 +165,7 @@ class Table:
 
     def _point_to(self, previous: _Pointer, schema: StructType | None, folders: dict, notes: dict) -> None:
         described = None if schema is None else schema.toNullable().jsonValue()
-        pointer = _Pointer(described, folders, notes, previous.version + 1)
+        pointer = _Pointer(described, folders, notes, previous.version + 1, previous.generation)
         self._files.write_text(f"{self.path}/current/{pointer.version:010d}.json", json.dumps(asdict(pointer)))
 
 
