@@ -1,5 +1,6 @@
 """Tables in a relational database, written and read over JDBC by a limited number of connections."""
 
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
@@ -20,6 +21,8 @@ EMBEDDED_CONNECTIONS = 4
 DEFAULT_BATCH_SIZE = 10_000
 ROW_NUMBER = "load_row"
 
+_zone_lock = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Database:
@@ -162,21 +165,36 @@ def session_database(spark: SparkSession) -> AbstractContextManager[Database]:
 
 @contextmanager
 def _embedded_database(spark: SparkSession) -> Iterator[Database]:
-    java = spark.sparkContext._jvm.java
-    url, zone = f"jdbc:derby:memory:{uuid.uuid4().hex}", java.util.TimeZone.getDefault()
-    # Derby would leave a log file in the working directory, and it converts times through the JVM's zone, which
-    # merges the two hours that a clock change repeats.
+    java, url = spark.sparkContext._jvm.java, f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    # Derby would leave a log file in the working directory.
     java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("UTC"))
     try:
-        yield Database(f"{url};create=true", connections=EMBEDDED_CONNECTIONS)
+        with _without_clock_changes(java.util.TimeZone):
+            yield Database(f"{url};create=true", connections=EMBEDDED_CONNECTIONS)
     finally:
-        java.util.TimeZone.setDefault(zone)
         # Derby reports even a successful drop by raising.
         with suppress(Py4JJavaError):
             java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
+@contextmanager
+def _without_clock_changes(zones) -> Iterator[None]:
+    """Derby converts times through the JVM's zone, which merges the two hours that a clock change repeats.
+
+    A JVM in such a zone is switched to UTC, for one database at a time. Any other is left alone.
+    """
+    with _zone_lock:
+        zone = zones.getDefault()
+        if not zone.toZoneId().getRules().isFixedOffset():
+            zones.setDefault(zones.getTimeZone("UTC"))
+            try:
+                yield
+            finally:
+                zones.setDefault(zone)
+            return
+    yield
+
+
 def _execute(spark: SparkSession, database: Database, statement: str) -> None:
     manager = spark.sparkContext._jvm.java.sql.DriverManager
     connection = manager.getConnection(database.url, database.user, database.password)

@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martwright.operators import joins, pagerank
+from martwright.operators import itemsets, joins, pagerank
 from martwright.operators.communities import modularity_communities
 from martwright.operators.components import connected_components
 from martwright.operators.itemsets import basket_graph, frequent_sets, neighbour_counts
 from martwright.operators.markov import success_chances
 from martwright.operators.quantiles import exact_quantiles
 from martwright.operators.windows import Following, Previous, RunningSum, SlicedWindow, Total
-from martwright.runtime import literal_frame
+from martwright.runtime import literal_frame, materialize
 from tests.support import assert_rows
 
 MEMBERS = "basket_id bigint, basket_size bigint, item_id int"
@@ -124,6 +124,15 @@ def test_neighbour_counts_equal_brute_force(spark, baskets, small):
     assert_rows(neighbour_counts(graph), Counter(a for a, _ in pairs).items())
 
 
+def test_overlapping_large_baskets_store_no_more_rows_than_they_have(spark, monkeypatch):
+    chance, stored = random.Random(2), []
+    baskets = [chance.sample(range(-70_000, 70_000, 350), 100) for _ in range(12)]
+    monkeypatch.setattr(itemsets, "materialize", lambda rows: stored.append(rows.count()) or materialize(rows))
+    pairs = {(a, b) for basket in baskets for a in basket for b in basket if a != b}
+    assert_rows(neighbour_counts(basket_graph(members_of(spark, baskets))), Counter(a for a, _ in pairs).items())
+    assert max(stored) <= 12 * 100
+
+
 def test_a_basket_with_billions_of_pairs_is_never_paired(spark):
     size = 100_000
     giant = spark.range(size).selectExpr("-1L AS basket_id", f"{size}L AS basket_size", "int(id) AS item_id")
