@@ -6,7 +6,9 @@ import pyarrow as pa
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by the end of the last one."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    np.add.accumulate(sizes, out=offsets[1:], dtype=np.int64)
+    return offsets
 
 
 def owners_of(sizes: np.ndarray) -> np.ndarray:
@@ -17,17 +19,17 @@ def owners_of(sizes: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + size)`` for each start and size."""
     offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+    return (starts - offsets[:-1]).repeat(sizes) + np.arange(offsets[-1])
 
 
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and size of each maximal stretch in which no column changes."""
-    begins = np.zeros(len(columns[0]), bool)
-    begins[:1] = True
+    is_bound = np.zeros(len(columns[0]) + 1, bool)
+    is_bound[0] = is_bound[-1] = True
     for column in columns:
-        begins[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(begins)
-    return starts, np.diff(starts, append=len(begins))
+        is_bound[1:-1] |= column[1:] != column[:-1]
+    bounds = is_bound.nonzero()[0]
+    return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
 def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:

@@ -1,12 +1,13 @@
-"""Removes every later occurrence of a long byte string (Lee et al., 2022), with one suffix array per shard.
+"""Removes every later occurrence of a long byte string (Lee et al., 2022), by suffix arrays.
 
 A window is ``min_bytes`` consecutive bytes. Anchors are short strings that the content alone picks (minimizers),
 so equal windows have equal anchors:
 
 1. Anchors are counted over the corpus. A window with an anchor that occurs once can't be a repeat.
-2. The other windows go to the shard of their smallest anchor, consecutive ones together as a segment. Copies of a
-   segment are collapsed before and after that shuffle, and the windows of a hot anchor are dealt out one by one.
-3. Each shard sorts the suffixes of its segments, which puts equal windows side by side, and keeps the earliest.
+2. The other windows go to the shard of their smallest anchor, consecutive ones together as a segment. To keep
+   large groups of copies small, identical segments are collapsed within a block and under an anchor that has many,
+   and the windows of a hot anchor are dealt out one by one.
+3. The suffixes of each anchor's segments are sorted, which puts equal windows side by side. The earliest stays.
 4. The later ones go back to their documents and are cut out.
 """
 
@@ -22,16 +23,18 @@ from pyspark.sql import DataFrame
 
 from martwright.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners_of, ranges, runs
 from martwright.llm.blocks import Blocks, read_counts
-from martwright.llm.suffix_array import suffix_array
+from martwright.llm.suffix_array import suffix_arrays
 from martwright.llm.words import MULTIPLIER, extend_hashes
 from martwright.llm.workers import settle
 
 SHORTEST_WINDOW = 20
 HOT_ANCHOR = 10_000
 SEGMENTS_PER_STEP = 100_000
-SORTED_BYTES = 1 << 19
+MANY_SEGMENTS = 32
+SORTED_BYTES = 1 << 20
 POSITION = np.uint64(0xFFFFFFFF)
 SEGMENTS_SCHEMA = "shard long, anchor long, block long, doc_id long, start long, windows long, content binary"
+REPEATS_SCHEMA = "block long, start long, windows long"
 RESULT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -50,13 +53,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     counts = blocks.count_keys(partial(_anchor_counts, shape), key_bytes=4)
     segments = blocks.combine(counts, partial(_segments, shape, blocks.count, HOT_ANCHOR), SEGMENTS_SCHEMA)
     by_shard = segments.groupBy("shard")
-    repeats = by_shard.applyInArrow(lambda shard: _later_windows(min_bytes, shard), "block long, start long, windows long")
+    repeats = by_shard.applyInArrow(lambda shard: _later_windows(min_bytes, shard), REPEATS_SCHEMA)
     return blocks.combine(settle(repeats), partial(_cut, min_bytes), RESULT_SCHEMA)
 
 
-def repeated_windows(data: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
-    """The ascending starts of the windows that also start earlier, in texts of ``sizes`` that lie end to end."""
-    order = suffix_array(data)
+def repeated_windows(data: np.ndarray, sizes: np.ndarray, rivals: np.ndarray, length: int) -> np.ndarray:
+    """The ascending starts of the windows that also start earlier, in segments of ``sizes`` that lie end to end.
+
+    ``rivals`` says how many consecutive segments are compared with each other.
+    """
+    order = suffix_arrays(data, np.add.reduceat(sizes, offsets_of(rivals)[:-1]))
     starts = order[_window_starts(sizes, length)[order]]
     if not len(starts):
         return starts
@@ -182,21 +188,28 @@ def _stretches(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions[firsts], lengths
 
 
+def _rivals(segments: pa.Table) -> np.ndarray:
+    """For each of some segments that are sorted by anchor, how many have its anchor."""
+    sizes = runs(segments["anchor"].to_numpy())[1]
+    return np.repeat(sizes, sizes)
+
+
 def _later_windows(length: int, shard: pa.Table) -> pa.Table:
     """The ``block``, first ``start`` and number of ``windows`` of the shard's repeats."""
     segments = shard.drop_null().sort_by([(name, "ascending") for name in ("anchor", "doc_id", "start")])
-    is_first = _is_first(segments["content"].combine_chunks())
-    found = [shard.filter(shard["content"].is_null()), segments.filter(~is_first)]
-    segments = segments.filter(is_first)
+    distinct = _is_first(segments["content"].combine_chunks()) | (_rivals(segments) <= MANY_SEGMENTS)
+    found = [shard.filter(shard["content"].is_null()), segments.filter(~distinct)]
+    segments = segments.filter(distinct)
     # The windows of one segment hold their anchor at different places, so they can only equal those of another.
-    rivals = runs(segments["anchor"].to_numpy())[1]
-    segments = segments.filter(np.repeat(rivals > 1, rivals)).combine_chunks()
+    # Anchors with equally many segments are sorted together, because a batch takes as many steps as its longest text.
+    rivals = _rivals(segments)
+    segments = segments.take(np.argsort(rivals, kind="stable")[np.count_nonzero(rivals == 1) :])
     firsts, rivals = runs(segments["anchor"].to_numpy())
     batches = np.repeat(offsets_of(flat_bytes(segments["content"])[1])[firsts] // SORTED_BYTES, rivals)
     for first, count in zip(*runs(batches)):
         batch = segments.slice(first, count)
         data, sizes = flat_bytes(batch["content"])
-        starts, windows = _stretches(repeated_windows(data, sizes, length))
+        starts, windows = _stretches(repeated_windows(data, sizes, runs(batch["anchor"].to_numpy())[1], length))
         owners = owners_of(sizes)[starts]
         starts += batch["start"].to_numpy()[owners] - offsets_of(sizes)[owners]
         found.append(pa.table({"block": batch["block"].take(owners), "start": starts, "windows": windows}))

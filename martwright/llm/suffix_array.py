@@ -4,117 +4,100 @@ Suffixes start in groups by their first byte. Groups are closed from the largest
 its prefix to its previous smaller suffix, which thereby moves into a new group just above its old one. In the end
 a group holds the suffixes with the same longest Lyndon prefix. Then, from the smallest group up, the order inside
 each follows from the ranks of the smaller suffixes that come after those prefixes.
+
+The groups of one text must take turns, but different texts are independent. So many texts are sorted at once, and
+each step handles one group of every text with a few array operations.
 """
 
 import numpy as np
 
-from martwright.llm.arrays import offsets_of, runs
-
-# From this many members on, numpy handles a group faster than a loop does. Both give the same result.
-LARGE_GROUP = 48
+from martwright.llm.arrays import offsets_of, owners_of, ranges, runs
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The start positions of the suffixes of a byte array, in lexicographic order."""
-    groups = _Groups(data)
+def suffix_arrays(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For texts of ``sizes`` that lie end to end: the positions of each one's suffixes, in lexicographic order."""
+    groups = _Groups(data, sizes)
     groups.close_all()
-    return _order_within_groups(groups.group, groups.right)[1:]
+    order = _order_within_groups(groups.group, groups.right, groups.bounds)
+    return np.delete(order, groups.bounds[:-1]) - owners_of(sizes)
 
 
 class _Groups:
-    """Groups are intervals of the suffix array, named by their first slot. An empty suffix ends the text.
+    """Groups are intervals of the suffix arrays, named by their first slot. An empty suffix ends each text.
 
-    Suffixes of open groups form a ring, linked by ``left`` and ``right``. When a suffix leaves the ring, these are
-    its previous and next smaller suffix. A group lists its members once, in ``pool``; those that moved on since
-    are skipped when it closes.
+    A text's suffixes in open groups form a ring, linked by ``left`` and ``right``, so that these are the previous and
+    next smaller suffix of one whose group closes. A group lists its members once, in ``pool``; those that have moved
+    on since are skipped when it closes.
     """
 
-    def __init__(self, data: np.ndarray):
-        symbols = np.append(data.astype(np.int16) + 1, np.int16(0))
-        slots = len(symbols)
-        self.left, self.right = np.roll(np.arange(slots), 1), np.roll(np.arange(slots), -1)
-        self.group, self.size, self.listed_from, self.listed_to, self.ending_at = np.zeros((5, slots + 1), np.int64)
-        self.group = self.group[:slots]
+    def __init__(self, data: np.ndarray, sizes: np.ndarray):
+        self.bounds = offsets_of(sizes + 1)
+        slots, firsts, lasts = self.bounds[-1], self.bounds[:-1], self.bounds[1:] - 1
+        self.left, self.right = np.arange(slots) - 1, np.arange(slots) + 1
+        self.left[firsts], self.right[lasts] = lasts, firsts
+        self.group, self.size, self.listed_from, self.listed = np.zeros((4, slots), np.int64)
+        self.ending_at = np.zeros(slots + 1, np.int64)
         self.pool, self.pooled = np.zeros(2 * slots, np.int64), 0
-        by_symbol = np.argsort(symbols, kind="stable")
-        self._open(by_symbol, *runs(symbols[by_symbol]))
+        symbols = owners_of(sizes + 1) << 9 | np.insert(data.astype(np.int16) + 1, np.cumsum(sizes), 0)
+        by_symbol = np.sort(symbols << 32 | np.arange(slots))
+        self._open(by_symbol & 0xFFFFFFFF, *runs(by_symbol >> 32))
 
     def close_all(self) -> None:
-        arrays = self.left, self.right, self.group, self.size, self.listed_from, self.listed_to, self.ending_at
-        left, right, group, size, listed_from, listed_to, ending_at = map(memoryview, arrays)
-        pool = memoryview(self.pool)
-        current = len(group)
-        while current := ending_at[current]:
-            if listed_to[current] - listed_from[current] >= LARGE_GROUP:
-                self._close_large(current)
-                continue
-            gains = {}
-            for suffix in pool[listed_from[current] : listed_to[current]]:
-                if group[suffix] == current:
-                    before, after = left[suffix], right[suffix]
-                    right[before], left[after] = after, before
-                    if size[group[before]] > 1:
-                        gains[before] = gains.get(before, 0) + 1
-            if not gains:
-                continue
-            moves = {}
-            for suffix, repeats in gains.items():
-                moves.setdefault((repeats, group[suffix]), []).append(suffix)
-            for (_, old), movers in sorted(moves.items(), reverse=True):
-                if len(movers) < size[old]:
-                    size[old] -= len(movers)
-                    new = old + size[old]
-                    size[new], ending_at[new], ending_at[new + len(movers)] = len(movers), old, new
-                    listed_from[new] = self.pooled
-                    for slot, suffix in enumerate(movers, self.pooled):
-                        group[suffix], pool[slot] = new, suffix
-                    listed_to[new] = self.pooled = slot + 1
-
-    def _close_large(self, current: int) -> None:
-        members = self.pool[self.listed_from[current] : self.listed_to[current]]
-        members = members[self.group[members] == current]
+        current, lowest = self.ending_at[self.bounds[1:]], self.bounds[:-1]
+        while (unfinished := current > lowest).any():
+            current, lowest = current[unfinished], lowest[unfinished]
+            self._move_up(*self._close(current))
+            current = self.ending_at[current]
+
+    def _close(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take the members out of their rings. Returns their previous smaller suffixes, and how many each has."""
+        listed = self.listed[groups]
+        members = self.pool[ranges(self.listed_from[groups], listed)]
+        members = members[self.group[members] == groups.repeat(listed)]
         # Members that follow each other in the ring share one previous smaller suffix.
-        firsts = np.flatnonzero(self.group[self.left[members]] != current)
-        repeats = np.diff(firsts, append=len(members))
+        firsts, repeats = runs((self.group[self.left[members]] != self.group[members]).cumsum())
         before, after = self.left[members[firsts]], self.right[members[firsts + repeats - 1]]
         self.right[before], self.left[after] = after, before
-        order = np.lexsort((repeats, self.group[before]))
-        movers = before[order]
-        old = self.group[movers]
+        return before, repeats
+
+    def _move_up(self, movers: np.ndarray, repeats: np.ndarray) -> None:
+        """Split suffixes off the top of their groups, those whose prefix grew by the most repeats highest."""
+        gains = self.group[movers] << 32 | repeats
+        order = gains.argsort(kind="stable")
+        movers, gains = movers[order], gains[order]
+        old = gains >> 32
         old_firsts, leaving = runs(old)
         sources = old[old_firsts]
         self.size[sources] -= leaving
-        remaining = sources[self.size[sources] > 0]
-        self.ending_at[remaining + self.size[remaining]] = remaining
-        slots = old + self.size[old] + np.arange(len(movers)) - np.repeat(old_firsts, leaving)
-        new_firsts, sizes = runs(old, repeats[order])
-        self._open(movers, slots[new_firsts], sizes)
+        cuts = sources + self.size[sources]
+        self.ending_at[cuts[cuts > sources]] = sources[cuts > sources]
+        new_firsts, sizes = runs(gains)
+        self._open(movers, ranges(cuts, leaving)[new_firsts], sizes)
 
     def _open(self, members: np.ndarray, names: np.ndarray, sizes: np.ndarray) -> None:
         bounds = self.pooled + offsets_of(sizes)
-        self.pool[self.pooled : bounds[-1]], self.pooled = members, int(bounds[-1])
-        self.listed_from[names], self.listed_to[names] = bounds[:-1], bounds[1:]
-        self.group[members], self.size[names], self.ending_at[names + sizes] = np.repeat(names, sizes), sizes, names
+        self.pool[self.pooled : bounds[-1]], self.pooled = members, bounds[-1]
+        self.listed_from[names], self.listed[names] = bounds[:-1], sizes
+        self.group[members], self.size[names], self.ending_at[names + sizes] = names.repeat(sizes), sizes, names
 
 
-def _order_within_groups(group: np.ndarray, next_smaller: np.ndarray) -> np.ndarray:
+def _order_within_groups(group: np.ndarray, next_smaller: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Members that repeat their prefix less often come first, and then those whose following suffix does."""
-    slots, after = len(group), next_smaller.copy()
-    repeating = np.flatnonzero(group[after[:-1]] == group[:-1])
+    after, positions = next_smaller.copy(), np.arange(len(group))
+    repeating = np.flatnonzero((group[after] == group) & (after > positions))
     while len(repeating):
         after[repeating] = after[after[repeating]]
         repeating = repeating[group[after[repeating]] == group[repeating]]
-    reach = (after - np.arange(slots)) * slots
-    order, rank = np.argsort(group), group.copy()
-    firsts, sizes = runs(group[order])
-    order_view, rank_view, after_view, reach_view = map(memoryview, (order, rank, after, reach))
-    for first, size in zip(firsts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
-        if size >= LARGE_GROUP:
-            members = order[first : first + size]
-            rank[members[np.argsort(reach[members] + rank[after[members]])]] = np.arange(first, first + size)
-        else:
-            keyed = [(reach_view[one] + rank_view[after_view[one]], one) for one in order_view[first : first + size]]
-            for slot, (_, suffix) in enumerate(sorted(keyed), first):
-                rank_view[suffix] = slot
-    order[rank] = np.arange(slots)
-    return order
+    by_group, rank = np.sort(group << 32 | positions), group.copy()
+    names, sizes = runs(by_group >> 32)
+    names, sizes = names[sizes > 1], sizes[sizes > 1]
+    per_text = np.diff(names.searchsorted(bounds))
+    turns = ranges(np.zeros_like(per_text), per_text)
+    by_turn = turns.argsort(kind="stable")
+    for batch in np.split(by_turn, runs(turns[by_turn])[0][1:]):
+        slots = ranges(names[batch], sizes[batch])
+        members = by_group[slots] & 0xFFFFFFFF
+        following = after[members]
+        rank[members[np.lexsort((rank[following], group[members] << 32 | following - members))]] = slots
+    positions[rank] = np.arange(len(group))
+    return positions

@@ -4,33 +4,36 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
-from martwright.llm import repeats, suffix_array
+from martwright.llm import repeats
 from martwright.llm.repeats import remove_repeats
+from martwright.llm.suffix_array import suffix_arrays
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows
 
 
-def assert_sorts_suffixes(text: bytes):
-    expected = sorted(range(len(text)), key=lambda start: text[start:])
-    for large_group in (1, 4, 10**9):
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(suffix_array, "LARGE_GROUP", large_group)
-            assert suffix_array.suffix_array(np.frombuffer(text, np.uint8)).tolist() == expected
+def assert_sorts_suffixes(texts: list[bytes]):
+    expected = []
+    for text in texts:
+        expected += [len(expected) + start for start in sorted(range(len(text)), key=lambda start: text[start:])]
+    sizes = np.array([len(text) for text in texts])
+    assert suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), sizes).tolist() == expected
+
+
+REPETITIVE = strategies.lists(strategies.sampled_from([0, 1, 255]), max_size=80).map(bytes)
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(strategies.binary(max_size=60) | strategies.lists(strategies.sampled_from([0, 1, 255]), max_size=80).map(bytes))
-def test_suffix_array_equals_sorting(text):
-    assert_sorts_suffixes(text)
+@given(strategies.lists(strategies.binary(max_size=60) | REPETITIVE, min_size=1, max_size=5))
+def test_suffix_arrays_equal_sorting(texts):
+    assert_sorts_suffixes(texts)
 
 
-def test_suffix_array_of_periodic_and_longer_texts():
+def test_suffix_arrays_of_periodic_and_longer_texts():
     shorter, fibonacci = b"a", b"ab"
     while len(fibonacci) < 500:
         shorter, fibonacci = fibonacci, fibonacci + shorter
     doubled = prose(random.Random(0), 400).encode() * 2
-    for text in (b"a" * 300, b"ba" * 200, b"abb" * 70 + b"abbb" * 70, fibonacci, doubled):
-        assert_sorts_suffixes(text)
+    assert_sorts_suffixes([b"a" * 300, b"ba" * 200, b"abb" * 70 + b"abbb" * 70, fibonacci, doubled])
 
 
 def brute_force(ids, texts, length):
