@@ -120,11 +120,9 @@ def _load(
     # Faults are recorded first and can be recorded again. The rows and the ledger then change in one atomic step.
     table = stage_table(stage, feed)
     ledger = Ledger.of(table)
-    # What loads line by line make of a file says nothing about loading it whole or without its first column.
-    settled = {key: version for key, version in ledger.files.items() if version is None or not whole_files}
-    loaded = {key: None for key, version in ledger.files.items() if version is None}
-    after = Ledger(ledger.files | ({} if whole_files else dict(deliveries.versions)) | loaded, ledger.last_id)
-    deliveries = deliveries.without(settled)
+    # Only loads line by line remember their refusals, which say nothing about a load without the first column.
+    deliveries = deliveries.without(ledger.loaded if whole_files else ledger.files)
+    ledger = ledger if whole_files else ledger.having_tried(deliveries.versions)
     checked = check_feed(deliveries, feed, skip_index)
     with cached(checked.records):
         faults = checked.faults()
@@ -135,8 +133,8 @@ def _load(
         if whole_files:
             spoiled = checked.rejected_records().select("file_id").distinct()
             rows = rows.join(deliveries.per_file(spoiled), "file_id", "left_anti")
-        rows, folders = with_new_ids(rows, ledger.last_id) if feed.numbered else rows, len(table.folders()) + 1
-        table.append(rows, lambda written: after.including(written).as_notes(folders))
+        rows = with_new_ids(rows, after=ledger.last_id) if feed.numbered else rows
+        table.append(rows, lambda written: ledger.including(written).as_notes(len(table.folders()) + 1))
 
 
 def record_faults(quarantine: Table, faults: DataFrame, files: DataFrame) -> None:

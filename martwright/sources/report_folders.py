@@ -233,20 +233,20 @@ def _lines(text: DataFrame, root: str, files: Mapping[str, ReportFile]) -> DataF
     is_header = F.col("line") == F.col("first_line")
     records = lines.where(~is_header).select("line_id", "file_id", "line")
 
-    def with_header_copies(counted: DataFrame) -> DataFrame:
-        again = numbered_copies(counted, F.col("header_copies"), "copy")
-        return records.union(again.select(-F.col("copy"), "file_id", "first_line"))
-
     parts = {uri: COPIED_PATH.search(unquote(uri)) for uri in files}
-    if not all(parts.values()):
-        counts = lines.where(is_header).groupBy("file_id", "first_line").agg((F.count("*") - 1).alias("header_copies"))
-        return with_header_copies(counts)
-    begun = [files[uri] for uri, part in parts.items() if part["part"] == "0"]
+    begun = [files[uri] for uri, part in parts.items() if part and part["part"] == "0"]
     if with_breaks := [file.file_id for file in begun if file.unwritable]:
         kept_aside = spark.read.schema(LINES_SCHEMA).parquet(escape_glob(f"{root}/{UNWRITABLE_RECORDS}"))
         records = records.union(kept_aside.where(F.col("file_id").isin(with_breaks)))
-    repeating = [file for file in begun if file.header_copies]
-    return with_header_copies(_with_first_line(files_frame(spark, repeating))) if repeating else records
+    if not all(parts.values()):
+        headers = lines.where(is_header).groupBy("place", "file_id", "first_line")
+        counted = headers.agg((F.count("*") - 1).alias("header_copies"))
+    elif repeating := [file for file in begun if file.header_copies]:
+        counted = _with_first_line(files_frame(spark, repeating))
+    else:
+        return records
+    again = numbered_copies(counted, F.col("header_copies"), "copy")
+    return records.union(again.select(-F.col("copy"), "file_id", "first_line"))
 
 
 def _header_line() -> Column:
