@@ -120,9 +120,14 @@ def _choose_anchors(shape: _Shape, block: pa.Table) -> tuple[np.ndarray, np.ndar
     return data, hashes, _sliding_minimum(ranked, shape.spacing)
 
 
+def _keys(hashes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    # Anchors were picked for their small hashes, which would crowd the first shards unless they are mixed again.
+    return hashes[anchors & POSITION] * MULTIPLIER
+
+
 def _anchor_counts(shape: _Shape, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     _, hashes, chosen = _choose_anchors(shape, block)
-    return np.unique(hashes[chosen[runs(chosen)[0]] & POSITION], return_counts=True)
+    return np.unique(_keys(hashes, chosen[runs(chosen)[0]]), return_counts=True)
 
 
 def _segments(shape: _Shape, shards: int, hot: int, block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -130,12 +135,12 @@ def _segments(shape: _Shape, shards: int, hot: int, block: pa.Table, answers: pa
     data, hashes, chosen = _choose_anchors(shape, block)
     sizes, counts = flat_bytes(block["text"])[1], read_counts(answers)
     firsts, lengths = runs(chosen)
-    keys, numbers = np.unique(hashes[chosen[firsts] & POSITION], return_inverse=True)
+    keys, numbers = np.unique(_keys(hashes, chosen[firsts]), return_inverse=True)
     recurring = _sliding_minimum(np.repeat(counts[numbers] > 1, lengths), shape.choices)
     candidates = np.flatnonzero(recurring[: sizes.sum()] & _window_starts(sizes, shape.window))
-    smallest = _sliding_minimum(chosen, shape.choices)[candidates] & POSITION
+    smallest = _sliding_minimum(chosen, shape.choices)[candidates]
     firsts, windows = runs(smallest, candidates - np.arange(len(candidates)))
-    starts, anchors = candidates[firsts], hashes[smallest[firsts]]
+    starts, anchors = candidates[firsts], _keys(hashes, smallest[firsts])
 
     is_first = _first_copies(data, starts, windows + shape.window - 1)
     is_hot = counts[np.searchsorted(keys, anchors)] > hot
