@@ -29,6 +29,8 @@ OFFERS_PER_MEETING = 6
 NEIGHBOURHOOD_DEGREES = 3
 SPARE_CANDIDATES = 15
 PROBE_QUERIES = 200
+HOT_VISITS = 2_000
+MAX_HOT_PIVOTS = 1_000
 SCORE_NOISE = 1e-5
 NO_BAR = -2.0
 # Looking a half-precision number up is faster than converting it.
@@ -79,7 +81,7 @@ def search_graph(
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and the exact cosine ``score``.
 
-    The search starts from the entry points and, if the query's vector is indexed, from there. A larger index needs a
+    A search starts at the query's own vector if that is indexed, and else at the entry points. A larger index needs a
     wider ``beam``, so ``PROBE_QUERIES`` of the queries are also answered by brute force, and the beam is doubled while
     their ``recall``, which every row reports, is below ``min_recall`` and still rising.
 
@@ -88,9 +90,10 @@ def search_graph(
     """
     distinct = _usable(queries).groupBy(F.col("vec_id").alias("node")).agg(F.min("vector").alias("vector"))
     queries = settle(distinct.select("*", _code(graph.dimensions), F.xxhash64("vector").alias("own_node")))
-    starts = F.array_union(F.array("own_node"), F.lit(graph.entry_points).cast("array<long>"))
-    beams, beam = _empty_lists(queries), max(beam, k + 1)
-    beams = _walk(graph, beams, beams.withColumn("pivot", F.explode(starts)), beam)
+    beams, beam = _empty_lists(queries.select("node", "code")), max(beam, k + 1)
+    located = queries.join(graph.points.selectExpr("node AS own_node", "array(node) AS own"), "own_node", "left")
+    starts = F.explode(F.coalesce("own", F.lit(graph.entry_points).cast("array<long>"))).alias("pivot")
+    beams = _walk(graph, beams, settle(located.select("node", "code", _no_bar().alias("bar"), starts)), beam)
     probes, earlier = _probe(graph, queries, k), -1.0
     while earlier < (recall := _recall(beams, probes)) < min_recall:
         beam, earlier = 2 * beam, recall
@@ -108,12 +111,16 @@ def search_graph(
 
 def _walk(graph: NeighbourGraph, beams: DataFrame, frontier: DataFrame, width: int) -> DataFrame:
     """Visit each query's ``pivot`` nodes, then those that this brought into its beam, until no beam changes."""
-    while True:
-        visits = frontier.select("node", "code", "bar", "pivot").join(graph.adjacency.hint("merge"), "pivot")
+    while busiest := frontier.groupBy("pivot").count().orderBy(F.desc("count")).limit(MAX_HOT_PIVOTS).collect():
+        visitors, hot = frontier.select("node", "code", "bar", "pivot"), [node for node, n in busiest if n > HOT_VISITS]
+        is_hot = F.col("pivot").isin(hot)
+        visits = visitors.where(~is_hot).join(graph.adjacency.hint("merge"), "pivot")
+        if hot:
+            # A node that many queries visit comes to them instead.
+            visits = visits.union(visitors.join(F.broadcast(graph.adjacency.where(is_hot)), "pivot"))
         beams = _keep_best(beams, visits.mapInArrow(_score_visits, OFFERS_SCHEMA), width)
-        if not _fresh_share(beams):
-            return beams
         frontier = _edges(beams).where("fresh")
+    return beams
 
 
 def _probe(graph: NeighbourGraph, queries: DataFrame, k: int) -> DataFrame:

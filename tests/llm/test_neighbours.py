@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from martwright.llm import neighbours
 from martwright.llm.neighbours import build_graph, search_graph
 from tests.llm.corpus import frame
 from tests.support import assert_rows
@@ -12,7 +13,8 @@ def embeddings(spark, rows):
     return frame(spark, rows, "vec_id long, embedding array<float>")
 
 
-def test_recall_against_brute_force_with_groups_of_copies(spark):
+def test_recall_against_brute_force_with_groups_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "HOT_VISITS", 10)
     vectors = np.random.default_rng(0).normal(size=(3000, 32)).astype(np.float32)
     vectors[:600], vectors[600:1200] = vectors[0], vectors[1] + 0.1 * vectors[600:1200]
     rows = embeddings(spark, enumerate(vectors.tolist()))
