@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.workers import settle, whole_text
+from martwright.operators.frames import stack
 from martwright.runtime import literal_frame, parallelism
 
 ALLOW, BLOCK = "allow", "block"
@@ -22,6 +23,7 @@ HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 RULES_SCHEMA = "anchor string, combination array<string>, support long, confidence double"
 MAX_BROADCAST_ROWS = 500_000
 MAX_TOKEN_LENGTH = 40
+MAX_TREE_DEPTH = 10
 
 
 class Override(NamedTuple):
@@ -67,14 +69,12 @@ def mine_rules(
     min_count: int = 3,
     min_confidence: float = 0.9,
     max_rule_tokens: int = 3,
-    mined_tokens: int = 10,
 ) -> DataFrame:
     """Blocking rules from rows of ``url`` and ``unwanted``: ``anchor``, ``combination``, ``support``, ``confidence``.
 
-    A rule fits at least ``min_count`` and the share ``min_support`` of the unwanted rows, and no shorter rule is
-    part of it. FP-growth lists every subset of a frequent transaction, so each URL proposes combinations only of its
-    ``mined_tokens`` most telling frequent tokens; support and confidence are counted on whole URLs. Rows with a
-    null label are ignored, repeated rows count as often as they occur, and without unwanted rows there are no rules.
+    The rules are all combinations of up to ``max_rule_tokens`` tokens that fit at least ``min_count`` and the share
+    ``min_support`` of the unwanted rows, reach ``min_confidence``, and hold no shorter rule. Rows with a null label
+    are ignored, repeated rows count as often as they occur, and without unwanted rows there are no rules.
     """
     urls = settle(
         labelled.where(F.col("unwanted").isNotNull()).select(url_tokens(whole_text("url")).alias("tokens"), "unwanted")
@@ -88,10 +88,11 @@ def mine_rules(
     by_token = urls.select(F.explode("tokens").alias("token"), "unwanted").groupBy("token")
     frequent = _lookup(by_token.agg(*measures, F.count("*").alias("urls")).where(F.col("support") >= needed))
 
-    miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=parallelism(labelled.sparkSession))
-    itemsets = miner.fit(_transactions(unwanted, frequent, mined_tokens)).freqItemsets
+    # A token that is a rule by itself can't be part of a longer one.
+    transactions = _transactions(unwanted, frequent.where(F.col("confidence") < min_confidence))
+    combinations = _frequent_combinations(transactions, (needed - 0.5) / total, max_rule_tokens)
     candidates = (
-        itemsets.where(F.size("items") <= max_rule_tokens)
+        stack([frequent.select(F.array("token").alias("items")), combinations])
         .select(F.sort_array("items").alias("combination"), F.explode("items").alias("token"))
         .join(frequent, "token")
         .groupBy("combination")
@@ -127,13 +128,41 @@ def _lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def _transactions(unwanted: DataFrame, frequent: DataFrame, most: int) -> DataFrame:
-    """The ``items`` of each unwanted URL: its frequent tokens with the highest confidence."""
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    distinct = unwanted.groupBy("tokens").count().withColumn("token", F.explode_outer("tokens"))
-    items = distinct.join(frequent, "token", "left").groupBy("tokens", "count").agg(ranked.alias("ranked"))
-    kept = F.slice(F.filter("ranked", lambda one: one.support.isNotNull()), 1, most).token
-    return settle(unwanted.join(settle(items.select("tokens", kept.alias("items"))), "tokens").select("items"))
+def _transactions(unwanted: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The ``items`` of each unwanted URL: those of its tokens that are ``frequent``, sorted."""
+    kept = F.sort_array(F.collect_list(F.when(F.isnotnull("support"), F.col("token"))))
+    distinct = unwanted.select("tokens").distinct().withColumn("token", F.explode_outer("tokens"))
+    items = distinct.join(frequent, "token", "left").groupBy("tokens").agg(kept.alias("items"))
+    return settle(unwanted.join(settle(items), "tokens").select("items"))
+
+
+def _frequent_combinations(transactions: DataFrame, share: float, most: int) -> DataFrame:
+    """Sets of two to ``most`` ``items``, among them all that lie within ``share`` of the transactions.
+
+    FP-growth lists every subset of a frequent transaction, whatever its size, so long transactions count their small
+    subsets directly. A set that reaches the share in all transactions reaches it in the short or in the long ones
+    (Savasere, Omiecinski and Navathe, 1995), so none is lost.
+    """
+    is_short = F.size("items") <= MAX_TREE_DEPTH
+    miner = FPGrowth(minSupport=share, numPartitions=parallelism(transactions.sparkSession))
+    found = [miner.fit(transactions.where(is_short)).freqItemsets.select("items")]
+    if long_ones := transactions.where(~is_short).count():
+        subsets = transactions.where(~is_short).groupBy(F.col("items").alias("rest")).count()
+        subsets = subsets.withColumn("items", F.array().cast("array<string>"))
+        for _ in range(most):
+            subsets = _extended(subsets)
+            supports = subsets.groupBy("items").agg(F.sum("count").alias("support"))
+            found.append(supports.where(F.col("support") >= share * long_ones).select("items"))
+    return stack(found).where(F.size("items").between(2, most))
+
+
+def _extended(subsets: DataFrame) -> DataFrame:
+    """Each set of ``items`` with one more from its ``rest``, and what then remains behind that one."""
+    return subsets.select("*", F.posexplode("rest").alias("place", "item")).select(
+        F.array_append("items", F.col("item")).alias("items"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "count",
+    )
 
 
 def _match(rows: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:

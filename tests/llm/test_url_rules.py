@@ -19,9 +19,10 @@ def pages(spark, urls):
     return frame(spark, enumerate(urls), "page_id long, url string")
 
 
-@pytest.mark.parametrize("broadcast_rows", [1000, 0])
-def test_mined_rules_equal_brute_force(spark, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize("broadcast_rows, tree_depth", [(1000, 10), (0, 10), (1000, 2)])
+def test_mined_rules_equal_brute_force(spark, monkeypatch, broadcast_rows, tree_depth):
     monkeypatch.setattr(url_rules, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(url_rules, "MAX_TREE_DEPTH", tree_depth)
     chance, rows, fitting, unwanted = random.Random(0), [("http://free.bets.test/", None)], Counter(), Counter()
     for _ in range(400):
         labels, folder = chance.sample(["free", "bets", "news", "shop", "pills"], 2), chance.choice("abc")
@@ -65,6 +66,13 @@ def test_a_frequent_long_url_does_not_explode(spark):
     assert judge_urls(pages(spark, []), rules).collect() == []
 
 
+def test_a_rule_is_found_among_the_least_telling_tokens_of_long_urls(spark):
+    folders = "/".join(f"part{number}" for number in range(14))
+    harmless = [(f"http://{host}/{path}", False) for host in ("free", "bets") for path in [folders] + [""] * 20]
+    rules = mine_rules(labelled(spark, harmless + [(f"http://free.bets/{folders}", True)] * 5))
+    assert_rows(rules.drop("anchor"), [(["host:bets", "host:free"], 5, 1.0)])
+
+
 def test_labels_come_from_whole_words(spark):
     fetched = frame(spark, [("a", "<b>Casino</b>"), ("b", "occasino"), ("c", None)], "url string, html string")
     assert_rows(label_by_content(fetched, ["casino"]), [("a", True), ("b", False), ("c", None)])
