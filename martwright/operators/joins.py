@@ -7,16 +7,20 @@ A row's salt is a hash of all its columns, so a task that is run again sends it
 that are needed, and among them one that tells copies apart.
 """
 
+import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.runtime import parallelism
+from martwright.runtime import materialize, parallelism
 
 ROWS_PER_SALT = 2_000
+SAMPLES_PER_SALT = 20
 SALTS_PER_TASK = 4
 MAX_HOT_KEYS = 10_000
+SIZE_UNITS = "bkmgtpe"
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,7 +33,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows.")
     if _within_broadcast_limit(lookup):
         return rows.join(lookup, list(keys), how)
-    hot = _hot_keys(rows, keys)
+    # Stored, because both sides must see the very same list.
+    hot = materialize(_hot_keys(_estimated_counts(rows, keys), keys))
     every_salt = F.explode(F.sequence(F.lit(0), _salt_count() - 1))
     scattered = _marked(rows, hot, keys).select(*rows.columns, _salt_of(rows).alias("_salt"))
     repeated = _marked(lookup, hot, keys).select(*lookup.columns, every_salt.alias("_salt"))
@@ -41,28 +46,47 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 
     Large groups get their values from a plain aggregation, so their rows can be scattered over the window's tasks.
     """
-    hot = _hot_keys(rows, keys, *(aggregate.alias(f"_hot_{name}") for name, aggregate in aggregates.items()))
+    totals = (aggregate.alias(f"_hot_{name}") for name, aggregate in aggregates.items())
+    hot = _hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *totals), keys)
     group = Window.partitionBy(*keys, _salt_of(rows))
     values = (F.coalesce(f"_hot_{name}", aggregate.over(group)).alias(name) for name, aggregate in aggregates.items())
     return _marked(rows, hot, keys).select(*rows.columns, *values)
 
 
 def _within_broadcast_limit(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether Spark will broadcast ``rows`` unasked, by the size that its cost report gives the topmost operator."""
+    spark = rows.sparkSession
+    limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if limit < 0:
+        return False
+    # Dropping the view behind the statement would uncache an equal plan, so the view gets a filter of its own.
+    report = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows.where(F.lit(True))).collect()[0].plan
+    size = re.search(r"Statistics\(sizeInBytes=([^,)]+)", report)
+    return (_bytes(size[1]) if size else math.inf) <= limit
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The commonest keys, each with ``_salts``, the number of pieces that its rows should be cut into.
+def _bytes(size: str) -> float:
+    """The number of bytes in a size as Spark writes it, such as ``10m``, ``1.5 KiB`` or ``2.00E+21 B``."""
+    number, unit = re.match(rf"\s*(-?[\d.]+(?:e\+\d+)?)\s*([{SIZE_UNITS}]?)", size.lower()).groups()
+    return float(number) * 1024 ** SIZE_UNITS.index(unit)
+
+
+def _estimated_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """About how many ``_rows`` each common key has, from a sample. This only steers the salts, never a result."""
+    spacing = max(ROWS_PER_SALT // SAMPLES_PER_SALT, 1)
+    sample = rows.where(F.xxhash64(*rows.columns) % spacing == 0)
+    return sample.groupBy(*keys).agg((F.count("*") * spacing).alias("_rows"))
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with the most ``_rows``, each with ``_salts``, the number of pieces that its rows should be cut into.
 
     The list is short enough to broadcast, and a key that isn't on it holds a negligible share of the rows.
     """
-    most_salts = F.lit(SALTS_PER_TASK * parallelism(rows.sparkSession))
+    most_salts = F.lit(SALTS_PER_TASK * parallelism(counts.sparkSession))
     salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), most_salts).cast("int")
     return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), *aggregates)
-        .where(F.col("_rows") > ROWS_PER_SALT)
+        counts.where(F.col("_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
         .withColumns({"_hot": F.struct(*keys), "_salts": salts})

@@ -4,10 +4,10 @@ They keep every spelling of a name, so an id can have several rows. Reduce them
 joining them to facts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import salted_join, with_group_values
+from martwright.operators.joins import salted_join
 from martwright.operators.windows import Following, Previous, RunningSum, SlicedWindow
 
 CUSTOMER_NAME = ["customer_id", "first_name", "last_name"]
@@ -18,7 +18,10 @@ def customers(orders: DataFrame) -> DataFrame:
     """Each name under which a customer ordered, with the largest city id on any of their orders."""
     city = F.max(F.when(F.isnotnull("customer_id"), F.col("city_id")))
     names = orders.groupBy(CUSTOMER_NAME).agg(city.alias("city_of_name"))
-    return with_group_values(names, ["customer_id"], city_id=F.max("city_of_name")).drop("city_of_name")
+    # A customer has few names. The names without a customer may be many, but they have no city to share.
+    anonymous = F.when(F.isnull("customer_id"), F.xxhash64("first_name", "last_name"))
+    largest = F.max("city_of_name").over(Window.partitionBy("customer_id", anonymous))
+    return names.select(*CUSTOMER_NAME, largest.alias("city_id"))
 
 
 def items(orders: DataFrame) -> DataFrame:

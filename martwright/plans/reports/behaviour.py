@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import money
 from martwright.operators.asof import as_of_join
 from martwright.operators.frames import stack
-from martwright.operators.joins import salted_join, with_group_values
+from martwright.operators.joins import salted_join
 from martwright.operators.markov import success_chances
 from martwright.operators.sessions import merge_spans, slot_number, slot_spans
 from martwright.operators.windows import Previous, SlicedWindow
@@ -107,11 +107,12 @@ def transitions(activity: DataFrame) -> DataFrame:
         ]
     )
     exits = balance.groupBy("from_action").agg(F.sum("transitions").alias("transitions")).where("transitions > 0")
-    return with_group_values(stack([arrivals, exits]), ["from_action"], departures=F.sum("transitions")).select(
+    departures = F.sum("transitions").over(Window.partitionBy("from_action"))
+    return stack([arrivals, exits]).select(
         "from_action",
         "to_action",
         "transitions",
-        (F.col("transitions") / F.col("departures")).alias("probability"),
+        (F.col("transitions") / departures).alias("probability"),
         "mean_seconds",
     )
 

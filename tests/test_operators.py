@@ -17,7 +17,7 @@ from martwright.operators.itemsets import basket_graph, frequent_sets, neighbour
 from martwright.operators.markov import success_chances
 from martwright.operators.quantiles import exact_quantiles
 from martwright.operators.windows import Following, Previous, RunningSum, SlicedWindow, Total
-from martwright.runtime import literal_frame, materialize
+from martwright.runtime import cached, literal_frame, materialize
 from tests.support import assert_rows
 
 MEMBERS = "basket_id bigint, basket_size bigint, item_id int"
@@ -75,6 +75,27 @@ def test_salted_join_equals_the_plain_one_and_spreads_its_rows(spark, skewed, wi
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_sample_of_one_row_in_a_hundred_finds_the_hot_keys(spark, skewed, without_shortcuts, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    monkeypatch.setattr(joins, "SAMPLES_PER_SALT", 5)
+    lookup = spark.range(1000).selectExpr("id AS key", "-id AS value")
+    joined = joins.salted_join(skewed, lookup, ["key"], "left")
+    assert_rows(joined, skewed.join(lookup, "key", "left").collect())
+    assert largest_task_share(joined) < 0.3
+
+
+@pytest.mark.parametrize("keys, is_salted", [(10, False), (1_000_000, False), (2_000_000, True), (2**62, True)])
+def test_only_lookups_beyond_the_broadcast_limit_are_salted(spark, skewed, capsys, keys, is_salted):
+    joins.salted_join(skewed, spark.range(keys).toDF("key"), ["key"]).explain()
+    assert ("_salt" in capsys.readouterr().out) == is_salted
+
+
+def test_sizing_a_lookup_leaves_it_cached(spark, skewed):
+    with cached(spark.range(10).toDF("key")) as lookup:
+        joins.salted_join(skewed, lookup, ["key"])
+        assert lookup.storageLevel.useMemory
+
+
 def test_salted_join_refuses_joins_that_it_would_get_wrong(skewed):
     with pytest.raises(ValueError, match="full"):
         joins.salted_join(skewed, skewed, ["key"], "full")

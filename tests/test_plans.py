@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from martwright.catalog import all_queries
-from martwright.plans.mart import calendars, facts
+from martwright.plans.mart import calendars, dimensions, facts
 from martwright.plans.reports.queries import top_items_by_city
 from martwright.plans.staging.validation import check_feed
 from martwright.sources import deliveries
@@ -86,6 +86,11 @@ def test_the_sales_fact_reads_five_columns_and_shuffles_once(spark, sample_input
     assert plan_of(sales).count("Exchange hashpartitioning") == 1
 
 
+def test_the_customer_dimension_scans_once_and_shuffles_only_names(spark, sample_inputs):
+    plan = plan_of(dimensions.customers(read_orders(spark, sample_inputs)))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+
+
 def test_rankings_are_limited_before_their_shuffle(spark, sample_inputs):
     assert "row_number(), 10, Partial" in plan_of(top_items_by_city(spark, sample_inputs))
 
