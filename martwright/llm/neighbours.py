@@ -4,8 +4,9 @@ A neighbour of a neighbour is likely to be a neighbour. Each pass joins every no
 or that point to it, compares those with each other, and lets each keep the best that it was offered. A search is the
 same loop for a query: it is offered the neighbours of the nodes that have newly entered its beam, until none does.
 
-Both keep one row per node or query: its ``code`` (the unit vector in half precision), the best ``others`` so far,
-their ``scores``, and which of them are ``fresh`` from the last pass.
+Both keep one row per node or query: its ``code`` (the unrounded vector and its length), the best ``others`` so far,
+their ``scores``, and which of them are ``fresh`` from the last pass. Scores are doubles throughout, since the cosines of
+near copies differ by less than a narrower type resolves.
 """
 
 import math
@@ -27,16 +28,12 @@ from martwright.runtime import parallelism, scratch_folder
 ENTRY_POINTS = 8
 OFFERS_PER_MEETING = 6
 NEIGHBOURHOOD_DEGREES = 3
-SPARE_CANDIDATES = 15
 PROBE_QUERIES = 200
 HOT_VISITS = 2_000
 MAX_HOT_PIVOTS = 1_000
-SCORE_NOISE = 1e-5
 NO_BAR = -2.0
-# Looking a half-precision number up is faster than converting it.
-HALF_VALUES = np.arange(1 << 16, dtype=np.uint16).view(np.float16).astype(np.float32)
-OFFERS_SCHEMA = "node long, others array<long>, scores array<float>"
-LISTS_SCHEMA = "node long, code binary, others array<long>, scores array<float>, fresh array<boolean>, bar float"
+OFFERS_SCHEMA = "node long, others array<long>, scores array<double>"
+LISTS_SCHEMA = "node long, code binary, others array<long>, scores array<double>, fresh array<boolean>, bar double"
 
 
 @dataclass(frozen=True)
@@ -59,7 +56,7 @@ def build_graph(embeddings: DataFrame, degree: int = 24, tolerance: float = 0.4)
     ship_library(embeddings.sparkSession)
     rows = _usable(embeddings).withColumn("node", F.xxhash64("vector"))
     dimensions = rows.agg(F.max(F.size("vector"))).first()[0] or 1
-    points = settle(rows.dropDuplicates(["node"]).select("node", _code(dimensions)))
+    points = settle(rows.dropDuplicates(["node"]).select("node", _code(dimensions, _value_type(embeddings))))
     groups = max(points.count() // (2 * degree), 1)
     # The first neighbours come from two meetings in random groups.
     pivots = F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(groups)) + draw * groups for draw in range(2)))
@@ -67,7 +64,8 @@ def build_graph(embeddings: DataFrame, degree: int = 24, tolerance: float = 0.4)
     meetings = lists.select(F.explode(pivots).alias("pivot"), "node", "code", "bar", F.lit(True).alias("fresh"))
     meetings = meetings.repartition("pivot")
     while True:
-        lists = _keep_best(lists, _by_group(meetings, "pivot", _compare_members, OFFERS_SCHEMA), degree)
+        offers = _by_group(meetings, "pivot", partial(_compare_members, dimensions), OFFERS_SCHEMA)
+        lists = _keep_best(lists, offers, degree)
         meetings = _neighbourhoods(lists, NEIGHBOURHOOD_DEGREES * degree)
         if _fresh_share(lists) <= tolerance:
             break
@@ -83,30 +81,28 @@ def search_graph(
 
     A search starts at the query's own vector if that is indexed, and else at the entry points. A larger index needs a
     wider ``beam``, so ``PROBE_QUERIES`` of the queries are also answered by brute force, and the beam is doubled while
-    their ``recall``, which every row reports, is below ``min_recall`` and still rising.
+    their ``recall`` by id, which every row reports, is below ``min_recall`` and still rising.
 
     Queries have a ``vec_id`` and an ``embedding``, with the same rules as indexed rows; of several with one id, the
     smallest vector counts. A row with the query's own id is never returned. Ties go to the smaller id.
     """
     distinct = _usable(queries).groupBy(F.col("vec_id").alias("node")).agg(F.min("vector").alias("vector"))
-    queries = settle(distinct.select("*", _code(graph.dimensions), F.xxhash64("vector").alias("own_node")))
+    code = _code(graph.dimensions, _value_type(queries))
+    queries = settle(distinct.select("*", code, F.xxhash64("vector").alias("own_node")))
     beams, beam = _empty_lists(queries.select("node", "code")), max(beam, k + 1)
     located = queries.join(graph.points.selectExpr("node AS own_node", "array(node) AS own"), "own_node", "left")
     starts = F.explode(F.coalesce("own", F.lit(graph.entry_points).cast("array<long>"))).alias("pivot")
     beams = _walk(graph, beams, settle(located.select("node", "code", _no_bar().alias("bar"), starts)), beam)
-    probes, earlier = _probe(graph, queries, k), -1.0
-    while earlier < (recall := _recall(beams, probes)) < min_recall:
+    # Of a group of equal vectors, only those with the smallest ids can be in a result.
+    rows = settle(_top(graph.rows.distinct(), "node", [F.col("vec_id")], k + 1).drop("rank"))
+    answer = partial(_nearest_rows, queries, rows, graph.dimensions, k)
+    wanted, earlier = answer(_probe(queries, rows, graph.dimensions, k)), -1.0
+    found = answer(_reached(beams, queries))
+    while earlier < (recall := _recall(found, wanted)) < min_recall:
         beam, earlier = 2 * beam, recall
         beams = _walk(graph, beams, _edges(beams.withColumn("bar", _no_bar())), beam)
-
-    nodes = F.array_union(F.slice("others", 1, k + SPARE_CANDIDATES), F.array("own_node"))
-    found = beams.join(queries, "node").select("node", "vector", F.explode(nodes)).toDF("query_id", "query", "node")
-    # Of a group of equal vectors, only those with the smallest ids can be in a result.
-    copies = _top(graph.rows.distinct(), "node", [F.col("vec_id")], k + 1).drop("rank")
-    scored = found.join(settle(copies), "node").where(F.col("vec_id") != F.col("query_id"))
-    scored = scored.groupBy("query_id", "vec_id").agg(F.max(_cosine("query", "vector")).alias("score"))
-    ranked = _top(scored, "query_id", [F.desc("score"), F.col("vec_id")], k)
-    return ranked.select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("recall"))
+        found = answer(_reached(beams, queries))
+    return found.withColumn("recall", F.lit(recall))
 
 
 def _walk(graph: NeighbourGraph, beams: DataFrame, frontier: DataFrame, width: int) -> DataFrame:
@@ -118,35 +114,64 @@ def _walk(graph: NeighbourGraph, beams: DataFrame, frontier: DataFrame, width: i
         if hot:
             # A node that many queries visit comes to them instead.
             visits = visits.union(visitors.join(F.broadcast(graph.adjacency.where(is_hot)), "pivot"))
-        beams = _keep_best(beams, visits.mapInArrow(_score_visits, OFFERS_SCHEMA), width)
+        beams = _keep_best(beams, visits.mapInArrow(partial(_score_visits, graph.dimensions), OFFERS_SCHEMA), width)
         frontier = _edges(beams).where("fresh")
     return beams
 
 
-def _probe(graph: NeighbourGraph, queries: DataFrame, k: int) -> DataFrame:
-    """For a bounded number of queries, how many nearest nodes are ``wanted`` and the ``lowest`` score among them."""
-    chosen = queries.orderBy(F.xxhash64("node")).limit(PROBE_QUERIES).select("node", "own_node", "code").toArrow()
+def _reached(beams: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each ``query_id`` with its own ``node`` and all in its beam, and their ``score``."""
+    own = queries.select("node", "own_node", F.lit(1.0))
+    return _edges(beams).select("node", "pivot", "score").union(own).toDF("query_id", "node", "score")
+
+
+def _nearest_rows(queries: DataFrame, rows: DataFrame, dimensions: int, k: int, candidates: DataFrame) -> DataFrame:
+    """Each query's best ``k`` rows among the candidates' nodes.
+
+    The last bits of a matrix product depend on its shape, so every row that rounding could lift to the k-th place is
+    scored again by a sum in fixed order.
+    """
+    others = candidates.join(rows.select("node", "vec_id"), "node").where(F.col("vec_id") != F.col("query_id"))
+    by_id = others.repartition("query_id").groupBy("query_id", "vec_id")
+    best = by_id.agg(F.max("score").alias("score"), F.collect_set("node").alias("nodes"))
+    kth = F.nth_value("score", k).over(Window.partitionBy("query_id").orderBy(F.desc("score")))
+    close = best.withColumn("gap", F.coalesce(kth - F.col("score"), F.lit(0))).where(F.col("gap") <= _noise(dimensions))
+    pairs = close.select("query_id", "vec_id", F.explode("nodes").alias("node")).join(rows, ["node", "vec_id"])
+    pairs = pairs.join(queries.selectExpr("node AS query_id", "vector AS query"), "query_id")
+    scored = pairs.groupBy("query_id", "vec_id").agg(F.max(_cosine("query", "vector")).alias("score"))
+    ranked = _top(scored, "query_id", [F.desc("score"), F.col("vec_id")], k)
+    return settle(ranked.select("query_id", "rank", "vec_id", "score"))
+
+
+def _probe(queries: DataFrame, rows: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """For a bounded number of queries, candidates by brute force that are sure to hold the ``k`` nearest rows."""
+    chosen = queries.orderBy(F.xxhash64("node")).limit(PROBE_QUERIES).select("node", "code").toArrow()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for points in batches if len(chosen) else ():
-            scores = _vectors(chosen["code"]) @ _vectors(points["code"]).T
-            scores[chosen["own_node"].to_numpy()[:, None] == points["node"].to_numpy()] = NO_BAR
-            best = np.sort(scores, axis=1)[:, -k:]
-            owners = {name: np.repeat(chosen[name].to_numpy(), best.shape[1]) for name in ("node", "own_node")}
-            yield pa.record_batch({**owners, "score": best.ravel()})
+        for batch in batches if len(chosen) else ():
+            batch = batch.sort_by("vec_id")
+            query_ids, ids = chosen["node"].to_numpy(), batch["vec_id"].to_numpy()
+            scores = _vectors(chosen["code"], dimensions) @ _vectors(batch["code"], dimensions).T
+            scores[query_ids[:, None] == ids] = NO_BAR
+            best = np.sort(np.maximum.reduceat(scores, runs(ids)[0], axis=1), axis=1)[:, -k:]
+            owners, near = np.nonzero(scores >= best[:, :1] - _noise(dimensions))
+            yield pa.record_batch(
+                {"query_id": query_ids[owners], "node": batch["node"].take(near), "score": scores[owners, near]}
+            )
+
+    coded = rows.select("vec_id", "node", _code(dimensions, "f8"))
+    return coded.mapInArrow(compare, "query_id long, node long, score double")
+
 
-    scores = graph.points.mapInArrow(compare, "node long, own_node long, score float").where(F.col("score") > NO_BAR)
-    nearest = _top(scores, "node", [F.desc("score")], k).groupBy("node", "own_node")
-    return settle(nearest.agg(F.count("*").alias("wanted"), (F.min("score") - SCORE_NOISE).alias("lowest")))
+def _recall(found: DataFrame, wanted: DataFrame) -> float:
+    """The share of the ``wanted`` pairs of ids that were ``found``."""
+    total = wanted.count()
+    return found.join(F.broadcast(wanted), ["query_id", "vec_id"], "left_semi").count() / total if total else 1.0
 
 
-def _recall(beams: DataFrame, probes: DataFrame) -> float:
-    """The share of the probes' nearest nodes that their beams hold."""
-    edges = F.arrays_zip("others", "scores")
-    near = F.filter(edges, lambda edge: (edge.others != F.col("own_node")) & (edge.scores >= F.col("lowest")))
-    totals = F.sum(F.least(F.size(near), F.col("wanted"))), F.sum("wanted")
-    found, wanted = beams.join(F.broadcast(probes), "node").agg(*totals).first()
-    return found / wanted if wanted else 1.0
+def _noise(dimensions: int) -> float:
+    """A bound on how far rounding can move two cosines against each other between two ways of summing them."""
+    return 4 * (dimensions + 4) * math.ulp(1.0)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -163,34 +188,48 @@ def _cosine(one: str, other: str) -> Column:
     return F.try_divide(dot(one, other), F.sqrt(dot(one, one)) * F.sqrt(dot(other, other)))
 
 
-def _code(dimensions: int) -> Column:
+def _value_type(embeddings: DataFrame) -> str:
+    """The numpy type that holds the embeddings' values without loss."""
+    return "f4" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "f8"
+
+
+def _layout(dimensions: int, value_type: str) -> np.dtype:
+    return np.dtype([("length", "f8"), ("values", value_type, (dimensions,))])
+
+
+def _code(dimensions: int, value_type: str) -> Column:
     @F.arrow_udf("binary")
     def encode(vectors: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(vectors).to_numpy()
         matrix = np.zeros((len(vectors), max(dimensions, sizes.max(initial=0))))
         matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        codes = (matrix[:, :dimensions] / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float16)
-        return binary_array(codes.view(np.uint8), np.full(len(codes), 2 * dimensions))
+        # Scaling by a power of two keeps the squares in range and every digit as it is.
+        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+        codes = np.empty(len(matrix), _layout(dimensions, value_type))
+        codes["length"], codes["values"] = np.linalg.norm(matrix, axis=1), matrix[:, :dimensions]
+        return binary_array(codes.view(np.uint8), np.full(len(codes), codes.itemsize))
 
     return encode("vector").alias("code")
 
 
-def _code_bits(codes: pa.Array, count: int) -> np.ndarray:
-    return flat_bytes(codes)[0].view(np.uint16).reshape(count, -1)
+def _decoded(codes: pa.Array, count: int, dimensions: int) -> np.ndarray:
+    """The ``count`` codes that lie end to end in ``codes``. Their size tells the type of their values."""
+    data, narrow = flat_bytes(codes)[0], _layout(dimensions, "f4")
+    return data.view(narrow if len(data) == count * narrow.itemsize else _layout(dimensions, "f8"))
 
 
-def _vectors(codes: pa.Array) -> np.ndarray:
-    return HALF_VALUES.take(_code_bits(codes, len(codes)))
+def _vectors(codes: pa.Array, dimensions: int) -> np.ndarray:
+    decoded = _decoded(codes, len(codes), dimensions)
+    return decoded["values"] / decoded["length"][:, None]
 
 
 def _no_bar() -> Column:
-    return F.lit(NO_BAR).cast("float")
+    return F.lit(NO_BAR)
 
 
 def _empty_lists(points: DataFrame) -> DataFrame:
-    nothing = {"others": F.array().cast("array<long>"), "scores": F.array().cast("array<float>")}
-    return points.withColumns({**nothing, "bar": _no_bar()})
+    nothing = {"others": F.array().cast("array<long>"), "scores": F.array().cast("array<double>")}
+    return points.withColumns({**nothing, "fresh": F.array().cast("array<boolean>"), "bar": _no_bar()})
 
 
 def _edges(lists: DataFrame) -> DataFrame:
@@ -212,7 +251,7 @@ def _neighbourhoods(lists: DataFrame, most: int) -> DataFrame:
     """The nodes around each ``pivot``: all that it points to, and the closest of those that point to it."""
     inward = _edges(lists)
     outward = inward.select(F.col("node").alias("pivot"), F.col("pivot").alias("node"), "fresh")
-    outward = outward.join(lists.select("node", "code", "bar"), "node").withColumn("score", F.lit(2).cast("float"))
+    outward = outward.join(lists.select("node", "code", "bar"), "node").withColumn("score", F.lit(2.0))
     return _top(inward.unionByName(outward), "pivot", [F.desc("score"), F.col("node")], most).drop("score", "rank")
 
 
@@ -269,11 +308,11 @@ def _offers(nodes: np.ndarray, counts: np.ndarray, others: np.ndarray, scores: n
     return pa.record_batch({"node": takers, "others": list_array(others, sizes), "scores": list_array(scores, sizes)})
 
 
-def _compare_members(meetings: pa.RecordBatch) -> pa.RecordBatch:
+def _compare_members(dimensions: int, meetings: pa.RecordBatch) -> pa.RecordBatch:
     """Offer each node the best others around the same pivot that beat its bar, unless the two have met before."""
     meetings = _distinct_members(meetings)
-    nodes, bars, vectors = meetings["node"].to_numpy(), meetings["bar"].to_numpy(), _vectors(meetings["code"])
-    stale = ~meetings["fresh"].to_numpy(zero_copy_only=False)
+    nodes, bars = meetings["node"].to_numpy(), meetings["bar"].to_numpy()
+    vectors, stale = _vectors(meetings["code"], dimensions), ~meetings["fresh"].to_numpy(zero_copy_only=False)
     found = []
     for first, size in zip(*runs(meetings["pivot"].to_numpy())):
         group = slice(first, first + size)
@@ -287,12 +326,13 @@ def _compare_members(meetings: pa.RecordBatch) -> pa.RecordBatch:
     return _offers(nodes, np.bincount(takers, minlength=len(nodes)), others, scores)
 
 
-def _score_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_visits(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Offer each query the neighbours of a visited node that beat its bar."""
     for visits in batches:
-        queries, sizes = _vectors(visits["code"]), pc.list_value_length(visits["members"]).to_numpy()
-        codes = np.split(_code_bits(visits["codes"], sizes.sum()), offsets_of(sizes)[1:-1])
-        scores = np.concatenate([HALF_VALUES.take(members) @ query for members, query in zip(codes, queries)])
+        queries, sizes = _vectors(visits["code"], dimensions), pc.list_value_length(visits["members"]).to_numpy()
+        codes = _decoded(visits["codes"], sizes.sum(), dimensions)
+        groups = np.split(codes["values"], offsets_of(sizes)[1:-1])
+        scores = np.concatenate([members @ query for members, query in zip(groups, queries)]) / codes["length"]
         better = scores > np.repeat(visits["bar"].to_numpy(), sizes)
         counts = np.bincount(owners_of(sizes)[better], minlength=len(visits))
         yield _offers(visits["node"].to_numpy(), counts, visits["members"].flatten().to_numpy()[better], scores[better])
@@ -307,12 +347,12 @@ def _merge_offers(width: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     pairs = owners << 32 | np.unique(others, return_inverse=True)[1]
     order = np.argsort(pairs << 1 | fresh)
     order = order[runs(pairs[order])[0]]
-    order = order[np.argsort(4.0 * owners[order] - scores[order], kind="stable")]
+    order = order[np.lexsort((-scores[order], owners[order]))]
     lists = rows.filter(~is_offer)
     available = np.bincount(owners[order], minlength=len(lists))
     sizes = np.minimum(available, width)
     best = order[ranges(offsets_of(available)[:-1], sizes)]
-    bars = np.full(len(lists), NO_BAR, np.float32)
+    bars = np.full(len(lists), NO_BAR)
     bars[sizes == width] = scores[best[np.cumsum(sizes)[sizes == width] - 1]]
     columns = {"others": others, "scores": scores, "fresh": fresh}
     kept = {name: list_array(values[best], sizes) for name, values in columns.items()}

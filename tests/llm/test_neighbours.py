@@ -30,6 +30,19 @@ def test_recall_against_brute_force_with_groups_of_copies(spark, monkeypatch):
     assert len(found) == 80 * 5 and np.mean(hits) >= 0.95
 
 
+@pytest.mark.parametrize("kind, copies, spread", [("float", 2000, 1e-2), ("double", 200, 1e-4)])
+def test_near_copies_are_told_apart(spark, kind, copies, spread):
+    vectors = np.random.default_rng(2).normal(size=(copies + 200, 64))
+    vectors[:copies] = vectors[0] + spread * vectors[:copies]
+    vectors = vectors.astype(np.float32).astype(float) if kind == "float" else vectors
+    rows = frame(spark, enumerate(vectors.tolist()), f"vec_id long, embedding array<{kind}>")
+    found = search_graph(build_graph(rows), rows.where("vec_id % 20 = 0")).collect()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-units[::20] @ units.T)[:, 1:6]
+    recall = sum(row.vec_id in nearest[row.query_id // 20] for row in found) / nearest.size
+    assert recall >= 0.94 and found[0].recall == pytest.approx(recall)
+
+
 def test_a_beam_that_is_too_narrow_is_widened(spark):
     vectors = np.random.default_rng(1).normal(size=(400, 32))
     rows = embeddings(spark, enumerate(vectors.tolist()))
