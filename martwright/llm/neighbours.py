@@ -81,7 +81,8 @@ def search_graph(
 
     A search starts at the query's own vector if that is indexed, and else at the entry points. A larger index needs a
     wider ``beam``, so ``PROBE_QUERIES`` of the queries are also answered by brute force, and the beam is doubled while
-    their ``recall`` by id, which every row reports, is below ``min_recall`` and still rising.
+    their ``recall`` by id, which every row reports, is below ``min_recall``. Once that stops helping, ever more
+    entry points are added as well, at worst all points, so the search never ends short of a recall that can be had.
 
     Queries have a ``vec_id`` and an ``embedding``, with the same rules as indexed rows; of several with one id, the
     smallest vector counts. A row with the query's own id is never returned. Ties go to the smaller id.
@@ -96,10 +97,14 @@ def search_graph(
     # Of a group of equal vectors, only those with the smallest ids can be in a result.
     rows = settle(_top(graph.rows.distinct(), "node", [F.col("vec_id")], k + 1).drop("rank"))
     answer = partial(_nearest_rows, queries, rows, graph.dimensions, k)
-    wanted, earlier = answer(_probe(queries, rows, graph.dimensions, k)), -1.0
-    found = answer(_reached(beams, queries))
-    while earlier < (recall := _recall(found, wanted)) < min_recall:
+    wanted, found = answer(_probe(queries, rows, graph.dimensions, k)), answer(_reached(beams, queries))
+    earlier, entries = -1.0, 1
+    while (recall := _recall(found, wanted)) < min_recall and min(beam, entries) < (size := graph.points.count()):
+        stalled = recall <= earlier or entries > 1
         beam, earlier = 2 * beam, recall
+        if stalled:
+            entries *= ENTRY_POINTS
+            beams = _enter(graph, beams, max(size // entries, 1), beam)
         beams = _walk(graph, beams, _edges(beams.withColumn("bar", _no_bar())), beam)
         found = answer(_reached(beams, queries))
     return found.withColumn("recall", F.lit(recall))
@@ -119,6 +124,13 @@ def _walk(graph: NeighbourGraph, beams: DataFrame, frontier: DataFrame, width: i
     return beams
 
 
+def _enter(graph: NeighbourGraph, beams: DataFrame, spacing: int, width: int) -> DataFrame:
+    """Offer every query one in ``spacing`` of the points, whether or not an edge leads there."""
+    entries = graph.points.where(F.col("node") % spacing == 0).selectExpr("array(node) AS members", "code AS codes")
+    visits = beams.select("node", "code", _no_bar().alias("bar")).crossJoin(entries)
+    return _keep_best(beams, visits.mapInArrow(partial(_score_visits, graph.dimensions), OFFERS_SCHEMA), width)
+
+
 def _reached(beams: DataFrame, queries: DataFrame) -> DataFrame:
     """Each ``query_id`` with its own ``node`` and all in its beam, and their ``score``."""
     own = queries.select("node", "own_node", F.lit(1.0))

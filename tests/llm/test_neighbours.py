@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -53,6 +54,18 @@ def test_a_beam_that_is_too_narrow_is_widened(spark):
     assert recall >= 0.94 and found[0].recall == pytest.approx(recall, abs=0.011)
 
 
+def test_neighbours_that_no_edge_leads_to_are_found(spark):
+    vectors = np.random.default_rng(3).normal(size=(40, 8))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    island = build_graph(rows.where("vec_id < 10"), tolerance=1)
+    graph = replace(build_graph(rows, tolerance=1), adjacency=island.adjacency)
+    found = search_graph(graph, rows.where("vec_id < 3"))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-units[:3] @ units.T)[:, 1:6].tolist()
+    expected = [(query, other, 1.0) for query, others in enumerate(nearest) for other in others]
+    assert_rows(found.select("query_id", "vec_id", "recall"), expected)
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     usable = [(0, [1.0, 0.0]), (7, [2.0, 0.0]), (3, [1.0]), (3, [1.0]), (4, [0.0, 1e-30]), (5, [-3e38, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
