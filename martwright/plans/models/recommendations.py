@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import numbered_copies, stack
-from martwright.operators.itemsets import SMALL_BASKET, basket_graph
-from martwright.operators.joins import salted_join
+from martwright.operators.frames import both_ways, numbered_copies, stack
+from martwright.operators.itemsets import BasketGraph, basket_graph, frequent_sets
+from martwright.operators.joins import salted_join, with_group_values
 from martwright.operators.windows import RunningSum, SlicedWindow
 from martwright.plans.graphs.baskets import basket_members
 from martwright.runtime import materialize
@@ -26,15 +26,11 @@ def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
     result is thus the exact top of the whole assortment.
     """
     owned = materialize(purchases.select("customer_id", "item_id").distinct())
-    leads = _ranked_leads(purchases, owned)
     needs = owned.groupBy("customer_id").agg((F.count("*") + places).alias("needed"))
-    sources = stack(
-        [
-            salted_join(owned, needs, ["customer_id"]).withColumnRenamed("item_id", "source"),
-            needs.withColumn("source", F.lit(BEST_SELLERS)),
-        ]
-    )
-    sized = salted_join(materialize(sources), leads.groupBy("source").count(), ["source"])
+    bought = materialize(salted_join(owned, needs, ["customer_id"]))
+    leads = _ranked_leads(purchases, bought)
+    sources = stack([bought.withColumnRenamed("item_id", "source"), needs.withColumn("source", F.lit(BEST_SELLERS))])
+    sized = salted_join(sources, leads.groupBy("source").count(), ["source"])
     wanted = numbered_copies(sized, F.least("needed", "count"), "place").select("customer_id", "source", "place")
     ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item_id")
     return (
@@ -53,19 +49,64 @@ def _ranked_leads(purchases: DataFrame, owned: DataFrame) -> DataFrame:
     shares = materialize(owned.groupBy("item_id").agg((F.count("*") / customers).alias("share")))
     unprompted = shares.withColumns({"source": F.lit(BEST_SELLERS), "affinity": F.lit(0.0)})
     score = F.round(F.col("share") + F.col("affinity"), 12)
-    leads = stack([salted_join(_affinities(purchases), shares, ["item_id"]), unprompted])
+    leads = stack([salted_join(_affinities(purchases, owned), shares, ["item_id"]), unprompted])
     leads = materialize(leads.select("source", "item_id", score.alias("score"), (-score).alias("descending")))
     return materialize(SlicedWindow(leads, "source", ["descending", "item_id"]).add(leads, place=RunningSum(F.lit(1))))
 
 
-def _affinities(purchases: DataFrame) -> DataFrame:
-    """For each ``source`` item and each other item, the smoothed share of the source's baskets that hold both.
+def _affinities(purchases: DataFrame, owned: DataFrame) -> DataFrame:
+    """For a ``source`` item and another item, the smoothed share of the source's baskets that hold both.
 
-    A bulk order is dealt into baskets of ordinary size, so each of its lines is learned from at a constant cost.
+    Baskets of every size count in full. A pair goes unlisted only if it can't change any customer's result.
     """
     members = basket_members(purchases)
-    piece = F.pmod(F.xxhash64("basket_id", "item_id"), F.ceil(F.col("basket_size") / SMALL_BASKET))
-    pieces = members.withColumns({"piece": piece, "basket_size": F.least("basket_size", F.lit(SMALL_BASKET))})
-    pairs = salted_join(basket_graph(pieces).near_pairs, members.groupBy("item_id").count(), ["item_id"])
+    graph = basket_graph(members)
+    pairs = graph.near_pairs if graph.large is None else _with_large_baskets(graph, owned)
+    pairs = salted_join(pairs, members.groupBy("item_id").count(), ["item_id"])
     affinity = (F.col("basket_count") - PAIR_DISCOUNT) / (F.col("count") + PRIOR_BASKETS)
     return pairs.select("item_id", "other_id", affinity).toDF("source", "item_id", "affinity")
+
+
+def _with_large_baskets(graph: BasketGraph, owned: DataFrame) -> DataFrame:
+    """The pairs of small baskets and the contending pairs of large ones, with their ``basket_count`` over both.
+
+    Items that lie in the same large baskets form a ``lot``, named by its smallest item. How many large baskets two
+    items share depends only on their lots, so it is counted once per two lots.
+    """
+    lists = graph.large.groupBy("item_id").agg(F.sort_array(F.collect_list("basket_id")).alias("baskets"))
+    named = with_group_values(lists, ["baskets"], lot=F.min("item_id"))
+    named = materialize(named.select("item_id", "lot", F.size("baskets").alias("shared")))
+    lots, firsts = named.select("item_id", "lot"), named.where("item_id = lot")
+    stand_ins = graph.large.select("basket_id", "item_id")
+    stand_ins = materialize(salted_join(stand_ins, firsts, ["item_id"], "left_semi"))
+    stand_ins = materialize(with_group_values(stand_ins, ["basket_id"], basket_size=F.count("*")))
+    across = frequent_sets(stand_ins, min_baskets=1, max_size=2)
+    across = across.selectExpr("items[0] AS lot", "items[1] AS other_lot", "basket_count AS shared")
+    within = firsts.selectExpr("lot", "lot AS other_lot", "shared")
+    overlaps = stack([both_ways(across, "lot", "other_lot"), within])
+
+    near = salted_join(graph.near_pairs.drop("basket_count"), lots, ["item_id"])
+    near = materialize(salted_join(near, lots.toDF("other_id", "other_lot"), ["other_id"]))
+    near = salted_join(near, overlaps, ["lot", "other_lot"])
+    counts = stack([graph.near_pairs, near, _contenders(graph.members, owned, lots, overlaps)])
+    total = F.coalesce(F.max("basket_count"), F.lit(0)) + F.coalesce(F.max("shared"), F.lit(0))
+    return materialize(counts.groupBy("item_id", "other_id").agg(total.alias("basket_count")))
+
+
+def _contenders(members: DataFrame, owned: DataFrame, lots: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """The pairs that can reach a result by their ``shared`` large baskets alone.
+
+    Of a customer's items in one lot, the one with the fewest baskets has the strongest such affinity to any item. It
+    is equally strong to all items of a lot, so only as many of its best sellers contend as the customer has ``needed``.
+    """
+    held = materialize(salted_join(owned, lots.join(members.groupBy("item_id").count(), "item_id"), ["item_id"]))
+    rarest = F.min(F.struct("count", "item_id")).item_id.alias("item_id")
+    sources = held.groupBy("customer_id", "needed", "lot").agg(rarest)
+    sources = sources.groupBy("item_id", "lot").agg(F.max("needed").alias("needed"))
+    sellers = materialize(held.groupBy("item_id", "lot").agg((-F.count("*")).alias("descending")))
+    ranked = SlicedWindow(sellers, "lot", ["descending", "item_id"]).add(sellers, place=RunningSum(F.lit(1)))
+    ranked = materialize(ranked.selectExpr("item_id AS other_id", "lot AS other_lot", "place"))
+    sized = salted_join(overlaps, ranked.groupBy("other_lot").count(), ["other_lot"])
+    reached = materialize(salted_join(sources, sized, ["lot"]))
+    places = numbered_copies(reached, F.least("needed", "count"), "place")
+    return salted_join(places, ranked, ["other_lot", "place"]).select("item_id", "other_id", "shared")

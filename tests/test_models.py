@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import accumulate
+from itertools import accumulate, permutations
 
 import numpy as np
 import pytest
@@ -245,3 +245,22 @@ def test_recommendations_reach_weak_companions_when_the_strong_ones_are_owned(sp
     folder = write_inputs(tmp_path, user_order_log=checkouts(strong, strong, [1, 99], *rivals))
     advised = queries.item_recommendations(spark, folder).where("customer_id = 0").orderBy("item_rank")
     assert [row.item_id for row in advised.collect()] == [99, *range(20, 29)]
+
+
+def test_recommendations_count_bulk_orders_in_full(spark, tmp_path):
+    chance = random.Random(0)
+    bulk = [range(640), range(640), range(500, 800), chance.sample(range(900), 200), chance.sample(range(900), 65)]
+    baskets = bulk + [chance.sample(range(0, 900, 7), chance.randint(1, 5)) for _ in range(95)]
+    buyers = Counter(item for basket in baskets for item in basket)
+    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+
+    def score(basket, item) -> float:
+        affinity = max(0, *((shared[own, item] - 0.95) / (buyers[own] + 10) for own in basket))
+        return round(buyers[item] / len(baskets) + affinity, 12)
+
+    expected = []
+    for customer, basket in enumerate(baskets):
+        best = sorted((-score(basket, item), item) for item in buyers.keys() - basket)[:10]
+        expected += [(customer, rank, item, -negated) for rank, (negated, item) in enumerate(best, 1)]
+    folder = write_inputs(tmp_path, user_order_log=checkouts(*baskets))
+    assert_rows(queries.item_recommendations(spark, folder), expected)
