@@ -4,9 +4,10 @@ FP-growth mines the token combinations that are frequent among unwanted URLs. Th
 confidence among all labelled URLs become rules, and an inverted index on each rule's rarest token matches them.
 """
 
+import math
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -68,11 +69,10 @@ def mine_rules(
     min_support: float = 0.01,
     min_count: int = 3,
     min_confidence: float = 0.9,
-    max_rule_tokens: int = 3,
 ) -> DataFrame:
     """Blocking rules from rows of ``url`` and ``unwanted``: ``anchor``, ``combination``, ``support``, ``confidence``.
 
-    The rules are all combinations of up to ``max_rule_tokens`` tokens that fit at least ``min_count`` and the share
+    The rules are all combinations of tokens, however long, that fit at least ``min_count`` and the share
     ``min_support`` of the unwanted rows, reach ``min_confidence``, and hold no shorter rule. Rows with a null label
     are ignored, repeated rows count as often as they occur, and without unwanted rows there are no rules.
     """
@@ -90,7 +90,7 @@ def mine_rules(
 
     # A token that is a rule by itself can't be part of a longer one.
     transactions = _transactions(unwanted, frequent.where(F.col("confidence") < min_confidence))
-    combinations = _frequent_combinations(transactions, (needed - 0.5) / total, max_rule_tokens)
+    combinations = _frequent_combinations(transactions, urls, (needed - 0.5) / total, min_confidence)
     candidates = (
         stack([frequent.select(F.array("token").alias("items")), combinations])
         .select(F.sort_array("items").alias("combination"), F.explode("items").alias("token"))
@@ -136,24 +136,49 @@ def _transactions(unwanted: DataFrame, frequent: DataFrame) -> DataFrame:
     return settle(unwanted.join(settle(items), "tokens").select("items"))
 
 
-def _frequent_combinations(transactions: DataFrame, share: float, most: int) -> DataFrame:
-    """Sets of two to ``most`` ``items``, among them all that lie within ``share`` of the transactions.
+def _frequent_combinations(transactions: DataFrame, urls: DataFrame, share: float, min_confidence: float) -> DataFrame:
+    """Sets of two or more ``items``, among them all shortest rules that lie within ``share`` of the transactions.
 
-    FP-growth lists every subset of a frequent transaction, whatever its size, so long transactions count their small
-    subsets directly. A set that reaches the share in all transactions reaches it in the short or in the long ones
-    (Savasere, Omiecinski and Navathe, 1995), so none is lost.
+    FP-growth lists every subset of a frequent transaction, whatever its size, so the subsets of long transactions are
+    grown only as far as they can lead to a rule. A set that reaches the share in all transactions reaches it in the
+    short or in the long ones (Savasere, Omiecinski and Navathe, 1995), so none is lost.
     """
     is_short = F.size("items") <= MAX_TREE_DEPTH
     miner = FPGrowth(minSupport=share, numPartitions=parallelism(transactions.sparkSession))
     found = [miner.fit(transactions.where(is_short)).freqItemsets.select("items")]
     if long_ones := transactions.where(~is_short).count():
-        subsets = transactions.where(~is_short).groupBy(F.col("items").alias("rest")).count()
-        subsets = subsets.withColumn("items", F.array().cast("array<string>"))
-        for _ in range(most):
-            subsets = _extended(subsets)
-            supports = subsets.groupBy("items").agg(F.sum("count").alias("support"))
-            found.append(supports.where(F.col("support") >= share * long_ones).select("items"))
-    return stack(found).where(F.size("items").between(2, most))
+        found += _grown_rules(transactions.where(~is_short), urls, share * long_ones, min_confidence)
+    return stack(found).where(F.size("items") >= 2)
+
+
+def _grown_rules(transactions: DataFrame, urls: DataFrame, needed: float, min_confidence: float) -> Iterator[DataFrame]:
+    """The confident sets of ``items`` within ``needed`` transactions, one token longer in each step.
+
+    Each token of a shortest rule turns away a harmless URL that the others fit, or they alone would be as confident.
+    The same then holds in all its subsets, so a set with an idle token needn't grow, nor need one that is a rule.
+    """
+    items, harmless = F.col("items"), F.count_if(~F.col("unwanted")).alias("harmless")
+    confident = (F.avg(F.col("unwanted").cast("int")) >= min_confidence).alias("confident")
+    subsets = transactions.groupBy(items.alias("rest")).count().withColumn("items", F.array().cast("array<string>"))
+    rarity = _lookup(urls.select(F.explode("tokens").alias("token")).groupBy("token").count())
+    growing = None
+    while not subsets.isEmpty():
+        subsets = _extended(subsets)
+        sets = subsets.groupBy("items").agg(F.sum("count").alias("support")).where(F.col("support") >= needed)
+        if growing is None:
+            sets = sets.select("items", F.lit(math.inf).alias("fewest"))
+        else:
+            parts = sets.select("items", F.explode("items").alias("token"))
+            parts = parts.withColumn("combination", F.array_remove("items", F.col("token")))
+            sets = parts.join(growing, "combination").groupBy("items")
+            sets = sets.agg(F.min("harmless").alias("fewest"), F.count("*").alias("parts")).where("parts = size(items)")
+        tokens = sets.select(items.alias("combination"), "fewest", F.explode("items").alias("token"))
+        anchor = F.min(F.struct("count", "token")).token.alias("anchor")
+        anchored = tokens.join(rarity, "token").groupBy("combination", "fewest").agg(anchor)
+        measured = settle(_match(urls, anchored).groupBy("combination", "fewest").agg(harmless, confident))
+        yield measured.where("confident").selectExpr("combination AS items")
+        growing = _lookup(measured.where("NOT confident AND harmless < fewest").select("combination", "harmless"))
+        subsets = settle(subsets.where("size(rest) > 0").join(growing, items == F.col("combination"), "left_semi"))
 
 
 def _extended(subsets: DataFrame) -> DataFrame:

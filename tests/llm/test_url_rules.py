@@ -73,6 +73,14 @@ def test_a_rule_is_found_among_the_least_telling_tokens_of_long_urls(spark):
     assert_rows(rules.drop("anchor"), [(["host:bets", "host:free"], 5, 1.0)])
 
 
+@pytest.mark.parametrize("size, folders", [(4, 0), (5, 40)])
+def test_a_rule_may_need_many_tokens(spark, size, folders):
+    words, path = list("abcde"[:size]), "/".join(f"part{number}" for number in range(folders))
+    hosts = [*combinations(words, size - 1), words]
+    rows = [(f"http://{'.'.join(host)}/{path}", len(host) == size) for host in hosts] * 5
+    assert_rows(mine_rules(labelled(spark, rows)).drop("anchor"), [([f"host:{word}" for word in words], 5, 1.0)])
+
+
 def test_labels_come_from_whole_words(spark):
     fetched = frame(spark, [("a", "<b>Casino</b>"), ("b", "occasino"), ("c", None)], "url string, html string")
     assert_rows(label_by_content(fetched, ["casino"]), [("a", True), ("b", False), ("c", None)])
