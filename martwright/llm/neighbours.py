@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners_of, ranges, runs
 from martwright.llm.workers import settle, ship_library
-from martwright.runtime import parallelism, scratch_folder
+from martwright.runtime import configured, parallelism, scratch_folder
 
 ENTRY_POINTS = 8
 OFFERS_PER_MEETING = 6
@@ -34,6 +34,11 @@ MAX_HOT_PIVOTS = 1_000
 NO_BAR = -2.0
 OFFERS_SCHEMA = "node long, others array<long>, scores array<double>"
 LISTS_SCHEMA = "node long, code binary, others array<long>, scores array<double>, fresh array<boolean>, bar double"
+# One row can hold all vectors of a neighbourhood, and a batch is copied several times, mostly outside the JVM's heap.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 
 
 @dataclass(frozen=True)
@@ -272,7 +277,8 @@ def _keep_best(lists: DataFrame, offers: DataFrame, width: int) -> DataFrame:
     rows = lists.select("node", "code", "others", "scores").unionByName(offers, allowMissingColumns=True)
     urgency = F.when(F.col("code").isNull(), F.array_max("scores")).otherwise(2)
     heard = _top(rows, "node", [urgency.desc(), F.xxhash64("others")], NEIGHBOURHOOD_DEGREES * width).drop("rank")
-    return settle(_by_group(heard, "node", partial(_merge_offers, width), LISTS_SCHEMA))
+    with configured(lists.sparkSession, SMALL_BATCHES):
+        return settle(_by_group(heard, "node", partial(_merge_offers, width), LISTS_SCHEMA))
 
 
 def _by_group(rows: DataFrame, key: str, function: Callable, schema: str) -> DataFrame:
@@ -295,7 +301,8 @@ def _bucketed(rows: DataFrame, key: str) -> DataFrame:
     """Store ``rows`` in shared scratch space such that joins on ``key`` don't shuffle them again."""
     spark, name = rows.sparkSession, f"martwright_{uuid.uuid4().hex}"
     writer = rows.repartition(parallelism(spark), key).write.bucketBy(parallelism(spark), key).sortBy(key)
-    writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "graph"))
+    with configured(spark, SMALL_BATCHES):
+        writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "graph"))
     stored = spark.table(name)
     # The frame remembers the buckets, and dropping an external table leaves its files.
     spark.sql(f"DROP TABLE {name}")

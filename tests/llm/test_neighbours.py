@@ -66,6 +66,23 @@ def test_neighbours_that_no_edge_leads_to_are_found(spark):
     assert_rows(found.select("query_id", "vec_id", "recall"), expected)
 
 
+def test_visits_are_scored_in_small_batches(spark, monkeypatch):
+    score_visits, oversized = neighbours._score_visits, spark.sparkContext.accumulator(0)
+
+    def watched(dimensions, batches):
+        for batch in batches:
+            oversized.add(int(batch.nbytes > 4 << 20))
+            yield from score_visits(dimensions, [batch])
+
+    monkeypatch.setattr(neighbours, "_score_visits", watched)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    rows = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(60, 256)).tolist()))
+    found = search_graph(build_graph(rows, tolerance=1), rows).collect()
+    assert len(found) == 60 * 5 and found[0].recall == 1.0
+    assert oversized.value == 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == usual
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     usable = [(0, [1.0, 0.0]), (7, [2.0, 0.0]), (3, [1.0]), (3, [1.0]), (4, [0.0, 1e-30]), (5, [-3e38, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
