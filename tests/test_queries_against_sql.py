@@ -146,4 +146,4 @@ def test_a_report_chosen_by_id_matches_its_sql_and_gets_higher_ids(spark, inputs
     loaded = staging.load_report_by_id(spark, inputs)
     assert_matches_sql(loaded.drop("id"), inputs, staging_sql.ROWS_OF_BUSINESS_DATE)
     for name, first_id in loaded.dropna(subset="id").groupBy("table_name").min("id").collect():
-        assert first_id > duck(inputs, f"SELECT max(id) FROM {name}").fetchone()[0]
+        assert first_id > duck(inputs, f"SELECT max(id) FROM {name}").fetchall()[0][0]
