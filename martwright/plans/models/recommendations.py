@@ -15,27 +15,52 @@ PRIOR_BASKETS = 10
 PAIR_DISCOUNT = 0.95
 # The source of the leads that every customer gets. It lies outside the range of item ids.
 BEST_SELLERS = 1 << 40
+# How many leads of each list are read at first, and by what factor each further pass reads deeper.
+DEPTH_STEP = 4
+LEADS_PER_BLOCK = 64
 
 
 def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
     """For each customer, the best items that others bought and they didn't.
 
     An item's score is the share of customers who bought it, plus its strongest affinity to one of the customer's
-    items. Every pair that shared a basket has an affinity. Each bought item ranks its leads by that score, and since
-    a customer with n items can own only n of them, the first n + ``places`` hold all that can be in the result. The
-    result is thus the exact top of the whole assortment.
+    items. Every pair that shared a basket has an affinity. Each bought item ranks its leads by that score, and its
+    list is read ever deeper for as long as the next lead beats the customer's last place (Fagin's threshold
+    algorithm). The result is thus the exact top of the whole assortment.
     """
     owned = materialize(purchases.select("customer_id", "item_id").distinct())
     needs = owned.groupBy("customer_id").agg((F.count("*") + places).alias("needed"))
-    bought = materialize(salted_join(owned, needs, ["customer_id"]))
-    leads = _ranked_leads(purchases, bought)
-    sources = stack([bought.withColumnRenamed("item_id", "source"), needs.withColumn("source", F.lit(BEST_SELLERS))])
-    sized = salted_join(sources, leads.groupBy("source").count(), ["source"])
-    wanted = numbered_copies(sized, F.least("needed", "count"), "place").select("customer_id", "source", "place")
+    leads = _ranked_leads(purchases, materialize(salted_join(owned, needs, ["customer_id"])))
+    unprompted = needs.select("customer_id", F.lit(BEST_SELLERS).alias("source"))
+    sources = stack([owned.withColumnRenamed("item_id", "source"), unprompted])
+    known, finished = owned.withColumn("is_owned", F.lit(True)), []
+    read, depth = 0, DEPTH_STEP
+    while True:
+        best = materialize(_best_new_items(stack([_leads_between(sources, leads, read + 1, depth), known]), places))
+        sources = materialize(_promising(sources, leads.where(F.col("place") == depth + 1), best, places))
+        if sources.isEmpty():
+            return stack([*finished, best])
+        waiting = materialize(sources.select("customer_id").distinct())
+        finished.append(best.join(waiting, "customer_id", "left_anti"))
+        known = stack([best.drop("item_rank"), known.where("is_owned")])
+        known = materialize(salted_join(known, waiting, ["customer_id"], "left_semi"))
+        read, depth = depth, depth * DEPTH_STEP
+
+
+def _leads_between(sources: DataFrame, leads: DataFrame, first: int, last: int) -> DataFrame:
+    """For each customer, the leads of their ``sources`` from the ``first`` to the ``last`` place, joined in blocks."""
+    blocks = F.sequence(F.lit((first - 1) // LEADS_PER_BLOCK), F.lit((last - 1) // LEADS_PER_BLOCK))
+    block = F.floor((F.col("place") - 1) / LEADS_PER_BLOCK).cast("int").alias("block")
+    stretch = leads.where(F.col("place").between(first, last)).select("source", block, "item_id", "score")
+    offers = salted_join(sources.withColumn("block", F.explode(blocks)), stretch, ["source", "block"])
+    return offers.select("customer_id", "item_id", "score")
+
+
+def _best_new_items(items: DataFrame, places: int) -> DataFrame:
+    """Rank each customer's items by their highest ``score``, without those of which any row ``is_owned``."""
     ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item_id")
     return (
-        stack([salted_join(wanted, leads, ["source", "place"]), owned.withColumn("is_owned", F.lit(True))])
-        .groupBy("customer_id", "item_id")
+        items.groupBy("customer_id", "item_id")
         .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
         .where("owned = 0")
         .select("customer_id", F.row_number().over(ranking).alias("item_rank"), "item_id", "score")
@@ -43,6 +68,15 @@ def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def _promising(sources: DataFrame, next_leads: DataFrame, best: DataFrame, places: int) -> DataFrame:
+    """The ``sources`` whose next lead would rank before their customer's last place, or find that place vacant."""
+    bars = best.where(F.col("item_rank") == places).selectExpr("customer_id", "score AS bar", "item_id AS last_id")
+    compared = salted_join(sources, next_leads.select("source", "item_id", "score"), ["source"])
+    compared = salted_join(compared, bars, ["customer_id"], "left")
+    beats = F.expr("bar IS NULL OR score > bar OR (score = bar AND item_id < last_id)")
+    return compared.where(beats).select("customer_id", "source")
+
+
 def _ranked_leads(purchases: DataFrame, owned: DataFrame) -> DataFrame:
     """Each ``source`` with the items that it leads to, their ``score`` and their ``place`` by that score."""
     customers = owned.select("customer_id").distinct().count()
@@ -50,8 +84,9 @@ def _ranked_leads(purchases: DataFrame, owned: DataFrame) -> DataFrame:
     unprompted = shares.withColumns({"source": F.lit(BEST_SELLERS), "affinity": F.lit(0.0)})
     score = F.round(F.col("share") + F.col("affinity"), 12)
     leads = stack([salted_join(_affinities(purchases, owned), shares, ["item_id"]), unprompted])
-    leads = materialize(leads.select("source", "item_id", score.alias("score"), (-score).alias("descending")))
-    return materialize(SlicedWindow(leads, "source", ["descending", "item_id"]).add(leads, place=RunningSum(F.lit(1))))
+    leads = materialize(leads.select("source", "item_id", (-score).alias("descending")))
+    ranked = SlicedWindow(leads, "source", ["descending", "item_id"]).add(leads, place=RunningSum(F.lit(1)))
+    return materialize(ranked.select("source", "item_id", (-F.col("descending")).alias("score"), "place"))
 
 
 def _affinities(purchases: DataFrame, owned: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from martwright.functions.dates import midnight
 from martwright.plans.graphs.queries import item_communities
 from martwright.plans.graphs.sql import BASKETS
 from martwright.plans.mart.sql import ITEM_CATEGORIES
-from martwright.plans.models import queries
+from martwright.plans.models import queries, recommendations
 from martwright.plans.models.categories import predict_categories
 from martwright.plans.models.forecast import forecast_units
 from martwright.plans.models.repeat_purchase import repeat_chances
@@ -264,3 +264,34 @@ def test_recommendations_count_bulk_orders_in_full(spark, tmp_path):
         expected += [(customer, rank, item, -negated) for rank, (negated, item) in enumerate(best, 1)]
     folder = write_inputs(tmp_path, user_order_log=checkouts(*baskets))
     assert_rows(queries.item_recommendations(spark, folder), expected)
+
+
+def test_recommendations_join_few_leads_per_purchase_however_much_customers_own(spark, tmp_path, monkeypatch):
+    chance = random.Random(0)
+    baskets = [chance.sample(range(400), 8) for _ in range(400)]
+    lines, owned = checkouts(*baskets), defaultdict(set)
+    for line in lines:
+        day, customer = divmod(line["customer_id"], 40)
+        line.update(customer_id=customer, date_time=line["date_time"] + timedelta(days=day))
+        owned[customer].add(line["item_id"])
+    buyers = Counter(item for items in owned.values() for item in items)
+    sales = Counter(item for basket in baskets for item in basket)
+    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+
+    def score(items, item) -> float:
+        affinity = max(0, *((shared[own, item] - 0.95) / (sales[own] + 10) for own in items))
+        return round(buyers[item] / len(owned) + affinity, 12)
+
+    expected = []
+    for customer, items in owned.items():
+        best = sorted((-score(items, item), item) for item in buyers.keys() - items)[:10]
+        expected += [(customer, rank, item, -negated) for rank, (negated, item) in enumerate(best, 1)]
+    join, joined = recommendations.salted_join, []
+
+    def recorded_join(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(recommendations, "salted_join", recorded_join)
+    assert_rows(queries.item_recommendations(spark, write_inputs(tmp_path, user_order_log=lines)), expected)
+    assert sum(rows.count() for rows in joined if {"customer_id", "score"} <= set(rows.columns)) < 25 * len(lines)
