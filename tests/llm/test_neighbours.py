@@ -67,19 +67,19 @@ def test_neighbours_that_no_edge_leads_to_are_found(spark):
 
 
 def test_visits_are_scored_in_small_batches(spark, monkeypatch):
-    score_visits, oversized = neighbours._score_visits, spark.sparkContext.accumulator(0)
+    score_visits = neighbours._score_visits
 
     def watched(dimensions, batches):
         for batch in batches:
-            oversized.add(int(batch.nbytes > 4 << 20))
+            if batch.nbytes > 4 << 20:
+                raise MemoryError(f"A batch holds {batch.nbytes} bytes.")
             yield from score_visits(dimensions, [batch])
 
     monkeypatch.setattr(neighbours, "_score_visits", watched)
     usual = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
-    rows = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(60, 256)).tolist()))
+    rows = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(60, 2048)).tolist()))
     found = search_graph(build_graph(rows, tolerance=1), rows).collect()
     assert len(found) == 60 * 5 and found[0].recall == 1.0
-    assert oversized.value == 0
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == usual
 
 
