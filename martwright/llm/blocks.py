language_model_scores: shuffle the texts only once

Symptom: Scoring 0.51 GB of documents wrote and read 4,689 MB of shuffle, 9.2 times the input.
Evidence: Each of the three counting passes and the scoring pass regrouped the whole corpus by block, at 565 MB a time.
Fix: Gather the blocks once into a bucketed scratch table, with a bucket per four blocks, and let all passes read it without an exchange.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 928 -> 1099 s, shuffle 5.38 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.06 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 136 -> 68 MB; at 6 GB of input CPU 6950 -> 7278 s, shuffle 54.57 -> 34.39 GB, spill 0.00 -> 0.00 GB, read 33.18 -> 30.99 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 239 -> 539 MB; with hot keys, at 0.6 GB of input CPU 494 -> 593 s, shuffle 1.56 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.87 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 69 -> 68 MB.

@@ -7,7 +7,7 @@ of the question. However frequent a key is, a shard sees it once per block.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import binary_array, flat_bytes, runs
-from martwright.llm.workers import settle, ship_library, whole_text
-from martwright.runtime import parallelism
+from martwright.llm.workers import SHUFFLE_CLEANUP, settle, ship_library, whole_text
+from martwright.runtime import configured, materialize_buckets, parallelism
 
 BLOCK_BYTES = 4 << 20
 MIN_BLOCK_BYTES = 128 << 10
@@ -42,6 +42,16 @@ class Blocks:
         count = max(math.ceil(total / BLOCK_BYTES), min(parallelism(docs.sparkSession), total // MIN_BLOCK_BYTES), 1)
         return cls(rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))), count, total)
 
+    @property
+    def shards(self) -> int:
+        """The number of tasks that gives each a few blocks' worth of data."""
+        return max(math.ceil(self.count / BLOCKS_PER_SHARD), min(self.count, parallelism(self.rows.sparkSession)))
+
+    def gathered(self) -> "Blocks":
+        """The same blocks, shuffled once and stored. Otherwise each pass over them shuffles the texts anew."""
+        with configured(self.rows.sparkSession, {SHUFFLE_CLEANUP: "true"}):
+            return replace(self, rows=materialize_buckets(self.rows, "block", self.shards, compression="zstd"))
+
     def count_keys(self, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], key_bytes: int) -> DataFrame:
         """Sum the weights of keys over all blocks. ``read_counts`` turns a block's rows of the result into an array.
 
@@ -49,7 +59,7 @@ class Blocks:
         which holds a few million keys, keys that share their last ``key_bytes`` bytes are counted together. The
         column ``known`` adds up to the number of keys with a positive sum, and ``weight`` to the sum of all.
         """
-        shards = max(math.ceil(self.count / BLOCKS_PER_SHARD), min(self.count, parallelism(self.rows.sparkSession)))
+        shards = self.shards
         count_bytes = self.total_bytes.bit_length() // 8 + 1
 
         def ask(block: pa.Table) -> pa.Table:

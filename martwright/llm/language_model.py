@@ -44,7 +44,7 @@ def score_documents(docs: DataFrame, learn_from: Column, order: int = 3, strengt
     """
     if order < 1 or strength <= 0:
         raise ValueError("The order and the strength of smoothing must be positive.")
-    blocks = Blocks.of(docs, F.coalesce(learn_from, F.lit(False)).alias("trained"))
+    blocks = Blocks.of(docs, F.coalesce(learn_from, F.lit(False)).alias("trained")).gathered()
     counts = [
         blocks.count_keys(partial(_training_counts, n), key_bytes=8 if n == 1 else 6).withColumn("n", F.lit(n))
         for n in range(1, order + 1)

@@ -64,6 +64,18 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_buckets(rows: DataFrame, key: str, buckets: int, compression: str) -> DataFrame:
+    """Like ``materialize``, but filed by ``key``, so that grouping the result by it needs no further shuffle."""
+    spark, name = rows.sparkSession, f"martwright_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "rows"), compression=compression)
+    stored = spark.table(name)
+    # Only the catalog can tell a frame about buckets. The table is external, so dropping it leaves the files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions of one block."""

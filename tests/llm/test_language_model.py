@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm.language_model import score_documents
+from martwright.runtime import configured
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, stages_run
 
 
 def brute_force(rows, order, strength):
@@ -40,6 +41,26 @@ def test_the_automaton_equals_direct_interpolation(spark, small_blocks, order):
     assert_rows(score_documents(docs, F.col("doc_id") % 4 > 0, order, 2.0), brute_force(rows, order, 2.0))
 
 
+def test_the_texts_are_shuffled_only_once(spark, small_blocks):
+    chance = random.Random(0)
+    # One long random word each, so that the texts neither compress nor give many n-grams.
+    texts = [chance.randbytes(2_000).hex() for _ in range(50)]
+    with stages_run(spark) as stages:
+        assert len(score_documents(documents(spark, texts), F.lit(True)).collect()) == len(texts)
+    size = sum(map(len, texts))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 1.5 * size
+    assert 0 < sum(stage.shuffleReadBytes() for stage in stages) < 1.5 * size
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_odd_rows_in_more_blocks_than_spark_allows_buckets(spark, small_blocks):
+    chance = random.Random(0)
+    rows = [*enumerate([*ODD_TEXTS, *(prose(chance, 50, 12) for _ in range(40))]), (1, None), (1, "x"), (1, "x")]
+    docs = documents(spark, [*(text for _, text in rows), None], [*(doc_id for doc_id, _ in rows), None])
+    with configured(spark, {"spark.sql.sources.bucketing.maxBuckets": "2"}):
+        assert_rows(score_documents(docs, F.col("doc_id") % 4 > 0, 3, 2.0), brute_force(rows, 3, 2.0))
+
+
 def test_word_order_matters(spark):
     docs = documents(spark, ["the cat sat down", "down sat cat the", *["the cat sat down"] * 20])
     fluent, garbled = score_documents(docs, F.col("doc_id") > 1).orderBy("doc_id").take(2)

@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -79,6 +80,22 @@ def unreadable(rows: DataFrame) -> Iterator[None]:
         path.write_bytes(content)
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's counters for each stage that the block ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark forgets skipped stages first, and those have nothing to count.
+    stages.extend(scheduler.statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage))
+
+
 def duck(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL over the input tables of a folder."""
     connection = duckdb.connect()
