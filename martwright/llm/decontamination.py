benchmark_overlap: split words instead of matching them

Symptom: Searching 0.51 GB of documents took 495 s of task CPU, too much to add the second shingle pass that spares shuffling the texts.
Evidence: The two stages that cut texts into words took 237 and 238 s, although only one of them makes shingles.
Fix: Split at the separators and drop empty pieces, in place of regexp_extract_all. The words are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 661 -> 402 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.21 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 75 -> 35 MB; at 6 GB of input CPU 5379 -> 2107 s, shuffle 7.46 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 12.07 GB, longest task 62 -> 25 s, peak JVM execution memory of a task 102 -> 35 MB; with hot keys, at 0.6 GB of input CPU 368 -> 276 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.35 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 49 -> 35 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.workers import settle, whole_text
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 MAX_BROADCAST_BYTES = 32 << 20
@@ -46,7 +46,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 def _words(column: str) -> Column:
     lowered = F.translate(whole_text(column), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    # Splitting is several times cheaper than matching each word with regexp_extract_all.
+    return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
 def _row_key() -> Column:

@@ -44,6 +44,16 @@ def test_equals_brute_force(spark, monkeypatch, broadcast_bytes):
     assert_rows(found, brute_force(ids, texts, items))
 
 
+def test_words_are_split_at_every_ascii_character_but_letters_and_digits(spark, capsys):
+    marks = [*map(chr, range(130)), "\u00a0", "\u2028", "😀"]
+    texts = [None, "", *marks, *(f"{mark}a{mark}{mark}B{mark}" for mark in marks)]
+    items = [(1, " a, b.")]
+    found = find_contamination(documents(spark, texts).repartition(2), benchmark(spark, items))
+    assert_rows(found, brute_force(range(len(texts)), texts, items))
+    found.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+
+
 def test_dropping_keeps_clean_rows_whole_and_uses_no_python(spark, capsys):
     docs = documents(spark, ["a b c d e f g h i j", "a b c d e f g h i", None])
     kept = drop_contaminated(docs, benchmark(spark, [(1, "a b c d e f g h i j k")]))
