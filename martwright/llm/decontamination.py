benchmark_overlap: verify passages before the shuffle

Symptom: Searching 0.51 GB of documents wrote and read 613 MB of shuffle.
Evidence: 568 MB were whole texts, moved to meet candidate passages that only 6,867 of 256,410 documents have.
Fix: While the benchmark is within the existing 32 MB broadcast bound, join its prefixes and compare the words in the task that reads the text, and shuffle only ids and hits. Larger benchmarks and drop_contaminated keep the join by key.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 661 -> 402 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.21 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 75 -> 35 MB; at 6 GB of input CPU 5379 -> 2107 s, shuffle 7.46 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 12.07 GB, longest task 62 -> 25 s, peak JVM execution memory of a task 102 -> 35 MB; with hot keys, at 0.6 GB of input CPU 368 -> 276 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.35 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 49 -> 35 MB.

@@ -29,11 +29,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     but isn't listed; repeated items count once. Every row gives one row, also with a repeated or null ``doc_id``,
     and other columns are ignored.
     """
-    checked = _with_occurrences(docs.select("doc_id", "text"), benchmark, window_words)
-    covered = F.transform("found", lambda one: F.sequence(one.start, one.start + F.size(one.window) - 1))
+    checked = _with_occurrences(docs.select("doc_id", "text"), benchmark, window_words, whole_rows=False)
+    covered = F.transform("found", lambda one: F.sequence(one.start, one.start + one.length - 1))
     return checked.select(
         F.col("row.doc_id").alias("doc_id"),
-        F.size("words").cast("long").alias("n_words"),
+        F.col("n_words").cast("long"),
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hits"),
         F.sort_array(F.array_distinct(F.flatten("found.item_ids"))).alias("item_ids"),
     )
@@ -41,7 +41,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
-    return _with_occurrences(docs, benchmark, window_words).where(F.size("found") == 0).select("row.*")
+    return _with_occurrences(docs, benchmark, window_words, whole_rows=True).where(F.size("found") == 0).select("row.*")
 
 
 def _words(column: str) -> Column:
@@ -55,15 +55,24 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("key")
 
 
-def _with_occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each ``row`` with its ``words`` and the occurrences of windows that were ``found`` in them."""
+def _with_occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int, whole_rows: bool) -> DataFrame:
+    """Each ``row``, or at least its id, with its ``n_words`` and the occurrences of windows ``found`` in it."""
     windows = settle(_windows(benchmark, window_words))
-    candidates = settle(_candidates(docs, windows))
-    joined = docs.select(F.struct("*").alias("row"), _row_key()).join(candidates, "key", "left")
-    # A generator computes the words once per row; as a plain column they would be inlined for every candidate.
-    with_words = joined.withColumn("words", F.explode(F.array(_words("row.text"))))
-    verified = F.filter("candidates", lambda one: F.slice("words", one.start + 1, F.size(one.window)) == one.window)
-    return with_words.withColumn("found", F.coalesce(verified, F.array()))
+    width = F.least(F.size("window"), F.lit(SHINGLE_WORDS))
+    weight = F.octet_length(F.array_join("window", "")) + BYTES_PER_ELEMENT * (F.size("window") + F.size("item_ids"))
+    size, widths = windows.agg(F.sum(weight), F.collect_set(width)).first()
+    is_small = (size or 0) <= MAX_BROADCAST_BYTES
+    # Larger benchmarks are joined by shuffles, in which Spark splits the partitions of frequent shingles.
+    shared = F.broadcast if is_small else settle
+
+    in_docs, in_windows = _shingles(docs, widths), _window_shingles(windows, width)
+    wanted = shared(in_windows.select("shingle").distinct())
+    postings = in_docs.select("key", "n_words", "position", "shingle").join(wanted, "shingle", "left_semi")
+    if is_small and not whole_rows:
+        prefixes = shared(settle(_prefixes(in_windows, postings)))
+        return _verify_in_place(_candidates(in_docs, prefixes, "left"))
+    postings = settle(postings)
+    return _verify_by_key(docs, _candidates(postings, shared(_prefixes(in_windows, postings)), "inner"))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -74,47 +83,83 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return items.withColumn("window", cut).groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document ``key``, the windows whose rarest shingle it holds at a place where they fit."""
-    width = F.least(F.size("window"), F.lit(SHINGLE_WORDS))
-    weight = F.octet_length(F.array_join("window", "")) + BYTES_PER_ELEMENT * (F.size("window") + F.size("item_ids"))
-    size, widths = windows.agg(F.sum(weight), F.collect_set(width)).first()
-    # Larger benchmarks are joined by shuffles, in which Spark splits the partitions of frequent shingles.
-    shared = F.broadcast if (size or 0) <= MAX_BROADCAST_BYTES else settle
-
+def _window_shingles(windows: DataFrame, width: Column) -> DataFrame:
+    """The hash of ``width`` words from each ``offset`` of each window on."""
     hashes = F.transform(
         F.sequence(F.lit(1), F.size("window") - width + 1), lambda first: F.xxhash64(F.slice("window", first, width))
     )
-    shingles = windows.select("window", "item_ids", F.posexplode(hashes).alias("offset", "shingle"))
-    wanted = shared(shingles.select("shingle").distinct())
-    postings = settle(_shingles(docs, widths).join(wanted, "shingle", "left_semi"))
+    return windows.select("window", "item_ids", F.posexplode(hashes).alias("offset", "shingle"))
+
+
+def _prefixes(shingles: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each window's rarest shingle as its ``prefix``, unless the corpus doesn't have it at all."""
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency"))
     rarest = F.min(F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "shingle", "offset"))
-    prefixes = (
+    return (
         shingles.join(frequencies, "shingle", "left")
         .groupBy("window", "item_ids")
-        .agg(rarest.alias("prefix"))
-        .where(F.col("prefix.frequency") > 0)
-        .select("window", "item_ids", "prefix.shingle", "prefix.offset")
+        .agg(rarest.alias("rarest"))
+        .where(F.col("rarest.frequency") > 0)
+        .select("window", "item_ids", F.col("rarest.shingle").alias("prefix"), "rarest.offset")
     )
+
+
+def _candidates(shingles: DataFrame, prefixes: DataFrame, how: str) -> DataFrame:
+    """Join the documents' shingles to the windows whose prefix they are, and that fit in from that ``start``."""
+    start = F.col("position") - F.col("offset")
+    fits = (start >= 0) & (start + F.size("window") <= F.col("n_words"))
+    return shingles.join(prefixes, (F.col("shingle") == F.col("prefix")) & fits, how).withColumn("start", start)
+
+
+def _occurs(start: Column, window: Column) -> Column:
+    return F.slice("words", start + 1, F.size(window)) == window
+
+
+def _occurrence(start: Column, window: Column, item_ids: Column) -> Column:
+    return F.struct(start.alias("start"), F.size(window).alias("length"), item_ids.alias("item_ids"))
+
+
+def _verify_in_place(candidates: DataFrame) -> DataFrame:
+    """Compare the words in the task that read them, so that only ids and true occurrences are shuffled."""
+    start, window = F.col("start"), F.col("window")
+    occurrence = F.when(_occurs(start, window), _occurrence(start, window, F.col("item_ids")))
+    # The first position, which is null without words, keeps a row in which nothing is found.
+    is_first = F.coalesce("position", F.lit(0)) == 0
     return (
-        postings.join(shared(prefixes), "shingle")
-        .withColumn("start", F.col("position") - F.col("offset"))
-        .where((F.col("start") >= 0) & (F.col("start") + F.size("window") <= F.col("n_words")))
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "window", "item_ids")).alias("candidates"))
+        candidates.where(is_first | _occurs(start, window))
+        .select("key", "serial", "doc_id", "n_words", occurrence.alias("occurrence"))
+        # A task that is run again may number its rows differently, so the serial must not decide where they go.
+        .repartition("key")
+        .groupBy("key", "serial", "doc_id", "n_words")
+        .agg(F.collect_set("occurrence").alias("found"))
+        .select(F.struct("doc_id").alias("row"), "n_words", "found")
     )
 
 
+def _verify_by_key(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Join the candidates back to the whole rows, and compare the words there."""
+    listed = candidates.groupBy("key").agg(F.collect_set(F.struct("start", "window", "item_ids")).alias("candidates"))
+    joined = docs.select(F.struct("*").alias("row"), _row_key()).join(settle(listed), "key", "left")
+    # A generator computes the words once per row; as a plain column they would be inlined for every candidate.
+    with_words = joined.withColumn("words", F.explode(F.array(_words("row.text"))))
+    verified = F.filter("candidates", lambda one: _occurs(one.start, one.window))
+    found = F.transform(verified, lambda one: _occurrence(one.start, one.window, one.item_ids))
+    return with_words.select("row", F.size("words").alias("n_words"), F.coalesce(found, F.array()).alias("found"))
+
+
 def _shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
-    """The hash of the words from each ``position`` on, once for each width that a window needs."""
+    """The hash of the words from each ``position`` on, once for each width that a window needs.
+
+    The ``serial`` tells equal rows apart. Generated code shares a row's ``words`` among its positions, but a shuffle
+    or a write would copy them for each, so drop them before either.
+    """
     names = [f"word_{number}" for number in range(SHINGLE_WORDS)]
     shifted = (F.slice("words", number + 1, F.size("words")).alias(name) for number, name in enumerate(names))
     hashes = [F.xxhash64(*(F.col("gram")[name] for name in names[:width])) for width in widths or [SHINGLE_WORDS]]
     shingle = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
     return (
-        docs.select(_row_key(), _words("text").alias("words"))
-        .select("key", F.size("words").alias("n_words"), F.arrays_zip(*shifted).alias("grams"))
-        .select("key", "n_words", F.posexplode_outer("grams").alias("position", "gram"))
-        .select("key", "n_words", "position", shingle.alias("shingle"))
+        docs.select("doc_id", _row_key(), _words("text").alias("words"))
+        .withColumns({"serial": F.monotonically_increasing_id(), "n_words": F.size("words")})
+        .select("*", F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "gram"))
+        .select("doc_id", "key", "serial", "words", "n_words", "position", shingle.alias("shingle"))
     )

@@ -6,7 +6,7 @@ import pytest
 from martwright.llm import decontamination
 from martwright.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_TEXTS, documents, frame, lower_ascii, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, stages_run
 
 
 def benchmark(spark, items):
@@ -54,6 +54,33 @@ def test_words_are_split_at_every_ascii_character_but_letters_and_digits(spark,
     assert "regexp_extract_all" not in capsys.readouterr().out
 
 
+def test_a_small_benchmark_is_found_without_shuffling_the_texts(spark, without_shortcuts, capsys):
+    chance = random.Random(0)
+    texts = [prose(chance, 2_000, 10**6) for _ in range(50)]
+    items = [(1, " ".join(texts[3].split()[5:20])), (2, " ".join(texts[4].split()[-2:]))]
+    with stages_run(spark) as stages:
+        found = find_contamination(documents(spark, texts), benchmark(spark, items))
+        assert_rows(found, brute_force(range(len(texts)), texts, items))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 10
+    found.explain()
+    # Outside one piece of generated code, a row's words would be copied for each of its positions.
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    pieces = re.findall(r"(\S+) (?:Generate|BroadcastHashJoin|Filter \(\(coalesce)", plan)
+    assert len(pieces) == 4 and len(set(pieces)) == 1 and pieces[0].startswith("*")
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_equal_rows_and_rows_without_id_or_text_each_stay_a_row(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [(doc_id, text) for doc_id in (1, 1, None, None) for text in (None, "", "a b c d e", "a b c x", "b c d")]
+    ids, texts = zip(*rows)
+    items = [(1, "a b c d"), (None, "a b c d e")]
+    docs = documents(spark, texts, ids)
+    assert_rows(find_contamination(docs, benchmark(spark, items)), brute_force(ids, texts, items))
+    kept = drop_contaminated(docs, benchmark(spark, items))
+    assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[1] != "a b c d e"])
+
+
 def test_dropping_keeps_clean_rows_whole_and_uses_no_python(spark, capsys):
     docs = documents(spark, ["a b c d e f g h i j", "a b c d e f g h i", None])
     kept = drop_contaminated(docs, benchmark(spark, [(1, "a b c d e f g h i j k")]))
